@@ -8,18 +8,18 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import Bucketizer, StringIndexerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.execution import task_count
+from oddsmith.models.binning import bin_examples
 from oddsmith.models.scoring import margin, with_predictions
 from oddsmith.models.training_set import N_BINS, TrainingSet, staged, usable_examples
 from oddsmith.models.trees import Node, TreeModel
 from oddsmith.operators.features import FeatureLayout
 from oddsmith.operators.labels import Classes, find_classes
-from oddsmith.storage import scratch_folder
+from oddsmith.storage import scratch_folder, store_in_parts
 
 SEED = 42
 
@@ -84,19 +84,13 @@ def fit_trees(
     spark, n_rows = training.rows.sparkSession, training.size(held_out)
     if not n_rows:
         return TreeModel({})
-    categories = {name: training.categories(name, held_out) for name in training.layout.text}
+    layout = training.layout
+    counts = {name: training.categories(name, held_out) for name in layout.text}
+    categories = {name: list(seen) for name, seen in counts.items()}
     # The extra code counts only if some row has it: MLlib allows no more codes than rows.
-    n_codes = {name: len(seen) + (sum(seen.values()) < n_rows) for name, seen in categories.items()}
-
-    # MLlib pairs rows with their checkpointed residuals by position. A fixed order keeps the
-    # pairs right when a lost partition is rebuilt.
-    encoded = (
-        _encode(training.outside(held_out), training, categories)
-        .repartition(task_count(spark, n_rows, concurrent_fits), "row_key")
-        .sortWithinPartitions("row_key")
-    )
-    slots = [f"{training.layout.field(name)}_code" for name in training.layout.names]
-    vector = array_to_vector(F.array(*slots))
+    n_codes = {name: len(seen) + (sum(seen.values()) < n_rows) for name, seen in counts.items()}
+    # Numbers are binned here, so they keep their 32 bins when a wide text feature raises maxBins.
+    binned = bin_examples(training.outside(held_out), layout, training.edges, categories)
     classifier = GBTClassifier(
         maxIter=settings.max_iter,
         maxDepth=settings.max_depth,
@@ -105,44 +99,23 @@ def fit_trees(
         checkpointInterval=CHECKPOINT_INTERVAL,
         seed=SEED,
     )
-    metadata = _slot_metadata(training.layout, n_codes)
-    fitted = classifier.fit(encoded.select("label", vector.alias("features", metadata=metadata)))
-
-    codes = {name: list(seen) for name, seen in categories.items()}
-    weights = fitted.treeWeights
+    vector = array_to_vector(F.array(*map(layout.field, layout.names)).cast("array<double>"))
+    features = vector.alias("features", metadata=_slot_metadata(layout, n_codes))
+
+    with scratch_folder(spark, "fit") as folder:
+        # MLlib pairs rows with their checkpointed residuals by position, so a lost partition must
+        # come back in the same order. Rows read from files do; shuffled rows would not.
+        rows = store_in_parts(binned, task_count(spark, n_rows, concurrent_fits), f"{folder}/rows")
+        fitted = classifier.fit(rows.select("label", features))
+        saved = _saved_nodes(spark, fitted, f"{folder}/model")
     return TreeModel(
         {
-            tree_id + 1: _lift_tree(nodes, weights[tree_id], training, codes)
-            for tree_id, nodes in sorted(_saved_nodes(spark, fitted).items())
+            tree_id + 1: _lift_tree(saved[tree_id], weight, training, categories)
+            for tree_id, weight in enumerate(fitted.treeWeights)
         }
     )
 
 
-def _encode(
-    rows: DataFrame, training: TrainingSet, categories: dict[str, dict[str, int]]
-) -> DataFrame:
-    """Replace numbers by their bins and texts by their codes.
-
-    Binning here keeps numbers at 32 bins, even when a wide text feature raises ``maxBins``.
-    """
-    layout = training.layout
-    encoded = rows.select("row_key", "label", "features.*")
-    if layout.numeric:
-        fields = [layout.field(name) for name in layout.numeric]
-        # A bucket excludes its upper end, but a value equal to an edge belongs below it.
-        splits = [
-            sorted({-math.inf, *(math.nextafter(e, math.inf) for e in training.edges[name]), math.inf})
-            for name in layout.numeric
-        ]
-        outputs = [f"{field}_code" for field in fields]
-        encoded = Bucketizer(splitsArray=splits, inputCols=fields, outputCols=outputs).transform(encoded)
-    for name, seen in categories.items():
-        field = layout.field(name)
-        indexer = StringIndexerModel.from_labels(list(seen), field, f"{field}_code", "keep")
-        encoded = indexer.transform(encoded)
-    return encoded.select("row_key", "label", *[f"{layout.field(n)}_code" for n in layout.names])
-
-
 def _slot_metadata(layout: FeatureLayout, n_codes: dict[str, int]) -> dict:
     """Tell MLlib which slots are unordered categories, and how many codes they have."""
     nominal = [{"idx": layout.names.index(name), "num_vals": n} for name, n in n_codes.items()]
@@ -151,13 +124,14 @@ def _slot_metadata(layout: FeatureLayout, n_codes: dict[str, int]) -> dict:
     return {"ml_attr": {"attrs": attributes, "num_attrs": len(layout.names)}}
 
 
-def _saved_nodes(spark: SparkSession, fitted: GBTClassificationModel) -> dict[int, dict[int, Row]]:
+def _saved_nodes(
+    spark: SparkSession, fitted: GBTClassificationModel, path: str
+) -> dict[int, dict[int, Row]]:
     """Read a model's nodes, by tree and id, from the table that MLlib saves them as."""
+    fitted.write().session(spark).save(path)
     trees = defaultdict(dict)
-    with scratch_folder(spark, "fitted") as folder:
-        fitted.write().session(spark).save(folder)
-        for node in spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect():
-            trees[node.treeID][node.id] = node
+    for node in spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect():
+        trees[node.treeID][node.id] = node
     return trees
 
 

@@ -7,19 +7,22 @@ one pass over the examples, which also yields the loss left by the stump before
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from itertools import count
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.execution import small_frame, task_count
 from oddsmith.functions.scores import log_loss
+from oddsmith.models.binning import bin_examples
 from oddsmith.operators.features import FeatureLayout
 from oddsmith.operators.joins import join_lookup, text_entry_bytes
 from oddsmith.operators.ordering import running_totals
-from oddsmith.storage import scratch_folder, store
+from oddsmith.storage import scratch_folder, store, store_in_parts
 
 SCORECARD_SCHEMA = (
     "round_no int, feature string, threshold double, left_values array<string>, n_left bigint, "
@@ -27,14 +30,13 @@ SCORECARD_SCHEMA = (
 )
 
 # Cells up to this size are fetched and searched locally; larger ones are searched by Spark.
-LOCAL_CELL_BYTES = 8 * 2**20
-
-# A left side with more categories than this is joined to the rows instead of being spelled out.
-MAX_LISTED_VALUES = 200
+LOCAL_CELL_BYTES = 2 * 2**20
 
 # Gains this close count as tied, since sums of doubles vary with the order of adding.
 TIE_TOLERANCE = 1e-11
-N_LEADERS = 1_000
+
+_SIGN = "(2 * label - 1)"
+_GRADIENT = f"4 * {_SIGN} / (1 + exp(2 * {_SIGN} * margin))"
 
 
 def boost_stumps(
@@ -42,152 +44,177 @@ def boost_stumps(
 ) -> DataFrame:
     """Fit least-squares stumps under the logistic loss; one row per stump, in order.
 
-    A number splits at ``threshold``, a text into ``left_values`` (null if there are too many to
-    list) and the rest. Values are unweighted, and ``log_loss`` includes the row's own stump. Ties
-    go to the earlier feature, then to the smaller left side. Boosting ends early only if no
-    feature has two values.
+    A number splits at ``threshold``, a text into ``left_values`` (null if the table has too many
+    values to list) and the rest. Values are unweighted, and ``log_loss`` includes the row's own
+    stump. Ties go to the earlier feature, then to the smaller left side. Boosting ends early only
+    if no feature has two values.
     """
-    stumps, losses = [], []
+    scorecard = []
     with scratch_folder(examples.sparkSession, "stumps") as folder:
-        booster = _Booster(examples, layout, folder)
-        for number in range(1, n_stumps + 1):
-            split = booster.best_split(is_first=number == 1)
-            if split is None:
-                break
-            losses.append(split.loss_before)
-            threshold, left_values = booster.add(split, 1.0 if number == 1 else step_size)
+        paths = (f"{folder}/{number}" for number in count())
+        rows = store(examples.select("label", "features"), next(paths))
+        cells = store(rows.select(_cell_keys(layout)).groupBy("slot", "number", "text").count(), next(paths))
+        cell_bytes, n_entries = cells.agg(F.sum(text_entry_bytes("text")), F.sum("count")).first()
+        if not n_entries:
+            return small_frame(examples.sparkSession, [], SCORECARD_SCHEMA)
+        n_parts = task_count(examples.sparkSession, n_entries // len(layout.names))
+        if cell_bytes <= LOCAL_CELL_BYTES:
+            booster = _FewCells(rows, layout, cells, n_parts, next(paths))
+        else:
+            booster = _ManyCells(rows, layout, n_parts, paths)
+
+        _, split = booster.measure(target=_SIGN)
+        while split and len(scorecard) < n_stumps:
+            booster.add(split, weight=step_size if scorecard else 1.0)
+            loss, next_split = booster.measure(target=_GRADIENT)
+            name = layout.names[split.slot]
+            rule = (None, split.left_texts) if name in layout.text else (split.position, None)
             sides = (split.n_left, split.left_value, split.right_value)
-            stumps.append((number, layout.names[split.slot], threshold, left_values, *sides))
-        losses.append(booster.mean_loss())
-    scorecard = [(*stump, loss) for stump, loss in zip(stumps, losses[1:])]
+            scorecard.append((len(scorecard) + 1, name, *rule, *sides, loss))
+            split = next_split
     return small_frame(examples.sparkSession, scorecard, SCORECARD_SCHEMA)
 
 
 @dataclass(frozen=True)
 class _Split:
-    """A feature's cells up to a ``position``: a number, or a category's mean target.
-
-    ``left_texts`` has the categories of those cells, as a list or as a table.
-    """
+    """A feature's cells up to a ``position``: a number, or a category's mean target."""
 
     slot: int
     position: float
     n_left: int
     left_value: float
     right_value: float
-    left_texts: list[str | None] | DataFrame
-    loss_before: float
-
+    left_texts: list[str | None] | None = None
 
-class _Booster:
-    """The staged examples, and an expression for their margins under the stumps so far."""
 
-    def __init__(self, examples: DataFrame, layout: FeatureLayout, folder: str) -> None:
-        self._layout = layout
-        self._paths = (f"{folder}/{number}" for number in count())
-        rows = self._store(examples.select("label", "features.*", F.lit(0.0).alias("margin")))
-        self._rows = self._store(rows.repartition(task_count(rows.sparkSession, rows.count())))
-        self._margin = F.col("margin")
-        # The cells are the same for every stump; only their sums change.
-        cell_bytes = self._cells(is_first=True).agg(F.sum(text_entry_bytes("text"))).first()[0]
-        self._cells_are_few = (cell_bytes or 0) <= LOCAL_CELL_BYTES
+class _FewCells:
+    """Rows hold cell numbers, and the stumps so far are one score per cell.
 
-    def best_split(self, is_first: bool) -> _Split | None:
-        cells = self._cells(is_first)
-        return _search_locally(cells) if self._cells_are_few else _search(self._store(cells))
-
-    def add(self, split: _Split, weight: float) -> tuple[float | None, list[str | None] | None]:
-        """Add a stump to the margins, and return its threshold and its listed left values."""
-        name, texts = self._layout.names[split.slot], split.left_texts
-        value = F.col(self._layout.field(name))
-
-        def step(goes_left: Column) -> Column:
-            return F.when(goes_left, weight * split.left_value).otherwise(weight * split.right_value)
+    The scores enter each pass as constants of a fixed shape, so all passes share compiled code.
+    """
 
-        if name not in self._layout.text:
-            self._margin += step(value <= split.position)
-            return split.position, None
-        if isinstance(texts, list) and len(texts) <= MAX_LISTED_VALUES:
-            is_listed = value.isin([text for text in texts if text is not None])
-            self._margin += step(F.when(value.isNull(), None in texts).otherwise(is_listed))
-            return None, texts
-
-        if isinstance(texts, list):
-            texts = small_frame(self._rows.sparkSession, [(text,) for text in texts], "text string")
-        n_bytes, has_null = texts.agg(
-            F.sum(text_entry_bytes("text")), F.bool_or(F.col("text").isNull())
-        ).first()
-        lookup = texts.select("text", F.lit(True).alias("is_left"))
-        matched = join_lookup(self._rows.withColumn("text", value), lookup, "text", n_bytes)
-        goes_left = F.when(value.isNull(), has_null).otherwise(F.col("is_left"))
-        updated = matched.withColumn("margin", self._margin + step(goes_left))
-        self._rows, self._margin = self._store(updated.drop("text", "is_left")), F.col("margin")
-        return None, None
-
-    def mean_loss(self) -> float | None:
-        return self._rows.agg(F.avg(log_loss(self._margin, F.col("label")))).first()[0]
-
-    def _cells(self, is_first: bool) -> DataFrame:
-        entries = [
-            f"struct({slot} AS slot, double(NULL) AS number, {self._layout.field(name)} AS text)"
-            if name in self._layout.text
-            else f"struct({slot} AS slot, {self._layout.field(name)} AS number, string(NULL) AS text)"
-            for slot, name in enumerate(self._layout.names)
+    def __init__(
+        self, rows: DataFrame, layout: FeatureLayout, cells: DataFrame, n_parts: int, path: str
+    ) -> None:
+        # Null sorts last within a feature, which is where the extra code puts it.
+        table = cells.toArrow().to_pandas().sort_values(["slot", "number", "text"], ignore_index=True)
+        of_feature = {name: table[table["slot"] == slot] for slot, name in enumerate(layout.names)}
+        edges = {name: of_feature[name]["number"].tolist() for name in layout.numeric}
+        categories = {name: of_feature[name]["text"].dropna().tolist() for name in layout.text}
+        self._rows = store_in_parts(bin_examples(rows, layout, edges, categories), n_parts, path)
+        self._cells, self._scores = table, np.zeros(len(table))
+        self._ranges = {layout.field(name): own.index for name, own in of_feature.items()}
+        self._left_cells = None
+
+    def measure(self, target: str) -> tuple[float, _Split | None]:
+        """Return the mean loss so far, and the best split for a target."""
+        scores = [
+            f"get(CAST(split('{','.join(map(repr, self._scores[own].tolist()))}', ',') AS array<double>), {field})"
+            for field, own in self._ranges.items()
         ]
-        sign = "(2 * label - 1)"
-        target = sign if is_first else f"4 * {sign} / (1 + exp(2 * {sign} * margin))"
-        with_targets = self._rows.withColumn("margin", self._margin).select(
-            "*", F.expr(target).alias("target"), log_loss(F.col("margin"), F.col("label")).alias("loss")
+        numbers = ", ".join(f"{field} + {own[0]}" for field, own in self._ranges.items())
+        rows = self._rows.withColumn("margin", F.expr(" + ".join(scores)))
+        sums = _sum_cells(rows, target, F.expr(f"explode(array({numbers})) AS cell"))
+        table = self._cells.join(sums.toArrow().to_pandas().set_index("cell"))
+
+        table["position"] = table["number"].fillna(table["total"] / table["n"])
+        table = table.sort_values(["slot", "position"], kind="stable")
+        features = table.groupby("slot")
+        table["n_left"], table["sum_left"] = features["n"].cumsum(), features["total"].cumsum()
+        table["n_all"], table["sum_all"] = (features[c].transform("sum") for c in ("n", "total"))
+        loss = float(table["loss"].sum() / table["n"].sum())
+        split = _best(table[table["n_left"] < table["n_all"]])
+        if split is None:
+            return loss, None
+        left = table[(table["slot"] == split.slot) & (table["n_left"] <= split.n_left)]
+        self._left_cells = left.index
+        return loss, replace(split, left_texts=left["text"].tolist())
+
+    def add(self, split: _Split, weight: float) -> None:
+        """Add the split that was measured last to the margins."""
+        own = self._cells.index[self._cells["slot"] == split.slot]
+        sides = np.where(own.isin(self._left_cells), split.left_value, split.right_value)
+        self._scores[own] += weight * sides
+
+
+class _ManyCells:
+    """Rows hold their values and margins, and the cells stay a table."""
+
+    def __init__(
+        self, rows: DataFrame, layout: FeatureLayout, n_parts: int, paths: Iterator[str]
+    ) -> None:
+        self._layout, self._paths = layout, paths
+        self._rows = store(rows.withColumn("margin", F.lit(0.0)).repartition(n_parts), next(paths))
+        self._cells = None
+
+    def measure(self, target: str) -> tuple[float, _Split | None]:
+        """Return the mean loss so far, and the best split for a target.
+
+        Categories with equal means move together, as no cut between them can be better.
+        """
+        sums = _sum_cells(self._rows, target, _cell_keys(self._layout))
+        position = F.coalesce("number", F.col("total") / F.col("n"))
+        self._cells = store(sums.withColumn("position", position), next(self._paths))
+        points = self._cells.groupBy("slot", "position").agg(
+            F.sum("n").alias("n"), F.sum("total").alias("sum")
         )
-        return (
-            with_targets.selectExpr("target", "loss", f"inline(array({', '.join(entries)}))")
-            .groupBy("slot", "number", "text")
-            .agg(F.expr("count(*) AS n"), F.expr("sum(target) AS total"), F.expr("sum(loss) AS loss"))
+        candidates = (
+            running_totals(points, ["slot"], "position", ["n", "sum"])
+            .selectExpr(
+                "slot",
+                "position",
+                "n_total - n_running + n AS n_left",
+                "sum_total - sum_running + sum AS sum_left",
+                "n_total AS n_all",
+                "sum_total AS sum_all",
+            )
+            .where("n_left < n_all")
         )
+        gain = _gain(candidates)
+        top_gain = candidates.agg(F.max(gain)).first()[0] or 0.0
+        winner = candidates.where(gain >= _least_tied(top_gain)).orderBy("slot", "n_left").limit(1)
+        loss = self._cells.agg(F.sum("loss") / F.sum("n")).first()[0]
+        return loss, _best(winner.toArrow().to_pandas())
 
-    def _store(self, frame: DataFrame) -> DataFrame:
-        return store(frame, next(self._paths))
+    def add(self, split: _Split, weight: float) -> None:
+        """Add the split that was measured last to the margins."""
+        name = self._layout.names[split.slot]
+        value = F.col("features")[self._layout.field(name)]
 
+        def with_stump(rows: DataFrame, position: Column) -> DataFrame:
+            side = F.when(position <= split.position, split.left_value).otherwise(split.right_value)
+            return rows.select("label", "features", (F.col("margin") + weight * side).alias("margin"))
 
-def _search_locally(cells: DataFrame) -> _Split | None:
-    table = cells.toArrow().to_pandas()
-    table["position"] = table["number"].fillna(table["total"] / table["n"])
-    table = table.sort_values(["slot", "position", "text"], na_position="first")
-    features = table.groupby("slot")
-    table = table.assign(
-        n_left=features["n"].cumsum(),
-        sum_left=features["total"].cumsum(),
-        n_all=features["n"].transform("sum"),
-        sum_all=features["total"].transform("sum"),
-    )
-    best = _best(table[table["n_left"] < table["n_all"]])
-    if best is None:
-        return None
-    own = table[table["slot"] == best["slot"]]
-    left_texts = own["text"][own["n_left"] <= best["n_left"]].tolist()
-    return _split_at(best, left_texts, own["loss"].sum())
-
-
-def _search(cells: DataFrame) -> _Split | None:
-    """Categories with equal means move together here, as no cut between them can be better."""
-    placed = cells.withColumn("position", F.coalesce("number", F.col("total") / F.col("n")))
-    points = placed.groupBy("slot", "position").agg(F.sum("n").alias("n"), F.sum("total").alias("sum"))
-    candidates = running_totals(points, ["slot"], "position", ["n", "sum"]).selectExpr(
-        "slot",
-        "position",
-        "n_total - n_running + n AS n_left",
-        "sum_total - sum_running + sum AS sum_left",
-        "n_total AS n_all",
-        "sum_total AS sum_all",
+        if name not in self._layout.text:
+            self._rows = with_stump(self._rows, value)
+            return
+        own = self._cells.where(F.col("slot") == split.slot).select("text", "position")
+        n_bytes, null_position = own.agg(
+            F.sum(text_entry_bytes("text")), F.max(F.when(F.col("text").isNull(), F.col("position")))
+        ).first()
+        placed = join_lookup(self._rows.withColumn("text", value), own, "text", n_bytes)
+        position = F.coalesce("position", F.lit(null_position))
+        self._rows = store(with_stump(placed, position), next(self._paths))
+
+
+def _cell_keys(layout: FeatureLayout) -> Column:
+    """One row per feature of an example: its ``slot``, and its ``number`` or ``text``."""
+    entries = []
+    for slot, name in enumerate(layout.names):
+        value = f"features.{layout.field(name)}"
+        number, text = ("double(NULL)", value) if name in layout.text else (value, "string(NULL)")
+        entries.append(f"struct({slot} AS slot, {number} AS number, {text} AS text)")
+    return F.expr(f"inline(array({', '.join(entries)}))")
+
+
+def _sum_cells(rows: DataFrame, target: str, keys: Column) -> DataFrame:
+    """Per cell that ``keys`` generates: ``n`` rows, their targets' ``total`` and their ``loss``."""
+    loss = log_loss(F.col("margin"), F.col("label"))
+    entries = rows.select("*", F.expr(f"{target} AS target"), loss.alias("loss")).select(
+        "target", "loss", keys
     )
-    proper = candidates.where("n_left < n_all")
-    leaders = proper.orderBy(_gain(proper).desc(), "slot", "n_left").limit(N_LEADERS)
-    best = _best(leaders.toArrow().to_pandas())
-    if best is None:
-        return None
-    own = placed.where(F.col("slot") == int(best["slot"]))
-    left_texts = own.where(F.col("position") <= float(best["position"])).select("text")
-    return _split_at(best, left_texts, own.agg(F.sum("loss")).first()[0])
+    sums = ("count(*) AS n", "sum(target) AS total", "sum(loss) AS loss")
+    return entries.groupBy(entries.columns[2:]).agg(*map(F.expr, sums))
 
 
 def _gain(candidates: DataFrame | pd.DataFrame) -> Column | pd.Series:
@@ -197,22 +224,20 @@ def _gain(candidates: DataFrame | pd.DataFrame) -> Column | pd.Series:
     return gap * gap * n_left * n_right / candidates["n_all"]
 
 
-def _best(candidates: pd.DataFrame) -> pd.Series | None:
+def _least_tied(top_gain: float) -> float:
+    return top_gain - TIE_TOLERANCE * max(top_gain, TIE_TOLERANCE)
+
+
+def _best(candidates: pd.DataFrame) -> _Split | None:
     if candidates.empty:
         return None
     gains = _gain(candidates)
-    slack = TIE_TOLERANCE * max(gains.max(), TIE_TOLERANCE)
-    return candidates[gains >= gains.max() - slack].sort_values(["slot", "n_left"]).iloc[0]
-
-
-def _split_at(best: pd.Series, left_texts: list | DataFrame, loss_sum: float) -> _Split:
-    n_left, n_all = int(best["n_left"]), int(best["n_all"])
+    best = candidates[gains >= _least_tied(gains.max())].sort_values(["slot", "n_left"]).iloc[0]
+    n_left, n_right = int(best["n_left"]), int(best["n_all"] - best["n_left"])
     return _Split(
         slot=int(best["slot"]),
         position=float(best["position"]),
         n_left=n_left,
         left_value=float(best["sum_left"]) / n_left,
-        right_value=float(best["sum_all"] - best["sum_left"]) / (n_all - n_left),
-        left_texts=left_texts,
-        loss_before=float(loss_sum) / n_all,
+        right_value=float(best["sum_all"] - best["sum_left"]) / n_right,
     )

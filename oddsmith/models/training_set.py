@@ -92,7 +92,7 @@ def staged(examples: DataFrame, layout: FeatureLayout) -> Iterator[TrainingSet]:
     """
     spark = examples.sparkSession
     with scratch_folder(spark, "examples") as folder:
-        rows = store(examples.withColumn("row_key", F.monotonically_increasing_id()), folder)
+        rows = store(examples, folder)
         (fold_sizes, fingerprint), edges, category_counts = run_concurrently(
             spark, lambda measure: measure(rows, layout), [_fold_sizes, _edges, _category_counts]
         )

@@ -13,6 +13,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_LARGEST_PART_BYTES = 2**32
+
 
 def scratch_root(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
@@ -52,6 +54,19 @@ def store(frame: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def store_in_parts(frame: DataFrame, n_parts: int, path: str) -> DataFrame:
+    """Write a frame as equal parts, and return it with exactly one partition for each.
+
+    Spark would otherwise pack or split the files by their size on disk, which says little about
+    the work in a table that is read hundreds of times.
+    """
+    frame.repartition(n_parts).write.option("maxRecordsPerFile", 0).parquet(path)
+    reading = frame.sparkSession.newSession()
+    for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        reading.conf.set(setting, _LARGEST_PART_BYTES)
+    return reading.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute a frame once. Unlike a cache, the copy survives the loss of executors."""
     return store(frame, scratch_path(frame.sparkSession, purpose))
