@@ -19,7 +19,7 @@ _BIT = {name: 1 << position for position, name in enumerate(FIELD_TYPES)}
 _FAMILIES = (NUMERIC_TYPES, ("date", "timestamp"), ("boolean",))
 _SPARK_TYPES = {"decimal": "decimal(38,0)", "timestamp": "timestamp_ntz"}
 
-_WHOLE_NUMBER = r"[+-]?\d{1,38}+"
+_WHOLE_NUMBER = r"[+-]?\d++"
 _DECIMAL_NUMBER = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
 _DATE = r"\d{4}-\d\d-\d\d"
 _SPELLINGS = {
@@ -49,22 +49,37 @@ def cast_sql(name: str, field_type: str) -> str:
 def number_in_text_sql(name: str) -> str:
     """SQL for the decimal number that a text spells, outer spaces aside; else null."""
     field = quoted(name)
-    return f"IF({_matches(field, f' *+{_DECIMAL_NUMBER} *+')}, CAST({field} AS DOUBLE), NULL)"
+    is_number = f"{_may_be_numeral(field)} AND {_matches(field, f' *+{_DECIMAL_NUMBER} *+')}"
+    return f"IF({is_number}, CAST({field} AS DOUBLE), NULL)"
 
 
-def type_bit_sql(name: str) -> str:
-    """SQL for the bit of a field's narrowest type. ``bit_or`` sums up a column's bits."""
+def type_bit_sql(name: str, number: str | None = None) -> str:
+    """SQL for the bit of a field's narrowest type. ``bit_or`` sums up a column's bits.
+
+    ``number`` may name a column that holds ``number_in_text_sql``, which saves a second match.
+    """
     field = quoted(name)
+    is_number = (
+        f"{number} IS NOT NULL AND NOT contains({field}, ' ')"
+        if number
+        else _matches(field, _DECIMAL_NUMBER)
+    )
+    has_fraction = " OR ".join(f"contains({field}, '{mark}')" for mark in ".eE")
     whole = cast_sql(name, "decimal")
     return f"""CASE
         WHEN {field} IS NULL THEN 0
-        WHEN {_matches(field, _WHOLE_NUMBER)} THEN CASE
+        WHEN NOT {_may_be_numeral(field)} THEN CASE
+            WHEN {field} = 'NaN' THEN {_BIT["double"]}
+            WHEN octet_length({field}) < 6 AND lower({field}) IN ('true', 'false')
+                THEN {_BIT["boolean"]}
+            ELSE {_BIT["string"]} END
+        WHEN {is_number} THEN CASE
+            WHEN {has_fraction} THEN {_BIT["double"]}
             WHEN octet_length({field}) < 10 THEN {_BIT["int"]}
+            WHEN {whole} IS NULL THEN {_BIT["double"]}
             WHEN {whole} BETWEEN {-(2**31)} AND {2**31 - 1} THEN {_BIT["int"]}
             WHEN {whole} BETWEEN {-(2**63)} AND {2**63 - 1} THEN {_BIT["bigint"]}
             ELSE {_BIT["decimal"]} END
-        WHEN {_matches(field, _SPELLINGS["double"])} THEN {_BIT["double"]}
-        WHEN {_matches(field, _SPELLINGS["boolean"])} THEN {_BIT["boolean"]}
         WHEN {parse_sql(name, "timestamp")} IS NULL THEN {_BIT["string"]}
         WHEN octet_length({field}) = 10 THEN {_BIT["date"]}
         ELSE {_BIT["timestamp"]} END"""
@@ -90,5 +105,10 @@ def fits(narrow: str, wide: str) -> bool:
     return wide == "string" or (related and _BIT[narrow] <= _BIT[wide])
 
 
+def _may_be_numeral(field: str) -> str:
+    """Digits, signs, dots and spaces sort before ``:``, so most words need no pattern match."""
+    return f"{field} < ':'"
+
+
 def _matches(field: str, pattern: str) -> str:
     return rf"{field} RLIKE r'^(?:{pattern})\z'"

@@ -1,11 +1,7 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""A lookup join that holds up when one key has a large share of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,10 +34,3 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, lookup_bytes: int)
     salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
-
-
-def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join figures computed per group back to the rows; null is a key like any other."""
-    aliases = {key: f"_group_{key}" for key in keys}
-    same_group = reduce(and_, [F.col(key).eqNullSafe(F.col(aliases[key])) for key in keys])
-    return rows.join(groups.withColumnsRenamed(aliases), same_group).drop(*aliases.values())

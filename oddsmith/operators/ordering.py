@@ -1,8 +1,9 @@
 """Running totals and ranks within groups of any size.
 
 A window function sorts each group in a single task. Here the sort order is first cut into blocks
-of bounded size. Windows run inside the blocks, and each block adds what the blocks before it
-hold. Only the balance of the blocks depends on sampling; the results are exact.
+of bounded size, and windows run inside the blocks. An opening row that sorts first in each block
+brings in what the blocks before it hold, so no join is needed. Only the balance of the blocks
+depends on sampling; the results are exact.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from oddsmith.execution import task_count
-from oddsmith.operators.joins import join_groups
 from oddsmith.storage import materialize
 
+# Blocks reach tasks by hash, which evens out only if each task gets several.
+BLOCKS_PER_TASK = 4
 MAX_BLOCKS = 2**15
 SAMPLES_PER_BLOCK = 32
 
@@ -53,21 +55,19 @@ def running_totals(
     block_keys = [*keys, "_block"]
     blocked = _with_block(points, order, edges)
     sums = blocked.groupBy(block_keys).agg(*[F.sum(name).alias(name) for name in amounts])
-    offsets = _with_totals(sums, keys, "_block", amounts).select(
+    openers = _with_totals(sums, keys, "_block", amounts).select(
         *block_keys,
-        *[(F.col(f"{name}_running") - F.col(name)).alias(f"_{name}_before") for name in amounts],
+        F.lit(math.inf).alias(order),
+        *[(F.col(f"{name}_running") - F.col(name)).alias(name) for name in amounts],
         *[f"{name}_total" for name in amounts],
     )
     so_far = _from_highest(block_keys, order)
-    within = blocked.withColumns({f"{name}_running": F.sum(name).over(so_far) for name in amounts})
-    shifted = {
-        f"{name}_running": F.col(f"{name}_running") + F.col(f"_{name}_before") for name in amounts
-    }
-    return (
-        join_groups(within, offsets, block_keys)
-        .withColumns(shifted)
-        .drop("_block", *[f"_{name}_before" for name in amounts])
+    summed = blocked.unionByName(openers, allowMissingColumns=True).select(
+        *points.columns,
+        *[F.sum(name).over(so_far).alias(f"{name}_running") for name in amounts],
+        *[F.first(f"{name}_total").over(so_far).alias(f"{name}_total") for name in amounts],
     )
+    return summed.where(F.col(order) < math.inf)
 
 
 def rank_shares(rows: DataFrame, keys: Sequence[str], order: str, identity: str) -> DataFrame:
@@ -88,19 +88,24 @@ def rank_shares(rows: DataFrame, keys: Sequence[str], order: str, identity: str)
 
     blocks = Window.partitionBy(*keys).orderBy("_block")
     whole = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = parts.groupBy(part_keys).count().select(
-        *part_keys,
-        F.sum("count").over(blocks).alias("_through_block"),
-        F.sum("count").over(blocks.rangeBetween(0, 0)).alias("_in_block"),
-        F.sum("count").over(whole).alias("_in_group"),
+    in_block = F.sum("count").over(blocks.rangeBetween(0, 0))
+    counts = F.struct(
+        (F.sum("count").over(blocks) - in_block).alias("below"),
+        in_block.alias("block"),
+        F.sum("count").over(whole).alias("group"),
     )
+    sizes = parts.groupBy(part_keys).count()
+    openers = sizes.select(*part_keys, F.lit(-math.inf).alias(order), counts.alias("_n"))
 
     ascending = Window.partitionBy(part_keys).orderBy(order)
-    middle_in_part = (F.rank().over(ascending) - 1 + F.count("*").over(ascending)) / 2
-    middle = F.when(is_one_value, F.col("_in_block") / 2).otherwise(F.col("_middle"))
-    share = (F.col("_through_block") - F.col("_in_block") + middle) / F.col("_in_group")
-    joined = join_groups(parts.withColumn("_middle", middle_in_part), offsets, part_keys)
-    return joined.select(*rows.columns, share.alias("rank_share"))
+    # Both the rank and the count include the opening row.
+    middle_in_part = (F.rank().over(ascending) - 2 + F.count("*").over(ascending) - 1) / 2
+    placed = parts.unionByName(openers, allowMissingColumns=True).withColumns(
+        {"_n": F.first("_n").over(ascending), "_middle": middle_in_part}
+    )
+    middle = F.when(is_one_value, F.col("_n.block") / 2).otherwise(F.col("_middle"))
+    share = (F.col("_n.below") + middle) / F.col("_n.group")
+    return placed.where(F.col(order) > -math.inf).select(*rows.columns, share.alias("rank_share"))
 
 
 def number_rows(
@@ -108,7 +113,7 @@ def number_rows(
 ) -> DataFrame:
     """Number each group's rows from 0 in an order without ties.
 
-    Groups may be of any size, but there must be few of them, such as one per column of a table.
+    Groups may be of any size, but must be few, such as one per column, and have no null key.
     """
     rows = materialize(rows, "unnumbered")
     n_blocks = task_count(rows.sparkSession, rows.count())
@@ -127,26 +132,27 @@ def number_rows(
         .select(*block_keys, (rows_before - F.col("first")).alias("_offset"))
     )
     # Sorted by group, the table has at most one offset per block plus one per group.
-    numbered = join_groups(placed, F.broadcast(offsets), block_keys)
+    numbered = placed.join(F.broadcast(offsets), block_keys)
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_offset")).alias(name))
 
 
 def _block_edges(rows: DataFrame, order: str) -> dict[float, int]:
-    """Rising values that cut the rows into blocks of about one task each; none if one will do.
+    """Rising values that cut the rows into blocks of similar size; none if one task will do.
 
-    Each edge maps to the number of tasks that the rows equal to it would fill.
+    Each edge maps to the number of blocks that the rows equal to it would fill.
     """
     n_rows = rows.count()
-    n_blocks = min(task_count(rows.sparkSession, n_rows), MAX_BLOCKS)
-    if n_blocks == 1:
+    n_tasks = task_count(rows.sparkSession, n_rows)
+    if n_tasks == 1:
         return {}
+    n_blocks = min(n_tasks * BLOCKS_PER_TASK, MAX_BLOCKS)
     fraction = min(1.0, n_blocks * SAMPLES_PER_BLOCK / n_rows)
     sample = sorted(rows.select(order).sample(fraction, seed=0).toArrow()[0].to_pylist())
     picks = Counter(sample[SAMPLES_PER_BLOCK // 2 :: SAMPLES_PER_BLOCK])
     # Neighbouring doubles leave no room for a block between them.
     return {
-        edge: n_tasks
-        for edge, n_tasks in picks.items()
+        edge: n_picks
+        for edge, n_picks in picks.items()
         if _next_double(edge) not in picks and _next_double(edge) < math.inf
     }
 

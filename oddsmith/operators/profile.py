@@ -1,32 +1,35 @@
-"""Profiles of whole tables. Each costs one scan, however many columns there are.
+"""Profiles of whole tables. Each is one job that reads every column once.
 
-The aggregates are written as SQL text, one piece per column, because building them call by call
+Wide aggregates are written as SQL text, one piece per column, because building them call by call
 takes longer than running them on a table of modest size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DecimalType,
     NumericType,
     StringType,
+    StructField,
     TimestampNTZType,
 )
 
 from oddsmith.execution import for_sketching
 from oddsmith.functions.columns import finite_sql, quoted, string_literal
 from oddsmith.functions.fields import NUMERIC_TYPES, column_type, number_in_text_sql, type_bit_sql
+from oddsmith.operators.reshape import cells, for_every_name
 
 # 2**14 registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10_000
-
-_NO_NUMBER, _NO_TEXT = "CAST(NULL AS DOUBLE)", "CAST(NULL AS STRING)"
+COLUMNS_PER_AGGREGATE = 11
 
 
 def profile_table(frame: DataFrame) -> DataFrame:
@@ -36,62 +39,75 @@ def profile_table(frame: DataFrame) -> DataFrame:
     infinity spread as they do in arithmetic. Text columns get ``min_text`` and ``max_text``, and
     the mean and deviation of those values that spell numbers. Other types get only the counts.
     """
-    inputs, reports = [], []
-    for i, field in enumerate(frame.schema):
-        value, number = f"value{i}", f"number{i}"
-        is_number = isinstance(field.dataType, NumericType)
-        is_text = isinstance(field.dataType, StringType)
-        as_number = f"CAST({quoted(field.name)} AS DOUBLE)" if is_number else _NO_NUMBER
-        inputs += [
-            f"{quoted(field.name)} AS {value}",
-            f"{number_in_text_sql(field.name) if is_text else as_number} AS {number}",
-        ]
-        reports.append(
-            f"""{_heading(field.name, i)},
-            {string_literal(_type_name(field.dataType))} AS data_type,
-            {_counts(value)},
-            {_spread(number if is_number or is_text else None)},
-            {_range(number if is_number else None, "number", _NO_NUMBER)},
-            {_range(value if is_text else None, "text", _NO_TEXT)}"""
-        )
-    return _per_column(frame.selectExpr(*inputs), reports)
+    texts = [field for field in frame.schema if isinstance(field.dataType, StringType)]
+    others = [field for field in frame.schema if field not in texts]
+    # Spark compiles an aggregate only if its state is narrow and has no strings, and it then runs
+    # several times as fast. So text is profiled apart, and the rest a few columns at a time.
+    groups = [texts, *batched(others, COLUMNS_PER_AGGREGATE)]
+    return reduce(DataFrame.unionByName, [_profile_columns(frame, each) for each in groups if each])
 
 
 def profile_fields(fields: DataFrame) -> DataFrame:
     """Infer the types of text columns and profile them as those types, in the same scan.
 
     The result is what ``profile_table`` would say about the typed table, but the CSV files behind
-    it are parsed only once.
+    it are parsed only once. Equal fields are counted first, so each is examined only once.
     """
-    inputs, reports = [], []
-    for i, name in enumerate(fields.columns):
-        value, number = f"value{i}", f"number{i}"
-        inputs += [
-            f"{quoted(name)} AS {value}",
-            f"{number_in_text_sql(name)} AS {number}",
-            f"{type_bit_sql(name)} AS bit{i}",
-        ]
-        reports.append(
-            f"""{_heading(name, i)}, bit_or(bit{i}) AS bits, count({number}) AS n_numbers,
-            {_counts(value)}, {_spread(number)},
-            {_range(number, "number", _NO_NUMBER)}, {_range(value, "text", _NO_TEXT)}"""
+    distinct = (
+        cells(fields, fields.columns, "column_name", "field")
+        .groupBy("column_name", "field")
+        .agg(F.count("*").alias("weight"))
+        .withColumn("number", F.expr(number_in_text_sql("field")))
+    )
+    # Spark has no weighted variance, so fields of equal weight are summarized and then pooled.
+    by_weight = distinct.groupBy("column_name", "weight").agg(
+        *_expressions(
+            f"bit_or({type_bit_sql('field', 'number')}) AS bits",
+            "weight * count(*) AS n_rows",
+            "weight * count(field) AS n_values",
+            "weight * count(number) AS n_numbers",
+            "avg(number) AS own_mean",
+            "var_pop(number) AS own_variance",
+            "min(number) AS min_number",
+            "max(number) AS max_number",
+            "min(field) AS min_text",
+            "max(field) AS max_text",
+        )
+    )
+    own_column = Window.partitionBy("column_name")
+    total = F.sum(F.col("n_numbers") * F.col("own_mean")).over(own_column)
+    pooled = (
+        by_weight.withColumn("mean", F.try_divide(total, F.sum("n_numbers").over(own_column)))
+        .groupBy("column_name")
+        .agg(
+            *_expressions(
+                "bit_or(bits) AS bits",
+                "first(mean) AS mean",
+                "sum(n_numbers * (own_variance + pow(own_mean - mean, 2))) AS squares",
+                *[f"sum({name}) AS {name}" for name in ("n_rows", "n_values", "n_numbers")],
+                *[f"{end}({end}_{of}) AS {end}_{of}" for end in ("min", "max") for of in ("number", "text")],
+            )
         )
-    typed = _per_column(fields.selectExpr(*inputs), reports).withColumn(
-        "data_type", column_type(F.col("bits"))
+    )
+    typed = (
+        for_every_name(pooled, "column_name", fields.columns)
+        .fillna(0, ["n_rows", "n_values"])
+        .withColumn("data_type", column_type(F.col("bits")))
     )
 
     is_numeric, is_text = F.col("data_type").isin(*NUMERIC_TYPES), F.col("data_type") == "string"
-    n_values, nan = F.col("n_rows") - F.col("n_null"), F.lit(float("nan"))
+    n_values, n_numbers, nan = F.col("n_values"), F.col("n_numbers"), F.lit(float("nan"))
     # In a numeric column, the only field that is neither null nor a decimal number is NaN.
-    has_nan = is_numeric & (n_values > F.col("n_numbers"))
+    has_nan = is_numeric & (n_values > n_numbers)
+    stddev = F.when(n_numbers > 1, F.sqrt(F.col("squares") / (n_numbers - 1)))
     return typed.select(
         "column_name",
-        "ordinal",
+        F.array_position(F.lit(fields.columns), F.col("column_name")).cast("int").alias("ordinal"),
         "data_type",
         "n_rows",
-        "n_null",
+        (F.col("n_rows") - n_values).alias("n_null"),
         F.when(has_nan, nan).otherwise(F.col("mean")).alias("mean"),
-        F.when(has_nan & (n_values > 1), nan).otherwise(F.col("stddev")).alias("stddev"),
+        F.when(has_nan & (n_values > 1), nan).otherwise(stddev).alias("stddev"),
         F.when(is_numeric, F.coalesce("min_number", nan)).alias("min_number"),
         F.when(has_nan, nan).when(is_numeric, F.col("max_number")).alias("max_number"),
         F.when(is_text, F.col("min_text")).alias("min_text"),
@@ -190,6 +206,35 @@ def null_patterns(frame: DataFrame, columns: Sequence[str], site: str) -> DataFr
     )
 
 
+def _profile_columns(frame: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    inputs, reports = [], []
+    for i, field in enumerate(fields):
+        value, name = f"value{i}", quoted(field.name)
+        inputs.append(f"{name} AS {value}")
+        # The inputs of the mean, of the numeric range and of the text range; null where none apply.
+        spread, numbers, texts = "double(NULL)", "double(NULL)", None
+        if isinstance(field.dataType, NumericType):
+            spread = numbers = f"double({value})"
+        elif isinstance(field.dataType, StringType):
+            inputs.append(f"{number_in_text_sql(field.name)} AS number{i}")
+            spread, texts = f"number{i}", value
+        lowest, highest = (f"min({texts})", f"max({texts})") if texts else ("NULL", "NULL")
+        reports.append(
+            f"""{string_literal(field.name)} AS column_name,
+            {frame.schema.names.index(field.name) + 1} AS ordinal,
+            {string_literal(_type_name(field.dataType))} AS data_type,
+            count(*) AS n_rows, count(*) - count({value}) AS n_null,
+            avg({spread}) AS mean, stddev_samp({spread}) AS stddev,
+            min({numbers}) AS min_number, max({numbers}) AS max_number,
+            string({lowest}) AS min_text, string({highest}) AS max_text"""
+        )
+    return _per_column(frame.selectExpr(*inputs), reports)
+
+
+def _expressions(*texts: str) -> list[Column]:
+    return [F.expr(text) for text in texts]
+
+
 def _null_names(columns: Sequence[str]) -> Column:
     names = [f"IF({quoted(name)} IS NULL, {string_literal(name)}, NULL)" for name in columns]
     return F.expr(f"concat_ws(',', {', '.join(names)})")
@@ -197,30 +242,11 @@ def _null_names(columns: Sequence[str]) -> Column:
 
 def _per_column(frame: DataFrame, reports: Iterable[str]) -> DataFrame:
     """Run one list of aggregates per column in a single scan, and return one row for each."""
-    structs = ", ".join(f"struct({report})" for report in reports)
-    return frame.agg(F.expr(f"array({structs})").alias("reports")).select(F.inline("reports"))
+    structs = [F.expr(f"struct({report}) AS column{i}") for i, report in enumerate(reports)]
+    return frame.agg(*structs).select(F.inline(F.array("*")))
 
 
 def _type_name(data_type: DataType) -> str:
     if isinstance(data_type, DecimalType):
         return "decimal"
     return "timestamp" if isinstance(data_type, TimestampNTZType) else data_type.simpleString()
-
-
-def _heading(name: str, position: int) -> str:
-    return f"{string_literal(name)} AS column_name, {position + 1} AS ordinal"
-
-
-def _counts(value: str) -> str:
-    return f"count(*) AS n_rows, count(*) - count({value}) AS n_null"
-
-
-def _spread(number: str | None) -> str:
-    if number is None:
-        return f"{_NO_NUMBER} AS mean, {_NO_NUMBER} AS stddev"
-    return f"avg({number}) AS mean, stddev_samp({number}) AS stddev"
-
-
-def _range(value: str | None, suffix: str, absent: str) -> str:
-    low, high = (f"min({value})", f"max({value})") if value else (absent, absent)
-    return f"{low} AS min_{suffix}, {high} AS max_{suffix}"

@@ -12,13 +12,14 @@ from pyspark.sql.types import StructType
 
 from oddsmith.sinks.upsert import UpsertTable
 
-# No row is dropped for being late, so state can only grow. RocksDB keeps it off the heap, and
-# with changelogs a batch uploads only what it changed. The session's own choices take precedence.
+# No row is dropped for being late, so state can only grow. RocksDB keeps it off the heap; the other
+# two settings save it a read per write and three stores per join. They apply only if the session
+# has chosen none of them.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
