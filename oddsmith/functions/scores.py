@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 
 def positive_probability(probabilities: Column) -> Column:
-    """The second element of an array of class probabilities; null if there is none.
-
-    For an ML vector column, apply ``pyspark.ml.functions.vector_to_array`` first.
-    """
+    """The second element of an array of class probabilities; null if there is none."""
     return F.get(probabilities, 1)
 
 

@@ -1,14 +1,16 @@
 """Checking, comparing and combining the results of scoring runs.
 
-``run_scores`` has one row per scored case: ``run_id``, ``id``, ``site_id``, the array of class
-probabilities ``probability`` and the true class ``outcome``. ``runs`` lists ``run_id`` and
-``started_at``.
+``run_scores`` has one row per scored case: ``run_id``, ``id``, ``site_id``, the class
+probabilities ``probability`` (an array, or a vector as MLlib writes it) and the true class
+``outcome``. ``runs`` lists ``run_id`` and ``started_at``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +20,15 @@ from oddsmith.operators.ordering import rank_shares
 
 def with_score(run_scores: DataFrame) -> DataFrame:
     """Add ``score``, the positive class's probability as it was written."""
-    return run_scores.withColumn("score", positive_probability(F.col("probability")))
+    probabilities = F.col("probability")
+    if isinstance(run_scores.schema["probability"].dataType, VectorUDT):
+        probabilities = F.when(probabilities.isNotNull(), vector_to_array(probabilities))
+    return run_scores.withColumn("score", positive_probability(probabilities))
 
 
 def as_result(run_scores: DataFrame, target: str, keys: Sequence[str] = ("id",)) -> DataFrame:
     """Reduce scored rows to their keys and the probability, named after the target."""
-    return run_scores.select(*keys, positive_probability(F.col("probability")).alias(target))
+    return with_score(run_scores).select(*keys, F.col("score").alias(target))
 
 
 def judged_rows(run_scores: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.execution import task_count
 from oddsmith.jobs.training_tables import merge_diagnoses, quarantine
 from oddsmith.operators import folds
 from oddsmith.operators.dictionaries import (
@@ -18,7 +19,7 @@ from oddsmith.operators.features import CATEGORY, FeatureLayout, describe_slots,
 from oddsmith.operators.labels import find_classes
 from oddsmith.plans.screening import DIAGNOSES, ID_AND_TARGET, TARGET, case_layout
 from oddsmith.sources.tables import read_table
-from oddsmith.storage import scratch_path
+from oddsmith.storage import scratch_path, store_in_parts
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +91,12 @@ def fold_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return folds.fold_balance(cases, case_layout(cases), classes, folds.fold_by_key("id"))
 
 
+def stage_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread the training table evenly over tasks in shared storage, as is done before a fit."""
+    cases = read_table(spark, data_dir, "train_cases")
+    return store_in_parts(cases, task_count(spark, cases.count()), scratch_path(spark, "staged"))
+
+
 def quarantine_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the usable and the rejected training rows, and list each rejection's reason."""
     cases, path = read_table(spark, data_dir, "train_cases"), scratch_path(spark, "quarantine")

@@ -109,6 +109,8 @@ SELECT sizes.*, n_positive / nullif(n_usable, 0) AS positive_share, own_positive
     coalesce(own_positive = (SELECT label FROM labels WHERE place = 2), false) AS agrees
 FROM sizes LEFT JOIN own_positives USING (fold)"""
 
+STAGE_TABLE = "SELECT * FROM train_cases"
+
 _NUMBER_FAULTS = " ".join(
     f"""WHEN {name} IS NULL THEN ['null_number', '{name}']
         WHEN isnan({name}::DOUBLE) THEN ['nan_number', '{name}']

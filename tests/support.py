@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -39,6 +41,13 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
         assert _is_close(tuple(ours), tuple(theirs)), f"{tuple(ours)} != {tuple(theirs)}"
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(values.to_pylist() for values in table.columns)))
 
