@@ -20,6 +20,10 @@ Result = TypeVar("Result")
 # much memory.
 MIN_TASK_ROWS = 20_000
 MAX_TASK_ROWS = 1_000_000
+
+# Hashing evens out the load only if each task gets several groups.
+BLOCKS_PER_TASK = 4
+
 MAX_PARTIAL_SKETCHES = 8_192
 
 
@@ -29,6 +33,12 @@ def task_count(spark: SparkSession, n_rows: int, concurrent_jobs: int = 1) -> in
     return max(1, min(cores, n_rows // MIN_TASK_ROWS), math.ceil(n_rows / MAX_TASK_ROWS))
 
 
+def block_count(spark: SparkSession, n_rows: int) -> int:
+    """Choose how many groups to cut some rows into, when the groups reach tasks by hash."""
+    n_tasks = task_count(spark, n_rows)
+    return n_tasks * BLOCKS_PER_TASK if n_tasks > 1 else 1
+
+
 def for_sketching(frame: DataFrame) -> DataFrame:
     """Bound the tasks that build partial sketches, since a single task merges them all."""
     return frame.coalesce(MAX_PARTIAL_SKETCHES)

@@ -31,7 +31,11 @@ _TYPES_SCHEMA = "slot int, name string, field_type string"
 
 @dataclass(frozen=True)
 class Run:
-    """A finished run. ``folder`` holds ``output``, ``model``, ``features``, ``tuning`` and ``set_aside``."""
+    """A finished run.
+
+    Its ``folder`` holds the result in ``output``, and the tables ``model``, ``features``,
+    ``tuning`` and ``set_aside``.
+    """
 
     folder: str
     tuning: Tuning
@@ -116,9 +120,9 @@ def stored_feature_types(spark: SparkSession, run_folder: str) -> dict[str, str]
     return {slot.name: slot.field_type for slot in sorted(slots)}
 
 
-def _cases_to_score(fields: DataFrame, feature_types: Mapping[str, str], id_column: str) -> DataFrame:
+def _cases_to_score(fields: DataFrame, types: Mapping[str, str], id_column: str) -> DataFrame:
     """Find the features by name. Any number will do for a numeric one, and ids stay as written."""
-    lenient = {name: "double" if kind in NUMERIC_TYPES else kind for name, kind in feature_types.items()}
+    lenient = {name: "double" if kind in NUMERIC_TYPES else kind for name, kind in types.items()}
     return conform(fields, {id_column: "string", **lenient})
 
 

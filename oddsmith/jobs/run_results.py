@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from oddsmith.execution import run_concurrently
 from oddsmith.functions.scores import is_valid_score
+from oddsmith.operators.joins import ENTRY_BYTES, join_lookup
 from oddsmith.operators.runs import as_result, with_score
 from oddsmith.sinks.csv import run_folder, write_result
 from oddsmith.sinks.upsert import UpsertTable
@@ -27,7 +28,8 @@ def publish_runs(run_scores: DataFrame, runs: DataFrame, target: str, base_path:
     The scores are scanned once and split by run, so each file's writer reads only its own rows.
     """
     spark = run_scores.sparkSession
-    owners = {run_folder(base_path, run.started_at): run.run_id for run in _runs_with_rows(run_scores, runs)}
+    in_order = _runs_with_rows(run_scores, runs)
+    owners = {run_folder(base_path, run.started_at): run.run_id for run in in_order}
     results = as_result(run_scores, "score", ["run_id", "id"])
 
     with scratch_folder(spark, "runs") as staging:
@@ -58,8 +60,9 @@ def merge_runs(table: UpsertTable, run_scores: DataFrame, runs: DataFrame) -> No
     be merged in any order, and merging one again changes nothing.
     """
     valid = with_score(run_scores).where(is_valid_score(F.col("score")))
+    dated = join_lookup(valid, runs, "run_id", lookup_bytes=runs.count() * ENTRY_BYTES)
     table.upsert(
-        valid.join(runs, "run_id").select(
+        dated.where(F.col("started_at").isNotNull()).select(
             "id",
             "run_id",
             F.col("started_at").cast("timestamp_ntz"),

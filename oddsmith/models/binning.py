@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer, StringIndexerModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from oddsmith.operators.features import FeatureLayout
 
@@ -34,11 +33,12 @@ def bin_examples(
         binned = bucketizer.transform(binned)
     for name in layout.text:
         field = layout.field(name)
-        indexer = StringIndexerModel.from_labels(list(categories[name]), field, f"{field}_bin", "keep")
+        indexer = StringIndexerModel.from_labels(
+            list(categories[name]), inputCol=field, outputCol=f"{field}_bin", handleInvalid="keep"
+        )
         binned = indexer.transform(binned)
-    return binned.select(
-        "label", *[F.expr(f"int({field}_bin) AS {field}") for field in map(layout.field, layout.names)]
-    )
+    fields = map(layout.field, layout.names)
+    return binned.selectExpr("label", *[f"int({field}_bin) AS {field}" for field in fields])
 
 
 def _bucket_bounds(edges: Sequence[float]) -> list[float]:

@@ -120,7 +120,8 @@ def _slot_metadata(layout: FeatureLayout, n_codes: dict[str, int]) -> dict:
     """Tell MLlib which slots are unordered categories, and how many codes they have."""
     nominal = [{"idx": layout.names.index(name), "num_vals": n} for name, n in n_codes.items()]
     numeric = [{"idx": layout.names.index(name)} for name in layout.numeric]
-    attributes = {kind: slots for kind, slots in (("nominal", nominal), ("numeric", numeric)) if slots}
+    kinds = {"nominal": nominal, "numeric": numeric}
+    attributes = {kind: slots for kind, slots in kinds.items() if slots}
     return {"ml_attr": {"attrs": attributes, "num_attrs": len(layout.names)}}
 
 
@@ -159,7 +160,8 @@ def _lift_tree(
                 threshold = training.edges[feature][math.floor(cut[0])]
             lift(left, 2 * node_no)
             lift(right, 2 * node_no + 1)
-        tree[node_no] = Node(feature, threshold, left_values, weight * node.prediction, node.rawCount)
+        value = weight * node.prediction
+        tree[node_no] = Node(feature, threshold, left_values, value, node.rawCount)
 
     lift(saved[0], 1)
     return tree

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oddsmith.execution import small_frame, task_count
+from oddsmith.execution import block_count, small_frame
 from oddsmith.functions.scores import log_loss
 from oddsmith.models.boosting import SEED
 from oddsmith.models.leaf_tables import build_tables
@@ -18,7 +18,6 @@ from oddsmith.models.scoring import margins_by_model
 from oddsmith.models.trees import TreeModel
 from oddsmith.operators.features import FeatureLayout
 from oddsmith.operators.metrics import areas
-from oddsmith.operators.reshape import for_every_name
 
 
 def split_importance(
@@ -42,7 +41,7 @@ def split_importance(
     ranked = sorted(layout.names, key=lambda name: -reduction[name])
     return small_frame(
         spark,
-        [(place, name, reduction[name] / total, n_splits[name]) for place, name in enumerate(ranked, 1)],
+        [(i, name, reduction[name] / total, n_splits[name]) for i, name in enumerate(ranked, 1)],
         "place int, feature string, importance double, n_splits bigint",
     )
 
@@ -50,11 +49,11 @@ def split_importance(
 def with_donors(examples: DataFrame, key: str, seed: int = SEED) -> DataFrame:
     """Add ``donor``: the ``features`` of a random other row, each row's being used exactly once.
 
-    Rows are dealt at random into rings of about one task each, and each takes from its neighbour.
+    Rows are dealt at random into rings that fit in a task, and each takes from its neighbour.
     Every other row of the table is then equally likely to be the donor, at the price of a single
     shuffle. The draw is a hash of the unique ``key``, so a retried task repeats it.
     """
-    n_rings = task_count(examples.sparkSession, examples.count())
+    n_rings = block_count(examples.sparkSession, examples.count())
     ring = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(n_rings))
     around = Window.partitionBy("_ring").orderBy(F.xxhash64(F.lit(seed + 1), key), key)
     so_far = around.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -76,33 +75,30 @@ def permutation_importance(
         own, other = tables.encode(cases), tables.encode(donors)
         variants = [own[:slot] + [other[slot]] + own[slot + 1 :] for slot in range(len(own))]
         margins = np.column_stack([tables.margins(codes) for codes in [*variants, own]])
-        return pa.ListArray.from_arrays(np.arange(len(cases) + 1) * margins.shape[1], margins.ravel())
+        offsets = np.arange(len(cases) + 1) * margins.shape[1]
+        return pa.ListArray.from_arrays(offsets, margins.ravel())
 
     scored = with_donors(examples, key, seed).select(
         "label", F.posexplode(variant_margins("features", "donor")).alias("slot", "score")
     )
     has_both = (F.col("n_positive") > 0) & (F.col("n_negative") > 0)
-    unchanged = F.when(F.col("slot") == len(layout.names), F.col("roc_area"))
-    report = (
-        areas(scored, ["slot"])
-        .where(has_both)
-        .select(
-            F.get(F.lit(list(layout.names)), F.col("slot")).alias("feature"),
-            # The window holds one row per feature.
-            F.max(unchanged).over(Window.partitionBy("n_positive")).alias("base_roc"),
-            F.col("roc_area").alias("shuffled_roc"),
-        )
+    found = dict(areas(scored, ["slot"]).where(has_both).select("slot", "roc_area").collect())
+    base_roc = found.get(len(layout.names))
+    return small_frame(
+        examples.sparkSession,
+        [(name, base_roc, found.get(slot)) for slot, name in enumerate(layout.names)],
+        "feature string, base_roc double, shuffled_roc double",
     )
-    return for_every_name(report, "feature", layout.names)
 
 
 def evaluate_by_group(
     examples: DataFrame, group: str, models: Mapping[str, TreeModel], layout: FeatureLayout
 ) -> DataFrame:
-    """Per model and group of examples: ``n_cases``, ``n_positive``, ``roc_area`` and ``log_loss``."""
+    """Per model and group: ``n_cases``, ``n_positive``, ``roc_area`` and ``log_loss``."""
     scored = margins_by_model(examples, models, layout, [group, "label"], F.col("features"))
     score = F.col("score")
-    losses = F.col("positives") * log_loss(score, F.lit(1)) + F.col("negatives") * log_loss(score, F.lit(0))
+    if_positive, if_negative = log_loss(score, F.lit(1)), log_loss(score, F.lit(0))
+    losses = F.col("positives") * if_positive + F.col("negatives") * if_negative
     found = areas(
         scored.withColumnRenamed("margin", "score"),
         ["model_name", group],

@@ -150,7 +150,7 @@ def _cut_positions(splits: list[Node], layout: FeatureLayout) -> dict[str, dict]
 def _goes_left(node: Node, positions: dict, is_text: bool) -> np.ndarray:
     goes_left = np.zeros(len(positions) + 1, dtype=bool)
     if is_text:
-        goes_left[[positions[value] for value in node.left_values or [] if value is not None]] = True
+        goes_left[[positions[text] for text in node.left_values or [] if text is not None]] = True
     else:
         goes_left[: positions.get(node.threshold, -1) + 1] = True
     return goes_left

@@ -57,11 +57,13 @@ def margins_by_model(
     if not models:
         nothing = F.lit(None)
         return frame.limit(0).select(
-            nothing.cast("string").alias("model_name"), *kept, nothing.cast("double").alias("margin")
+            nothing.cast("string").alias("model_name"),
+            *kept,
+            nothing.cast("double").alias("margin"),
         )
     scored = frame.select(
         *kept,
-        *[margin(model, layout, features).alias(f"_{i}") for i, model in enumerate(models.values())],
+        *[margin(each, layout, features).alias(f"_{i}") for i, each in enumerate(models.values())],
     )
     entries = [
         F.struct(F.lit(name).alias("model_name"), F.col(f"_{i}").alias("margin"))
@@ -78,7 +80,9 @@ def staged_losses(
     ``examples`` has a ``label`` and packed, complete ``features``. Each task sums over its own
     rows, so only one row per task and tree is shuffled.
     """
-    prepared = [(name, list(each.trees), build_tables(each, layout)) for name, each in models.items()]
+    prepared = [
+        (name, list(model.trees), build_tables(model, layout)) for name, model in models.items()
+    ]
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_rows = 0

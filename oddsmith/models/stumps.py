@@ -53,7 +53,8 @@ def boost_stumps(
     with scratch_folder(examples.sparkSession, "stumps") as folder:
         paths = (f"{folder}/{number}" for number in count())
         rows = store(examples.select("label", "features"), next(paths))
-        cells = store(rows.select(_cell_keys(layout)).groupBy("slot", "number", "text").count(), next(paths))
+        entries = rows.select(_cell_keys(layout))
+        cells = store(entries.groupBy("slot", "number", "text").count(), next(paths))
         cell_bytes, n_entries = cells.agg(F.sum(text_entry_bytes("text")), F.sum("count")).first()
         if not n_entries:
             return small_frame(examples.sparkSession, [], SCORECARD_SCHEMA)
@@ -97,7 +98,8 @@ class _FewCells:
         self, rows: DataFrame, layout: FeatureLayout, cells: DataFrame, n_parts: int, path: str
     ) -> None:
         # Null sorts last within a feature, which is where the extra code puts it.
-        table = cells.toArrow().to_pandas().sort_values(["slot", "number", "text"], ignore_index=True)
+        table = cells.toArrow().to_pandas()
+        table = table.sort_values(["slot", "number", "text"], ignore_index=True)
         of_feature = {name: table[table["slot"] == slot] for slot, name in enumerate(layout.names)}
         edges = {name: of_feature[name]["number"].tolist() for name in layout.numeric}
         categories = {name: of_feature[name]["text"].dropna().tolist() for name in layout.text}
@@ -108,11 +110,9 @@ class _FewCells:
 
     def measure(self, target: str) -> tuple[float, _Split | None]:
         """Return the mean loss so far, and the best split for a target."""
-        scores = [
-            f"get(CAST(split('{','.join(map(repr, self._scores[own].tolist()))}', ',') AS array<double>), {field})"
-            for field, own in self._ranges.items()
-        ]
-        numbers = ", ".join(f"{field} + {own[0]}" for field, own in self._ranges.items())
+        ranges = self._ranges.items()
+        scores = [f"get({_array_sql(self._scores[own])}, {field})" for field, own in ranges]
+        numbers = ", ".join(f"{field} + {own[0]}" for field, own in ranges)
         rows = self._rows.withColumn("margin", F.expr(" + ".join(scores)))
         sums = _sum_cells(rows, target, F.expr(f"explode(array({numbers})) AS cell"))
         table = self._cells.join(sums.toArrow().to_pandas().set_index("cell"))
@@ -183,14 +183,16 @@ class _ManyCells:
 
         def with_stump(rows: DataFrame, position: Column) -> DataFrame:
             side = F.when(position <= split.position, split.left_value).otherwise(split.right_value)
-            return rows.select("label", "features", (F.col("margin") + weight * side).alias("margin"))
+            margin = F.col("margin") + weight * side
+            return rows.select("label", "features", margin.alias("margin"))
 
         if name not in self._layout.text:
             self._rows = with_stump(self._rows, value)
             return
         own = self._cells.where(F.col("slot") == split.slot).select("text", "position")
         n_bytes, null_position = own.agg(
-            F.sum(text_entry_bytes("text")), F.max(F.when(F.col("text").isNull(), F.col("position")))
+            F.sum(text_entry_bytes("text")),
+            F.max(F.when(F.col("text").isNull(), F.col("position"))),
         ).first()
         placed = join_lookup(self._rows.withColumn("text", value), own, "text", n_bytes)
         position = F.coalesce("position", F.lit(null_position))
@@ -207,6 +209,11 @@ def _cell_keys(layout: FeatureLayout) -> Column:
     return F.expr(f"inline(array({', '.join(entries)}))")
 
 
+def _array_sql(numbers: np.ndarray) -> str:
+    """Spell an array as one text, which Spark parses far faster than a list of constants."""
+    return f"CAST(split('{','.join(map(repr, numbers.tolist()))}', ',') AS array<double>)"
+
+
 def _sum_cells(rows: DataFrame, target: str, keys: Column) -> DataFrame:
     """Per cell that ``keys`` generates: ``n`` rows, their targets' ``total`` and their ``loss``."""
     loss = log_loss(F.col("margin"), F.col("label"))
@@ -220,7 +227,8 @@ def _sum_cells(rows: DataFrame, target: str, keys: Column) -> DataFrame:
 def _gain(candidates: DataFrame | pd.DataFrame) -> Column | pd.Series:
     """By how much a split lowers the squared error."""
     n_left, n_right = candidates["n_left"], candidates["n_all"] - candidates["n_left"]
-    gap = candidates["sum_left"] / n_left - (candidates["sum_all"] - candidates["sum_left"]) / n_right
+    sum_left, sum_right = candidates["sum_left"], candidates["sum_all"] - candidates["sum_left"]
+    gap = sum_left / n_left - sum_right / n_right
     return gap * gap * n_left * n_right / candidates["n_all"]
 
 

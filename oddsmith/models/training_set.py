@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.execution import run_concurrently
@@ -22,13 +22,15 @@ log = logging.getLogger(__name__)
 N_BINS = 32
 
 # A model lists its categories and is sent to every task, so it can tell only so many apart. Past
-# either limit, the rarest values share the extra code with null. No row is left out.
+# these limits, the rarest and the longest values share the extra code. No row is left out.
 MAX_CATEGORIES = 2**15
 MAX_CATEGORY_BYTES = 32 * 2**20
 
 # Quantiles taken per bin, enough to see whether a feature has few values.
 _POINTS_PER_BIN = 32
 
+CategoryCounts = dict[str, dict[str, dict[int, int]]]
+
 
 def usable_examples(
     frame: DataFrame,
@@ -37,7 +39,7 @@ def usable_examples(
     fold: Column | None = None,
     carry: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """The rows with a class and complete numbers, as ``fold``, ``label`` and packed ``features``."""
+    """The rows with a class and complete numbers: ``fold``, ``label`` and packed ``features``."""
     return frame.where(classes.is_class() & layout.is_complete()).select(
         *carry,
         (F.lit(0) if fold is None else fold).alias("fold"),
@@ -58,7 +60,7 @@ class TrainingSet:
     layout: FeatureLayout
     fold_sizes: dict[int, int]
     edges: dict[str, list[float]]
-    category_counts: dict[str, dict[str, dict[int, int]]]
+    category_counts: CategoryCounts
     fingerprint: str
 
     def inside(self, fold: int) -> DataFrame:
@@ -74,7 +76,7 @@ class TrainingSet:
         return sum(n_rows for fold, n_rows in self.fold_sizes.items() if fold != held_out)
 
     def categories(self, feature: str, held_out: int | None = None) -> dict[str, int]:
-        """A text feature's values outside a fold, with their counts, in the order of their codes."""
+        """A text feature's values outside a fold, with their counts, in code order."""
         counts = {
             value: sum(n_rows for fold, n_rows in per_fold.items() if fold != held_out)
             for value, per_fold in self.category_counts[feature].items()
@@ -112,7 +114,8 @@ def _edges(rows: DataFrame, layout: FeatureLayout) -> dict[str, list[float]]:
         return {}
     n_steps = N_BINS * _POINTS_PER_BIN
     names = {layout.field(name): name for name in layout.numeric}
-    found = quantiles(rows.select("features.*"), list(names), [i / n_steps for i in range(n_steps + 1)])
+    shares = [step / n_steps for step in range(n_steps + 1)]
+    found = quantiles(rows.select("features.*"), list(names), shares)
     edges = {}
     for field, _, points in found.collect():
         points = points or [0.0]
@@ -122,10 +125,9 @@ def _edges(rows: DataFrame, layout: FeatureLayout) -> dict[str, list[float]]:
     return edges
 
 
-def _category_counts(rows: DataFrame, layout: FeatureLayout) -> dict[str, dict[str, dict[int, int]]]:
+def _category_counts(rows: DataFrame, layout: FeatureLayout) -> CategoryCounts:
     names = {layout.field(name): name for name in layout.text}
-    commonest_first = [F.desc("n_rows"), "field", "category"]
-    commonest = (
+    values = (
         cells(rows.select("fold", "features.*"), list(names), "field", "category", [F.col("fold")])
         .where(F.col("category").isNotNull())
         .groupBy("field", "category", "fold")
@@ -135,20 +137,17 @@ def _category_counts(rows: DataFrame, layout: FeatureLayout) -> dict[str, dict[s
             F.sum("count").alias("n_rows"),
             F.map_from_entries(F.collect_list(F.struct("fold", "count"))).alias("per_fold"),
         )
-        .orderBy(*commonest_first)
-        .limit(MAX_CATEGORIES + 1)
-    )
-    so_far = Window.orderBy(*commonest_first)
-    has_room = (F.count("*").over(so_far) <= MAX_CATEGORIES) & (
-        F.sum(F.octet_length("category")).over(so_far) <= MAX_CATEGORY_BYTES
     )
-    entries = commonest.select("field", F.when(has_room, F.col("category")), "per_fold").collect()
+    n_values, n_bytes = values.agg(F.count("*"), F.sum(F.octet_length("category"))).first()
+    if (n_bytes or 0) > MAX_CATEGORY_BYTES:
+        values = values.where(F.octet_length("category") <= MAX_CATEGORY_BYTES // MAX_CATEGORIES)
+    if n_values > MAX_CATEGORIES:
+        values = values.orderBy(F.desc("n_rows"), "field", "category").limit(MAX_CATEGORIES)
+    kept = values.collect()
+    if len(kept) < n_values:
+        log.warning("The %d commonest of %d texts get codes of their own", len(kept), n_values)
 
     counts = {name: {} for name in layout.text}
-    for field, category, per_fold in entries:
-        if category is not None:
-            counts[names[field]][category] = per_fold
-    n_kept = sum(len(values) for values in counts.values())
-    if n_kept < len(entries):
-        log.warning("Only the %d commonest text values get codes; the rest share one", n_kept)
+    for row in kept:
+        counts[names[row.field]][row.category] = row.per_fold
     return counts

@@ -11,13 +11,14 @@ Splits name features and categories, not slots and codes, so a stored model need
 from __future__ import annotations
 
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.execution import small_frame
+from oddsmith.storage import store
 
 NODES_SCHEMA = (
     "tree_no int, node_no int, feature string, threshold double, left_values array<string>, "
@@ -52,7 +53,7 @@ class TreeModel:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per node."""
         rows = [
-            (tree_no, node_no, node.feature, node.threshold, node.left_values, node.value, node.n_rows)
+            (tree_no, node_no, *astuple(node))
             for tree_no, tree in self.trees.items()
             for node_no, node in sorted(tree.items())
         ]
@@ -60,15 +61,15 @@ class TreeModel:
 
 
 def save_model(spark: SparkSession, model: TreeModel, name: str, path: str) -> DataFrame:
-    """Store a model under a name as a table of nodes, and return the table as read back."""
+    """Store a named model as a new table of nodes, and return the table as read back."""
     nodes = model.to_frame(spark).select(F.lit(name).alias("model_name"), "*")
-    nodes.coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.schema(nodes.schema).parquet(path)
+    return store(nodes.coalesce(1), path)
 
 
 def load_models(nodes: DataFrame) -> dict[str, TreeModel]:
     """Read every model in a table of nodes, by ``model_name``."""
-    wanted = ["model_name", "tree_no", "node_no", "feature", "threshold", "left_values", "node_value"]
+    wanted = ["model_name", "tree_no", "node_no"]
+    wanted += ["feature", "threshold", "left_values", "node_value"]
     if "n_rows" in nodes.columns:
         wanted.append("n_rows")
     rows = nodes.select(wanted).limit(MAX_STORED_NODES + 1).collect()

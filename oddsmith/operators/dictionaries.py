@@ -146,7 +146,8 @@ def _apply_measured(
         entries = codes.where(F.col("column_name") == name).select(
             F.col("category").alias("_category"), F.col("code").alias("_code")
         )
-        matched = join_lookup(frame.withColumn("_category", column(name)), entries, "_category", n_bytes)
+        keyed = frame.withColumn("_category", column(name))
+        matched = join_lookup(keyed, entries, "_category", n_bytes)
         code = F.coalesce("_code", F.lit(n_values)).cast("double")
         frame = matched.withColumn(indexed_name(name), code).drop("_category", "_code")
     return frame

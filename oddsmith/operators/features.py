@@ -104,7 +104,10 @@ def describe_slots(frame: DataFrame, layout: FeatureLayout) -> DataFrame:
     """One row per slot of the feature vector. A category's ``n_codes`` includes the extra code."""
     slots = small_frame(
         frame.sparkSession,
-        [(i, name, CATEGORY if name in layout.text else NUMBER) for i, name in enumerate(layout.names)],
+        [
+            (slot, name, CATEGORY if name in layout.text else NUMBER)
+            for slot, name in enumerate(layout.names)
+        ],
         "slot int, column_name string, kind string",
     )
     n_codes = F.when(F.col("kind") == CATEGORY, F.coalesce("n", F.lit(0)) + 1)
@@ -115,7 +118,7 @@ def describe_slots(frame: DataFrame, layout: FeatureLayout) -> DataFrame:
 def with_rejection(
     frame: DataFrame, layout: FeatureLayout, target: str, is_class: Column
 ) -> DataFrame:
-    """Add ``rejection``: the ``reason`` why a row cannot be fitted and the ``column_name`` at fault.
+    """Add ``rejection``: the ``reason`` why a row cannot be fitted, and the ``column_name``.
 
     It is null for a usable row. The label is checked first, then the numbers in slot order.
     """

@@ -16,11 +16,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from oddsmith.execution import task_count
+from oddsmith.execution import block_count, task_count
 from oddsmith.storage import materialize
 
-# Blocks reach tasks by hash, which evens out only if each task gets several.
-BLOCKS_PER_TASK = 4
 MAX_BLOCKS = 2**15
 SAMPLES_PER_BLOCK = 32
 
@@ -142,10 +140,9 @@ def _block_edges(rows: DataFrame, order: str) -> dict[float, int]:
     Each edge maps to the number of blocks that the rows equal to it would fill.
     """
     n_rows = rows.count()
-    n_tasks = task_count(rows.sparkSession, n_rows)
-    if n_tasks == 1:
+    n_blocks = min(block_count(rows.sparkSession, n_rows), MAX_BLOCKS)
+    if n_blocks == 1:
         return {}
-    n_blocks = min(n_tasks * BLOCKS_PER_TASK, MAX_BLOCKS)
     fraction = min(1.0, n_blocks * SAMPLES_PER_BLOCK / n_rows)
     sample = sorted(rows.select(order).sample(fraction, seed=0).toArrow()[0].to_pylist())
     picks = Counter(sample[SAMPLES_PER_BLOCK // 2 :: SAMPLES_PER_BLOCK])

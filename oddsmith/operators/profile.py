@@ -85,7 +85,8 @@ def profile_fields(fields: DataFrame) -> DataFrame:
                 "first(mean) AS mean",
                 "sum(n_numbers * (own_variance + pow(own_mean - mean, 2))) AS squares",
                 *[f"sum({name}) AS {name}" for name in ("n_rows", "n_values", "n_numbers")],
-                *[f"{end}({end}_{of}) AS {end}_{of}" for end in ("min", "max") for of in ("number", "text")],
+                *[f"min({name}) AS {name}" for name in ("min_number", "min_text")],
+                *[f"max({name}) AS {name}" for name in ("max_number", "max_text")],
             )
         )
     )

@@ -14,7 +14,9 @@ from oddsmith.operators.reshape import cells
 STATISTICS = ("mean", "stddev", "min_value", "max_value")
 
 
-def summarize_numbers(frame: DataFrame, keys: Sequence[Column], columns: Sequence[str]) -> DataFrame:
+def summarize_numbers(
+    frame: DataFrame, keys: Sequence[Column], columns: Sequence[str]
+) -> DataFrame:
     """One row per group and numeric ``feature``, from a single aggregate. Works on streams.
 
     ``n_missing`` is ``n_null`` plus ``n_not_finite``. The ``STATISTICS`` cover the finite values,

@@ -21,31 +21,31 @@ from oddsmith.plans.screening import (
 )
 from oddsmith.sinks.csv import read_history, read_result
 from oddsmith.sources.csv import read_csv, read_fields, schema_conflicts
-from oddsmith.sources.tables import read_table, table_path
+from oddsmith.sources.tables import read_table, read_tables, table_path
 from oddsmith.sources.uploads import malformed_lines
 from oddsmith.storage import scratch_path
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the labelled CSV files as one table with the training table's names and types."""
+    """The labelled uploads as one typed table, with a row for every data line."""
     (path,) = csv_folders(spark, data_dir, "train")
     table = read_csv(spark, path, declared={**CASE_TYPES, CSV_TARGET: "string"})
     return table.select(*CASE_TYPES, F.col(CSV_TARGET).alias(TARGET))
 
 
 def csv_schema_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the columns whose inferred types differ between the labelled and unlabelled files."""
+    """Each header name's inferred type on both sides, so that clashes surface before a fit."""
     paths = csv_folders(spark, data_dir, "train", "test")
     return schema_conflicts(*run_concurrently(spark, lambda path: read_fields(spark, path), paths))
 
 
 def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the uploaded lines that a lenient read would silently pad or cut."""
+    """Uploaded lines with too few or too many fields, located so that senders can fix them."""
     return malformed_lines(read_table(spark, data_dir, "csv_files"))
 
 
 def profile_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the inferred type, the null count and the statistics of every uploaded column."""
+    """Type, nulls and statistics of every uploaded column: the first look at a new delivery."""
     uploads = read_table(spark, data_dir, "csv_files")
     folders = sorted(row.folder for row in uploads.select("folder").distinct().collect())
 
@@ -58,23 +58,23 @@ def profile_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_sink_single(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the latest run's result as one CSV file, and return the file as read back."""
+    """The newest run's result, handed on as a single CSV file and read back from it."""
     path = scratch_path(spark, "latest-result")
-    run_scores, runs = read_table(spark, data_dir, "run_scores"), read_table(spark, data_dir, "runs")
+    run_scores, runs = read_tables(spark, data_dir, "run_scores", "runs")
     publish_latest_run(run_scores, runs, CSV_TARGET, path)
     return read_result(spark, path)
 
 
 def csv_sink_versioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each run's result to a folder named by its start time, and read the history back."""
+    """Every run's result, archived in a folder per start time and read back as one history."""
     base_path = scratch_path(spark, "results")
-    run_scores, runs = read_table(spark, data_dir, "run_scores"), read_table(spark, data_dir, "runs")
+    run_scores, runs = read_tables(spark, data_dir, "run_scores", "runs")
     publish_runs(run_scores, runs, CSV_TARGET, base_path)
     return read_history(spark, base_path)
 
 
 def score_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the unlabelled CSV files with the live model, and return the result file."""
+    """The live model's result file for the unlabelled uploads; nothing is trained."""
     (input_path,) = csv_folders(spark, data_dir, "test")
     model_path, output_path = table_path(data_dir, "model_nodes"), scratch_path(spark, "scored")
     score_files(spark, input_path, model_path, output_path, FEATURE_TYPES, LIVE_MODEL, CSV_TARGET)

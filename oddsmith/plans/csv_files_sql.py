@@ -58,7 +58,7 @@ WHERE h.line_no = 1 AND len(l.parts) <> len(h.parts)"""
 PROFILE_CSV = f"""
 WITH {_COLUMN_TYPES},
 numbers AS (
-    SELECT *, CASE WHEN regexp_full_match(field, ' *{DECIMAL_NUMBER} *') THEN field::DOUBLE END AS x,
+    SELECT *, if(regexp_full_match(field, ' *{DECIMAL_NUMBER} *'), field::DOUBLE, NULL) AS x,
         is_numeric AND field = 'NaN' AS is_nan
     FROM column_types LEFT JOIN fields USING (folder, column_name, ordinal))
 SELECT folder, column_name, ordinal::INT AS ordinal, data_type,

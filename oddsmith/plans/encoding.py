@@ -18,18 +18,18 @@ from oddsmith.operators.dictionaries import (
 from oddsmith.operators.features import CATEGORY, FeatureLayout, describe_slots, kind_of
 from oddsmith.operators.labels import find_classes
 from oddsmith.plans.screening import DIAGNOSES, ID_AND_TARGET, TARGET, case_layout
-from oddsmith.sources.tables import read_table
+from oddsmith.sources.tables import read_table, read_tables
 from oddsmith.storage import scratch_path, store_in_parts
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which training column fills which slot of the feature vector."""
+    """The layout of the feature vector: each slot's column, kind and number of codes."""
     cases = read_table(spark, data_dir, "train_cases")
     return describe_slots(cases, FeatureLayout.of(cases.schema, ID_AND_TARGET))
 
 
 def resolve_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Code the text target by frequency. Codes 0 and 1 are the classes, and 1 is positive."""
+    """Each training case's label code. Codes 0 and 1 are the classes, and 1 is positive."""
     labels = read_table(spark, data_dir, "train_cases").select("id", TARGET)
     label = F.col(indexed_name(TARGET))
     is_class = F.col(TARGET).isNotNull() & (label <= 1)
@@ -38,73 +38,77 @@ def resolve_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the frequency-ordered dictionary of every string column of the training table."""
+    """The code and count of every text value in the training table, commonest first."""
     cases = read_table(spark, data_dir, "train_cases")
-    return learn_codes(cases, [each.name for each in cases.schema if kind_of(each.dataType) == CATEGORY])
+    texts = [field.name for field in cases.schema if kind_of(field.dataType) == CATEGORY]
+    return learn_codes(cases, texts)
 
 
 def index_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode the scoring rows with the training dictionaries."""
-    train, test = read_table(spark, data_dir, "train_cases"), read_table(spark, data_dir, "test_cases")
+    """The scoring cases' text features as training codes; new values and nulls share one code."""
+    train, test = read_tables(spark, data_dir, "train_cases", "test_cases")
     texts = case_layout(train).text
-    return apply_codes(test, learn_codes(train, texts), texts).select("id", *map(indexed_name, texts))
+    coded = apply_codes(test, learn_codes(train, texts), texts)
+    return coded.select("id", *map(indexed_name, texts))
 
 
 def index_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode the feed's notes, whose dictionary grows with the feed."""
+    """A code for each exam's note, from a dictionary that may be far too large to broadcast."""
     notes = read_table(spark, data_dir, "case_feed").select("event_id", "note")
     return apply_codes(notes, learn_codes(notes, ["note"]), ["note"]).drop("note")
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack each training row's numbers and codes into one vector, beside its label's code."""
+    """Each training case as a model sees it: an array of numbers and codes, and a label code."""
     cases = read_table(spark, data_dir, "train_cases")
     layout = case_layout(cases)
     codes = learn_codes(cases, [*layout.text, TARGET])
     labelled = apply_codes(cases, codes, [TARGET]).withColumnRenamed(indexed_name(TARGET), "label")
-    return Encoder(layout, codes).transform(labelled, ["id", "label"]).select("id", "features", "label")
+    vectors = Encoder(layout, codes).transform(labelled, keep=["id", "label"])
+    return vectors.select("id", "features", "label")
 
 
 def preprocess_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the encoding fitted on the training table, and replay the stored copy on the feed."""
+    """The feed's exams as feature arrays, made by a stored copy of the training table's encoder."""
     cases, path = read_table(spark, data_dir, "train_cases"), scratch_path(spark, "encoder")
     Encoder.fit(cases, case_layout(cases)).save(path)
-    return Encoder.load(spark, path).transform(read_table(spark, data_dir, "case_feed"), ["event_id"])
+    feed = read_table(spark, data_dir, "case_feed")
+    return Encoder.load(spark, path).transform(feed, keep=["event_id"])
 
 
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per text feature how many scoring rows fall on the extra code."""
-    train, test = read_table(spark, data_dir, "train_cases"), read_table(spark, data_dir, "test_cases")
+    """Per text feature, the share of scoring cases whose value the model has never met."""
+    train, test = read_tables(spark, data_dir, "train_cases", "test_cases")
     return unseen_report(train, test, case_layout(train).text)
 
 
 def fold_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each fold's codes from its training side, and show the held-out values they miss."""
+    """The codes that each fold learns without its own rows, and the values it thereby misses."""
     cases = read_table(spark, data_dir, "train_cases")
     return folds.fold_codes(cases, case_layout(cases).text, folds.fold_by_key("id"))
 
 
 def fold_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the folds for size and class balance, and for a different choice of positive class."""
+    """Rows and positives per fold, and whether its training side would flip the positive class."""
     cases = read_table(spark, data_dir, "train_cases")
     classes = find_classes(cases, TARGET)
     return folds.fold_balance(cases, case_layout(cases), classes, folds.fold_by_key("id"))
 
 
 def stage_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread the training table evenly over tasks in shared storage, as is done before a fit."""
+    """The training table, spread evenly over tasks in shared storage as it is before a fit."""
     cases = read_table(spark, data_dir, "train_cases")
     return store_in_parts(cases, task_count(spark, cases.count()), scratch_path(spark, "staged"))
 
 
 def quarantine_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the usable and the rejected training rows, and list each rejection's reason."""
+    """Why each unusable training case was set aside; usable and unusable ones are both stored."""
     cases, path = read_table(spark, data_dir, "train_cases"), scratch_path(spark, "quarantine")
     _, rejected = quarantine(cases, TARGET, f"{path}/accepted", f"{path}/rejected")
     return rejected.select("id", "rejection.reason", "rejection.column_name")
 
 
 def merge_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a new training table with the feed's diagnosed cases upserted."""
-    tables = [read_table(spark, data_dir, name) for name in ("train_cases", "case_feed", "outcomes")]
+    """The next training table: the old one plus, or updated by, the feed's diagnosed cases."""
+    tables = read_tables(spark, data_dir, "train_cases", "case_feed", "outcomes")
     return merge_diagnoses(*tables, TARGET, DIAGNOSES, scratch_path(spark, "training-table"))

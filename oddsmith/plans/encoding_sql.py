@@ -38,7 +38,8 @@ SELECT_FEATURES = stacked(
     FEATURES,
     lambda name: f"""SELECT {FEATURES.index(name)} AS slot, '{name}' AS column_name,
         '{"category" if name in TEXTS else "number"}' AS kind,
-        CASE WHEN kind = 'category' THEN count(DISTINCT {name}) + 1 END AS n_codes FROM train_cases""",
+        CASE WHEN kind = 'category' THEN count(DISTINCT {name}) + 1 END AS n_codes
+        FROM train_cases""",
 )
 
 RESOLVE_LABEL = f"""
@@ -77,7 +78,9 @@ unseen AS (
 SELECT feature, (SELECT count(*) FROM codes WHERE feature = t.feature) AS n_known, n_null,
     coalesce(n_unseen, 0)::BIGINT AS n_unseen, coalesce(n_unseen_values, 0) AS n_unseen_values,
     (n_null + coalesce(n_unseen, 0)) / n_all AS extra_share, top_unseen
-FROM (SELECT feature, count(*) AS n_all, count(*) - count(category) AS n_null FROM tested GROUP BY ALL) t
+FROM (
+    SELECT feature, count(*) AS n_all, count(*) - count(category) AS n_null
+    FROM tested GROUP BY feature) t
 LEFT JOIN (
     SELECT feature, sum(n) AS n_unseen, count(*) AS n_unseen_values,
         first(category ORDER BY n DESC, category) AS top_unseen
@@ -133,4 +136,5 @@ SELECT id, if(id IN (SELECT id FROM train_cases), 'updated', 'inserted') AS orig
     {", ".join(FEATURES)}, heart_disease
 FROM diagnosed
 UNION ALL
-SELECT id, 'kept', {", ".join(FEATURES)}, heart_disease FROM train_cases ANTI JOIN diagnosed USING (id)"""
+SELECT id, 'kept', {", ".join(FEATURES)}, heart_disease
+FROM train_cases ANTI JOIN diagnosed USING (id)"""

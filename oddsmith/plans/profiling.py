@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,95 +17,97 @@ from oddsmith.operators.labels import find_classes
 from oddsmith.operators.metrics import single_feature_areas
 from oddsmith.operators.summaries import STATISTICS, summarize_numbers
 from oddsmith.plans.screening import ID_AND_TARGET, TARGET, case_layout
-from oddsmith.sources.tables import read_table
+from oddsmith.sources.tables import read_table, read_tables
 from oddsmith.storage import scratch_path
 
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the training table, the feed and the order lines."""
-    return _for_tables(spark, data_dir, profile.profile_table, "train_cases", "case_feed", "lineitem")
+    """Type, nulls and statistics of each column in the training table, feed and order lines."""
+    names = ("train_cases", "case_feed", "lineitem")
+    return _for_tables(spark, data_dir, profile.profile_table, *names)
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the count, mean, deviation and range of the scoring table's numbers and texts."""
+    """Count, mean, deviation and range of the scoring table's number and text columns."""
     return profile.describe_columns(read_table(spark, data_dir, "test_cases"))
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows of the training table, the scoring table and the feed."""
+    """How many rows the training table, the scoring table and the feed have."""
     return _for_tables(spark, data_dir, profile.row_count, "train_cases", "test_cases", "case_feed")
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the nulls in every column of the training and the scoring table."""
+    """How many nulls each column of the training and the scoring table has."""
     return _for_tables(spark, data_dir, profile.null_counts, "train_cases", "test_cases")
 
 
 def filter_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pull out the training rows that hold a null, with the names of their null columns."""
+    """Training cases with gaps, each with the names of its empty columns, for follow-up."""
     cases = read_table(spark, data_dir, "train_cases")
     return profile.rows_with_nulls(cases, "id", [name for name in cases.columns if name != "id"])
 
 
 def null_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count which features of the feed are null together, and at how many sites."""
+    """Which feed features go missing together, which points to the cause of unscorable rows."""
     feed = read_table(spark, data_dir, "case_feed")
     return profile.null_patterns(feed, case_layout(feed).names, "site_id")
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each feed column's distinct values, to tell categories from ids and free text."""
+    """Sketched cardinality per feed column; a high one marks an id or free text, not a category."""
     return profile.approx_distinct_counts(read_table(spark, data_dir, "case_feed"))
 
 
 def numeric_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the edges that cut each numeric training feature into the trees' 32 bins."""
+    """The 31 quantiles per training number that show how finely the trees can split it."""
     cases = read_table(spark, data_dir, "train_cases")
     return profile.bin_edges(cases, case_layout(cases).numeric, N_BINS)
 
 
 def check_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the columns of the training table and the feed that are unfit for training."""
+    """A verdict per would-be feature of the training table and the feed, ahead of a long fit."""
     return _for_tables(
-        spark, data_dir, lambda table: check_columns(table, ID_AND_TARGET), "train_cases", "case_feed"
+        spark, data_dir, partial(check_columns, exclude=ID_AND_TARGET), "train_cases", "case_feed"
     )
 
 
 def profile_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the numeric features between the labels of the training table."""
+    """Statistics of each training number within each label, stray and null labels included."""
     cases = read_table(spark, data_dir, "train_cases")
     report = summarize_numbers(cases, [F.col(TARGET)], case_layout(cases).numeric)
     return report.select(TARGET, "feature", "n_rows", "n_missing", *STATISTICS)
 
 
 def profile_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the feed's numeric features per site, to find sites with gaps or odd values."""
+    """Statistics of each feed number within each site, exposing faulty devices and habits."""
     feed = read_table(spark, data_dir, "case_feed")
     report = summarize_numbers(feed, [F.col("site_id")], case_layout(feed).numeric)
     return report.select("site_id", "feature", "n_rows", "n_null", "n_not_finite", *STATISTICS)
 
 
 def profile_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the feed's months into a stored profile, and show the profile after each."""
+    """The feed's stored profile as it stood after each month of arrivals was merged in."""
     feed, path = read_table(spark, data_dir, "case_feed"), scratch_path(spark, "feed-profile")
     load_months(feed, case_layout(feed).numeric, path)
     return read_profile(spark, path)
 
 
 def category_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often each text value occurs in training, and how often it is positive."""
+    """Size and positive share of every text value in training, to see which ones carry signal."""
     cases = read_table(spark, data_dir, "train_cases")
-    return summaries.category_label_counts(cases, case_layout(cases).text, find_classes(cases, TARGET))
+    classes = find_classes(cases, TARGET)
+    return summaries.category_label_counts(cases, case_layout(cases).text, classes)
 
 
 def compare_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where the scoring rows' numbers differ from the training rows'."""
-    train, test = read_table(spark, data_dir, "train_cases"), read_table(spark, data_dir, "test_cases")
+    """Gaps, means and ranges of each number in training and in scoring, to reveal drift."""
+    train, test = read_tables(spark, data_dir, "train_cases", "test_cases")
     return summaries.compare_populations(train, test, case_layout(train).numeric)
 
 
 def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Use each numeric feature alone as a score: a baseline, and a check for leaks."""
+    """How well each training number ranks the classes on its own; near 0 or 1 suggests a leak."""
     cases = read_table(spark, data_dir, "train_cases")
     return single_feature_areas(cases, case_layout(cases).numeric, find_classes(cases, TARGET))
 
@@ -116,6 +118,7 @@ def _for_tables(
     """Stack one kind of report on several tables, each row with its ``table_name``."""
 
     def named_report(name: str) -> DataFrame:
-        return report(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        table = read_table(spark, data_dir, name)
+        return report(table).select(F.lit(name).alias("table_name"), "*")
 
     return reduce(DataFrame.unionByName, run_concurrently(spark, named_report, names))

@@ -28,7 +28,8 @@ typed_columns AS (
     FROM information_schema.columns),
 cells AS (
     SELECT *, data_type IN ('int', 'bigint', 'double') AS is_number,
-        CASE WHEN is_number OR (data_type = 'string' AND regexp_full_match(value, ' *{DECIMAL_NUMBER} *'))
+        CASE WHEN is_number
+            OR (data_type = 'string' AND regexp_full_match(value, ' *{DECIMAL_NUMBER} *'))
             THEN value::DOUBLE END AS x
     FROM ({values}) JOIN typed_columns USING (table_name, column_name))"""
 
@@ -84,8 +85,9 @@ kinds AS (
     FROM cells WHERE column_name NOT IN ('id', 'heart_disease'))
 SELECT table_name, column_name, kind,
     CASE WHEN kind = 'category' THEN count(DISTINCT value) END AS n_distinct,
-    CASE WHEN kind = 'number' THEN count(*) FILTER (value IS NULL OR NOT isfinite(x)) END AS n_missing,
-    CASE WHEN kind = 'unsupported' THEN 'unsupported_type' WHEN n_distinct > 31 THEN 'too_many_values'
+    if(kind = 'number', count(*) FILTER (value IS NULL OR NOT isfinite(x)), NULL) AS n_missing,
+    CASE WHEN kind = 'unsupported' THEN 'unsupported_type'
+        WHEN n_distinct > 31 THEN 'too_many_values'
         WHEN n_missing > 0 THEN 'missing_numbers' ELSE 'ok' END AS verdict
 FROM kinds GROUP BY table_name, column_name, kind"""
 
@@ -120,7 +122,8 @@ SELECT feature, missing AS train_missing, avg((x IS NULL)::INT) AS test_missing,
     mean AS train_mean, avg(x) AS test_mean, stddev AS train_stddev, stddev_samp(x) AS test_stddev,
     (avg(x) - mean) / nullif(stddev, 0) AS mean_shift,
     count(*) FILTER (x < min_value OR x > max_value) AS n_outside
-FROM known JOIN ({numbers_of("test_cases")}) USING (feature) GROUP BY feature, missing, mean, stddev"""
+FROM known JOIN ({numbers_of("test_cases")}) USING (feature)
+GROUP BY feature, missing, mean, stddev"""
 
 SINGLE_FEATURE_AUC = f"""
 WITH {CLASSES},

@@ -21,34 +21,34 @@ _RUN_AND_SITE = ["run_id", "site_id"]
 
 
 def extract_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce scored rows to their ids and the positive class's probability."""
+    """Every scored row cut down to its run, its id and the positive class's probability."""
     return runs.as_result(_run_scores(spark, data_dir), TARGET, ["run_id", "id"])
 
 
 def validate_run_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each run has one usable probability per id, and count the cases it left out."""
+    """Whether each run is fit to hand on: its repeated ids, bad scores and missing cases."""
     return runs.validate_runs(_run_scores(spark, data_dir), read_table(spark, data_dir, "runs"))
 
 
 def upsert_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the listed runs into a stored table of each case's most recent probability."""
+    """Each case's probability from its latest run, kept in a table that runs are merged into."""
     table = latest_scores_table(spark, scratch_path(spark, "latest-scores"))
     merge_runs(table, _run_scores(spark, data_dir), read_table(spark, data_dir, "runs"))
     return table.read().select("id", "run_id", "probability")
 
 
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every two runs on their shared cases, to spot changes and swapped classes."""
+    """How far each two runs agree on their common cases; a negative correlation means a swap."""
     return runs.compare_runs(_run_scores(spark, data_dir))
 
 
 def blend_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blend all runs into one result per case, by mean probability and by mean rank."""
+    """An ensemble of all runs: per case, the mean of its scores and of its ranks."""
     return runs.blend_runs(_run_scores(spark, data_dir))
 
 
 def top_risk_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten cases with the highest probability for each run and site."""
+    """Each site's ten most endangered cases according to each run, for calling back first."""
     top = runs.top_cases(_run_scores(spark, data_dir), _RUN_AND_SITE, N_TOP_CASES)
     return top.join(read_table(spark, data_dir, "sites"), "site_id", "left").select(
         *_RUN_AND_SITE, "place", "id", F.col("score").alias("probability"), "site_name"
@@ -56,18 +56,18 @@ def top_risk_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def auc_roc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each run's exact area under the ROC curve."""
+    """Per run, the exact chance that a positive case outscores a negative one."""
     return metrics.areas(_judged(spark, data_dir), _RUN).drop("pr_area")
 
 
 def auc_pr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each run's exact area under the precision-recall curve."""
+    """Per run, the exact precision-recall area, which is the stricter test for a rare class."""
     found = metrics.areas(_judged(spark, data_dir), _RUN)
     return found.select("run_id", _n_rows(), "n_positive", "pr_area")
 
 
 def auc_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute both areas for each run at each site, to find where a model ranks badly."""
+    """Both exact areas per run and site, since a good overall figure can hide a bad site."""
     found = metrics.areas(_judged(spark, data_dir), _RUN_AND_SITE)
     return found.join(read_table(spark, data_dir, "sites"), "site_id", "left").select(
         *_RUN_AND_SITE, "site_kind", "n_positive", "n_negative", "roc_area", "pr_area"
@@ -75,33 +75,33 @@ def auc_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate both areas for each run from a curve of about a thousand points."""
+    """Both areas per run from about a thousand bins: nearly exact, and no row is shuffled."""
     found = metrics.binned_areas(_judged(spark, data_dir), "run_id")
     return found.select("run_id", _n_rows(), "roc_area", "pr_area")
 
 
 def auc_roc_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put a 95% interval around each run's ROC area, to tell real differences from noise."""
+    """Each run's ROC area with 95% bounds; runs whose bounds overlap may not really differ."""
     return metrics.roc_interval(_judged(spark, data_dir), _RUN)
 
 
 def metric_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return every point of each run's ROC and precision-recall curves."""
+    """True and false positives, their rates and the precision at every threshold of each run."""
     return metrics.curves(_judged(spark, data_dir), _RUN)
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each run's predicted classes, at a cut-off of 0.5, against the true ones."""
+    """The confusion matrix of each run at a cut-off of 0.5, with the usual ratios."""
     return metrics.confusion(_judged(spark, data_dir), _RUN)
 
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each run's probabilities against the observed share of positives, in ten bands."""
+    """Predicted against observed risk in ten bands per run: can a score be read as a chance?"""
     return metrics.calibration(_judged(spark, data_dir), _RUN)
 
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each run's cut-off with the best F1."""
+    """The cut-off at which each run reaches its highest F1, with the counts behind it."""
     return metrics.best_f1_threshold(_judged(spark, data_dir), _RUN)
 
 

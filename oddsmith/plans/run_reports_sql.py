@@ -5,7 +5,8 @@ from oddsmith.plans.screening_sql import JUDGED, SCORES, curve_areas
 _BY_RUN = f"{JUDGED}, {curve_areas('judged', 'run_id')}"
 
 _BEST_SCORES = f"""{SCORES},
-best AS (SELECT run_id, id, max(score) AS score FROM scores WHERE score BETWEEN 0 AND 1 GROUP BY ALL)"""
+best AS (
+    SELECT run_id, id, max(score) AS score FROM scores WHERE score BETWEEN 0 AND 1 GROUP BY ALL)"""
 
 EXTRACT_PROBABILITY = "SELECT run_id, id, probability[2] AS heart_disease FROM run_scores"
 

@@ -9,7 +9,7 @@ from oddsmith.models.trees import TreeModel, load_model, load_models
 from oddsmith.operators.cases import diagnosed_cases
 from oddsmith.operators.features import FeatureLayout
 from oddsmith.operators.labels import Classes
-from oddsmith.sources.tables import read_table
+from oddsmith.sources.tables import read_table, read_tables
 from oddsmith.sources.uploads import unpack_folder
 from oddsmith.storage import scratch_path
 
@@ -64,7 +64,7 @@ def live_model(spark: SparkSession, data_dir: str) -> TreeModel:
 
 def labelled_exams(spark: SparkSession, data_dir: str, detail: str) -> DataFrame:
     """Each diagnosed case of the feed: its features, its label and one detail of its exam."""
-    feed, outcomes = read_table(spark, data_dir, "case_feed"), read_table(spark, data_dir, "outcomes")
+    feed, outcomes = read_tables(spark, data_dir, "case_feed", "outcomes")
     return diagnosed_cases(feed, outcomes, [detail, *case_layout(feed).names], TARGET, DIAGNOSES)
 
 

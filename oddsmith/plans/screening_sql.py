@@ -16,7 +16,8 @@ STATISTICS = "avg(x) AS mean, stddev_samp(x) AS stddev, min(x) AS min_value, max
 
 CLASSES = """
 labels AS (
-    SELECT heart_disease AS label, row_number() OVER (ORDER BY count(*) DESC, heart_disease) AS place
+    SELECT heart_disease AS label,
+        row_number() OVER (ORDER BY count(*) DESC, heart_disease) AS place
     FROM train_cases WHERE heart_disease IS NOT NULL GROUP BY heart_disease),
 classified AS (
     SELECT train_cases.*, place - 1 AS y
@@ -73,7 +74,7 @@ def stacked(names: Iterable[str], statement: Callable[[str], str]) -> str:
 
 
 def numbers_of(table: str, carried: str = "1 AS one") -> str:
-    """One row per row and numeric ``feature``: its ``raw`` value, and ``x`` where that is finite."""
+    """One row per row and numeric ``feature``: its ``raw`` value, and ``x`` if that is finite."""
     return stacked(
         NUMBERS,
         lambda name: f"""SELECT {carried}, '{name}' AS feature, {name}::DOUBLE AS raw,
@@ -84,23 +85,27 @@ def numbers_of(table: str, carried: str = "1 AS one") -> str:
 def texts_of(table: str, carried: str = "1 AS one", names: Iterable[str] = TEXTS) -> str:
     """One row per row and text ``feature``, with its value as ``category``."""
     return stacked(
-        names, lambda name: f"SELECT {carried}, '{name}' AS feature, {name} AS category FROM {table}"
+        names,
+        lambda name: f"SELECT {carried}, '{name}' AS feature, {name} AS category FROM {table}",
     )
 
 
 def typed_lines(folder: str, types: dict[str, str]) -> str:
     """A folder's data lines with typed columns and ``n_misfit``; needs ``CSV_FIELDS``."""
-    texts = ", ".join(f"""max(field) FILTER (column_name = '{name}') AS "{name}" """ for name in types)
+    texts = ", ".join(f"max(field) FILTER (column_name = '{name}') AS \"{name}\"" for name in types)
     typed = {
         name: f"""CASE WHEN regexp_full_match("{name}", '{_SPELLINGS[kind]}')
             THEN try_cast("{name}" AS {kind}) END"""
         for name, kind in types.items()
     }
     columns = ", ".join(f'{value} AS "{name}"' for name, value in typed.items())
-    misfits = " + ".join(f'("{name}" IS NOT NULL AND {value} IS NULL)::INT' for name, value in typed.items())
+    misfits = " + ".join(
+        f'("{name}" IS NOT NULL AND {value} IS NULL)::INT' for name, value in typed.items()
+    )
     return f"""
         SELECT file_id, line_no, {columns}, {misfits} AS n_misfit
-        FROM (SELECT file_id, line_no, {texts} FROM fields WHERE folder = '{folder}' GROUP BY ALL)"""
+        FROM (
+            SELECT file_id, line_no, {texts} FROM fields WHERE folder = '{folder}' GROUP BY ALL)"""
 
 
 def tree_stops(table: str, key: str, models: str = "true") -> str:
@@ -123,7 +128,8 @@ stops AS (
     FROM walk GROUP BY ALL),
 margins AS (
     SELECT key, model_name, sum(node_value) AS margin,
-        1 / (1 + exp(-2 * sum(node_value))) AS probability, (sum(node_value) > 0)::DOUBLE AS prediction
+        1 / (1 + exp(-2 * sum(node_value))) AS probability,
+        (sum(node_value) > 0)::DOUBLE AS prediction
     FROM stops GROUP BY key, model_name)"""
 
 

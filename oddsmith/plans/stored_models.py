@@ -20,29 +20,31 @@ from oddsmith.sources.tables import read_table
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every scoring row each stored model's margin, probability and predicted class."""
+    """Each stored model's margin, probability and class for every scoring case."""
     cases = read_table(spark, data_dir, "test_cases")
     models = stored_models(spark, data_dir)
     return with_predictions(margins_by_model(cases, models, case_layout(cases), ["id"]))
 
 
 def project_result(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each scoring row's id and the live model's probability, named after the target."""
+    """The live model's result for the scoring table: id and probability, named after the target."""
     cases = read_table(spark, data_dir, "test_cases")
-    return cases.select("id", probability(live_model(spark, data_dir), case_layout(cases)).alias(TARGET))
+    model = live_model(spark, data_dir)
+    return cases.select("id", probability(model, case_layout(cases)).alias(TARGET))
 
 
 def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each stored model month by month, against the diagnoses reported later."""
+    """Monthly ROC area and loss of each stored model on diagnosed exams, to show decay."""
     cases = labelled_exams(spark, data_dir, "measured_at")
     layout = case_layout(cases)
     month = F.trunc(F.to_date("measured_at"), "month").alias("exam_month")
     examples = usable_examples(cases, layout, DIAGNOSIS_CLASSES, carry=[month])
-    return diagnostics.evaluate_by_group(examples, "exam_month", stored_models(spark, data_dir), layout)
+    models = stored_models(spark, data_dir)
+    return diagnostics.evaluate_by_group(examples, "exam_month", models, layout)
 
 
 def staged_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each stored model's loss tree by tree, to see whether fewer trees would do."""
+    """Loss and errors of each stored model after every tree, to see where it could be cut short."""
     cases = read_table(spark, data_dir, "train_cases")
     layout = case_layout(cases)
     examples = usable_examples(cases, layout, DIAGNOSIS_CLASSES)
@@ -50,7 +52,7 @@ def staged_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much ROC area the live model loses when one feature's values are shuffled."""
+    """The live model's ROC area with each feature scrambled in turn; the drop is its worth."""
     cases = read_table(spark, data_dir, "train_cases")
     layout = case_layout(cases)
     examples = usable_examples(cases, layout, DIAGNOSIS_CLASSES, carry=["id"])

@@ -33,5 +33,6 @@ staged AS (
     FROM stops JOIN labelled ON id = key)
 SELECT model_name, tree_no, count(y) AS n_rows, avg(ln(1 + exp(-2 * y * margin))) AS log_loss,
     count(*) FILTER ((margin > 0) <> (y = 1)) AS n_wrong
-FROM (SELECT DISTINCT model_name, tree_no FROM model_nodes) LEFT JOIN staged USING (model_name, tree_no)
+FROM (SELECT DISTINCT model_name, tree_no FROM model_nodes)
+LEFT JOIN staged USING (model_name, tree_no)
 GROUP BY model_name, tree_no"""

@@ -35,7 +35,7 @@ from oddsmith.plans.screening import (
 )
 from oddsmith.sinks.csv import read_result
 from oddsmith.sources.csv import read_csv
-from oddsmith.sources.tables import read_table
+from oddsmith.sources.tables import read_table, read_tables
 from oddsmith.storage import materialize, scratch_path
 
 EARLY_STOPPING = Settings(max_iter=100, max_depth=6, step_size=0.1)
@@ -43,14 +43,15 @@ PATIENCE = 10
 
 
 def train_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune on the labelled CSV files and write a probability per unlabelled line: the main job."""
+    """The main job: tune on the labelled uploads, then write a probability per unlabelled line."""
     train_path, test_path = csv_folders(spark, data_dir, "train", "test")
-    run = predict.train_and_predict(spark, train_path, test_path, scratch_path(spark, "runs"), CSV_TARGET)
+    output_base = scratch_path(spark, "runs")
+    run = predict.train_and_predict(spark, train_path, test_path, output_base, CSV_TARGET)
     return read_result(spark, run.output_path)
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate the eight candidates by ROC area, then refit and store the best."""
+    """Held-out ROC area of the eight candidates; the winner is refitted on all rows and stored."""
     outcome = tuning.tune(read_table(spark, data_dir, "train_cases"), TARGET, "areaUnderROC")
     save_model(spark, outcome.model.trees, LIVE_MODEL, scratch_path(spark, "tuned-model"))
     return outcome.report(spark).withColumnsRenamed(
@@ -59,9 +60,9 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_search_pr(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:
-    """Tune by precision-recall area, recording every fold's result.
+    """Precision-recall area per candidate and fold, from a search that can be resumed.
 
-    Call it again with the same ``ledger_path`` to resume a stopped search.
+    Every result is recorded as it finishes. After a stop, pass the same ``ledger_path`` again.
     """
     ledger = tuning.Ledger(spark, ledger_path or scratch_path(spark, "search-results"))
     with staged(*_examples_by_id(spark, data_dir)) as training:
@@ -70,49 +71,51 @@ def grid_search_pr(spark: SparkSession, data_dir: str, ledger_path: str | None =
 
 
 def gbt_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit one model, and give its margin, probability and class for the rows it was fitted on."""
+    """One model's margin, probability and class for each of the cases it was fitted on."""
     cases = read_table(spark, data_dir, "train_cases")
     return with_predictions(_fitted_margins(cases, train(cases, TARGET)))
 
 
 def training_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit one model, and give both areas on its own training rows; they are optimistic."""
+    """Both areas of one model on its own training rows; an upper bound on what to expect."""
     cases = read_table(spark, data_dir, "train_cases")
     model = train(cases, TARGET)
     examples = usable_examples(cases, model.layout, model.classes)
     (found,) = validation.measure(examples, model.layout, [model.trees])
     row = (model.classes.positive, model.n_usable, found.n_positive, found.roc_area, found.pr_area)
-    schema = "positive_class string, n_usable bigint, n_positive bigint, roc_area double, pr_area double"
+    counts = "positive_class string, n_usable bigint, n_positive bigint"
+    schema = f"{counts}, roc_area double, pr_area double"
     return small_frame(spark, [row], schema)
 
 
 def predict_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit one model on the training table, and give each scoring row's id and probability."""
+    """A probability for each scoring case, from one model fitted on the training table."""
     model = train(read_table(spark, data_dir, "train_cases"), TARGET)
     scored = model.score(read_table(spark, data_dir, "test_cases"))
     return scored.select("id", F.col("probability").alias(TARGET))
 
 
 def train_numeric_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the registry export, whose 0/1 target is used as it stands, and score its usable lines.
+    """Fitted probabilities for the registry export, whose target is already 0 or 1.
 
     Dates and text with too many values are left out; a warning names each such column.
     """
     (path,) = csv_folders(spark, data_dir, "registry")
-    lines = materialize(read_csv(spark, path, declared={"id": "bigint", CSV_TARGET: "double"}), "registry")
+    typed = read_csv(spark, path, declared={"id": "bigint", CSV_TARGET: "double"})
+    lines = materialize(typed, "registry")
     left_out = unfit_columns(lines, exclude=("id", CSV_TARGET))
     margins = _fitted_margins(lines, train(lines, CSV_TARGET, exclude=("id", *left_out)))
     return margins.select("id", "label", probability_of(F.col("margin")).alias("probability"))
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure one setting on five folds by id, with held-out and training scores side by side."""
+    """Held-out and training areas for five folds by id; their gap measures overfitting."""
     with staged(*_examples_by_id(spark, data_dir)) as training:
         return validation.cross_validate(training, with_training_roc=True)
 
 
 def fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give training rows their out-of-fold probability, and scoring rows the five models' mean."""
+    """Out-of-fold probabilities for training cases, and the five models' mean for scoring ones."""
     examples, layout = _examples_by_id(spark, data_dir)
     with staged(examples, layout) as training:
         models = validation.fit_folds(training, N_FOLDS)
@@ -126,44 +129,46 @@ def fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosted_stumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boost 50 one-split trees into a scorecard, with the loss after each."""
+    """A scorecard of 50 single splits that a person can read, with the loss after each."""
     return boost_stumps(*_examples_by_id(spark, data_dir)).drop("threshold", "left_values")
 
 
 def boosting_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how many deep trees are worth growing, judged on the ids divisible by 5."""
+    """Loss curves of a deep model, up to where the ids divisible by 5 stop gaining from it."""
     with staged(*_examples_by_id(spark, data_dir)) as training:
         return validation.early_stopping_curve(training, 0, EARLY_STOPPING, PATIENCE)
 
 
 def export_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit one model and store it as a table of nodes, from which later runs can score."""
+    """A freshly fitted model as a stored table of nodes, which the scoring jobs can load."""
     model = train(read_table(spark, data_dir, "train_cases"), TARGET)
-    return save_model(spark, model.trees, LIVE_MODEL, scratch_path(spark, "model")).drop("model_name")
+    nodes = save_model(spark, model.trees, LIVE_MODEL, scratch_path(spark, "model"))
+    return nodes.drop("model_name")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit one model, and rank the features by their share of its error reduction."""
+    """Which features a freshly fitted model relies on, by the squared error their splits remove."""
     settings = Settings()
     model = train(read_table(spark, data_dir, "train_cases"), TARGET, settings=settings)
     return split_importance(spark, model.trees, model.layout, settings.step_size)
 
 
 def site_holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate with whole sites held out, to see how the model carries over to new ones."""
+    """ROC area on sites that the model was not fitted on: what a new site can expect."""
     cases = labelled_exams(spark, data_dir, "site_id").where(F.col("site_id").isNotNull())
     layout = case_layout(cases)
-    examples = usable_examples(cases, layout, DIAGNOSIS_CLASSES, fold_by_key("site_id"), ["site_id"])
+    fold = fold_by_key("site_id")
+    examples = usable_examples(cases, layout, DIAGNOSIS_CLASSES, fold, carry=["site_id"])
     with staged(examples, layout) as training:
         report = validation.cross_validate(training)
         per_fold = training.rows.groupBy("fold").agg(F.count_distinct("site_id")).collect()
     sites = small_frame(spark, per_fold, "fold int, n_sites bigint")
-    return sites.join(report, "fold").select("fold", "n_sites", "n_held_out", "n_positive", "roc_area")
+    return sites.join(report.select("fold", "n_held_out", "n_positive", "roc_area"), "fold")
 
 
 def train_test_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try to tell scoring rows from training rows. An area near 0.5 means that they are alike."""
-    train_rows, test_rows = (read_table(spark, data_dir, name) for name in ("train_cases", "test_cases"))
+    """How well a model separates scoring from training cases; near 0.5 means they are alike."""
+    train_rows, test_rows = read_tables(spark, data_dir, "train_cases", "test_cases")
     layout = case_layout(train_rows)
     both = train_rows.withColumn(TARGET, F.lit("train")).unionByName(
         test_rows.withColumn(TARGET, F.lit("test"))
@@ -180,12 +185,13 @@ def train_test_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrain_on_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit with the diagnoses reported since training, and score the unlabelled table again."""
-    tables = [read_table(spark, data_dir, name) for name in ("train_cases", "case_feed", "outcomes")]
-    merged = materialize(with_diagnoses(*tables, TARGET, DIAGNOSES).drop("origin"), "training-table")
+    """New probabilities for the scoring cases, from a model that also knows later diagnoses."""
+    tables = read_tables(spark, data_dir, "train_cases", "case_feed", "outcomes")
+    merged = materialize(with_diagnoses(*tables, TARGET, DIAGNOSES).drop("origin"), "merged")
     model = train(merged, TARGET)
     scored = model.score(read_table(spark, data_dir, "test_cases"))
-    return scored.select("id", F.lit(model.n_usable).cast("bigint").alias("n_usable"), "probability")
+    n_usable = F.lit(model.n_usable).cast("bigint").alias("n_usable")
+    return scored.select("id", n_usable, "probability")
 
 
 def _examples_by_id(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureLayout]:
@@ -198,4 +204,5 @@ def _examples_by_id(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Feat
 def _fitted_margins(table: DataFrame, model: FittedModel) -> DataFrame:
     """The ``id``, ``label`` and ``margin`` of a table's usable rows."""
     examples = usable_examples(table, model.layout, model.classes, carry=["id"])
-    return examples.select("id", "label", margin(model.trees, model.layout, F.col("features")).alias("margin"))
+    margins = margin(model.trees, model.layout, F.col("features"))
+    return examples.select("id", "label", margins.alias("margin"))

@@ -27,7 +27,13 @@ def write_result(result: DataFrame, path: str, single_file: bool = True) -> None
     lines = result.select([column(name).cast("string").alias(name) for name in result.columns])
     if single_file:
         lines = lines.repartition(1)
-    lines.write.option("maxRecordsPerFile", 0).csv(path, mode="overwrite", header=True)
+    lines.write.option("maxRecordsPerFile", 0).csv(
+        path,
+        mode="overwrite",
+        header=True,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
 
 
 def read_result(spark: SparkSession, path: str | list[str]) -> DataFrame:

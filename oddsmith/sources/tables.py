@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from oddsmith.execution import run_concurrently
+
 FILE_STREAM_OPTIONS = {
     # A long backlog is worked off in several batches, so that a failure repeats only one.
     "maxBytesPerTrigger": str(256 * 2**30),
@@ -22,6 +24,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables whole, fetching their schemas side by side."""
+    return run_concurrently(spark, lambda name: read_table(spark, data_dir, name), names)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream of its files."""
     reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)

@@ -48,9 +48,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def store(frame: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write a frame as a Parquet table and return the table as read back."""
-    frame.write.mode(mode).parquet(path)
+def store(frame: DataFrame, path: str) -> DataFrame:
+    """Write a frame as a new Parquet table and return the table as read back."""
+    frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -91,6 +91,18 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getParent().toString() for status in found)
 
 
+def new_version(parent: str, number: int) -> str:
+    """Return a folder for a numbered version. Each attempt gets its own, so none needs clearing."""
+    return f"{parent}/{number}-{uuid.uuid4().hex}"
+
+
+def latest_version(spark: SparkSession, parent: str, table: str) -> tuple[int, str] | None:
+    """Find the number and folder of the highest version whose ``table`` was written in full."""
+    folders = [path.rsplit("/", 1)[0] for path in finished_folders(spark, f"{parent}/*/{table}")]
+    numbered = [(int(folder.rsplit("/", 1)[1].split("-")[0]), folder) for folder in folders]
+    return max(numbered, default=None)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -28,5 +28,6 @@ def ingest_csv(
     """
     names = header or read_fields(spark, landing_path).columns
     as_text = StructType([StructField(name, StringType()) for name in names])
-    fields = spark.readStream.schema(as_text).options(**CSV_OPTIONS, **FILE_STREAM_OPTIONS).csv(landing_path)
+    reader = spark.readStream.schema(as_text).options(**CSV_OPTIONS, **FILE_STREAM_OPTIONS)
+    fields = reader.csv(landing_path)
     return append_to_table(conform(fields, types, misfit_count="n_misfit"), folder, interval)

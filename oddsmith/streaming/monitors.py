@@ -16,6 +16,7 @@ from oddsmith.operators.metrics import class_quantiles, roc_of_quantiles
 from oddsmith.operators.reshape import cells
 from oddsmith.operators.summaries import STATISTICS, summarize_numbers
 from oddsmith.storage import materialize
+from oddsmith.streaming.redeliveries import drop_redeliveries
 from oddsmith.streaming.runner import StreamJob, upsert_into_table
 
 # The known values that are broadcast: at most this many, each at most this long.
@@ -50,7 +51,8 @@ def watch_unseen_values(
     """
     value = ["feature", "category"]
     is_value = F.col("category").isNotNull()
-    known = materialize(cells(training, columns, *value).where(is_value).groupBy(value).count(), "known")
+    seen = cells(training, columns, *value).where(is_value)
+    known = materialize(seen.groupBy(value).count(), "known-values")
     common = (
         known.where(F.octet_length("category") <= MAX_COMMON_BYTES)
         .orderBy(F.desc("count"), *value)
@@ -61,7 +63,7 @@ def watch_unseen_values(
         cells(exams, columns, *value, carried)
         .where(is_value)
         .join(F.broadcast(common), value, "left_anti")
-        .dropDuplicates(["event_id", "feature"])
+        .transform(drop_redeliveries, ["event_id", "feature"])
         .groupBy(value)
         .agg(
             F.count("*").alias("n_events"),
@@ -70,7 +72,12 @@ def watch_unseen_values(
         )
     )
     return upsert_into_table(
-        counts, value, ["n_events"], folder, interval, lambda batch: batch.join(known, value, "left_anti")
+        counts,
+        key=value,
+        order=["n_events"],
+        folder=folder,
+        interval=interval,
+        finish_batch=lambda batch: batch.join(known, value, "left_anti"),
     )
 
 
@@ -80,7 +87,9 @@ def track_roc(scored: DataFrame, folder: str, interval: str | None = None) -> St
     The state is one quantile sketch per run and class. Unlike fixed bins, it keeps its accuracy
     however close together the scores lie.
     """
-    schema = StructType.fromDDL("run_id bigint, n_positive bigint, n_negative bigint, roc_area double")
+    schema = StructType.fromDDL(
+        "run_id bigint, n_positive bigint, n_negative bigint, roc_area double"
+    )
     return upsert_into_table(
         class_quantiles(scored, ["run_id"], ROC_POINTS),
         ["run_id"],

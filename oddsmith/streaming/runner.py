@@ -72,7 +72,7 @@ def start(
     """Start a stream that runs every ``interval``, or without one until it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _state_defaults(spark):
-        return writer.trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoint").start()
+        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
 
 
 @contextmanager

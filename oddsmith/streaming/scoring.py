@@ -14,6 +14,7 @@ from oddsmith.models.trees import TreeModel
 from oddsmith.operators.cases import EXAM_ORDER
 from oddsmith.operators.features import FeatureLayout
 from oddsmith.operators.labels import Classes
+from oddsmith.streaming.redeliveries import drop_redeliveries
 from oddsmith.streaming.runner import StreamJob, append_to_table, upsert_into_table
 
 MATCH_DAYS = 30
@@ -28,7 +29,7 @@ def score_exams(
 ) -> StreamJob:
     """Append every exam's probability and predicted class to a table, once per ``event_id``."""
     margins = exams.select("event_id", "id", "site_id", margin(model, layout).alias("margin"))
-    scores = with_predictions(margins.dropDuplicates(["event_id"])).drop("margin")
+    scores = with_predictions(drop_redeliveries(margins, ["event_id"])).drop("margin")
     return append_to_table(scores, folder, interval)
 
 
@@ -62,16 +63,17 @@ def match_outcomes(
     spans of ``max_days`` that are part of the join key, so a case with very many exams is split
     over tasks, and a report meets only the exams of its own span and the one before.
     """
+    risk = probability(model, layout).alias("probability")
     scores = (
-        exams.select("event_id", "id", "measured_at", probability(model, layout).alias("probability"))
-        .dropDuplicates(["event_id"])
+        exams.select("event_id", "id", "measured_at", risk)
+        .transform(drop_redeliveries, ["event_id"])
         .withColumn("span", _span("measured_at", max_days))
     )
     own_span = _span("reported_at", max_days)
     diagnoses = (
         reports.where(classes.is_class())
         .select("report_id", "id", "reported_at", classes.label().cast("int").alias("outcome"))
-        .dropDuplicates(["report_id"])
+        .transform(drop_redeliveries, ["report_id"])
         .withColumn("span", F.explode(F.array(own_span - 1, own_span)))
     )
     deadline = F.col("measured_at") + F.expr(f"INTERVAL {24 * max_days} HOURS")

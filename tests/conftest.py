@@ -8,6 +8,14 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+def pytest_addoption(parser):
+    parser.addoption(
+        "--all-trees",
+        action="store_true",
+        help="let the training queries grow all their trees instead of a tenth (slow)",
+    )
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (

@@ -31,7 +31,8 @@ def assert_nodes_describe_the_rows(model, rows, step_size=0.1):
     """Each node counts the rows that reach it, and holds their weighted mean target."""
     signs, margins = np.array([1 if row.y == "yes" else -1 for row in rows]), np.zeros(len(rows))
     for tree_no, tree in model.trees.items():
-        targets = signs if tree_no == 1 else step_size * 4 * signs / (1 + np.exp(2 * signs * margins))
+        gradients = 4 * signs / (1 + np.exp(2 * signs * margins))
+        targets = signs if tree_no == 1 else step_size * gradients
         reaching = defaultdict(list)
         for position, row in enumerate(rows):
             path = brute_force.path_through(tree, row)

@@ -132,7 +132,8 @@ def test_runs_merge_one_by_one_in_any_order_and_again(spark, tmp_path):
 
 def test_small_upserts_leave_the_table_in_place_until_they_add_up(spark, tmp_path):
     schema = StructType.fromDDL("key int, time int, value double")
-    table, rng, expected = UpsertTable(spark, str(tmp_path), schema, ["key"], ["time"]), random.Random(0), {}
+    table = UpsertTable(spark, str(tmp_path), schema, ["key"], ["time"])
+    rng, expected = random.Random(0), {}
     assert table.read().count() == 0
     n_versions = []
     for time, keys in ((1, range(3_000)), (2, [5, -1]), (0, [5, -2]), (3, range(1_000, 4_000))):
@@ -143,6 +144,6 @@ def test_small_upserts_leave_the_table_in_place_until_they_add_up(spark, tmp_pat
         n_versions.append(len(list(tmp_path.iterdir())))
     assert n_versions == [1, 1, 1, 2]
 
-    stopped_half_way = tmp_path / "2" / "base"
+    stopped_half_way = tmp_path / "2-stopped" / "base"
     stopped_half_way.mkdir(parents=True)
     assert table.read().count() == len(expected)

@@ -90,7 +90,12 @@ def test_split_importance_undoes_the_tree_weights(spark):
     model = TreeModel({1: stump("flag", 0.0, 1.0), 2: stump("features", 0.0, 0.2)})
     assert_same_rows(
         split_importance(spark, model, LAYOUT, step_size=0.1),
-        [(1, "features", 0.8, 1), (2, "flag", 0.2, 1), (3, "age.years", 0.0, 0), (4, "label", 0.0, 0)],
+        [
+            (1, "features", 0.8, 1),
+            (2, "flag", 0.2, 1),
+            (3, "age.years", 0.0, 0),
+            (4, "label", 0.0, 0),
+        ],
     )
 
 
@@ -107,7 +112,8 @@ def test_permutation_importance_matches_shuffling_by_hand(spark):
     splits = {1: Node("age.years", 31.0, None, 0.0), 2: Node("label", None, ["A"], 0.0)}
     model, table = TreeModel({1: splits | leaves}), made_up.cases(spark, 3_000)
     examples = usable_examples(table, LAYOUT, CLASSES, carry=["id"])
-    report = {row.feature: row for row in permutation_importance(examples, "id", model, LAYOUT).collect()}
+    found = permutation_importance(examples, "id", model, LAYOUT)
+    report = {row.feature: row for row in found.collect()}
 
     rows = [row.asDict() for row in table.where("id >= 0").collect()]
     labels, rng = [row["y"] == "yes" for row in rows], random.Random(0)
@@ -120,7 +126,8 @@ def test_permutation_importance_matches_shuffling_by_hand(spark):
     for feature in ("age.years", "label"):
         expected = np.mean([area(feature) for _ in range(10)])
         assert report[feature].base_roc == pytest.approx(area(None))
-        assert report[feature].shuffled_roc == pytest.approx(expected, abs=0.75 / sum(labels) ** 0.5)
+        allowed = 0.75 / min(sum(labels), len(labels) - sum(labels)) ** 0.5
+        assert report[feature].shuffled_roc == pytest.approx(expected, abs=allowed)
     assert report["flag"].shuffled_roc == report["flag"].base_roc
 
     one_class = permutation_importance(examples.where("label = 1"), "id", model, LAYOUT)

@@ -35,7 +35,9 @@ def forget_last_commit(folder: Path) -> None:
         path.unlink(missing_ok=True)
 
 
-def in_batches(tmp_path: Path, tables: list[DataFrame], start: Callable[..., StreamJob]) -> DataFrame:
+def in_batches(
+    tmp_path: Path, tables: list[DataFrame], start: Callable[..., StreamJob]
+) -> DataFrame:
     """Deliver tables in random parts, with a restart after each and the second one replayed."""
     folder = tmp_path / "job"
     for batch in range(N_BATCHES):
@@ -115,7 +117,7 @@ def test_late_rows_update_their_day(tmp_path, small_dir, feed):
     assert_matches_sql(table, small_dir, streams_sql.STREAM_DAILY_PROFILE)
 
 
-def test_unseen_values_are_exact_beyond_the_broadcast(spark, tmp_path, small_dir, feed, monkeypatch):
+def test_unseen_values_are_exact_past_the_broadcast(spark, tmp_path, small_dir, feed, monkeypatch):
     monkeypatch.setattr(monitors, "N_COMMON_VALUES", 3)
     training, texts = read_table(spark, small_dir, "train_cases"), case_layout(feed).text
     table = in_batches(
