@@ -19,7 +19,7 @@ from oddsmith.operators.features import CATEGORY, FeatureLayout, describe_slots,
 from oddsmith.operators.labels import find_classes
 from oddsmith.plans.screening import DIAGNOSES, ID_AND_TARGET, TARGET, case_layout
 from oddsmith.sources.tables import read_table, read_tables
-from oddsmith.storage import scratch_path, store_in_parts
+from oddsmith.storage import materialize, scratch_path
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def fold_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table, spread evenly over tasks in shared storage as it is before a fit."""
     cases = read_table(spark, data_dir, "train_cases")
-    return store_in_parts(cases, task_count(spark, cases.count()), scratch_path(spark, "staged"))
+    return materialize(cases.repartition(task_count(spark, cases.count())), "staged")
 
 
 def quarantine_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

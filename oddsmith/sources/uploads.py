@@ -15,12 +15,15 @@ def unpack_folder(uploads: DataFrame, folder: str, path: str) -> str:
     single file with a single header line. The file count then follows the bytes, not the uploads.
     """
     text = F.col("csv_text")
-    body = F.substr(text, F.length(F.substring_index(text, "\n", 1)) + 2)
-    packed = F.when(is_first_in_partition(), text).otherwise(body)
     # Spark's CSV reader skips lines of nothing but blanks. In quotes they stay data lines.
-    kept_whole = F.regexp_replace(packed, r"(?dm)^([ \t]++)(?=\r?$)", '"$1"')
-    texts = uploads.where(F.col("folder") == folder).select(kept_whole)
-    texts.write.option("maxRecordsPerFile", 0).text(path)
+    quoted_blanks = F.regexp_replace(text, r"(?dm)^([ \t]++)(?=\r?$)", '"$1"')
+    may_have_blanks = text.contains("\n ") | text.contains("\n\t")
+    own = uploads.where(F.col("folder") == folder).withColumn(
+        "csv_text", F.when(may_have_blanks, quoted_blanks).otherwise(text)
+    )
+    body = F.substr(text, F.length(F.substring_index(text, "\n", 1)) + 2)
+    packed = own.select(F.when(is_first_in_partition(), text).otherwise(body))
+    packed.write.option("maxRecordsPerFile", 0).text(path)
     return path
 
 
@@ -35,16 +38,18 @@ def malformed_lines(uploads: DataFrame) -> DataFrame:
         "file_id",
         "folder",
         "n_expected",
-        F.posexplode(F.split("csv_text", r"\r?\n")).alias("position", "raw_line"),
+        F.posexplode(F.split("csv_text", "\n")).alias("position", "line"),
     )
-    return lines.select(
+    line = F.col("line")
+    n_fields = _field_count(line)
+    return lines.where(~line.isin("", "\r") & (n_fields != F.col("n_expected"))).select(
         "file_id",
         (F.col("position") + 1).alias("line_no"),
         "folder",
-        _field_count(F.col("raw_line")).alias("n_fields"),
+        n_fields.alias("n_fields"),
         "n_expected",
-        "raw_line",
-    ).where((F.col("raw_line") != "") & (F.col("n_fields") != F.col("n_expected")))
+        F.regexp_replace(line, r"\r\z", "").alias("raw_line"),
+    )
 
 
 def _field_count(line: Column) -> Column:

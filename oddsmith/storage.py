@@ -13,7 +13,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-_LARGEST_PART_BYTES = 2**32
+_ONE_PARTITION_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": str(2**32),
+    "spark.sql.files.openCostInBytes": str(2**32),
+}
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -61,9 +64,12 @@ def store_in_parts(frame: DataFrame, n_parts: int, path: str) -> DataFrame:
     the work in a table that is read hundreds of times.
     """
     frame.repartition(n_parts).write.option("maxRecordsPerFile", 0).parquet(path)
+    # The sizes are session settings, so they are changed in a copy of the caller's session.
     reading = frame.sparkSession.newSession()
-    for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
-        reading.conf.set(setting, _LARGEST_PART_BYTES)
+    inherited = reading.conf.getAll
+    for setting, value in (frame.sparkSession.conf.getAll | _ONE_PARTITION_PER_FILE).items():
+        if inherited.get(setting) != value:
+            reading.conf.set(setting, value)
     return reading.read.schema(frame.schema).parquet(path)
 
 

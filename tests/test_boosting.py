@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -55,6 +57,21 @@ def test_lifted_nodes_describe_the_usable_rows(spark, request, spread):
     assert_nodes_describe_the_rows(model.trees, table.where("id >= 0").collect())
 
 
+@pytest.mark.usefixtures("small_tasks")
+def test_a_fit_survives_the_loss_of_its_cached_partitions(spark, monkeypatch):
+    monkeypatch.setattr("oddsmith.models.boosting.CHECKPOINT_INTERVAL", 2)
+    table, n_lost = made_up.cases(spark).repartition(3), 0
+    with ThreadPoolExecutor(1) as pool:
+        fit = pool.submit(train, table, "y", settings=Settings(8, 2, 0.1))
+        while not fit.done():
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist()
+                n_lost += 1
+            time.sleep(0.2)
+    assert n_lost > 0
+    assert_nodes_describe_the_rows(fit.result().trees, table.where("id >= 0").collect())
+
+
 def test_margins_equal_those_of_a_plain_mllib_pipeline(spark):
     table = made_up.cases(spark).where("id >= 0").toDF("id", "age", "level", "flag", "ward", "y")
     stages = [
