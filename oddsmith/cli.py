@@ -93,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     score.set_defaults(command=_score)
     score.add_argument("run_folder", help="a folder that the train command wrote")
     score.add_argument("unlabelled", help="CSV files to score")
-    score.add_argument("output", help="replaced by the result")
+    score.add_argument("output", help="a new folder for the result")
 
     profile = commands.add_parser("profile", help="report types, nulls and statistics")
     profile.set_defaults(command=_profile)

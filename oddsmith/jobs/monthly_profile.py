@@ -9,31 +9,36 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from oddsmith.functions.columns import column
-from oddsmith.operators.summaries import STATISTICS, accumulate_summaries, summarize_numbers
+from oddsmith.operators.summaries import accumulate_summaries, summarize_numbers
+from oddsmith.sinks.upsert import UpsertTable
 
 _TABLE_SCHEMA = (
     "feature string, n_rows bigint, n_missing bigint, mean double, stddev double, "
-    "min_value double, max_value double, load_month date"
+    "min_value double, max_value double, load_month date, loaded_at timestamp"
 )
 
 
 def load_months(arrivals: DataFrame, columns: Sequence[str], path: str) -> None:
     """Merge whole months of arrivals, one or several, into the stored profile.
 
-    Each month replaces its own partition and no other, so loading it again changes nothing.
+    A month's figures supersede its earlier ones, so loading it again changes nothing.
     Redeliveries are exact copies, so they fall in the same month and are counted once.
     """
     month = F.trunc(F.to_date("arrived_at"), "month").alias("load_month")
     events = arrivals.select("event_id", month, *map(column, columns)).distinct()
     summaries = summarize_numbers(events, [F.col("load_month")], columns)
-    summaries.select("feature", "n_rows", "n_missing", *STATISTICS, "load_month").write.option(
-        "partitionOverwriteMode", "dynamic"
-    ).parquet(path, mode="overwrite", partitionBy="load_month")
+    _table(arrivals.sparkSession, path).upsert(summaries.withColumn("loaded_at", F.now()))
 
 
 def read_profile(spark: SparkSession, path: str) -> DataFrame:
     """The profile as it stood after each month: it covers all events that had arrived by then."""
-    monthly = spark.read.schema(_TABLE_SCHEMA).parquet(path)
+    monthly = _table(spark, path).read().drop("loaded_at")
     return accumulate_summaries(monthly, "load_month").withColumnRenamed("n_rows", "n_events")
+
+
+def _table(spark: SparkSession, path: str) -> UpsertTable:
+    schema = StructType.fromDDL(_TABLE_SCHEMA)
+    return UpsertTable(spark, path, schema, key=["load_month", "feature"], order=["loaded_at"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,17 +16,24 @@ from oddsmith.sinks.csv import run_folder, write_result
 from oddsmith.sinks.upsert import UpsertTable
 from oddsmith.storage import scratch_folder
 
+# Saves a result at a path. The default refuses paths that exist; their owner may replace them.
+Write = Callable[[DataFrame, str], None]
+
 
-def publish_latest_run(run_scores: DataFrame, runs: DataFrame, target: str, path: str) -> None:
-    """Write the result of the latest listed run that has rows, replacing what the path held."""
+def publish_latest_run(
+    run_scores: DataFrame, runs: DataFrame, target: str, path: str, write: Write = write_result
+) -> None:
+    """Write the result of the latest listed run that has rows."""
     latest = [run.run_id for run in _runs_with_rows(run_scores, runs)[-1:]]
-    write_result(as_result(run_scores.where(F.col("run_id").isin(latest)), target), path)
+    write(as_result(run_scores.where(F.col("run_id").isin(latest)), target), path)
 
 
-def publish_runs(run_scores: DataFrame, runs: DataFrame, target: str, base_path: str) -> None:
+def publish_runs(
+    run_scores: DataFrame, runs: DataFrame, target: str, base_path: str, write: Write = write_result
+) -> None:
     """Write each listed run that has rows to ``<base_path>/<start time>/output``.
 
-    A run replaces only its own folder. Of runs that started in the same second, the last wins.
+    A run touches only its own folder. Of runs that started in the same second, the last wins.
     The scores are scanned once and split by run, so each file's writer reads only its own rows.
     """
     spark = run_scores.sparkSession
@@ -40,7 +49,7 @@ def publish_runs(run_scores: DataFrame, runs: DataFrame, target: str, base_path:
         def publish(folder: str) -> None:
             reader = spark.read.schema(results.drop("run_id").schema)
             own_rows = reader.parquet(f"{staging}/run_id={owners[folder]}")
-            write_result(own_rows.withColumnRenamed("score", target), f"{folder}/output")
+            write(own_rows.withColumnRenamed("score", target), f"{folder}/output")
 
         run_concurrently(spark, publish, owners)
 

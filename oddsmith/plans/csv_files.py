@@ -19,7 +19,7 @@ from oddsmith.plans.screening import (
     TARGET,
     csv_folders,
 )
-from oddsmith.sinks.csv import read_history, read_result
+from oddsmith.sinks.csv import read_history, read_result, result_writer
 from oddsmith.sources.csv import read_csv, read_fields, schema_conflicts
 from oddsmith.sources.tables import read_table, read_tables, table_path
 from oddsmith.sources.uploads import malformed_lines
@@ -61,7 +61,7 @@ def csv_sink_single(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest run's result, handed on as a single CSV file and read back from it."""
     path = scratch_path(spark, "latest-result")
     run_scores, runs = read_tables(spark, data_dir, "run_scores", "runs")
-    publish_latest_run(run_scores, runs, CSV_TARGET, path)
+    publish_latest_run(run_scores, runs, CSV_TARGET, path, write=_replace_in_scratch)
     return read_result(spark, path)
 
 
@@ -69,7 +69,7 @@ def csv_sink_versioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's result, archived in a folder per start time and read back as one history."""
     base_path = scratch_path(spark, "results")
     run_scores, runs = read_tables(spark, data_dir, "run_scores", "runs")
-    publish_runs(run_scores, runs, CSV_TARGET, base_path)
+    publish_runs(run_scores, runs, CSV_TARGET, base_path, write=_replace_in_scratch)
     return read_history(spark, base_path)
 
 
@@ -79,3 +79,8 @@ def score_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path, output_path = table_path(data_dir, "model_nodes"), scratch_path(spark, "scored")
     score_files(spark, input_path, model_path, output_path, FEATURE_TYPES, LIVE_MODEL, CSV_TARGET)
     return read_result(spark, output_path)
+
+
+def _replace_in_scratch(result: DataFrame, path: str) -> None:
+    """Write a result over whatever a path holds; only for folders that the query made itself."""
+    result_writer(result).mode("overwrite").save(path)

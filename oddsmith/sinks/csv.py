@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.execution import small_frame
@@ -18,8 +18,8 @@ _FOLDER_FORMAT = "%Y-%m-%d_%H-%M-%S"
 _FOLDER_IN_PATH = r".*/(\d{4}-\d\d-\d\d_\d\d)-(\d\d)-(\d\d)/output/[^/]*$"
 
 
-def write_result(result: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write a result as CSV with a header, replacing what the path held.
+def result_writer(result: DataFrame, single_file: bool = True) -> DataFrameWriter:
+    """Prepare to write a result as CSV with a header; the caller picks the path and save mode.
 
     Rows are computed and turned into text in parallel; only the finished lines pass through the
     task that writes the single file. Turn ``single_file`` off for results too large for one file.
@@ -27,15 +27,19 @@ def write_result(result: DataFrame, path: str, single_file: bool = True) -> None
     lines = result.select([column(name).cast("string").alias(name) for name in result.columns])
     if single_file:
         lines = lines.repartition(1)
-    lines.write.option("maxRecordsPerFile", 0).csv(
-        path,
-        mode="overwrite",
+    return lines.write.format("csv").options(
         header=True,
+        maxRecordsPerFile=0,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
 
 
+def write_result(result: DataFrame, path: str, single_file: bool = True) -> None:
+    """Write a result to a new path. One that exists is refused, so a slip destroys nothing."""
+    result_writer(result, single_file).save(path)
+
+
 def read_result(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read result files back as ``id`` and ``probability``, whatever the target is called."""
     return spark.read.schema(RESULT_SCHEMA).csv(path, header=True)

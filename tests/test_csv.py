@@ -7,11 +7,13 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from oddsmith.operators.profile import profile_fields, profile_table
 from oddsmith.sinks.csv import (
     read_history,
     read_result,
+    result_writer,
     run_folder,
     unused_run_folder,
     write_result,
@@ -132,19 +134,27 @@ def test_result_is_one_file_that_replaces_the_last_and_keeps_numbers(spark, tmp_
     result = spark.createDataFrame(rows, "id bigint, `Heart Disease` double")
     path = tmp_path / "result"
     write_result(result.union(result), str(path), single_file=False)
-    write_result(result, str(path))
+    result_writer(result).mode("overwrite").save(str(path))
     (file,) = path.glob("*.csv")
     assert file.read_text().splitlines()[0] == "id,Heart Disease"
     assert_same_rows(read_result(spark, str(path)), rows)
     assert read_result(spark, str(path)).where("id = 5").first().probability == 0.1 + 0.2
 
 
+def test_a_result_never_destroys_what_its_path_holds(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_result(spark.createDataFrame([(1, 0.5)], ["id", "p"]), str(tmp_path))
+    assert [file.read_text() for file in tmp_path.iterdir()] == ["keep"]
+
+
 def test_history_has_finished_runs_only(spark, tmp_path):
     base = str(tmp_path)
     assert read_history(spark, base).count() == 0
     for number, second in ((1, 5), (2, 6), (3, 6)):
         folder = run_folder(base, datetime(2025, 3, 30, 2, 1, second))
-        write_result(spark.createDataFrame([(number, 0.5)], ["id", "p"]), f"{folder}/output")
+        result = spark.createDataFrame([(number, 0.5)], ["id", "p"])
+        result_writer(result).mode("overwrite").save(f"{folder}/output")
     stopped = tmp_path / "2025-04-01_00-00-00" / "output"
     stopped.mkdir(parents=True)
     (stopped / "part-0.csv").write_text("id,p\n4,0.5\n")

@@ -8,6 +8,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from oddsmith import cli
@@ -15,7 +16,7 @@ from oddsmith.jobs.predict import train_and_predict
 from oddsmith.jobs.run_results import latest_scores_table, merge_runs, publish_runs
 from oddsmith.jobs.training_tables import merge_diagnoses, quarantine
 from oddsmith.models.boosting import Settings
-from oddsmith.sinks.csv import read_history, read_result
+from oddsmith.sinks.csv import read_history, read_result, result_writer
 from oddsmith.sinks.upsert import UpsertTable
 from tests import made_up
 from tests.support import assert_same_rows
@@ -111,8 +112,15 @@ def test_merging_the_same_diagnoses_again_changes_no_value(spark, tmp_path, smal
 def test_publishing_a_run_again_replaces_only_its_own_folder(spark, tmp_path):
     runs = spark.createDataFrame([(n, datetime(2025, 1, n)) for n in (1, 2, 3)], RUNS_SCHEMA)
     first = [(1, 10, [0.9, 0.1]), (2, 10, [0.8, 0.2]), (2, 11, None), (7, 10, [0.0, 1.0])]
+
+    def replace(result, path):
+        result_writer(result).mode("overwrite").save(path)
+
     for rows in (first, [(2, 12, [0.7, 0.3])], []):
-        publish_runs(spark.createDataFrame(rows, SCORES_SCHEMA), runs, "a b", str(tmp_path))
+        scores = spark.createDataFrame(rows, SCORES_SCHEMA)
+        publish_runs(scores, runs, "a b", str(tmp_path), write=replace)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        publish_runs(spark.createDataFrame(first, SCORES_SCHEMA), runs, "a b", str(tmp_path))
     assert_same_rows(
         read_history(spark, str(tmp_path)),
         [("2025-01-01_00:00:00", 10, 0.1), ("2025-01-02_00:00:00", 12, 0.3)],

@@ -115,3 +115,13 @@ def test_months_load_one_by_one_in_any_order_and_again(spark, tmp_path):
             (date(2025, 3, 1), "x", 5, 2, big + 3, math.sqrt(7), big + 1, big + 6),
         ],
     )
+
+
+def test_a_corrected_month_supersedes_its_earlier_load(spark, tmp_path):
+    schema = "event_id bigint, arrived_at timestamp_ntz, x double"
+    for values in ([1.0, 2.0, 3.0], [5.0]):
+        events = [(i, datetime(2025, 1, 9), x) for i, x in enumerate(values)]
+        load_months(spark.createDataFrame(events, schema), ["x"], str(tmp_path))
+    assert_same_rows(
+        read_profile(spark, str(tmp_path)), [(date(2025, 1, 1), "x", 1, 0, 5.0, None, 5.0, 5.0)]
+    )
