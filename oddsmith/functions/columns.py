@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def fresh_name(purpose: str) -> str:
+    """Name a working column so that it cannot clash with a column of the caller."""
+    return f"{purpose}_{uuid.uuid4().hex}"
+
+
 def finite_sql(name: str) -> str:
     """SQL for a numeric or boolean column as a double; null where it is NaN or infinite."""
     number = f"CAST({quoted(name)} AS DOUBLE)"

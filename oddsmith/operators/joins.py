@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oddsmith.functions.columns import fresh_name
+
 BROADCAST_BYTES = 48 * 2**20
 
 # Keys with more than this share of the rows are hot, so there are at most a thousand of them.
@@ -31,6 +33,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, lookup_bytes: int)
     hot_hashes = rows.select(hashed.alias("hash")).stat.freqItems(["hash"], HOT_SHARE).first()[0]
     is_hot = hashed.isin(hot_hashes)
     n_salts = F.when(is_hot, rows.sparkSession.sparkContext.defaultParallelism).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
+    salt = fresh_name("salt")
+    salted = rows.withColumn(salt, F.spark_partition_id() % n_salts)
+    repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(repeated, [key, salt], "left").drop(salt)

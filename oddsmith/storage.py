@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Computes a frame once, and returns it as read back from shared storage.
+Keep = Callable[[DataFrame], DataFrame]
+
 _ONE_PARTITION_PER_FILE = {
     "spark.sql.files.maxPartitionBytes": str(2**32),
     "spark.sql.files.openCostInBytes": str(2**32),
@@ -47,10 +50,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system, location = _resolve(spark, path)
+        file_system, location = resolve(spark, path)
         file_system.delete(location, True)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
+    """Yield a function that stores frames for the length of the block."""
+    with scratch_folder(spark, purpose) as folder:
+        yield lambda frame: store(frame, f"{folder}/{uuid.uuid4().hex}")
+
+
 def store(frame: DataFrame, path: str) -> DataFrame:
     """Write a frame as a new Parquet table and return the table as read back."""
     frame.write.parquet(path)
@@ -73,26 +83,26 @@ def store_in_parts(frame: DataFrame, n_parts: int, path: str) -> DataFrame:
     return reading.read.schema(frame.schema).parquet(path)
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str = "table") -> DataFrame:
     """Compute a frame once. Unlike a cache, the copy survives the loss of executors."""
     return store(frame, scratch_path(frame.sparkSession, purpose))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder is there."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Return the total size of the files under a path."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """List the folders that match a glob and hold a completed write, in name order."""
-    file_system, markers = _resolve(spark, f"{pattern}/_SUCCESS")
+    file_system, markers = resolve(spark, f"{pattern}/_SUCCESS")
     found = file_system.globStatus(markers) or []
     return sorted(status.getPath().getParent().toString() for status in found)
 
@@ -109,6 +119,7 @@ def latest_version(spark: SparkSession, parent: str, table: str) -> tuple[int, s
     return max(numbered, default=None)
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Return the Hadoop file system that holds a path, and the path as that system names it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
