@@ -7,13 +7,13 @@ with a digit, an ``@`` or a URL scheme are variable from the start.
 Within a leaf, further variable fields are learned. A field's *support* is the number of the leaf's
 lines that have the same token in the same place. A line keeps its best supported fields, a share
 of ``similarity`` at least, and any other with over half the support of the weakest of those. The
-rest become wildcards. Drain merges lines one by one instead; counting needs no order and no task
-that sees a whole leaf, so a leaf may hold any share of the corpus.
+rest become wildcards. Drain merges lines one by one instead; counting needs no order, so a crowded
+leaf can be spread over tasks, with the same result, and may hold any share of the corpus.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmith.llm.frames import Lookup, bind, row_key, whole_text
@@ -21,6 +21,9 @@ from oddsmith.storage import Keep, scratch_tables
 
 WILDCARD = "<*>"
 
+# A leaf with more distinct lines than this is never gathered in one task.
+MAX_LEAF_FORMS = 2_000
+
 _VARIABLE = "[0-9@]|://"
 
 
@@ -102,18 +105,11 @@ def _in_enough_documents(lines: DataFrame, column: str, min_documents: int) -> D
 def _templates(lines: DataFrame, similarity: float, keep: Keep) -> DataFrame:
     """The ``template_id`` of each distinct masked line, whose digest is the ``key``."""
     forms = keep(lines.groupBy("form", "leaf", "tokens").agg(F.count("*").alias("n_lines")))
-    fields = forms.select("form", "leaf", "n_lines", F.posexplode("tokens").alias("place", "token"))
-    field = F.xxhash64("leaf", "place", "token")
-    supports = fields.groupBy(field.alias("key")).agg(
-        F.sum("n_lines").alias("support"), F.count("*").alias("n_forms")
-    )
-    # A field that only one form has is supported by that form's own lines.
-    shared = Lookup(supports.where(F.col("n_forms") > 1).drop("n_forms"), keep)
-    supported = shared.extend(
-        fields, field, lambda entry: {"support": F.coalesce(entry["support"], F.col("n_lines"))}
-    )
-    in_order = F.array_sort(F.collect_list(F.struct("place", "token", "support")))
-    own = supported.groupBy(F.col("form").alias("key")).agg(in_order.alias("fields"))
+    sizes = forms.groupBy(F.col("leaf").alias("key")).count()
+    crowded = Lookup(sizes.where(F.col("count") > MAX_LEAF_FORMS), keep)
+    own = _supported_in_place(crowded.missing(forms, F.col("leaf")))
+    if not crowded.is_empty:
+        own = own.unionByName(_supported_by_join(crowded.matching(forms, F.col("leaf")), keep))
 
     n_fixed = F.ceil(F.size("fields") * F.lit(similarity).cast("decimal(7,6)")).cast("int")
     weakest = F.element_at(F.sort_array("fields.support", asc=False), F.greatest(n_fixed, F.lit(1)))
@@ -123,7 +119,37 @@ def _templates(lines: DataFrame, similarity: float, keep: Keep) -> DataFrame:
             "fields", lambda f: F.when(2 * f["support"] > bar, f["token"]).otherwise(WILDCARD)
         ),
     )
-    return own.select("key", _digest(template).alias("template_id"))
+    return own.select(F.col("form").alias("key"), _digest(template).alias("template_id"))
+
+
+def _supported_in_place(forms: DataFrame) -> DataFrame:
+    """Count within the task that holds a leaf, so that whole lines are shuffled and no fields."""
+    same_field = Window.partitionBy("leaf", "place", "token")
+    fields = _fields(forms.repartition("leaf"))
+    return _regrouped(fields.withColumn("support", F.sum("n_lines").over(same_field)))
+
+
+def _supported_by_join(forms: DataFrame, keep: Keep) -> DataFrame:
+    """Count by an aggregate and a join, which spread a leaf of any size over all tasks."""
+    fields, field = _fields(forms), F.xxhash64("leaf", "place", "token")
+    supports = fields.groupBy(field.alias("key")).agg(
+        F.sum("n_lines").alias("support"), F.count("*").alias("n_forms")
+    )
+    # A field that only one form has is supported by that form's own lines.
+    shared = Lookup(supports.where(F.col("n_forms") > 1).drop("n_forms"), keep)
+    supported = shared.extend(
+        fields, field, lambda entry: {"support": F.coalesce(entry["support"], F.col("n_lines"))}
+    )
+    return _regrouped(supported)
+
+
+def _fields(forms: DataFrame) -> DataFrame:
+    return forms.select("form", "leaf", "n_lines", F.posexplode("tokens").alias("place", "token"))
+
+
+def _regrouped(fields: DataFrame) -> DataFrame:
+    in_order = F.array_sort(F.collect_list(F.struct("place", "token", "support")))
+    return fields.groupBy("leaf", "form").agg(in_order.alias("fields"))
 
 
 def _without_lines(line_nos: Column) -> Column:
