@@ -1,4 +1,4 @@
-"""Replacing packed features by small whole numbers: bins for numbers and codes for texts."""
+"""Turning packed features into what learners read: bins or numbers, and codes for texts."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer, StringIndexerModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from oddsmith.operators.features import FeatureLayout
 
@@ -31,14 +33,35 @@ def bin_examples(
             outputCols=[f"{field}_bin" for field in fields],
         )
         binned = bucketizer.transform(binned)
+    fields = map(layout.field, layout.names)
+    coded = _with_codes(binned, layout, categories)
+    return coded.selectExpr("label", *[f"int({field}_bin) AS {field}" for field in fields])
+
+
+def vector_examples(
+    examples: DataFrame, layout: FeatureLayout, categories: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Return each example's ``label``, and ``features`` as a vector with its category slots marked.
+
+    Numbers stay as they are, and texts are coded as in ``bin_examples``.
+    """
+    slots = [layout.field(name) + "_bin" * (name in layout.text) for name in layout.names]
+    metadata = layout.slot_metadata({name: len(categories[name]) + 1 for name in layout.text})
+    coded = _with_codes(examples.select("label", "features.*"), layout, categories)
+    vector = array_to_vector(F.array(*slots))
+    return coded.select("label", vector.alias("features", metadata=metadata))
+
+
+def _with_codes(
+    fields: DataFrame, layout: FeatureLayout, categories: Mapping[str, Sequence[str]]
+) -> DataFrame:
     for name in layout.text:
         field = layout.field(name)
         indexer = StringIndexerModel.from_labels(
             list(categories[name]), inputCol=field, outputCol=f"{field}_bin", handleInvalid="keep"
         )
-        binned = indexer.transform(binned)
-    fields = map(layout.field, layout.names)
-    return binned.selectExpr("label", *[f"int({field}_bin) AS {field}" for field in fields])
+        fields = indexer.transform(fields)
+    return fields
 
 
 def _bucket_bounds(edges: Sequence[float]) -> list[float]:

@@ -12,14 +12,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.execution import task_count
 from oddsmith.models.binning import bin_examples
 from oddsmith.models.scoring import margin, with_predictions
-from oddsmith.models.training_set import N_BINS, TrainingSet, staged, usable_examples
+from oddsmith.models.training_set import N_BINS, Resources, TrainingSet, staged, usable_examples
 from oddsmith.models.trees import Node, TreeModel
 from oddsmith.operators.features import FeatureLayout
 from oddsmith.operators.labels import Classes, find_classes
-from oddsmith.storage import scratch_folder, store_in_parts
+from oddsmith.storage import scratch_folder
 
 SEED = 42
 
@@ -57,11 +56,12 @@ def train(
     exclude: Collection[str] = ("id",),
     settings: Settings = Settings(),
     positive: str | None = None,
+    resources: Resources = Resources(),
 ) -> FittedModel:
     """Fit one model on a table's usable rows, with every other column as a feature."""
     layout = FeatureLayout.of(frame.schema, {target, *exclude})
     classes = find_classes(frame, target, positive).require_both()
-    with staged(usable_examples(frame, layout, classes), layout) as training:
+    with staged(usable_examples(frame, layout, classes), layout, resources) as training:
         return fit_all(training, classes, settings)
 
 
@@ -79,7 +79,8 @@ def fit_trees(
 ) -> TreeModel:
     """Boost trees under the logistic loss on the examples outside a fold.
 
-    Category codes come from those examples alone. Without any, the model has no trees.
+    Every text value among those examples gets a code of its own, and no other value does. Without
+    examples, the model has no trees.
     """
     spark, n_rows = training.rows.sparkSession, training.size(held_out)
     if not n_rows:
@@ -90,24 +91,26 @@ def fit_trees(
     # The extra code counts only if some row has it: MLlib allows no more codes than rows.
     n_codes = {name: len(seen) + (sum(seen.values()) < n_rows) for name, seen in counts.items()}
     # Numbers are binned here, so they keep their 32 bins when a wide text feature raises maxBins.
-    binned = bin_examples(training.outside(held_out), layout, training.edges, categories)
+    binned = training.prepared(
+        "binned",
+        lambda examples: bin_examples(examples, layout, training.edges, categories),
+        held_out,
+        concurrent_fits,
+    )
     classifier = GBTClassifier(
         maxIter=settings.max_iter,
         maxDepth=settings.max_depth,
         stepSize=settings.step_size,
         maxBins=max([N_BINS, *n_codes.values()]),
+        cacheNodeIds=training.resources.cache_node_ids,
         checkpointInterval=CHECKPOINT_INTERVAL,
         seed=SEED,
     )
     vector = array_to_vector(F.array(*map(layout.field, layout.names)).cast("array<double>"))
-    features = vector.alias("features", metadata=_slot_metadata(layout, n_codes))
-
+    features = vector.alias("features", metadata=layout.slot_metadata(n_codes))
+    fitted = classifier.fit(binned.select("label", features))
     with scratch_folder(spark, "fit") as folder:
-        # MLlib pairs rows with their checkpointed residuals by position, so a lost partition must
-        # come back in the same order. Rows read from files do; shuffled rows would not.
-        rows = store_in_parts(binned, task_count(spark, n_rows, concurrent_fits), f"{folder}/rows")
-        fitted = classifier.fit(rows.select("label", features))
-        saved = _saved_nodes(spark, fitted, f"{folder}/model")
+        saved = _saved_nodes(spark, fitted, folder)
     return TreeModel(
         {
             tree_id + 1: _lift_tree(saved[tree_id], weight, training, categories)
@@ -116,15 +119,6 @@ def fit_trees(
     )
 
 
-def _slot_metadata(layout: FeatureLayout, n_codes: dict[str, int]) -> dict:
-    """Tell MLlib which slots are unordered categories, and how many codes they have."""
-    nominal = [{"idx": layout.names.index(name), "num_vals": n} for name, n in n_codes.items()]
-    numeric = [{"idx": layout.names.index(name)} for name in layout.numeric]
-    kinds = {"nominal": nominal, "numeric": numeric}
-    attributes = {kind: slots for kind, slots in kinds.items() if slots}
-    return {"ml_attr": {"attrs": attributes, "num_attrs": len(layout.names)}}
-
-
 def _saved_nodes(
     spark: SparkSession, fitted: GBTClassificationModel, path: str
 ) -> dict[int, dict[int, Row]]:

@@ -17,7 +17,7 @@ from oddsmith.models.leaf_tables import build_tables
 from oddsmith.models.scoring import margins_by_model
 from oddsmith.models.trees import TreeModel
 from oddsmith.operators.features import FeatureLayout
-from oddsmith.operators.metrics import areas
+from oddsmith.operators.metrics import areas, fetch_areas
 
 
 def split_importance(
@@ -81,8 +81,8 @@ def permutation_importance(
     scored = with_donors(examples, key, seed).select(
         "label", F.posexplode(variant_margins("features", "donor")).alias("slot", "score")
     )
-    has_both = (F.col("n_positive") > 0) & (F.col("n_negative") > 0)
-    found = dict(areas(scored, ["slot"]).where(has_both).select("slot", "roc_area").collect())
+    measured = fetch_areas(scored, ["slot"])
+    found = {row.slot: row.roc_area for row in measured if row.n_positive and row.n_negative}
     base_roc = found.get(len(layout.names))
     return small_frame(
         examples.sparkSession,

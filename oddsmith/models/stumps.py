@@ -7,9 +7,9 @@ one pass over the examples, which also yields the loss left by the stump before
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from itertools import count
+from contextlib import ExitStack
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,12 +22,13 @@ from oddsmith.models.binning import bin_examples
 from oddsmith.operators.features import FeatureLayout
 from oddsmith.operators.joins import join_lookup, text_entry_bytes
 from oddsmith.operators.ordering import running_totals
-from oddsmith.storage import scratch_folder, store, store_in_parts
+from oddsmith.storage import Keep, StagedTable, materialize, scratch_tables
 
 SCORECARD_SCHEMA = (
-    "round_no int, feature string, threshold double, left_values array<string>, n_left bigint, "
-    "left_value double, right_value double, log_loss double"
+    "round_no int, feature string, threshold double, n_left bigint, left_value double, "
+    "right_value double, log_loss double"
 )
+LEFT_VALUES_SCHEMA = "round_no int, value string"
 
 # Cells up to this size are fetched and searched locally; larger ones are searched by Spark.
 LOCAL_CELL_BYTES = 2 * 2**20
@@ -35,57 +36,68 @@ LOCAL_CELL_BYTES = 2 * 2**20
 # Gains this close count as tied, since sums of doubles vary with the order of adding.
 TIE_TOLERANCE = 1e-11
 
+# For the same reason, categories are ordered by their means in steps of one over this, and then by
+# their values, null last.
+MEAN_STEPS = 2.0**40
+
 _SIGN = "(2 * label - 1)"
 _GRADIENT = f"4 * {_SIGN} / (1 + exp(2 * {_SIGN} * margin))"
 
 
+@dataclass(frozen=True)
+class Scorecard:
+    """One row per stump in ``stumps``, and one per value that a text stump sends left."""
+
+    stumps: DataFrame
+    left_values: DataFrame
+
+
 def boost_stumps(
     examples: DataFrame, layout: FeatureLayout, n_stumps: int = 50, step_size: float = 0.1
-) -> DataFrame:
-    """Fit least-squares stumps under the logistic loss; one row per stump, in order.
+) -> Scorecard:
+    """Fit least-squares stumps under the logistic loss.
 
-    A number splits at ``threshold``, a text into ``left_values`` (null if the table has too many
-    values to list) and the rest. Values are unweighted, and ``log_loss`` includes the row's own
-    stump. Ties go to the earlier feature, then to the smaller left side. Boosting ends early only
-    if no feature has two values.
+    A number splits at ``threshold``, a text into its left values, which may include null, and the
+    rest. Values are unweighted, and ``log_loss`` includes the row's own stump. Ties go to the
+    earlier feature, then to the smaller left side. Boosting ends early only if no feature has two
+    values. The result is the same whether the cells are searched locally or by Spark.
     """
-    scorecard = []
-    with scratch_folder(examples.sparkSession, "stumps") as folder:
-        paths = (f"{folder}/{number}" for number in count())
-        rows = store(examples.select("label", "features"), next(paths))
-        entries = rows.select(_cell_keys(layout))
-        cells = store(entries.groupBy("slot", "number", "text").count(), next(paths))
+    spark, stumps = examples.sparkSession, []
+    with ExitStack() as cleanup:
+        keep = cleanup.enter_context(scratch_tables(spark, "stumps"))
+        rows = keep(examples.select("label", "features"))
+        cells = keep(rows.select(_cell_keys(layout)).groupBy("slot", "number", "text").count())
         cell_bytes, n_entries = cells.agg(F.sum(text_entry_bytes("text")), F.sum("count")).first()
         if not n_entries:
-            return small_frame(examples.sparkSession, [], SCORECARD_SCHEMA)
-        n_parts = task_count(examples.sparkSession, n_entries // len(layout.names))
+            schemas = (SCORECARD_SCHEMA, LEFT_VALUES_SCHEMA)
+            return Scorecard(*[small_frame(spark, [], schema) for schema in schemas])
+        n_parts = task_count(spark, n_entries // len(layout.names))
         if cell_bytes <= LOCAL_CELL_BYTES:
-            booster = _FewCells(rows, layout, cells, n_parts, next(paths))
+            booster = _FewCells(rows, layout, cells, n_parts, cleanup)
         else:
-            booster = _ManyCells(rows, layout, n_parts, paths)
+            booster = _ManyCells(rows, layout, n_parts, keep)
 
         _, split = booster.measure(target=_SIGN)
-        while split and len(scorecard) < n_stumps:
-            booster.add(split, weight=step_size if scorecard else 1.0)
+        while split and len(stumps) < n_stumps:
+            round_no, name = len(stumps) + 1, layout.names[split.slot]
+            booster.add(round_no, split, weight=step_size if stumps else 1.0)
             loss, next_split = booster.measure(target=_GRADIENT)
-            name = layout.names[split.slot]
-            rule = (None, split.left_texts) if name in layout.text else (split.position, None)
+            threshold = None if name in layout.text else split.position
             sides = (split.n_left, split.left_value, split.right_value)
-            scorecard.append((len(scorecard) + 1, name, *rule, *sides, loss))
+            stumps.append((round_no, name, threshold, *sides, loss))
             split = next_split
-    return small_frame(examples.sparkSession, scorecard, SCORECARD_SCHEMA)
+        return Scorecard(small_frame(spark, stumps, SCORECARD_SCHEMA), booster.left_values())
 
 
 @dataclass(frozen=True)
 class _Split:
-    """A feature's cells up to a ``position``: a number, or a category's mean target."""
+    """A feature's first cells, up to a ``position``: a number, or a category's mean target."""
 
     slot: int
     position: float
     n_left: int
     left_value: float
     right_value: float
-    left_texts: list[str | None] | None = None
 
 
 class _FewCells:
@@ -95,7 +107,12 @@ class _FewCells:
     """
 
     def __init__(
-        self, rows: DataFrame, layout: FeatureLayout, cells: DataFrame, n_parts: int, path: str
+        self,
+        rows: DataFrame,
+        layout: FeatureLayout,
+        cells: DataFrame,
+        n_parts: int,
+        cleanup: ExitStack,
     ) -> None:
         # Null sorts last within a feature, which is where the extra code puts it.
         table = cells.toArrow().to_pandas()
@@ -103,10 +120,12 @@ class _FewCells:
         of_feature = {name: table[table["slot"] == slot] for slot, name in enumerate(layout.names)}
         edges = {name: of_feature[name]["number"].tolist() for name in layout.numeric}
         categories = {name: of_feature[name]["text"].dropna().tolist() for name in layout.text}
-        self._rows = store_in_parts(bin_examples(rows, layout, edges, categories), n_parts, path)
+        binned = bin_examples(rows, layout, edges, categories)
+        self._spark, self._layout = rows.sparkSession, layout
+        self._rows = cleanup.enter_context(StagedTable(binned, n_parts))
         self._cells, self._scores = table, np.zeros(len(table))
         self._ranges = {layout.field(name): own.index for name, own in of_feature.items()}
-        self._left_cells = None
+        self._measured, self._left_values = None, []
 
     def measure(self, target: str) -> tuple[float, _Split | None]:
         """Return the mean loss so far, and the best split for a target."""
@@ -117,49 +136,62 @@ class _FewCells:
         sums = _sum_cells(rows, target, F.expr(f"explode(array({numbers})) AS cell"))
         table = self._cells.join(sums.toArrow().to_pandas().set_index("cell"))
 
-        table["position"] = table["number"].fillna(table["total"] / table["n"])
-        table = table.sort_values(["slot", "position"], kind="stable")
+        means = np.rint(table["total"] / table["n"] * MEAN_STEPS)
+        table["position"] = table["number"].fillna(means)
+        table = self._measured = table.sort_values(["slot", "position"], kind="stable")
         features = table.groupby("slot")
         table["n_left"], table["sum_left"] = features["n"].cumsum(), features["total"].cumsum()
         table["n_all"], table["sum_all"] = (features[c].transform("sum") for c in ("n", "total"))
         loss = float(table["loss"].sum() / table["n"].sum())
-        split = _best(table[table["n_left"] < table["n_all"]])
-        if split is None:
-            return loss, None
-        left = table[(table["slot"] == split.slot) & (table["n_left"] <= split.n_left)]
-        self._left_cells = left.index
-        return loss, replace(split, left_texts=left["text"].tolist())
-
-    def add(self, split: _Split, weight: float) -> None:
+        return loss, _best(table[table["n_left"] < table["n_all"]])
+
+    def add(self, round_no: int, split: _Split, weight: float) -> None:
         """Add the split that was measured last to the margins."""
-        own = self._cells.index[self._cells["slot"] == split.slot]
-        sides = np.where(own.isin(self._left_cells), split.left_value, split.right_value)
-        self._scores[own] += weight * sides
+        own = self._measured[self._measured["slot"] == split.slot]
+        is_left = own["n_left"] <= split.n_left
+        self._scores[own.index] += weight * np.where(is_left, split.left_value, split.right_value)
+        if self._layout.names[split.slot] in self._layout.text:
+            self._left_values += [(round_no, text) for text in own["text"][is_left]]
+
+    def left_values(self) -> DataFrame:
+        """The values that the text splits so far send left."""
+        return small_frame(self._spark, self._left_values, LEFT_VALUES_SCHEMA)
 
 
 class _ManyCells:
     """Rows hold their values and margins, and the cells stay a table."""
 
-    def __init__(
-        self, rows: DataFrame, layout: FeatureLayout, n_parts: int, paths: Iterator[str]
-    ) -> None:
-        self._layout, self._paths = layout, paths
-        self._rows = store(rows.withColumn("margin", F.lit(0.0)).repartition(n_parts), next(paths))
-        self._cells = None
+    def __init__(self, rows: DataFrame, layout: FeatureLayout, n_parts: int, keep: Keep) -> None:
+        self._layout, self._keep = layout, keep
+        self._rows = keep(rows.withColumn("margin", F.lit(0.0)).repartition(n_parts))
+        self._cells = self._first_cells = None
+        self._left_values = [small_frame(rows.sparkSession, [], LEFT_VALUES_SCHEMA)]
 
     def measure(self, target: str) -> tuple[float, _Split | None]:
         """Return the mean loss so far, and the best split for a target.
 
-        Categories with equal means move together, as no cut between them can be better.
+        A cut between categories of equal means gains less than one of the cuts around them, unless
+        all gain nothing. Then the smallest left side wins, so only a feature's first cell is tried
+        on its own, and otherwise such categories move together.
         """
         sums = _sum_cells(self._rows, target, _cell_keys(self._layout))
-        position = F.coalesce("number", F.col("total") / F.col("n"))
-        self._cells = store(sums.withColumn("position", position), next(self._paths))
+        position = F.coalesce("number", F.rint(F.col("total") / F.col("n") * MEAN_STEPS))
+        self._cells = self._keep(sums.withColumn("position", position))
+        first = F.min(F.struct("position", F.isnull("text"), "text", "n", "total")).alias("first")
+        totals = ("sum(n) AS n_all", "sum(total) AS sum_all", "sum(loss) AS loss")
+        features = self._cells.groupBy("slot").agg(first, *map(F.expr, totals))
+        firsts = features.selectExpr(
+            "*", "first.position", "first.text", "first.n AS n_left", "first.total AS sum_left"
+        ).drop("first")
+        firsts = firsts.toArrow().to_pandas().sort_values("slot", ignore_index=True)
+        self._first_cells = firsts
+        loss = float(firsts["loss"].sum() / firsts["n_all"].sum())
+
         points = self._cells.groupBy("slot", "position").agg(
             F.sum("n").alias("n"), F.sum("total").alias("sum")
         )
-        candidates = (
-            running_totals(points, ["slot"], "position", ["n", "sum"])
+        cuts = (
+            running_totals(points, ["slot"], "position", ["n", "sum"], keep=self._keep)
             .selectExpr(
                 "slot",
                 "position",
@@ -170,33 +202,41 @@ class _ManyCells:
             )
             .where("n_left < n_all")
         )
-        gain = _gain(candidates)
-        top_gain = candidates.agg(F.max(gain)).first()[0] or 0.0
-        winner = candidates.where(gain >= _least_tied(top_gain)).orderBy("slot", "n_left").limit(1)
-        loss = self._cells.agg(F.sum("loss") / F.sum("n")).first()[0]
-        return loss, _best(winner.toArrow().to_pandas())
+        top_gain = cuts.agg(F.max(_gain(cuts))).first()[0] or 0.0
+        tied = cuts.where(_gain(cuts) >= _least_tied(top_gain)).orderBy("slot", "n_left").limit(1)
+        candidates = [tied.toArrow().to_pandas(), firsts[firsts["n_left"] < firsts["n_all"]]]
+        return loss, _best(pd.concat([each[cuts.columns] for each in candidates]))
 
-    def add(self, split: _Split, weight: float) -> None:
+    def add(self, round_no: int, split: _Split, weight: float) -> None:
         """Add the split that was measured last to the margins."""
         name = self._layout.names[split.slot]
         value = F.col("features")[self._layout.field(name)]
 
-        def with_stump(rows: DataFrame, position: Column) -> DataFrame:
-            side = F.when(position <= split.position, split.left_value).otherwise(split.right_value)
+        def with_stump(rows: DataFrame, is_left: Column) -> DataFrame:
+            side = F.when(is_left, split.left_value).otherwise(split.right_value)
             margin = F.col("margin") + weight * side
             return rows.select("label", "features", margin.alias("margin"))
 
         if name not in self._layout.text:
-            self._rows = with_stump(self._rows, value)
+            self._rows = with_stump(self._rows, value <= split.position)
             return
-        own = self._cells.where(F.col("slot") == split.slot).select("text", "position")
-        n_bytes, null_position = own.agg(
-            F.sum(text_entry_bytes("text")),
-            F.max(F.when(F.col("text").isNull(), F.col("position"))),
-        ).first()
-        placed = join_lookup(self._rows.withColumn("text", value), own, "text", n_bytes)
-        position = F.coalesce("position", F.lit(null_position))
-        self._rows = store(with_stump(placed, position), next(self._paths))
+        first = self._first_cells.loc[split.slot]
+        is_left = F.col("position") <= split.position
+        if split.n_left == first["n_left"]:
+            is_left = F.col("text").eqNullSafe(first["text"])
+        left = self._cells.where((F.col("slot") == split.slot) & is_left).select("text")
+        self._left_values.append(left.select(F.lit(round_no), "text"))
+
+        # As structs, null values meet in the join like any others.
+        entries = left.select(F.struct("text").alias("key"), F.lit(True).alias("is_left"))
+        n_bytes = left.agg(F.sum(text_entry_bytes("text"))).first()[0]
+        keyed = self._rows.withColumn("key", F.struct(value.alias("text")))
+        placed = join_lookup(keyed, entries, "key", n_bytes)
+        self._rows = self._keep(with_stump(placed, F.col("is_left")))
+
+    def left_values(self) -> DataFrame:
+        """The values that the text splits so far send left."""
+        return materialize(reduce(lambda some, more: some.union(more), self._left_values))
 
 
 def _cell_keys(layout: FeatureLayout) -> Column:

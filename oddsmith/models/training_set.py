@@ -2,36 +2,47 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import threading
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.execution import run_concurrently
+from oddsmith.execution import run_concurrently, task_count
 from oddsmith.operators.features import FeatureLayout
+from oddsmith.operators.joins import text_entry_bytes
 from oddsmith.operators.labels import Classes
 from oddsmith.operators.profile import quantiles
 from oddsmith.operators.reshape import cells
-from oddsmith.storage import scratch_folder, store
-
-log = logging.getLogger(__name__)
+from oddsmith.storage import Keep, StagedTable, scratch_tables
 
 N_BINS = 32
 
-# A model lists its categories and is sent to every task, so it can tell only so many apart. Past
-# these limits, the rarest and the longest values share the extra code. No row is left out.
-MAX_CATEGORIES = 2**15
-MAX_CATEGORY_BYTES = 32 * 2**20
-
 # Quantiles taken per bin, enough to see whether a feature has few values.
 _POINTS_PER_BIN = 32
 
 CategoryCounts = dict[str, dict[str, dict[int, int]]]
 
 
+@dataclass(frozen=True)
+class Resources:
+    """What fitting may use. None of it changes which rows or values a model learns from.
+
+    ``concurrent_fits`` and ``n_partitions``, the tasks of one fit, follow the data and the cluster
+    unless they are given. A model lists its text values and goes to every task, so a table whose
+    values take more than ``max_category_bytes`` is refused. ``cache_node_ids`` makes MLlib remember
+    each row's node instead of finding it again at every level, which can pay off in deep trees.
+    """
+
+    concurrent_fits: int | None = None
+    n_partitions: int | None = None
+    max_category_bytes: int = 128 * 2**20
+    cache_node_ids: bool = False
+
+
 def usable_examples(
     frame: DataFrame,
     layout: FeatureLayout,
@@ -48,20 +59,28 @@ def usable_examples(
     )
 
 
-@dataclass(frozen=True)
 class TrainingSet:
-    """Examples in shared storage, and their statistics per fold.
+    """Examples in shared storage, and their statistics per fold. ``staged`` makes one.
 
     ``edges`` has each numeric feature's candidate thresholds. ``category_counts`` maps a text
     feature and a value to its rows per fold. ``fingerprint`` changes whenever the examples do.
     """
 
-    rows: DataFrame
-    layout: FeatureLayout
-    fold_sizes: dict[int, int]
-    edges: dict[str, list[float]]
-    category_counts: CategoryCounts
-    fingerprint: str
+    def __init__(
+        self, examples: DataFrame, layout: FeatureLayout, resources: Resources, cleanup: ExitStack
+    ) -> None:
+        spark = examples.sparkSession
+        keep = cleanup.enter_context(scratch_tables(spark, "examples"))
+        self.rows, self.layout, self.resources = keep(examples), layout, resources
+        measures = [
+            lambda: _fold_sizes(self.rows, layout),
+            lambda: _edges(self.rows, layout),
+            lambda: _category_counts(self.rows, layout, resources.max_category_bytes, keep),
+        ]
+        found = run_concurrently(spark, lambda measure: measure(), measures)
+        (self.fold_sizes, self.fingerprint), self.edges, self.category_counts = found
+        self._cleanup, self._prepared = cleanup, {}
+        self._preparing = defaultdict(threading.Lock)
 
     def inside(self, fold: int) -> DataFrame:
         """The examples that a fold holds out."""
@@ -84,21 +103,38 @@ class TrainingSet:
         ranked = sorted(counts.items(), key=lambda entry: (-entry[1], entry[0]))
         return {value: n_rows for value, n_rows in ranked if n_rows}
 
+    def prepared(
+        self,
+        form: Hashable,
+        prepare: Callable[[DataFrame], DataFrame],
+        held_out: int | None,
+        concurrent_fits: int,
+    ) -> DataFrame:
+        """The examples outside a fold in the form that a learner reads, staged once for all fits.
+
+        MLlib pairs rows with their checkpointed residuals by position, so a lost partition must
+        come back in the same order. Rows read from files do; shuffled rows would not.
+        """
+        with self._preparing[form, held_out]:
+            if (form, held_out) not in self._prepared:
+                fitting = task_count(self.rows.sparkSession, self.size(held_out), concurrent_fits)
+                n_parts = self.resources.n_partitions or fitting
+                table = StagedTable(prepare(self.outside(held_out)), n_parts)
+                self._prepared[form, held_out] = self._cleanup.enter_context(table)
+            return self._prepared[form, held_out]
+
 
 @contextmanager
-def staged(examples: DataFrame, layout: FeatureLayout) -> Iterator[TrainingSet]:
+def staged(
+    examples: DataFrame, layout: FeatureLayout, resources: Resources = Resources()
+) -> Iterator[TrainingSet]:
     """Write examples to shared storage for the length of a block, and release them after it.
 
     Whatever produced the examples runs once, however many models are fitted, and a lost executor
     costs only a reread.
     """
-    spark = examples.sparkSession
-    with scratch_folder(spark, "examples") as folder:
-        rows = store(examples, folder)
-        (fold_sizes, fingerprint), edges, category_counts = run_concurrently(
-            spark, lambda measure: measure(rows, layout), [_fold_sizes, _edges, _category_counts]
-        )
-        yield TrainingSet(rows, layout, fold_sizes, edges, category_counts, fingerprint)
+    with ExitStack() as cleanup:
+        yield TrainingSet(examples, layout, resources, cleanup)
 
 
 def _fold_sizes(rows: DataFrame, layout: FeatureLayout) -> tuple[dict[int, int], str]:
@@ -125,29 +161,27 @@ def _edges(rows: DataFrame, layout: FeatureLayout) -> dict[str, list[float]]:
     return edges
 
 
-def _category_counts(rows: DataFrame, layout: FeatureLayout) -> CategoryCounts:
+def _category_counts(
+    rows: DataFrame, layout: FeatureLayout, max_bytes: int, keep: Keep
+) -> CategoryCounts:
+    """Count every text value per fold. The counts are measured before they are fetched."""
+    counts = {name: defaultdict(dict) for name in layout.text}
+    if not counts:
+        return counts
     names = {layout.field(name): name for name in layout.text}
-    values = (
+    values = keep(
         cells(rows.select("fold", "features.*"), list(names), "field", "category", [F.col("fold")])
         .where(F.col("category").isNotNull())
         .groupBy("field", "category", "fold")
         .count()
-        .groupBy("field", "category")
-        .agg(
-            F.sum("count").alias("n_rows"),
-            F.map_from_entries(F.collect_list(F.struct("fold", "count"))).alias("per_fold"),
-        )
     )
-    n_values, n_bytes = values.agg(F.count("*"), F.sum(F.octet_length("category"))).first()
-    if (n_bytes or 0) > MAX_CATEGORY_BYTES:
-        values = values.where(F.octet_length("category") <= MAX_CATEGORY_BYTES // MAX_CATEGORIES)
-    if n_values > MAX_CATEGORIES:
-        values = values.orderBy(F.desc("n_rows"), "field", "category").limit(MAX_CATEGORIES)
-    kept = values.collect()
-    if len(kept) < n_values:
-        log.warning("The %d commonest of %d texts get codes of their own", len(kept), n_values)
-
-    counts = {name: {} for name in layout.text}
-    for row in kept:
-        counts[names[row.field]][row.category] = row.per_fold
+    sizes = dict(values.groupBy("field").agg(F.sum(text_entry_bytes("category"))).collect())
+    if sum(sizes.values()) > max_bytes:
+        widest = max(sizes, key=sizes.get)
+        raise ValueError(
+            f"The text values take {sum(sizes.values()):,} bytes, {sizes[widest]:,} of them in "
+            f"column {names[widest]!r}. Exclude it, or raise max_category_bytes from {max_bytes:,}."
+        )
+    for field, category, fold, n_rows in zip(*values.toArrow().to_pydict().values()):
+        counts[names[field]][category][fold] = n_rows
     return counts

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -65,6 +65,16 @@ class FeatureLayout:
         ]
         return F.expr(f"struct({', '.join(fields)})")
 
+    def slot_metadata(self, n_codes: Mapping[str, int]) -> dict:
+        """Column metadata that tells MLlib which slots are categories, and of how many codes."""
+        slots = {name: {"idx": slot, "name": name} for slot, name in enumerate(self.names)}
+        kinds = {
+            "nominal": [slots[name] | {"num_vals": n_codes[name]} for name in self.text],
+            "numeric": [slots[name] for name in self.numeric],
+        }
+        attributes = {kind: own for kind, own in kinds.items() if own}
+        return {"ml_attr": {"attrs": attributes, "num_attrs": len(self.names)}}
+
     def is_complete(self) -> Column:
         """True where no numeric feature is null, NaN or infinite."""
         checks = [f"{finite_sql(name)} IS NOT NULL" for name in self.numeric]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from oddsmith.execution import for_sketching
@@ -18,7 +18,7 @@ from oddsmith.operators.joins import join_lookup
 from oddsmith.operators.labels import Classes
 from oddsmith.operators.ordering import running_totals
 from oddsmith.operators.reshape import cells, for_every_name
-from oddsmith.storage import materialize
+from oddsmith.storage import Keep, materialize, scratch_tables
 
 # The metrics that tuning can optimise, and the columns of ``areas`` that hold them.
 METRICS = {"areaUnderROC": "roc_area", "areaUnderPR": "pr_area"}
@@ -27,7 +27,9 @@ METRICS = {"areaUnderROC": "roc_area", "areaUnderPR": "pr_area"}
 Z_95 = 1.959963984540054
 
 
-def curve_points(scored: DataFrame, keys: Sequence[str], bounded: bool = False) -> DataFrame:
+def curve_points(
+    scored: DataFrame, keys: Sequence[str], bounded: bool = False, keep: Keep = materialize
+) -> DataFrame:
     """One row per group and distinct score.
 
     ``positives`` and ``negatives`` count the rows at the score, ``tp`` and ``fp`` those at or
@@ -38,7 +40,7 @@ def curve_points(scored: DataFrame, keys: Sequence[str], bounded: bool = False)
         F.count_if(F.col("label") == 1).alias("positives"),
         F.count_if(F.col("label") == 0).alias("negatives"),
     )
-    totals = running_totals(counts, keys, "score", ["positives", "negatives"], bounded)
+    totals = running_totals(counts, keys, "score", ["positives", "negatives"], bounded, keep)
     return totals.withColumnsRenamed(
         {
             "positives_running": "tp",
@@ -50,7 +52,11 @@ def curve_points(scored: DataFrame, keys: Sequence[str], bounded: bool = False)
 
 
 def areas(
-    scored: DataFrame, keys: Sequence[str], bounded: bool = False, also: Sequence[Column] = ()
+    scored: DataFrame,
+    keys: Sequence[str],
+    bounded: bool = False,
+    also: Sequence[Column] = (),
+    keep: Keep = materialize,
 ) -> DataFrame:
     """Per group: ``n_positive``, ``n_negative`` and the exact ``roc_area`` and ``pr_area``.
 
@@ -61,7 +67,7 @@ def areas(
     tp_above = F.col("tp") - positives
     # The first point has nothing above it, so the curve starts level with it.
     previous = F.coalesce(F.try_divide(tp_above, tp_above + F.col("fp") - negatives), precision)
-    sums = curve_points(scored, keys, bounded).groupBy(*keys).agg(
+    sums = curve_points(scored, keys, bounded, keep).groupBy(*keys).agg(
         F.sum(positives).alias("n_positive"),
         F.sum(negatives).alias("n_negative"),
         F.sum(negatives * (tp_above + positives / 2)).alias("pairs_in_order"),
@@ -78,6 +84,12 @@ def areas(
     ).drop("pairs_in_order", "precision_sum")
 
 
+def fetch_areas(scored: DataFrame, keys: Sequence[str]) -> list[Row]:
+    """The ``areas`` of a few groups as a list, leaving nothing behind in the scratch space."""
+    with scratch_tables(scored.sparkSession, "points") as keep:
+        return areas(scored, keys, keep=keep).collect()
+
+
 def single_feature_areas(frame: DataFrame, columns: Sequence[str], classes: Classes) -> DataFrame:
     """The ROC area of each numeric ``feature`` taken as the score, wherever it is finite."""
     values = [finite(name).alias(name) for name in columns]

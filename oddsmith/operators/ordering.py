@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from oddsmith.execution import block_count, task_count
-from oddsmith.storage import materialize
+from oddsmith.storage import Keep, materialize
 
 MAX_BLOCKS = 2**15
 SAMPLES_PER_BLOCK = 32
@@ -37,15 +37,17 @@ def running_totals(
     order: str,
     amounts: Sequence[str],
     bounded: bool = False,
+    keep: Keep = materialize,
 ) -> DataFrame:
     """Sum some columns within each group, from the highest ``order`` value downwards.
 
     ``order`` is a finite double that occurs once per group. Every amount gains two columns:
     ``<amount>_running``, which includes the row itself, and the group's ``<amount>_total``.
     Pass ``bounded`` if groups are small by construction; they are then not measured first.
+    Otherwise the points are stored with ``keep``.
     """
     if not bounded:
-        points = materialize(points, "points")
+        points = keep(points)
     edges = {} if bounded else _block_edges(points, order)
     if not edges:
         return _with_totals(points, keys, order, amounts)

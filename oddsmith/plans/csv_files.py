@@ -23,7 +23,7 @@ from oddsmith.sinks.csv import read_history, read_result, result_writer
 from oddsmith.sources.csv import read_csv, read_fields, schema_conflicts
 from oddsmith.sources.tables import read_table, read_tables, table_path
 from oddsmith.sources.uploads import malformed_lines
-from oddsmith.storage import scratch_path
+from oddsmith.storage import scratch_folder, scratch_path
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +75,10 @@ def csv_sink_versioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live model's result file for the unlabelled uploads; nothing is trained."""
-    (input_path,) = csv_folders(spark, data_dir, "test")
     model_path, output_path = table_path(data_dir, "model_nodes"), scratch_path(spark, "scored")
-    score_files(spark, input_path, model_path, output_path, FEATURE_TYPES, LIVE_MODEL, CSV_TARGET)
+    with scratch_folder(spark, "uploads") as root:
+        (files,) = csv_folders(spark, data_dir, "test", root=root)
+        score_files(spark, files, model_path, output_path, FEATURE_TYPES, LIVE_MODEL, CSV_TARGET)
     return read_result(spark, output_path)
 
 

@@ -19,7 +19,7 @@ from oddsmith.operators.features import CATEGORY, FeatureLayout, describe_slots,
 from oddsmith.operators.labels import find_classes
 from oddsmith.plans.screening import DIAGNOSES, ID_AND_TARGET, TARGET, case_layout
 from oddsmith.sources.tables import read_table, read_tables
-from oddsmith.storage import materialize, scratch_path
+from oddsmith.storage import StagedTable, scratch_path
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +96,12 @@ def fold_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training table, spread evenly over tasks in shared storage as it is before a fit."""
+    """The training table, spread evenly over tasks by the staging that every fit reads from.
+
+    The result needs the staged files, so they stay. Hold the ``StagedTable`` to release them.
+    """
     cases = read_table(spark, data_dir, "train_cases")
-    return materialize(cases.repartition(task_count(spark, cases.count())), "staged")
+    return StagedTable(cases, task_count(spark, cases.count())).rows
 
 
 def quarantine_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

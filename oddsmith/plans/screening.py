@@ -68,9 +68,11 @@ def labelled_exams(spark: SparkSession, data_dir: str, detail: str) -> DataFrame
     return diagnosed_cases(feed, outcomes, [detail, *case_layout(feed).names], TARGET, DIAGNOSES)
 
 
-def csv_folders(spark: SparkSession, data_dir: str, *folders: str) -> list[str]:
-    """Unpack some folders of the uploaded files in the scratch space, and return their paths."""
-    uploads, root = read_table(spark, data_dir, "csv_files"), scratch_path(spark, "uploads")
+def csv_folders(
+    spark: SparkSession, data_dir: str, *folders: str, root: str | None = None
+) -> list[str]:
+    """Unpack some folders of the uploads under a root or in scratch space; return their paths."""
+    uploads, root = read_table(spark, data_dir, "csv_files"), root or scratch_path(spark, "uploads")
     return run_concurrently(
         spark,
         lambda numbered: unpack_folder(uploads, numbered[1], f"{root}/{numbered[0]}"),

@@ -22,8 +22,8 @@ _ONE_PARTITION_PER_FILE = {
 }
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """Return this application's folder under ``spark.checkpoint.dir``.
+def shared_root(spark: SparkSession) -> str:
+    """Return the folder that ``spark.checkpoint.dir`` names, which outlives the application.
 
     A local session without that setting gets a temporary folder. A cluster must name one,
     because executors cannot read each other's disks.
@@ -34,8 +34,12 @@ def scratch_root(spark: SparkSession) -> str:
         if not configured and not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="oddsmith-"))
-    root = configured or context.getCheckpointDir()
-    return f"{root.rstrip('/')}/oddsmith-{context.applicationId}"
+    return (configured or context.getCheckpointDir()).rstrip("/")
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """Return this application's own folder in the shared space."""
+    return f"{shared_root(spark)}/oddsmith-{spark.sparkContext.applicationId}"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -83,6 +87,35 @@ def store_in_parts(frame: DataFrame, n_parts: int, path: str) -> DataFrame:
     return reading.read.schema(frame.schema).parquet(path)
 
 
+class StagedTable:
+    """A table's ``rows``, spread evenly over some partitions in shared storage until released.
+
+    This takes the place of a cache for rows that are read again and again: a lost executor costs
+    only a reread, and a partition comes back in the same order. As a context manager, it yields
+    the rows and releases them when the block ends.
+    """
+
+    def __init__(self, frame: DataFrame, n_parts: int) -> None:
+        self._spark = frame.sparkSession
+        self._folder = scratch_path(self._spark, "staged")
+        try:
+            self.rows = store_in_parts(frame, n_parts, self._folder)
+        except BaseException:
+            self.release()
+            raise
+
+    def release(self) -> None:
+        """Remove the staged files. The rows cannot be read afterwards."""
+        file_system, location = resolve(self._spark, self._folder)
+        file_system.delete(location, True)
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
+
 def materialize(frame: DataFrame, purpose: str = "table") -> DataFrame:
     """Compute a frame once. Unlike a cache, the copy survives the loss of executors."""
     return store(frame, scratch_path(frame.sparkSession, purpose))
@@ -94,6 +127,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def claim(spark: SparkSession, folder: str) -> bool:
+    """Create a folder, and tell whether it is this caller's alone.
+
+    Callers each leave a marker and then look for others, so two cannot both succeed, even on a file
+    system that cannot create a file only if it is absent.
+    """
+    if exists(spark, folder):
+        return False
+    file_system, marker = resolve(spark, f"{folder}/_CLAIMED-{uuid.uuid4().hex}")
+    file_system.create(marker).close()
+    return len(file_system.listStatus(marker.getParent())) == 1
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Return the total size of the files under a path."""
     file_system, location = resolve(spark, path)

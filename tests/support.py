@@ -10,7 +10,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from oddsmith.storage import scratch_root
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -48,6 +50,11 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def scratch_entries(spark: SparkSession) -> set[Path]:
+    """What the session's scratch folder holds."""
+    return set(Path(scratch_root(spark).removeprefix("file:")).glob("*"))
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(values.to_pylist() for values in table.columns)))
 

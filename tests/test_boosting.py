@@ -6,7 +6,6 @@ import random
 import time
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,13 +16,12 @@ from pyspark.sql import functions as F
 
 from oddsmith.models.boosting import Settings, fit_trees, train
 from oddsmith.models.stumps import boost_stumps
-from oddsmith.models.training_set import staged, usable_examples
+from oddsmith.models.training_set import Resources, staged, usable_examples
 from oddsmith.operators.features import FeatureLayout
 from oddsmith.operators.folds import fold_by_key
 from oddsmith.operators.labels import Classes
-from oddsmith.storage import scratch_root
 from tests import brute_force, made_up
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, scratch_entries
 
 SMALL = Settings(max_iter=4, max_depth=3, step_size=0.1)
 CLASSES = Classes("y", "no", "yes")
@@ -99,11 +97,26 @@ def test_wide_text_keeps_every_category_and_numbers_keep_31_thresholds(spark):
     assert_nodes_describe_the_rows(model.trees, table.collect())
 
 
-def test_categories_beyond_the_limit_share_the_extra_code(spark, monkeypatch, caplog):
-    monkeypatch.setattr("oddsmith.models.training_set.MAX_CATEGORIES", 3)
-    table = made_up.cases(spark)
-    model = train(table, "y", settings=SMALL)
-    assert len(model.categories["label"]) == 3 and "commonest" in caplog.text
+def test_fifty_thousand_values_and_a_long_one_are_fitted_exactly(spark):
+    text = "IF(id % 50000 = 7, repeat('long', 500), concat('v', id % 50000))"
+    table = spark.range(100_000).selectExpr(f"{text} AS text")
+    table = table.selectExpr("*", "IF(crc32(text) % 3 = 0, 'yes', 'no') AS y")
+    model = train(table, "y", settings=Settings(1, 1, 0.1))
+    assert len(model.categories["text"]) == 50_000 and "long" * 500 in model.categories["text"]
+    assert model.score(table).where("(prediction = 1) <> (y = 'yes')").count() == 0
+
+
+def test_values_beyond_the_budget_stop_the_fit_and_name_their_column(spark):
+    table = made_up.cases(spark).withColumn("remark", F.concat(F.lit("no. "), "id"))
+    before = scratch_entries(spark)
+    with pytest.raises(ValueError, match="column 'remark'"):
+        train(table, "y", settings=SMALL, resources=Resources(max_category_bytes=10_000))
+    assert scratch_entries(spark) == before
+
+
+def test_resources_do_not_change_the_model(spark):
+    table, resources = made_up.cases(spark), Resources(n_partitions=3, cache_node_ids=True)
+    model = train(table, "y", settings=SMALL, resources=resources)
     assert_nodes_describe_the_rows(model.trees, table.where("id >= 0").collect())
 
 
@@ -125,22 +138,26 @@ def test_training_stops_without_two_classes_or_usable_rows(spark):
 
 def test_codes_come_from_the_training_side_and_staging_is_released(spark):
     rows = [(0, "only held out", None, "no"), (5, "b", None, "yes"), (1, "a", None, "yes")]
+    rows += [(10, "only held out", None, "no")] * 5
     table = spark.createDataFrame(rows, "id int, text string, empty string, y string")
     layout = FeatureLayout.of(table.schema, {"id", "y"})
-    scratch = Path(scratch_root(spark).removeprefix("file:"))
-    before = set(scratch.glob("*"))
+    before = scratch_entries(spark)
     with staged(usable_examples(table, layout, CLASSES, fold_by_key("id")), layout) as training:
         assert training.categories("text", held_out=0) == {"a": 1}
-        assert list(training.categories("text")) == ["a", "b", "only held out"]
+        assert list(training.categories("text")) == ["only held out", "a", "b"]
         assert fit_trees(training, Settings(2, 2, 0.1), held_out=0).trees[1][1].n_rows == 1
-    assert set(scratch.glob("*")) == before
+    assert scratch_entries(spark) == before
 
 
-@pytest.mark.parametrize("searched", ["locally", "on Spark"])
-def test_stumps_equal_a_search_through_every_split(spark, request, monkeypatch, searched):
-    if searched == "on Spark":
+@pytest.fixture(params=["locally", "on Spark"])
+def either_search(request, monkeypatch):
+    if request.param == "on Spark":
         request.getfixturevalue("small_tasks")
         monkeypatch.setattr("oddsmith.models.stumps.LOCAL_CELL_BYTES", 0)
+
+
+@pytest.mark.usefixtures("either_search")
+def test_stumps_equal_a_search_through_every_split(spark):
     # The copy ties with the age at every split, and must never win.
     table = made_up.cases(spark, 200).withColumn("copy", F.col("`age.years`") * 2)
     layout = FeatureLayout.of(table.schema, {"id", "y"})
@@ -153,17 +170,26 @@ def test_stumps_equal_a_search_through_every_split(spark, request, monkeypatch,
     scorecard = boost_stumps(usable_examples(table, layout, CLASSES), layout, n_stumps=6)
     assert {"label", "age.years"} <= {stump[0] for stump in expected}
     assert_same_rows(
-        scorecard.drop("threshold", "left_values"),
+        scorecard.stumps.drop("threshold"),
         [(number, *stump) for number, stump in enumerate(expected, 1)],
     )
+    left_values = scorecard.left_values.collect()
+    for stump in scorecard.stumps.collect():
+        own = {value for round_no, value in left_values if round_no == stump.round_no}
+        n_left = sum(row.label in own for row in rows)
+        assert n_left == (stump.n_left if stump.feature == "label" else 0)
 
 
+@pytest.mark.usefixtures("either_search")
 def test_stumps_end_only_when_no_split_exists(spark):
-    def n_stumps(rows: list[tuple]) -> int:
+    def splits(rows: list[tuple]) -> tuple[list, list]:
         table = spark.createDataFrame(rows, "x double, text string, y string")
         layout = FeatureLayout.of(table.schema, {"y"})
-        return boost_stumps(usable_examples(table, layout, CLASSES), layout, n_stumps=2).count()
-
-    assert n_stumps([]) == 0
-    assert n_stumps([(0.0, None, "no"), (-0.0, None, "yes")]) == 0
-    assert n_stumps([(1.0, text, y) for text in ("a", None) for y in ("no", "yes")]) == 2
+        scorecard = boost_stumps(usable_examples(table, layout, CLASSES), layout, n_stumps=2)
+        stumps = scorecard.stumps.select("round_no", "feature", "n_left")
+        return sorted(stumps.collect()), sorted(scorecard.left_values.collect())
+
+    assert splits([]) == ([], [])
+    assert splits([(0.0, None, "no"), (-0.0, None, "yes")]) == ([], [])
+    equal_means = [(1.0, text, y) for text in ("b", None, "a") for y in ("no", "yes")]
+    assert splits(equal_means) == ([(1, "text", 2), (2, "text", 2)], [(1, "a"), (2, "a")])

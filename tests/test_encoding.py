@@ -96,11 +96,14 @@ def test_unseen_report_breaks_ties_by_code_point_and_survives_empty_tables(spark
     assert_same_rows(unseen_report(empty, empty, ["v"]), [("v", 0, 0, 0, 0, None, None)])
 
 
-def test_random_folds_are_even_and_ignore_partitioning(spark):
-    fold = random_fold(["id"], 7).alias("fold")
-    folds = spark.range(5_000).select("id", fold)
-    assert_same_rows(folds, spark.range(5_000).repartition(3).select("id", fold).collect())
-    assert all(900 < n_rows < 1_100 for _, n_rows in folds.groupBy("fold").count().collect())
+def test_random_folds_are_even_for_equal_rows_and_follow_the_seed(spark):
+    def folds(seed: int) -> list[int]:
+        equal_rows = spark.range(5_000).select(F.lit(1))
+        return [row[0] for row in equal_rows.select(random_fold(seed)).collect()]
+
+    drawn = folds(7)
+    assert drawn == folds(7) != folds(8)
+    assert all(900 < drawn.count(fold) < 1_100 for fold in range(5))
 
 
 def test_a_fold_whose_training_side_would_pick_another_class_disagrees(spark):

@@ -6,9 +6,19 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from oddsmith.execution import run_concurrently
-from oddsmith.storage import materialize, scratch_folder, scratch_root, store, store_in_parts
+from oddsmith.execution import run_concurrently, task_count
+from oddsmith.plans.encoding import stage_table
+from oddsmith.storage import (
+    StagedTable,
+    materialize,
+    scratch_folder,
+    scratch_root,
+    store,
+    store_in_parts,
+)
+from tests.support import scratch_entries
 
 
 def test_scratch_data_goes_to_the_configured_folder(spark, tmp_path):
@@ -50,3 +60,20 @@ def test_concurrent_jobs_keep_their_order_and_the_callers_properties(spark):
     finally:
         context.setLocalProperty("owner", None)
     assert found == [(n, "test") for n in range(5)]
+
+
+def test_a_staged_table_is_balanced_unchanged_and_released(spark):
+    lopsided, before = spark.range(1_000, numPartitions=1), scratch_entries(spark)
+    with StagedTable(lopsided, 7) as rows:
+        sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == 7 and max(sizes) - min(sizes) <= 1
+        assert sorted(rows.collect()) == lopsided.collect()
+        assert len(scratch_entries(spark) - before) == 1
+    assert scratch_entries(spark) == before
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_the_training_table_is_staged_in_as_many_parts_as_a_fit_would_use(spark, small_dir):
+    parts = stage_table(spark, small_dir).groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in parts.collect()]
+    assert len(sizes) == task_count(spark, sum(sizes)) > 1 and max(sizes) - min(sizes) <= 1
