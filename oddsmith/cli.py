@@ -13,11 +13,14 @@ from oddsmith.jobs.predict import (
     DEFAULT_ID,
     DEFAULT_TARGET,
     score_files,
+    stored_classes,
     stored_feature_types,
     train_and_predict,
 )
-from oddsmith.models.boosting import Settings
+from oddsmith.models.boosting import SEED, Settings
+from oddsmith.models.training_set import Resources
 from oddsmith.models.tuning import DEPTHS, STEP_SIZES, TREE_COUNTS
+from oddsmith.operators.folds import N_FOLDS
 from oddsmith.operators.metrics import METRICS
 from oddsmith.operators.profile import profile_fields
 from oddsmith.sources.csv import read_fields
@@ -44,12 +47,23 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
         grid=[Settings(*each) for each in product(options.trees, options.depths, options.steps)],
         positive=options.positive,
         single_file=not options.many_files,
+        n_folds=options.folds,
+        seed=options.seed,
+        resources=Resources(
+            options.concurrent_fits,
+            options.partitions,
+            options.max_category_bytes,
+            options.cache_node_ids,
+        ),
+        ledger_path=options.ledger,
     )
     run.tuning.report(spark).show(len(run.tuning.mean_scores))
     print(run.output_path)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+    positive = stored_classes(spark, options.run_folder).positive
+    logging.getLogger(__name__).info("Writing the probabilities of class %r", positive)
     score_files(
         spark,
         options.unlabelled,
@@ -88,6 +102,13 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--trees", nargs="+", type=int, default=TREE_COUNTS)
     train.add_argument("--depths", nargs="+", type=int, default=DEPTHS)
     train.add_argument("--steps", nargs="+", type=float, default=STEP_SIZES)
+    train.add_argument("--folds", type=int, default=N_FOLDS)
+    train.add_argument("--seed", type=int, default=SEED, help="draws the folds")
+    train.add_argument("--ledger", help="a table of results from which a stopped search resumes")
+    train.add_argument("--concurrent-fits", type=int, help="by default as many as keep cores busy")
+    train.add_argument("--partitions", type=int, help="tasks per fit; by default by its rows")
+    train.add_argument("--max-category-bytes", type=int, default=Resources.max_category_bytes)
+    train.add_argument("--cache-node-ids", action="store_true", help="for deep trees")
 
     score = commands.add_parser("score", parents=[result], help="predict with a stored model")
     score.set_defaults(command=_score)

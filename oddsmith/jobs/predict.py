@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsmith.execution import small_frame
 from oddsmith.functions.columns import column
 from oddsmith.functions.fields import NUMERIC_TYPES
-from oddsmith.models.boosting import Settings
+from oddsmith.models.boosting import SEED, Settings
 from oddsmith.models.scoring import probability
+from oddsmith.models.training_set import Resources
 from oddsmith.models.trees import TreeModel, load_model, save_model
 from oddsmith.models.tuning import DEFAULT_GRID, Tuning, tune
 from oddsmith.operators.features import FeatureLayout, with_rejection
-from oddsmith.sinks.csv import unused_run_folder, write_result
+from oddsmith.operators.folds import N_FOLDS
+from oddsmith.operators.labels import Classes
+from oddsmith.sinks.csv import claim_run_folder, write_result
 from oddsmith.sources.csv import conform, infer_types, read_fields, with_types
 from oddsmith.storage import scratch_folder, store
 
@@ -34,7 +37,7 @@ class Run:
     """A finished run.
 
     Its ``folder`` holds the result in ``output``, and the tables ``model``, ``features``,
-    ``tuning`` and ``set_aside``.
+    ``classes``, ``tuning`` and ``set_aside``.
     """
 
     folder: str
@@ -59,15 +62,19 @@ def train_and_predict(
     grid: Sequence[Settings] = DEFAULT_GRID,
     positive: str | None = None,
     single_file: bool = True,
+    n_folds: int = N_FOLDS,
+    seed: int = SEED,
+    resources: Resources = Resources(),
+    ledger_path: str | None = None,
 ) -> Run:
     """Tune boosted trees on labelled CSV files, and write a probability per unlabelled line.
 
     Columns and types are discovered from the labelled files. The result goes to
-    ``<output_base>/<start time>/output``. Beside it are the model, each candidate's score and the
-    training rows that could not be used. Every run has its own folder and scratch space and
-    writes its result last, so earlier runs are kept and a stopped run leaves nothing that counts.
+    ``<output_base>/<start time>/output``. Beside it are the model, the class that it predicts, each
+    candidate's score and the training rows that could not be used. A run claims its folder before
+    the search and writes its result last, so other runs are safe and a stopped one leaves nothing
+    that counts. Started again with the same ``ledger_path``, it repeats no finished fit.
     """
-    folder = unused_run_folder(spark, output_base)
     train_fields = read_fields(spark, train_path)
     types = infer_types(train_fields)
     if target not in types:
@@ -77,9 +84,12 @@ def train_and_predict(
     # Converting the scoring files now finds a missing column before the long search, not after.
     cases = _cases_to_score(read_fields(spark, test_path), feature_types, id_column)
 
+    folder = claim_run_folder(spark, output_base)
     with scratch_folder(spark, "labelled") as scratch:
         labelled = store(with_types(train_fields, types), scratch)
-        tuning = tune(labelled, target, metric, ignored, grid, positive=positive)
+        tuning = tune(
+            labelled, target, metric, ignored, grid, n_folds, seed, positive, resources, ledger_path
+        )
         model = tuning.model
         judged = with_rejection(labelled, model.layout, target, model.classes.is_class())
         set_aside = store(judged.where("rejection IS NOT NULL"), f"{folder}/set_aside")
@@ -89,6 +99,7 @@ def train_and_predict(
     save_model(spark, model.trees, DEFAULT_MODEL, f"{folder}/model")
     slots = [(slot, *entry) for slot, entry in enumerate(feature_types.items())]
     small_frame(spark, slots, _TYPES_SCHEMA).coalesce(1).write.parquet(f"{folder}/features")
+    model.classes.save(spark, f"{folder}/classes")
     tuning.report(spark).coalesce(1).write.parquet(f"{folder}/tuning")
     write_result(_result(cases, model.trees, id_column, target), run.output_path, single_file)
     return run
@@ -120,6 +131,11 @@ def stored_feature_types(spark: SparkSession, run_folder: str) -> dict[str, str]
     return {slot.name: slot.field_type for slot in sorted(slots)}
 
 
+def stored_classes(spark: SparkSession, run_folder: str) -> Classes:
+    """Read a finished run's target and classes. Its probabilities are of the positive one."""
+    return Classes.load(spark, f"{run_folder}/classes")
+
+
 def _cases_to_score(fields: DataFrame, types: Mapping[str, str], id_column: str) -> DataFrame:
     """Find the features by name. Any number will do for a numeric one, and ids stay as written."""
     lenient = {name: "double" if kind in NUMERIC_TYPES else kind for name, kind in types.items()}

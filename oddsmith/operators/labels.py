@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from oddsmith.execution import small_frame
 from oddsmith.functions.columns import column, is_value
 from oddsmith.operators.features import NUMBER, kind_of
 
@@ -42,6 +43,17 @@ class Classes:
             raise ValueError(f"Training needs two classes in column {self.target!r}.")
         return self
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the target's name and both classes as a new table of one row."""
+        kind = "double" if isinstance(self.positive, float) else "string"
+        schema = f"target string, negative {kind}, positive {kind}"
+        small_frame(spark, [astuple(self)], schema).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Classes:
+        """Read stored classes."""
+        return cls(*spark.read.parquet(path).first())
+
     def _holds(self, value: str | float | None) -> Column:
         labels = column(self.target)
         return is_value(labels.cast("double") if isinstance(value, float) else labels, value)

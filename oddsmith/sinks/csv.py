@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.execution import small_frame
 from oddsmith.functions.columns import column
-from oddsmith.storage import exists, finished_folders
+from oddsmith.storage import claim, finished_folders
 
 RESULT_SCHEMA = "id bigint, probability double"
 
@@ -50,10 +50,10 @@ def run_folder(base_path: str, started_at: datetime) -> str:
     return f"{base_path.rstrip('/')}/{started_at.strftime(_FOLDER_FORMAT)}"
 
 
-def unused_run_folder(spark: SparkSession, base_path: str) -> str:
-    """Return the folder for a run that starts now, skipping seconds already taken."""
+def claim_run_folder(spark: SparkSession, base_path: str) -> str:
+    """Create the folder for a run that starts now, skipping seconds that other runs have taken."""
     started_at = datetime.now(timezone.utc)
-    while exists(spark, run_folder(base_path, started_at)):
+    while not claim(spark, run_folder(base_path, started_at)):
         started_at += timedelta(seconds=1)
     return run_folder(base_path, started_at)
 

@@ -12,11 +12,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from oddsmith import cli
-from oddsmith.jobs.predict import train_and_predict
-from oddsmith.jobs.run_results import latest_scores_table, merge_runs, publish_runs
+from oddsmith.execution import run_concurrently
+from oddsmith.jobs.predict import stored_classes, train_and_predict
+from oddsmith.jobs.run_results import (
+    latest_scores_table,
+    merge_runs,
+    publish_latest_run,
+    publish_runs,
+)
 from oddsmith.jobs.training_tables import merge_diagnoses, quarantine
 from oddsmith.models.boosting import Settings
-from oddsmith.sinks.csv import read_history, read_result, result_writer
+from oddsmith.operators.labels import Classes
+from oddsmith.sinks.csv import claim_run_folder, read_history, read_result, result_writer
 from oddsmith.sinks.upsert import UpsertTable
 from tests import made_up
 from tests.support import assert_same_rows
@@ -51,6 +58,7 @@ def test_a_run_scores_every_line_and_keeps_earlier_runs(spark, tmp_path, csv_inp
     assert by_id[1] > 0.5 > by_id[2] and 0 < by_id[None] < 1
 
     assert (run.tuning.model.n_usable, run.n_set_aside) == (300, 3)
+    assert stored_classes(spark, run.folder) == Classes("Heart Disease", "no", "yes")
     assert 0.7 < run.tuning.training_score <= 1
     set_aside = spark.read.parquet(f"{run.folder}/set_aside").select("id", "rejection.reason")
     assert_same_rows(set_aside, [(900, "null_label"), (901, "nan_number"), (902, "other_label")])
@@ -60,6 +68,29 @@ def test_a_run_scores_every_line_and_keeps_earlier_runs(spark, tmp_path, csv_inp
     assert_same_rows(read_history(spark, base).drop("run_stamp"), result * 2)
 
 
+def test_runs_that_start_together_claim_different_folders(spark, tmp_path):
+    folders = run_concurrently(spark, lambda _: claim_run_folder(spark, str(tmp_path)), range(8))
+    assert len(set(folders)) == 8 and all(Path(folder).is_dir() for folder in folders)
+
+
+def test_the_latest_run_replaces_earlier_content_only_when_the_caller_says_so(spark, tmp_path):
+    scores = [(1, 10, [0.5, 0.5]), (2, 20, [0.75, 0.25]), (2, 21, None)]
+    scores = spark.createDataFrame(scores, "run_id bigint, id bigint, probability array<double>")
+    runs = spark.createDataFrame([(n, datetime(2025, 1, n)) for n in (1, 2, 3)], RUNS_SCHEMA)
+    path = tmp_path / "latest"
+    publish_latest_run(scores.where("run_id = 1"), runs, "risk", str(path))
+    (path / "stray.csv").write_text("id,risk\n99,1.0\n")
+    with pytest.raises(AnalysisException):
+        publish_latest_run(scores, runs, "risk", str(path))
+
+    def replace(result, path):
+        result_writer(result).mode("overwrite").save(path)
+
+    publish_latest_run(scores, runs, "risk", str(path), write=replace)
+    assert len(list(path.glob("*.csv"))) == 1
+    assert_same_rows(read_result(spark, str(path)), [(20, 0.25), (21, None)])
+
+
 def test_a_run_stops_early_on_unfit_input(spark, tmp_path, csv_inputs):
     labelled, unlabelled = csv_inputs
     one_class = tmp_path / "one_class.csv"
@@ -75,12 +106,14 @@ def test_a_run_stops_early_on_unfit_input(spark, tmp_path, csv_inputs):
 
 
 def test_the_command_line_trains_scores_and_profiles(spark, tmp_path, csv_inputs, capsys):
-    grid = ["--trees", "2", "--depths", "2", "--steps", "0.1"]
+    grid = ["--trees", "2", "--depths", "2", "--steps", "0.1", "--folds", "2", "--seed", "1"]
+    grid += ["--concurrent-fits", "1", "--partitions", "2", "--ledger", str(tmp_path / "ledger")]
     cli.main(["train", *csv_inputs, str(tmp_path / "runs"), "--exclude", "flag", *grid])
     output = Path(capsys.readouterr().out.splitlines()[-1])
     cli.main(["score", str(output.parent), csv_inputs[1], str(tmp_path / "again")])
     rescored = read_result(spark, str(tmp_path / "again"))
     assert_same_rows(rescored, read_result(spark, str(output)).collect())
+    assert spark.read.parquet(str(tmp_path / "ledger")).count() == 2
     cli.main(["profile", csv_inputs[0]])
     assert "age.years" in capsys.readouterr().out
 
