@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -24,7 +24,6 @@ from pyspark.sql.types import (
 from oddsmith.execution import for_sketching
 from oddsmith.functions.columns import finite_sql, quoted, string_literal
 from oddsmith.functions.fields import NUMERIC_TYPES, column_type, number_in_text_sql, type_bit_sql
-from oddsmith.operators.reshape import cells, for_every_name
 
 # 2**14 registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -51,64 +50,35 @@ def profile_fields(fields: DataFrame) -> DataFrame:
     """Infer the types of text columns and profile them as those types, in the same scan.
 
     The result is what ``profile_table`` would say about the typed table, but the CSV files behind
-    it are parsed only once. Equal fields are counted first, so each is examined only once.
+    it are parsed only once. Each task hands on one row of sums, and no field is shuffled.
     """
-    distinct = (
-        cells(fields, fields.columns, "column_name", "field")
-        .groupBy("column_name", "field")
-        .agg(F.count("*").alias("weight"))
-        .withColumn("number", F.expr(number_in_text_sql("field")))
-    )
-    # Spark has no weighted variance, so fields of equal weight are summarized and then pooled.
-    by_weight = distinct.groupBy("column_name", "weight").agg(
-        *_expressions(
-            f"bit_or({type_bit_sql('field', 'number')}) AS bits",
-            "weight * count(*) AS n_rows",
-            "weight * count(field) AS n_values",
-            "weight * count(number) AS n_numbers",
-            "avg(number) AS own_mean",
-            "var_pop(number) AS own_variance",
-            "min(number) AS min_number",
-            "max(number) AS max_number",
-            "min(field) AS min_text",
-            "max(field) AS max_text",
-        )
-    )
-    own_column = Window.partitionBy("column_name")
-    total = F.sum(F.col("n_numbers") * F.col("own_mean")).over(own_column)
-    pooled = (
-        by_weight.withColumn("mean", F.try_divide(total, F.sum("n_numbers").over(own_column)))
-        .groupBy("column_name")
-        .agg(
-            *_expressions(
-                "bit_or(bits) AS bits",
-                "first(mean) AS mean",
-                "sum(n_numbers * (own_variance + pow(own_mean - mean, 2))) AS squares",
-                *[f"sum({name}) AS {name}" for name in ("n_rows", "n_values", "n_numbers")],
-                *[f"min({name}) AS {name}" for name in ("min_number", "min_text")],
-                *[f"max({name}) AS {name}" for name in ("max_number", "max_text")],
-            )
+    inputs, reports = [], []
+    for i, name in enumerate(fields.columns):
+        field, number = f"field{i}", f"number{i}"
+        inputs += [f"{quoted(name)} AS {field}", f"{number_in_text_sql(name)} AS {number}"]
+        reports.append(
+            f"""{string_literal(name)} AS column_name, {i + 1} AS ordinal, bit_or(bit{i}) AS bits,
+            count(*) AS n_rows, count({field}) AS n_values, count({number}) AS n_numbers,
+            avg({number}) AS mean, stddev_samp({number}) AS stddev,
+            min({number}) AS min_number, max({number}) AS max_number,
+            min({field}) AS min_text, max({field}) AS max_text"""
         )
-    )
-    typed = (
-        for_every_name(pooled, "column_name", fields.columns)
-        .fillna(0, ["n_rows", "n_values"])
-        .withColumn("data_type", column_type(F.col("bits")))
-    )
+    bits = [f"{type_bit_sql(f'field{i}', f'number{i}')} AS bit{i}" for i in range(len(reports))]
+    summed = _per_column(fields.selectExpr(*inputs).selectExpr("*", *bits), reports)
+    typed = summed.withColumn("data_type", column_type(F.col("bits")))
 
     is_numeric, is_text = F.col("data_type").isin(*NUMERIC_TYPES), F.col("data_type") == "string"
     n_values, n_numbers, nan = F.col("n_values"), F.col("n_numbers"), F.lit(float("nan"))
     # In a numeric column, the only field that is neither null nor a decimal number is NaN.
     has_nan = is_numeric & (n_values > n_numbers)
-    stddev = F.when(n_numbers > 1, F.sqrt(F.col("squares") / (n_numbers - 1)))
     return typed.select(
         "column_name",
-        F.array_position(F.lit(fields.columns), F.col("column_name")).cast("int").alias("ordinal"),
+        "ordinal",
         "data_type",
         "n_rows",
         (F.col("n_rows") - n_values).alias("n_null"),
         F.when(has_nan, nan).otherwise(F.col("mean")).alias("mean"),
-        F.when(has_nan & (n_values > 1), nan).otherwise(stddev).alias("stddev"),
+        F.when(has_nan & (n_values > 1), nan).otherwise(F.col("stddev")).alias("stddev"),
         F.when(is_numeric, F.coalesce("min_number", nan)).alias("min_number"),
         F.when(has_nan, nan).when(is_numeric, F.col("max_number")).alias("max_number"),
         F.when(is_text, F.col("min_text")).alias("min_text"),
@@ -232,10 +202,6 @@ def _profile_columns(frame: DataFrame, fields: Sequence[StructField]) -> DataFra
     return _per_column(frame.selectExpr(*inputs), reports)
 
 
-def _expressions(*texts: str) -> list[Column]:
-    return [F.expr(text) for text in texts]
-
-
 def _null_names(columns: Sequence[str]) -> Column:
     names = [f"IF({quoted(name)} IS NULL, {string_literal(name)}, NULL)" for name in columns]
     return F.expr(f"concat_ws(',', {', '.join(names)})")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from datetime import date, datetime
 
 import numpy as np
@@ -11,7 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from oddsmith.jobs.monthly_profile import load_months, read_profile
-from oddsmith.operators.profile import approx_distinct_counts, bin_edges, null_counts, profile_table
+from oddsmith.operators.profile import (
+    approx_distinct_counts,
+    bin_edges,
+    null_counts,
+    profile_fields,
+    profile_table,
+)
 from oddsmith.operators.summaries import compare_populations
 from oddsmith.plans import profiling
 from tests.support import assert_same_rows, physical_plan
@@ -125,3 +132,9 @@ def test_a_corrected_month_supersedes_its_earlier_load(spark, tmp_path):
     assert_same_rows(
         read_profile(spark, str(tmp_path)), [(date(2025, 1, 1), "x", 1, 0, 5.0, None, 5.0, 5.0)]
     )
+
+
+def test_profiling_fields_shuffles_only_one_row_of_sums_per_task(spark):
+    fields = spark.range(100).selectExpr("string(id) AS serial", "repeat('x', id) AS remark")
+    exchanges = re.findall(r"Exchange (\w+)", physical_plan(profile_fields(fields)))
+    assert exchanges == ["SinglePartition"]
