@@ -6,7 +6,7 @@ are no watermarks, because no exam or report may be dropped for being late.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.models.scoring import margin, probability, with_predictions
@@ -18,6 +18,7 @@ from oddsmith.streaming.redeliveries import drop_redeliveries
 from oddsmith.streaming.runner import StreamJob, append_to_table, upsert_into_table
 
 MATCH_DAYS = 30
+N_SALTS = 16
 
 
 def score_exams(
@@ -56,33 +57,30 @@ def match_outcomes(
     folder: str,
     interval: str | None = None,
     max_days: int = MATCH_DAYS,
+    n_salts: int = N_SALTS,
 ) -> StreamJob:
     """Append one row per exam and definite report that follows it within ``max_days`` days.
 
-    Either may arrive first. Both sides lose their redeliveries before the join. Time is cut into
-    spans of ``max_days`` that are part of the join key, so a case with very many exams is split
-    over tasks, and a report meets only the exams of its own span and the one before.
+    Either may arrive first. Both sides lose their redeliveries before the join. Each case's exams
+    are dealt over ``n_salts`` join keys and its reports are repeated for each, so even a case with
+    most of the exams is shared by that many tasks and state stores. The state is filed under those
+    keys, so ``n_salts`` must stay the same for the life of a ``folder``.
     """
     risk = probability(model, layout).alias("probability")
     scores = (
         exams.select("event_id", "id", "measured_at", risk)
         .transform(drop_redeliveries, ["event_id"])
-        .withColumn("span", _span("measured_at", max_days))
+        .withColumn("salt", F.pmod(F.xxhash64("event_id"), F.lit(n_salts)).cast("int"))
     )
-    own_span = _span("reported_at", max_days)
     diagnoses = (
         reports.where(classes.is_class())
         .select("report_id", "id", "reported_at", classes.label().cast("int").alias("outcome"))
         .transform(drop_redeliveries, ["report_id"])
-        .withColumn("span", F.explode(F.array(own_span - 1, own_span)))
+        .withColumn("salt", F.explode(F.lit(list(range(n_salts)))))
     )
     deadline = F.col("measured_at") + F.expr(f"INTERVAL {24 * max_days} HOURS")
-    pairs = scores.join(diagnoses, ["id", "span"]).where(
+    pairs = scores.join(diagnoses, ["id", "salt"]).where(
         F.col("reported_at").between(F.col("measured_at"), deadline)
     )
     matched = pairs.select("event_id", "report_id", "id", "probability", "outcome")
     return append_to_table(matched, folder, interval)
-
-
-def _span(time: str, n_days: int) -> Column:
-    return F.floor(F.unix_date(F.to_date(time)) / n_days)

@@ -109,6 +109,27 @@ def test_a_match_includes_both_ends_of_its_thirty_days(spark, tmp_path):
     assert_same_rows(job.finish(), [(1, 1, 7, 0.5, 1), (1, 2, 7, 0.5, 1)])
 
 
+def test_a_case_with_most_exams_in_one_day_is_spread_over_the_state_stores(spark, tmp_path):
+    taken = "TIMESTAMP_NTZ '2025-03-01 08:00:00'"
+    exams = spark.range(3_000).selectExpr(
+        "id AS event_id", "IF(id % 3 = 0, 0, id) AS id", f"{taken} AS measured_at", "1D AS x"
+    )
+    reports = spark.range(1).selectExpr(
+        "id AS report_id", "id", f"{taken} AS reported_at", "'yes' AS heart_disease"
+    )
+    streams = []
+    for name, table in (("exams", exams), ("reports", reports)):
+        table.write.parquet(str(tmp_path / name))
+        streams.append(spark.readStream.schema(table.schema).parquet(str(tmp_path / name)))
+    model, layout = TreeModel({1: {1: Node(None, None, None, 0.0)}}), FeatureLayout(("x",), ())
+    job = scoring.match_outcomes(*streams, model, layout, DIAGNOSIS_CLASSES, str(tmp_path / "job"))
+    matched = job.finish()
+    assert_same_rows(matched, [(event_id, 0, 0, 0.5, 1) for event_id in range(0, 3_000, 3)])
+    # Each task of the join writes its own file.
+    per_task = [row["count"] for row in matched.groupBy("_metadata.file_name").count().collect()]
+    assert len(per_task) >= 6 and max(per_task) < 400
+
+
 def test_late_rows_update_their_day(tmp_path, small_dir, feed):
     numbers = case_layout(feed).numeric
     table = in_batches(
@@ -166,17 +187,20 @@ def test_retraining_scores_each_exam_once_across_restarts(spark, tmp_path, small
     models = sorted(table.select("model_version", "n_fitted").distinct().collect())
     assert [version for version, _ in models] == [0, 1, 2]
     assert models[0].n_fitted < models[1].n_fitted < models[2].n_fitted
+    stored = sorted(path.name.split("-")[0] for path in (tmp_path / "job" / "models").iterdir())
+    assert stored == ["0", "1", "2", "3"]
 
 
 def test_a_replay_gives_later_exams_newer_models_only_when_due(spark, tmp_path, small_dir, feed):
     others = [read_table(spark, small_dir, name) for name in ("outcomes", "train_cases")]
 
     def versions_in_order_of_arrival(policy: RefitPolicy, name: str) -> list[int]:
-        table = replay_history(feed, *others, DIAGNOSIS_CLASSES, str(tmp_path / name), policy, 2)
+        table = replay_history(feed, *others, DIAGNOSIS_CLASSES, str(tmp_path / name), policy)
         arrivals = table.join(feed.select("event_id", "arrived_at"), "event_id")
         return [row.model_version for row in arrivals.orderBy("arrived_at").collect()]
 
-    versions = versions_in_order_of_arrival(QUICK_REFITS, "often")
-    assert versions == sorted(versions) and set(versions) == {0, 1}
+    often = RefitPolicy(min_share=0.2, settings=QUICK_REFITS.settings)
+    versions = versions_in_order_of_arrival(often, "often")
+    assert versions == sorted(versions) and set(versions) == {0, 1, 2}
     rarely = RefitPolicy(min_share=5.0, settings=QUICK_REFITS.settings)
     assert set(versions_in_order_of_arrival(rarely, "rarely")) == {0}
