@@ -6,14 +6,15 @@ and unseen values get the extra code k. Dictionaries are tables, so k may grow w
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.execution import small_frame
-from oddsmith.functions.columns import column, quoted
+from oddsmith.functions.columns import column, fresh_name, quoted
 from oddsmith.operators.features import FeatureLayout
 from oddsmith.operators.joins import join_lookup, text_entry_bytes
 from oddsmith.operators.ordering import number_rows
@@ -75,6 +76,20 @@ class Encoder:
             F.expr(" + ".join(extras) or "0").alias("n_extra"),
         )
 
+    def with_vector(self, frame: DataFrame, name: str = "features") -> DataFrame:
+        """Add the features as an MLlib vector whose category slots are marked as such.
+
+        Any MLlib tree learner then treats the codes as unordered. The vector is null if a number is
+        null, NaN or infinite. All rows and columns are kept.
+        """
+        sizes = _measure(self.codes, self.layout.text)
+        coded = {feature: fresh_name("code") for feature in sizes}
+        slots = [column(coded.get(each, each)).cast("double") for each in self.layout.names]
+        vector = F.when(self.layout.is_complete(), array_to_vector(F.array(*slots)))
+        metadata = self.layout.slot_metadata({feature: k + 1 for feature, (k, _) in sizes.items()})
+        encoded = _apply_measured(frame, self.codes, sizes, coded.get)
+        return encoded.withColumn(name, vector.alias(name, metadata=metadata)).drop(*coded.values())
+
     def save(self, path: str) -> None:
         """Store the layout and the codes as two tables under a new path."""
         slots = [(i, name, name in self.layout.text) for i, name in enumerate(self.layout.names)]
@@ -140,7 +155,10 @@ def _measure(codes: DataFrame, columns: Sequence[str]) -> dict[str, tuple[int, i
 
 
 def _apply_measured(
-    frame: DataFrame, codes: DataFrame, sizes: dict[str, tuple[int, int]]
+    frame: DataFrame,
+    codes: DataFrame,
+    sizes: dict[str, tuple[int, int]],
+    code_column: Callable[[str], str] = indexed_name,
 ) -> DataFrame:
     for name, (n_values, n_bytes) in sizes.items():
         entries = codes.where(F.col("column_name") == name).select(
@@ -149,5 +167,5 @@ def _apply_measured(
         keyed = frame.withColumn("_category", column(name))
         matched = join_lookup(keyed, entries, "_category", n_bytes)
         code = F.coalesce("_code", F.lit(n_values)).cast("double")
-        frame = matched.withColumn(indexed_name(name), code).drop("_category", "_code")
+        frame = matched.withColumn(code_column(name), code).drop("_category", "_code")
     return frame

@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.functions.scores import is_valid_score
 from oddsmith.jobs.run_results import latest_scores_table, merge_runs
-from oddsmith.operators import metrics, runs
+from oddsmith.operators import calibration, metrics, runs
 from oddsmith.plans.screening import TARGET
 from oddsmith.sources.tables import read_table
 from oddsmith.storage import scratch_path
@@ -105,6 +106,15 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.best_f1_threshold(_judged(spark, data_dir), _RUN)
 
 
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid score beside the risk that its run's known outcomes show for such a score."""
+    run_scores = _run_scores(spark, data_dir)
+    path = scratch_path(spark, "calibration")
+    maps = calibration.fit_calibration(runs.judged_rows(run_scores), path)
+    valid = runs.with_score(run_scores).where(is_valid_score(F.col("score")))
+    return calibration.apply_calibration(valid.select("run_id", "id", "score").distinct(), maps)
+
+
 def _run_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_scores")
 

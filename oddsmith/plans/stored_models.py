@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.models import diagnostics
+from oddsmith.models.explanations import explain
 from oddsmith.models.scoring import margins_by_model, probability, staged_losses, with_predictions
 from oddsmith.models.training_set import usable_examples
 from oddsmith.plans.screening import (
@@ -16,7 +17,7 @@ from oddsmith.plans.screening import (
     live_model,
     stored_models,
 )
-from oddsmith.sources.tables import read_table
+from oddsmith.sources.tables import read_table, read_tables
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +52,12 @@ def staged_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_losses(examples, stored_models(spark, data_dir), layout)
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature adds to or takes from each scoring case's margin under the live model."""
+    cases, population = read_tables(spark, data_dir, "test_cases", "train_cases")
+    return explain(cases, population, "id", live_model(spark, data_dir), case_layout(cases))
+
+
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live model's ROC area with each feature scrambled in turn; the drop is its worth."""
     cases = read_table(spark, data_dir, "train_cases")

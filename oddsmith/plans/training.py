@@ -6,6 +6,10 @@ on the rows that have a class and complete numbers.
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import IndexToString
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +17,11 @@ from oddsmith.execution import small_frame
 from oddsmith.functions.scores import probability_of
 from oddsmith.jobs import predict
 from oddsmith.jobs.training_tables import unfit_columns, with_diagnoses
-from oddsmith.models import tuning, validation
+from oddsmith.models import learners, tuning, validation
 from oddsmith.models.boosting import FittedModel, Settings, train
 from oddsmith.models.diagnostics import split_importance
 from oddsmith.models.scoring import margin, with_predictions
+from oddsmith.models.stages import BoostedTrees, FeatureEncoder, as_array
 from oddsmith.models.stumps import boost_stumps
 from oddsmith.models.training_set import staged, usable_examples
 from oddsmith.models.trees import save_model
@@ -36,7 +41,7 @@ from oddsmith.plans.screening import (
 from oddsmith.sinks.csv import read_result
 from oddsmith.sources.csv import read_csv
 from oddsmith.sources.tables import read_table, read_tables
-from oddsmith.storage import materialize, scratch_path
+from oddsmith.storage import materialize, scratch_folder, scratch_path, scratch_tables, shared_root
 
 EARLY_STOPPING = Settings(max_iter=100, max_depth=6, step_size=0.1)
 PATIENCE = 10
@@ -44,9 +49,9 @@ PATIENCE = 10
 
 def train_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: tune on the labelled uploads, then write a probability per unlabelled line."""
-    train_path, test_path = csv_folders(spark, data_dir, "train", "test")
-    output_base = scratch_path(spark, "runs")
-    run = predict.train_and_predict(spark, train_path, test_path, output_base, CSV_TARGET)
+    with scratch_folder(spark, "uploads") as root:
+        inputs = csv_folders(spark, data_dir, "train", "test", root=root)
+        run = predict.train_and_predict(spark, *inputs, scratch_path(spark, "runs"), CSV_TARGET)
     return read_result(spark, run.output_path)
 
 
@@ -62,9 +67,11 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_search_pr(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:
     """Precision-recall area per candidate and fold, from a search that can be resumed.
 
-    Every result is recorded as it finishes. After a stop, pass the same ``ledger_path`` again.
+    Every result is recorded as it finishes, by default in a table under ``spark.checkpoint.dir``
+    that is named after ``data_dir``. So after a stop, the same call picks up where it was.
     """
-    ledger = tuning.Ledger(spark, ledger_path or scratch_path(spark, "search-results"))
+    name = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
+    ledger = tuning.Ledger(spark, ledger_path or f"{shared_root(spark)}/oddsmith-searches/{name}")
     with staged(*_examples_by_id(spark, data_dir)) as training:
         results = tuning.search(training, tuning.DEFAULT_GRID, ledger)
     return tuning.results_table(spark, results, "areaUnderPR").drop("roc_area")
@@ -100,9 +107,10 @@ def train_numeric_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Dates and text with too many values are left out; a warning names each such column.
     """
-    (path,) = csv_folders(spark, data_dir, "registry")
-    typed = read_csv(spark, path, declared={"id": "bigint", CSV_TARGET: "double"})
-    lines = materialize(typed, "registry")
+    with scratch_folder(spark, "uploads") as root:
+        (path,) = csv_folders(spark, data_dir, "registry", root=root)
+        typed = read_csv(spark, path, declared={"id": "bigint", CSV_TARGET: "double"})
+        lines = materialize(typed, "registry")
     left_out = unfit_columns(lines, exclude=("id", CSV_TARGET))
     margins = _fitted_margins(lines, train(lines, CSV_TARGET, exclude=("id", *left_out)))
     return margins.select("id", "label", probability_of(F.col("margin")).alias("probability"))
@@ -130,7 +138,7 @@ def fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_stumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """A scorecard of 50 single splits that a person can read, with the loss after each."""
-    return boost_stumps(*_examples_by_id(spark, data_dir)).drop("threshold", "left_values")
+    return boost_stumps(*_examples_by_id(spark, data_dir)).stumps.drop("threshold")
 
 
 def boosting_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,13 +195,39 @@ def train_test_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_on_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """New probabilities for the scoring cases, from a model that also knows later diagnoses."""
     tables = read_tables(spark, data_dir, "train_cases", "case_feed", "outcomes")
-    merged = materialize(with_diagnoses(*tables, TARGET, DIAGNOSES).drop("origin"), "merged")
-    model = train(merged, TARGET)
+    with scratch_tables(spark, "merged") as keep:
+        model = train(keep(with_diagnoses(*tables, TARGET, DIAGNOSES).drop("origin")), TARGET)
     scored = model.score(read_table(spark, data_dir, "test_cases"))
     n_usable = F.lit(model.n_usable).cast("bigint").alias("n_usable")
     return scored.select("id", n_usable, "probability")
 
 
+def model_as_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring cases as a stored and reloaded MLlib pipeline encodes and predicts them.
+
+    The chain is this library's encoder and trees, followed by a stock stage that names the class.
+    """
+    namer = IndexToString(inputCol="prediction", outputCol="predicted_label")
+    chain = Pipeline(stages=[FeatureEncoder(targetCol=TARGET), BoostedTrees(), namer])
+    path = scratch_path(spark, "pipeline")
+    chain.fit(read_table(spark, data_dir, "train_cases")).write().session(spark).save(path)
+    reloaded = PipelineModel.read().session(spark).load(path)
+    return reloaded.transform(read_table(spark, data_dir, "test_cases")).select(
+        "id",
+        F.lit(reloaded.stages[0].classes.positive).alias("positive_label"),
+        as_array(F.col("features")).alias("features"),
+        F.get(as_array(F.col("rawPrediction")), 1).alias("margin"),
+        F.get(as_array(F.col("probability")), 1).alias("probability"),
+        "predicted_label",
+    )
+
+
+def compare_learners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees beside a forest and a logistic regression, to see whether boosting pays."""
+    cases = read_table(spark, data_dir, "train_cases")
+    return learners.compare_learners(cases, TARGET, learners.usual_learners(), fold_key="id")
+
+
 def _examples_by_id(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureLayout]:
     """The training table's usable rows in five folds by id, and their layout."""
     cases = read_table(spark, data_dir, "train_cases")
