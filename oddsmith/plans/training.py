@@ -9,7 +9,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import IndexToString
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -205,10 +205,11 @@ def retrain_on_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_as_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring cases as a stored and reloaded MLlib pipeline encodes and predicts them.
 
-    The chain is this library's encoder and trees, followed by a stock stage that names the class.
+    The chain is this library's encoder and trees, and a stock stage that picks the columns.
     """
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_label")
-    chain = Pipeline(stages=[FeatureEncoder(targetCol=TARGET), BoostedTrees(), namer])
+    results = "id, features, rawPrediction, probability, predicted_label"
+    picker = SQLTransformer(statement=f"SELECT {results} FROM __THIS__")
+    chain = Pipeline(stages=[FeatureEncoder(targetCol=TARGET), BoostedTrees(), picker])
     path = scratch_path(spark, "pipeline")
     chain.fit(read_table(spark, data_dir, "train_cases")).write().session(spark).save(path)
     reloaded = PipelineModel.read().session(spark).load(path)
