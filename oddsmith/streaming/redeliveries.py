@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from oddsmith.functions.columns import fresh_name
 
 
 def drop_redeliveries(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -14,13 +15,19 @@ def drop_redeliveries(rows: DataFrame, key: list[str]) -> DataFrame:
 
     On a stream, ``dropDuplicates`` sends every copy to the one task that holds the key's state.
     So copies within an Arrow batch are dropped where they are read, and a row that is delivered
-    millions of times cannot overload that task.
+    millions of times cannot overload that task. They are found in the same trip to Python as any
+    scores that the rows have just been given.
     """
 
-    def first_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table({name: batch[name] for name in key} | {"_row": np.arange(len(batch))})
-            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].to_numpy())
-
-    return rows.mapInArrow(first_in_batch, rows.schema).dropDuplicates(key)
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(keys: pa.Array) -> pa.Array:
+        numbered = pa.Table.from_struct_array(keys).append_column("_row", [np.arange(len(keys))])
+        firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
+        is_first = np.zeros(len(keys), bool)
+        is_first[firsts["_row_min"].to_numpy()] = True
+        return pa.array(is_first)
+
+    # Its answer depends on the batch, which also keeps the filter from moving ahead of the scores.
+    flag = fresh_name("is_first")
+    flagged = rows.withColumn(flag, is_first_in_batch.asNondeterministic()(F.struct(*key)))
+    return flagged.where(flag).drop(flag).dropDuplicates(key)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.models.boosting import Settings
+from oddsmith.models.scoring import margin
 from oddsmith.models.trees import Node, TreeModel
 from oddsmith.operators.features import FeatureLayout
 from oddsmith.operators.runs import judged_rows
@@ -19,9 +21,10 @@ from oddsmith.plans.screening import DIAGNOSIS_CLASSES, case_layout, live_model
 from oddsmith.sources.tables import read_table
 from oddsmith.streaming import monitors, scoring
 from oddsmith.streaming.ingest import ingest_csv
+from oddsmith.streaming.redeliveries import drop_redeliveries
 from oddsmith.streaming.retraining import RefitPolicy, replay_history, retrain_and_score
 from oddsmith.streaming.runner import STATE_SETTINGS, StreamJob
-from tests.support import assert_matches_sql, assert_same_rows, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, run_sql
 
 N_BATCHES = 3
 QUICK_REFITS = RefitPolicy(min_share=0.05, min_cases=10, settings=Settings(2, 2, 0.1))
@@ -71,6 +74,13 @@ def test_every_exam_is_scored_exactly_once(spark, tmp_path, small_dir, feed, sco
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_scores_and_redeliveries_share_one_trip_to_python(feed, scorer):
+    scored = feed.union(feed).coalesce(1).select("event_id", margin(*scorer).alias("margin"))
+    firsts = drop_redeliveries(scored, ["event_id"])
+    assert len(re.findall("EvalPython|InArrow", physical_plan(firsts))) == 1
+    assert firsts.count() == feed.select("event_id").distinct().count()
+
+
 def test_late_exams_never_replace_newer_ones(tmp_path, small_dir, feed, scorer):
     table = in_batches(
         tmp_path, [feed], lambda exams, path: scoring.track_latest_risk(exams, *scorer, path)
