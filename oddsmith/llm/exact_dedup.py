@@ -48,7 +48,8 @@ def find_copies(docs: DataFrame) -> DataFrame:
     one row. A null id ranks after all others. An empty corpus gives no rows.
     """
     docs = without_repeats(docs)
-    copies = _copies(docs)
+    with scratch_tables(docs.sparkSession, "copies") as keep:
+        copies = Lookup(_copies(docs, keep))
 
     def decisions(entry: Column) -> dict[str, Column]:
         return {
@@ -63,8 +64,9 @@ def find_copies(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows that ``find_copies`` keeps, with their columns unchanged."""
     docs = without_repeats(docs)
-    dropped = _copies(docs).table.where(F.col("key") != F.col("keeper"))
-    return Lookup(dropped.select("key")).missing(docs, row_key())
+    with scratch_tables(docs.sparkSession, "copies") as keep:
+        dropped = Lookup(_copies(docs, keep).where(F.col("key") != F.col("keeper")).select("key"))
+    return dropped.missing(docs, row_key())
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
@@ -116,21 +118,19 @@ def _chunks(docs: DataFrame) -> DataFrame:
     return docs.select("*", F.inline(bind(normalised_text().cast("binary"), cut))).drop("text")
 
 
-def _copies(docs: DataFrame) -> Lookup:
+def _copies(docs: DataFrame, keep: Keep) -> DataFrame:
     """The ``keeper`` and ``group_size`` of every document that shares its fingerprint."""
-    with scratch_tables(docs.sparkSession, "fingerprints") as keep:
-        prints = keep(fingerprints(docs))
-        counts = prints.groupBy(F.col("fingerprint").alias("key")).count()
-        shared = Lookup(counts.where(F.col("count") > 1).select("key"), keep)
-        suspects = Lookup(shared.matching(prints, F.col("fingerprint")), keep)
-        texts = suspects.matching(docs.select("doc_id", "text"), row_key(), "key", "fingerprint")
-        members = _compare(suspects.table, _chunks(texts.drop("doc_id")), keep)
-        groups = members.groupBy("group").agg(
-            F.min("key").alias("keeper"), F.count("*").alias("group_size")
-        )
-        groups = Lookup(groups.withColumnRenamed("group", "key"), keep)
-        placed = groups.matching(members, F.col("group"), "keeper", "group_size")
-        return Lookup(placed.drop("group"))
+    prints = keep(fingerprints(docs))
+    counts = prints.groupBy(F.col("fingerprint").alias("key")).count()
+    shared = Lookup(counts.where(F.col("count") > 1).select("key"), keep)
+    suspects = Lookup(shared.matching(prints, F.col("fingerprint")), keep)
+    texts = suspects.matching(docs.select("doc_id", "text"), row_key(), "key", "fingerprint")
+    members = _compare(suspects.table, _chunks(texts.drop("doc_id")), keep)
+    groups = members.groupBy("group").agg(
+        F.min("key").alias("keeper"), F.count("*").alias("group_size")
+    )
+    groups = Lookup(groups.withColumnRenamed("group", "key"), keep)
+    return groups.matching(members, F.col("group"), "keeper", "group_size").drop("group")
 
 
 def _compare(suspects: DataFrame, chunks: DataFrame, keep: Keep) -> DataFrame:

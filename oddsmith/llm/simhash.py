@@ -71,7 +71,8 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     id and text are one document and give one row. A null id ranks after all others. An empty corpus
     gives no rows.
     """
-    members = _members(without_repeats(docs), shingle_words, max_distance)
+    with scratch_tables(docs.sparkSession, "near-copies") as keep:
+        members = materialize(_members(without_repeats(docs), shingle_words, max_distance, keep))
     return members.select(
         id_of(F.col("key")).alias("doc_id"),
         "fingerprint",
@@ -83,8 +84,10 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """The rows that ``find_near_copies`` keeps, with their columns unchanged."""
     docs = without_repeats(docs)
-    dropped = _members(docs, shingle_words, max_distance).where(F.col("key") != F.col("keeper"))
-    return Lookup(dropped.select("key")).missing(docs, row_key())
+    with scratch_tables(docs.sparkSession, "near-copies") as keep:
+        members = _members(docs, shingle_words, max_distance, keep)
+        dropped = Lookup(members.where(F.col("key") != F.col("keeper")).select("key"))
+    return dropped.missing(docs, row_key())
 
 
 def fingerprint_links(distinct: DataFrame, max_distance: int, keep: Keep) -> DataFrame:
@@ -113,27 +116,23 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, keep: Keep) -> Dat
     return shared.mapInArrow(verify, LINKS_SCHEMA).distinct()
 
 
-def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+def _members(docs: DataFrame, shingle_words: int, max_distance: int, keep: Keep) -> DataFrame:
     """Each document's ``key``, its ``fingerprint``, and the least key of its group."""
     fingerprint = simhash(whole_text(), shingle_words).alias("fingerprint")
-    prints = materialize(docs.select(row_key().alias("key"), fingerprint), "fingerprints")
-    with scratch_tables(docs.sparkSession, "near-copies") as keep:
-        distinct = keep(
-            prints.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("n"))
-        )
-        links = fingerprint_links(distinct.select("fingerprint"), max_distance, keep)
-        roots = connected_components(links, keep).withColumnRenamed("node", "fingerprint")
-        placed = keep(
-            distinct.join(roots, "fingerprint", "left").withColumn(
-                "root", F.coalesce("root", "fingerprint")
-            )
-        )
-        groups = placed.groupBy(F.col("root").alias("key")).agg(
-            F.min("first").alias("keeper"), F.sum("n").alias("size")
-        )
-        grouped = Lookup(groups.where(F.col("size") > 1), keep)
-        linked = grouped.matching(placed, F.col("root"), "keeper")
-        keepers = Lookup(linked.select(F.col("fingerprint").alias("key"), "keeper"))
+    prints = keep(docs.select(row_key().alias("key"), fingerprint))
+    distinct = keep(
+        prints.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("n"))
+    )
+    links = fingerprint_links(distinct.select("fingerprint"), max_distance, keep)
+    roots = connected_components(links, keep).withColumnRenamed("node", "fingerprint")
+    rooted = distinct.join(roots, "fingerprint", "left")
+    placed = keep(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    groups = placed.groupBy(F.col("root").alias("key")).agg(
+        F.min("first").alias("keeper"), F.sum("n").alias("size")
+    )
+    grouped = Lookup(groups.where(F.col("size") > 1), keep)
+    linked = grouped.matching(placed, F.col("root"), "keeper")
+    keepers = Lookup(linked.select(F.col("fingerprint").alias("key"), "keeper"), keep)
     return keepers.extend(
         prints, F.col("fingerprint"), lambda entry: {"keeper": F.coalesce(entry["keeper"], "key")}
     )

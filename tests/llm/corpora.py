@@ -9,6 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.execution import small_frame
 from oddsmith.llm.tokens import tokenizer_file
 
 Document = tuple[int | None, str | None]
@@ -54,8 +55,7 @@ def odd_documents() -> list[Document]:
 
 
 def corpus(spark: SparkSession, documents: Iterable[Document], n_tasks: int = 3) -> DataFrame:
-    rows = spark.createDataFrame(list(documents), "doc_id bigint, text string")
-    return rows.coalesce(n_tasks)
+    return small_frame(spark, documents, "doc_id bigint, text string").coalesce(n_tasks)
 
 
 def with_clashing_columns(table: DataFrame) -> DataFrame:
