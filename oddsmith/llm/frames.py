@@ -22,6 +22,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """``whole_text`` for code that decodes it: bytes that are not UTF-8 are replaced."""
+    return F.make_valid_utf8(whole_text())
+
+
 def row_key(id_column: str = "doc_id", content: Column | None = None) -> Column:
     """Tells rows apart even where ids are null or repeated. It sorts by id, with null last."""
     number = F.col(id_column).cast("bigint")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.execution import BLOCKS_PER_TASK
 from oddsmith.llm.batches import binary_array, binary_values, offsets_of, slices
-from oddsmith.llm.frames import doc_id, whole_text
+from oddsmith.llm.frames import doc_id, valid_text
 from oddsmith.llm.tokens import Vocabulary
 from oddsmith.storage import materialize, scratch_tables
 
@@ -58,10 +58,11 @@ def cross_entropy_difference(
         raise ValueError(f"An n-gram holds 1 to {MAX_ORDER} ids of {TOKEN_BITS} bits.")
     if not 0 < discount <= 1:
         raise ValueError("The discount must be above 0 and at most 1.")
-    texts = docs.select(doc_id(), _text())
+    texts = docs.select(doc_id(), valid_text().alias("text"))
+    target = target.select(valid_text().alias("text"))
     with scratch_tables(spark, "n-grams") as keep:
         partial = _count(texts, vocabulary, order, "background").unionByName(
-            _count(target.select(_text()), vocabulary, order, "target"), allowMissingColumns=True
+            _count(target, vocabulary, order, "target"), allowMissingColumns=True
         )
         counts = keep(partial.fillna(0).groupBy("gram").agg(*_sums()))
         n_tokens = counts.agg(F.sum("background")).first()[0] or 0
@@ -72,10 +73,6 @@ def cross_entropy_difference(
     return scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _text() -> Column:
-    return F.make_valid_utf8(whole_text()).alias("text")
-
-
 def _sums() -> list[Column]:
     return [F.sum(model).alias(model) for model in _MODELS]
 

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from oddsmith.llm.batches import slices
-from oddsmith.llm.frames import doc_id, whole_text
+from oddsmith.llm.frames import doc_id, valid_text
 from oddsmith.llm.tokens import Encoder, Vocabulary
 
 SEQUENCES_SCHEMA = (
@@ -68,7 +68,7 @@ def pack(
             rows = [_sequence_row(sequence, window, pad_id) for sequence in group]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    texts = docs.select(doc_id(), F.make_valid_utf8(whole_text()).alias("text"))
+    texts = docs.select(doc_id(), valid_text().alias("text"))
     sequences = _without_tiny_tasks(texts).mapInArrow(pack_task, SEQUENCES_SCHEMA)
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from oddsmith.execution import small_frame
 from oddsmith.llm import nbsvm
 from oddsmith.llm.batches import offsets_of, slice_bounds, slices
-from oddsmith.llm.frames import doc_id, whole_text
+from oddsmith.llm.frames import doc_id, valid_text
 from oddsmith.llm.nbsvm import Example, LinearModel
 from oddsmith.llm.ngram_features import ngram_indicators
 
@@ -50,7 +50,7 @@ def fit_quality(
         .agg(F.min("quality").cast("int").alias("label"), F.max("quality").alias("highest"))
         .where(F.col("label") == F.col("highest"))
     )
-    texts = docs.select(doc_id(), whole_text().alias("text"))
+    texts = docs.select(doc_id(), valid_text().alias("text"))
     texts = texts.withColumn("content", F.xxhash64("text"))
     sized = texts.select("doc_id", "content", F.octet_length("text").alias("n_bytes")).distinct()
     drawn = (
@@ -100,7 +100,7 @@ def _score(docs: DataFrame, model: LinearModel) -> Column:
         margins = [own.margins(*ngram_indicators(part), len(part)) for part in parts]
         return pa.array(nbsvm.sigmoid(np.concatenate(margins)))
 
-    return quality(whole_text())
+    return quality(valid_text())
 
 
 def _examples(sample: DataFrame) -> list[Example]:

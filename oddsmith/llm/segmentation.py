@@ -27,7 +27,7 @@ from oddsmith.llm.batches import (
     slice_bounds,
     slices,
 )
-from oddsmith.llm.frames import doc_id, whole_text
+from oddsmith.llm.frames import doc_id, valid_text
 from oddsmith.llm.gumbel_search import GumbelSearch, Sample, Walk
 from oddsmith.llm.lattice import Lattice, Pieces, Trie
 
@@ -83,7 +83,7 @@ def sample_segmentations(
     inputs = docs.select(
         doc_id(),
         *map(column, names[1:]),
-        F.make_valid_utf8(whole_text()).alias(text),
+        valid_text().alias(text),
         F.xxhash64(F.lit(seed), F.col("doc_id").cast("bigint")).alias(row_seed),
     )
     return inputs.mapInArrow(sample_task, StructType([*kept.schema, *results]))

@@ -112,6 +112,12 @@ def test_one_class_or_none_gives_a_constant_score(labelled, taught, score):
     assert set(bag(score_quality(docs, model), "score")) == {(score,)}
 
 
+def test_bytes_that_are_not_text_are_scored_too(spark, labelled):
+    # A deliberately corrupted text, made up for the test.
+    broken = spark.sql("SELECT 1 AS doc_id, string(X'4120FF20C3') AS text")
+    assert 0 <= score_quality(broken, fit_quality(*labelled)).select("score").first()[0] <= 1
+
+
 def test_an_empty_corpus_gives_no_rows(labelled):
     docs, labels = labelled
     assert score_quality(docs.limit(0), fit_quality(docs.limit(0), labels)).count() == 0
