@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import os
-from itertools import batched, chain
+import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from oddsmith.llm.batches import offsets_of, split_words
+from oddsmith.llm.batches import binary_array, binary_values, split_words
 
-# A task forgets the words it has encoded when it knows more than this many.
-MAX_KNOWN_WORDS = 750_000
+# A task forgets the parts of words that it has encoded when it knows more than this many.
+MAX_KNOWN_PARTS = 750_000
 
-_WORDS_PER_CALL = 2_000
-_SEPARATOR = "\n"
-_PROBE = " It's  a\tsmall,\n\nplain (test) of 12 34 words \r\n"
+_IDS = pa.list_(pa.int32())
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_CLOSING_MARKS = '.,;:!?)"*#%&$'
+_PROBE = f" It's  a\tSMALL,\n\nPlain{_CLOSING_MARKS} (test) of 12 34 Ölfüße: así, à. \r\n"
+
+# How a byte-level vocabulary spells a space.
+_SPELLED_SPACE = "Ġ"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -43,8 +48,10 @@ class Vocabulary:
 class Encoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)`` for many texts.
 
-    A tokenizer that drops white space encodes each word regardless of its neighbours, so every
-    distinct word is sent to it only once. Any other tokenizer is given the whole texts.
+    A byte-level tokenizer that ignores case and white space, and parts letters from punctuation,
+    encodes a word and the marks that close it regardless of their neighbours. So each distinct such
+    part is sent to it only once, and plain letters go straight to its model, which is several times
+    faster. A probe tells whether all that holds; if not, the tokenizer is given the whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -53,50 +60,67 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        whole, *words = self._call([_PROBE, *_PROBE.split()])
-        self._is_wordwise = whole == list(chain.from_iterable(words))
-        if self._is_wordwise:
-            tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self._forget()
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        is_bracketed = all(re.fullmatch(r"[<\[]\S+[>\]]", token) for token in added)
+        by_parts, _ = self._encode_by_parts(pa.array([_PROBE]))
+        self._is_partwise = is_bracketed and by_parts.tolist() == self._encode_whole(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts end to end, and the offsets of each text's ids."""
-        if not self._is_wordwise:
-            ids = pa.array(self._call(texts.to_pylist()), pa.list_(pa.int32()))
-            return ids.flatten().to_numpy(), ids.offsets.to_numpy().astype(np.int64)
+        if self._is_partwise:
+            return self._encode_by_parts(texts)
+        ids = pa.array(map(self._encode_whole, texts.to_pylist()), _IDS)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy().astype(np.int64)
+
+    def _encode_by_parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, offsets = split_words(texts)
-        coded = pc.dictionary_encode(words)
-        places = self._places(coded.dictionary)[coded.indices.to_numpy()]
-        ids = self._known_ids.take(places)
+        words = pc.dictionary_encode(words)
+        parts = pc.dictionary_encode(_parts(words.dictionary))
+        places = self._places(parts.dictionary)[parts.indices.to_numpy()]
+        of_part = self._known_ids.take(places)
+        of_word = pa.ListArray.from_arrays(of_part.offsets.to_numpy()[::2], of_part.values)
+        ids = of_word.take(words.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy().astype(np.int64)[offsets]
 
-    def _places(self, words: pa.Array) -> np.ndarray:
-        """Find distinct words among the known ones, learning those that are new."""
-        if len(self._known_words) > MAX_KNOWN_WORDS:
+    def _places(self, parts: pa.Array) -> np.ndarray:
+        """Find distinct parts among the known ones, learning those that are new."""
+        if len(self._known_parts) > MAX_KNOWN_PARTS:
             self._forget()
-        places = np.full(len(words), -1)
-        # Hashing the few words of a slice is cheaper than hashing all the known ones.
-        found = pc.index_in(self._known_words, value_set=words).fill_null(-1).to_numpy()
+        places = np.full(len(parts), -1)
+        # Hashing the few parts of a slice is cheaper than hashing all the known ones.
+        found = pc.index_in(self._known_parts, value_set=parts).fill_null(-1).to_numpy()
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
         is_new = places < 0
-        places[is_new] = len(self._known_words) + np.arange(is_new.sum())
-        new_words = words.filter(is_new)
-        self._known_words = pa.concat_arrays([self._known_words, new_words])
-        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
+        places[is_new] = len(self._known_parts) + np.arange(is_new.sum())
+        new_parts = parts.filter(is_new)
+        self._known_parts = pa.concat_arrays([self._known_parts, new_parts])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_parts(new_parts)])
         return places
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        groups = batched(words.to_pylist(), _WORDS_PER_CALL)
-        lines = [_SEPARATOR.join(group) + _SEPARATOR for group in groups]
-        ids = np.fromiter(chain.from_iterable(self._call(lines)), np.int32)
-        is_separator = ids == self._tokenizer.token_to_id(_SEPARATOR)
-        counts = np.diff(np.flatnonzero(is_separator), prepend=-1) - 1
-        return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), ids[~is_separator])
+    def _encode_parts(self, parts: pa.Array) -> pa.Array:
+        texts, tokenize = parts.to_pylist(), self._tokenizer.model.tokenize
+        speller = ByteLevel(add_prefix_space=False, use_regex=False)
+        spellings = speller.pre_tokenize_str(" ".join(texts) + " ")[0][0].split(_SPELLED_SPACE)
+        are_plain = pc.match_substring_regex(parts, _PLAIN_WORD).to_pylist()
+        ids = (
+            [token.id for token in tokenize(spelling)] if is_plain else self._encode_whole(text)
+            for text, spelling, is_plain in zip(texts, spellings, are_plain)
+        )
+        return pa.array(ids, _IDS, size=len(texts))
 
-    def _call(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+    def _encode_whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _forget(self) -> None:
-        self._known_words = pa.array([], pa.string())
-        self._known_ids = pa.array([], pa.list_(pa.int32()))
+        self._known_parts, self._known_ids = pa.array([], pa.string()), pa.array([], _IDS)
+
+
+def _parts(words: pa.Array) -> pa.Array:
+    """Two parts per word: its plain letters in lower case and its marks, or else it and nothing."""
+    stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
+    is_plain = pc.match_substring_regex(stems, _PLAIN_WORD)
+    data, offsets = binary_values(pc.if_else(is_plain, pc.utf8_lower(words), words), np.uint8)
+    cuts = np.repeat(offsets, 2)[:-1]
+    cuts[1::2] += pc.binary_length(pc.if_else(is_plain, stems, words)).to_numpy()
+    return binary_array(data, cuts).view(pa.string())
