@@ -11,11 +11,11 @@ from pyspark.errors import AnalysisException
 
 from oddsmith.operators.profile import profile_fields, profile_table
 from oddsmith.sinks.csv import (
+    claim_run_folder,
     read_history,
     read_result,
     result_writer,
     run_folder,
-    unused_run_folder,
     write_result,
 )
 from oddsmith.sources.csv import conform, infer_types, read_csv, read_fields, schema_conflicts
@@ -166,5 +166,5 @@ def test_history_has_finished_runs_only(spark, tmp_path):
 
 def test_a_new_run_never_takes_an_existing_folder(spark, tmp_path):
     for _ in range(3):
-        (tmp_path / unused_run_folder(spark, str(tmp_path))).mkdir()
+        claim_run_folder(spark, str(tmp_path))
     assert len(list(tmp_path.iterdir())) == 3
