@@ -24,6 +24,7 @@ from pyspark.sql.types import (
 from oddsmith.execution import for_sketching
 from oddsmith.functions.columns import finite_sql, quoted, string_literal
 from oddsmith.functions.fields import NUMERIC_TYPES, column_type, number_in_text_sql, type_bit_sql
+from oddsmith.operators.reshape import cells, for_every_name
 
 # 2**14 registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -50,22 +51,32 @@ def profile_fields(fields: DataFrame) -> DataFrame:
     """Infer the types of text columns and profile them as those types, in the same scan.
 
     The result is what ``profile_table`` would say about the typed table, but the CSV files behind
-    it are parsed only once. Each task hands on one row of sums, and no field is shuffled.
+    it are parsed only once. Each task hands on one row of sums per column; no field is shuffled.
     """
-    inputs, reports = [], []
-    for i, name in enumerate(fields.columns):
-        field, number = f"field{i}", f"number{i}"
-        inputs += [f"{quoted(name)} AS {field}", f"{number_in_text_sql(name)} AS {number}"]
-        reports.append(
-            f"""{string_literal(name)} AS column_name, {i + 1} AS ordinal, bit_or(bit{i}) AS bits,
-            count(*) AS n_rows, count({field}) AS n_values, count({number}) AS n_numbers,
-            avg({number}) AS mean, stddev_samp({number}) AS stddev,
-            min({number}) AS min_number, max({number}) AS max_number,
-            min({field}) AS min_text, max({field}) AS max_text"""
-        )
-    bits = [f"{type_bit_sql(f'field{i}', f'number{i}')} AS bit{i}" for i in range(len(reports))]
-    summed = _per_column(fields.selectExpr(*inputs).selectExpr("*", *bits), reports)
-    typed = summed.withColumn("data_type", column_type(F.col("bits")))
+    examined = cells(fields, fields.columns, "column_name", "field").withColumn(
+        "number", F.expr(number_in_text_sql("field"))
+    )
+    # Gathering the few type bits as a set makes Spark keep its sums in objects. It would otherwise
+    # sort all fields by column, since the least and greatest text have no fixed size.
+    type_bits = f"collect_set({type_bit_sql('field', 'number')})"
+    sums = (
+        f"aggregate({type_bits}, 0, (bits, bit) -> bits | bit) AS bits",
+        "count(*) AS n_rows",
+        "count(field) AS n_values",
+        "count(number) AS n_numbers",
+        "avg(number) AS mean",
+        "stddev_samp(number) AS stddev",
+        "min(number) AS min_number",
+        "max(number) AS max_number",
+        "min(field) AS min_text",
+        "max(field) AS max_text",
+    )
+    summed = examined.groupBy("column_name").agg(*map(F.expr, sums))
+    typed = (
+        for_every_name(summed, "column_name", fields.columns)
+        .fillna(0, ["n_rows", "n_values"])
+        .withColumn("data_type", column_type(F.col("bits")))
+    )
 
     is_numeric, is_text = F.col("data_type").isin(*NUMERIC_TYPES), F.col("data_type") == "string"
     n_values, n_numbers, nan = F.col("n_values"), F.col("n_numbers"), F.lit(float("nan"))
@@ -73,7 +84,7 @@ def profile_fields(fields: DataFrame) -> DataFrame:
     has_nan = is_numeric & (n_values > n_numbers)
     return typed.select(
         "column_name",
-        "ordinal",
+        F.array_position(F.lit(fields.columns), F.col("column_name")).cast("int").alias("ordinal"),
         "data_type",
         "n_rows",
         (F.col("n_rows") - n_values).alias("n_null"),

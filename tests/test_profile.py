@@ -134,7 +134,10 @@ def test_a_corrected_month_supersedes_its_earlier_load(spark, tmp_path):
     )
 
 
-def test_profiling_fields_shuffles_only_one_row_of_sums_per_task(spark):
+def test_profiling_fields_shuffles_only_each_tasks_sums_per_column(spark):
     fields = spark.range(100).selectExpr("string(id) AS serial", "repeat('x', id) AS remark")
-    exchanges = re.findall(r"Exchange (\w+)", physical_plan(profile_fields(fields)))
-    assert exchanges == ["SinglePartition"]
+    plan = physical_plan(profile_fields(fields))
+    assert re.findall(r"\bExchange (\w+\([^)]*\))", re.sub(r"#\d+", "", plan)) == [
+        f"hashpartitioning(column_name, {spark.conf.get('spark.sql.shuffle.partitions')})"
+    ]
+    assert "partial_count" in plan and "Sort" not in plan
