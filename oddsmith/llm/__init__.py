@@ -2,7 +2,8 @@
 
 A *corpus* is a DataFrame with an integer ``doc_id`` and a ``text``. It may have any other columns.
 Where an operator passes them on, a column named like one of its results is replaced. A text is
-always processed whole, so a task needs memory in proportion to its longest text.
+always processed whole, so a task needs memory in proportion to its longest text. Operators
+that send texts to Python lower the session's Arrow batch size, unless it has been set.
 """
 
 import sys

@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Arrays with an entry per word or byte are tens of times larger than the text they describe.
 SLICE_BYTES = 2 * 2**20
@@ -15,6 +16,20 @@ SLICE_BYTES = 2 * 2**20
 # Counted for every row besides its text, so that a slice of short texts is bounded too.
 _ROW_BYTES = 256
 
+# With what is counted for its rows, such a batch of documents makes two slices.
+BATCH_BYTES = 7 * SLICE_BYTES // 4
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Bound the batches that the session sends to Python, unless it has a limit of its own.
+
+    Spark's default lets a batch of texts grow to 64 MiB, which the JVM and the Python worker each
+    hold several times over, outside the heap. The setting stays, as plans run later.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
 
 def slice_bounds(sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Yield the start and length of runs of rows that exceed a size by one row at most."""

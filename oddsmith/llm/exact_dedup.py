@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oddsmith.llm.batches import limit_batches
 from oddsmith.llm.frames import Lookup, bind, doc_id, id_of, row_key, whole_text, without_repeats
 from oddsmith.storage import Keep, scratch_tables
 
@@ -71,6 +72,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
 def fingerprints(docs: DataFrame) -> DataFrame:
     """Each document's ``row_key`` as ``key``, and its ``fingerprint``: a length and a hash."""
+    limit_batches(docs.sparkSession)
     is_huge = F.octet_length(whole_text()) > CHUNK_BYTES
     keyed = docs.select(row_key().alias("key"), "text")
     spread = _chunks(keyed.where(is_huge)).repartition("key", "offset")

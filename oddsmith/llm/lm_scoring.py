@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.execution import BLOCKS_PER_TASK
-from oddsmith.llm.batches import binary_array, binary_values, offsets_of, slices
+from oddsmith.llm.batches import binary_array, binary_values, limit_batches, offsets_of, slices
 from oddsmith.llm.frames import doc_id, valid_text
 from oddsmith.llm.tokens import Vocabulary
 from oddsmith.storage import materialize, scratch_tables
@@ -53,6 +53,7 @@ def cross_entropy_difference(
     and other columns are ignored.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     vocabulary = Vocabulary(spark, tokenizer_path)
     if not 1 <= order <= MAX_ORDER or vocabulary.size >= 2**TOKEN_BITS:
         raise ValueError(f"An n-gram holds 1 to {MAX_ORDER} ids of {TOKEN_BITS} bits.")

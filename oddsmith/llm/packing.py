@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from oddsmith.llm.batches import slices
+from oddsmith.llm.batches import limit_batches, slices
 from oddsmith.llm.frames import doc_id, valid_text
 from oddsmith.llm.tokens import Encoder, Vocabulary
 
@@ -59,6 +59,7 @@ def pack(
     """
     if window < 1:
         raise ValueError("The window must hold at least one token.")
+    limit_batches(docs.sparkSession)
     vocabulary = Vocabulary(docs.sparkSession, tokenizer_path)
     schema = to_arrow_schema(StructType.fromDDL(SEQUENCES_SCHEMA))
 

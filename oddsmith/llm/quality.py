@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from oddsmith.execution import small_frame
 from oddsmith.llm import nbsvm
-from oddsmith.llm.batches import offsets_of, slice_bounds, slices
+from oddsmith.llm.batches import limit_batches, offsets_of, slice_bounds, slices
 from oddsmith.llm.frames import doc_id, valid_text
 from oddsmith.llm.nbsvm import Example, LinearModel
 from oddsmith.llm.ngram_features import ngram_indicators
@@ -44,6 +44,7 @@ def fit_quality(
     Without an example of label 0, as with an empty table, every text scores 1; with nothing but
     label 0, every text scores 0.
     """
+    limit_batches(docs.sparkSession)
     verdicts = (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy(doc_id())
@@ -90,6 +91,7 @@ def drop_low_quality(
 
 
 def _score(docs: DataFrame, model: LinearModel) -> Column:
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model.weights)
     bias = model.bias
 

@@ -21,6 +21,7 @@ from oddsmith.functions.columns import column, fresh_name
 from oddsmith.llm.batches import (
     binary_array,
     binary_values,
+    limit_batches,
     offsets_of,
     runs,
     scramble,
@@ -61,6 +62,7 @@ def sample_segmentations(
     """
     if n_samples < 1 or alpha < 0:
         raise ValueError("Need at least one sample and an alpha that is not negative.")
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vars(Pieces.load(model_path)))
     results = StructType.fromDDL(_SAMPLES_SCHEMA + ", decoded string" * with_decoded)
     kept = docs.select(doc_id(), *[column(name) for name in carry if name not in results.names])
@@ -95,6 +97,7 @@ def decode(spark: SparkSession, ids: Column, model_path: str) -> Column:
     Control pieces and ids that are null or out of range spell nothing, and bytes that are not
     UTF-8 become replacement characters.
     """
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(Pieces.load(model_path).spellings)
 
     @F.arrow_udf("string")

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.llm import golay
-from oddsmith.llm.batches import offsets_of, runs, slice_bounds, split_words
+from oddsmith.llm.batches import limit_batches, offsets_of, runs, slice_bounds, split_words
 from oddsmith.llm.components import LINKS_SCHEMA, connected_components, stars
 from oddsmith.llm.frames import Lookup, id_of, row_key, whole_text, without_repeats
 from oddsmith.storage import Keep, materialize, scratch_tables
@@ -118,6 +118,7 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, keep: Keep) -> Dat
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, keep: Keep) -> DataFrame:
     """Each document's ``key``, its ``fingerprint``, and the least key of its group."""
+    limit_batches(docs.sparkSession)
     fingerprint = simhash(whole_text(), shingle_words).alias("fingerprint")
     prints = keep(docs.select(row_key().alias("key"), fingerprint))
     distinct = keep(

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from oddsmith.execution import run_concurrently
 from oddsmith.functions.columns import column
 from oddsmith.llm import warc_format
-from oddsmith.llm.batches import SLICE_BYTES, slices
+from oddsmith.llm.batches import SLICE_BYTES, limit_batches, slices
 from oddsmith.llm.frames import Lookup, without_repeats
 from oddsmith.llm.warc_format import Fields, FormatError, whole_number
 from oddsmith.storage import resolve, scratch_tables
@@ -64,6 +64,7 @@ def write_archives(
     """
     if segment_bytes < 1 or chunk_bytes < 1:
         raise ValueError("Segments and chunks hold at least one byte.")
+    limit_batches(pages.sparkSession)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     pages = without_repeats(pages.select("page_id", "url", "html"), "page_id", html).select(
@@ -104,6 +105,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     a null payload and names its ``problem``. So does one row for the unreadable rest of a file.
     Segments that were stored twice count once. A task holds one compressed file at a time.
     """
+    limit_batches(spark)
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     whole = _map_rows(files, _whole_records, RECORDS_SCHEMA)
     groups = (
