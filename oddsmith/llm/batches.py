@@ -40,10 +40,12 @@ def slice_bounds(sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         yield start, stop - start
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices by the size of a text or binary column."""
     for batch in batches:
-        for start, length in slice_bounds(pc.binary_length(batch[column])):
+        for start, length in slice_bounds(pc.binary_length(batch[column]), limit):
             yield batch.slice(start, length)
 
 

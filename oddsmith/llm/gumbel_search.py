@@ -74,7 +74,7 @@ class GumbelSearch:
             return [Sample(walks[0].edges[:0], 0.0, 0.0)]
         first_word = self._words.start
         paths = [self._path(self._ending(walks[0], first_word))]
-        others = _Subset(paths[0], 0, first_word, self._entries[first_word])
+        others = _Subset(paths[0], 0, first_word, self._entries.item(first_word))
         self._push(others, self._gumbel(0.0))
         while self._agenda and len(paths) < len(walks):
             negated_key, _, subset = heapq.heappop(self._agenda)
@@ -89,8 +89,8 @@ class GumbelSearch:
     def _narrow(self, subset: _Subset, key: float) -> _Subset:
         """Find the step at which a subset's best member leaves the path, and put back the rest."""
         while not subset.barred:
-            edge = int(subset.path.edges[subset.step])
-            here, later = subset._replace(barred=(edge,)), self._after(subset, subset.path, edge)
+            edge = subset.path.edges.item(subset.step)
+            here, later = _Subset(*subset[:-1], (edge,)), self._after(subset, subset.path, edge)
             masses = self._log_mass(here), self._log_mass(later)
             leaves_here = self._gumbel(masses[0]) >= self._gumbel(masses[1])
             subset, loser = (here, later) if leaves_here else (later, here)
@@ -101,7 +101,7 @@ class GumbelSearch:
         """Take a branch's best member out of it, and put back the rest."""
         lattice = self._lattice
         turn = [self._choose(branch.state, branch.barred)]
-        while (state := lattice.target[turn[-1]]) >= lattice.n_final:
+        while (state := lattice.target.item(turn[-1])) >= lattice.n_final:
             turn.append(self._choose(state, ()))
         parts = branch.path.edges[: branch.step], turn, self._ending(walk, branch.word + 1)
         path = self._path(np.concatenate(parts))
@@ -111,24 +111,28 @@ class GumbelSearch:
 
     def _after(self, subset: _Subset, path: _Path, edge: int) -> _Subset:
         """The segmentations that take an edge of a path at a subset's step, and leave it later."""
-        word, state = subset.word, self._lattice.target[edge]
+        word, state = subset.word, self._lattice.target.item(edge)
         if state < self._lattice.n_final and word + 1 < self._words.stop:
-            word, state = word + 1, self._entries[word + 1]
+            word, state = word + 1, self._entries.item(word + 1)
         return _Subset(path, subset.step + 1, word, state)
 
-    def _options(self, state: int, barred: tuple[int, ...]) -> tuple[list[int], list[float]]:
-        first, stop = self._lattice.first_edge[state : state + 2].tolist()
-        logs = self._lattice.log_probability[first:stop].tolist()
-        edges = [edge for edge in range(first, stop) if edge not in barred]
-        return edges, [math.exp(logs[edge - first]) for edge in edges]
+    def _chances(self, state: int, barred: tuple[int, ...]) -> tuple[int, list[float]]:
+        """A state's first edge, and the probability of each of its edges; zero if it is barred."""
+        first, stop = self._lattice.first_edge.item(state), self._lattice.first_edge.item(state + 1)
+        chances = list(map(math.exp, self._lattice.log_probability[first:stop].tolist()))
+        for edge in barred:
+            chances[edge - first] = 0.0
+        return first, chances
 
     def _choose(self, state: int, barred: tuple[int, ...]) -> int:
-        return self._random.choices(*self._options(state, barred))[0]
+        first, chances = self._chances(state, barred)
+        edges = [edge for edge in range(first, first + len(chances)) if edge not in barred]
+        return self._random.choices(edges, [chances[edge - first] for edge in edges])[0]
 
     def _log_mass(self, subset: _Subset) -> float:
         rest = subset.path.rest.item(subset.step)
         if subset.barred:
-            share = sum(self._options(subset.state, subset.barred)[1])
+            share = sum(self._chances(subset.state, subset.barred)[1])
         else:
             share = -math.expm1(rest)
         return subset.path.rest.item(0) - rest + math.log(share) if share > 0 else -math.inf
@@ -149,7 +153,7 @@ class GumbelSearch:
 
     def _path(self, edges: np.ndarray) -> _Path:
         rest = np.zeros(len(edges) + 1)
-        np.cumsum(self._lattice.log_probability[edges[::-1]], out=rest[-2::-1])
+        self._lattice.log_probability.take(edges)[::-1].cumsum(out=rest[-2::-1])
         return _Path(edges, rest)
 
 

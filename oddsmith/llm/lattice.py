@@ -8,6 +8,7 @@ is one array operation over all words.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +20,9 @@ from oddsmith.llm.batches import binary_values, offsets_of, runs
 # How a SentencePiece model spells a space.
 SPACE_MARK = "▁"
 
+# Stands in for the next byte where there is none.
+_END_OF_WORD = 256
+
 # Knuth's 64-bit linear congruential generator.
 _LCG_MULTIPLIER, _LCG_INCREMENT = 6364136223846793005, 1442695040888963407
 
@@ -62,20 +66,34 @@ class Pieces:
         return cls(spellings, log_probabilities, ordinary, id_of_byte)
 
 
+@dataclass(frozen=True)
 class Trie:
-    """The ordinary pieces by their bytes. Node 0 is the root, and no node's child."""
+    """The ordinary pieces by their bytes. Node 0 is the root, and no node's child.
+
+    ``piece`` has each node's piece, or -1, and ``cells`` the place of each node but the root in
+    ``children``. Those two are small, so a trie is built once and sent to the tasks as them.
+    """
+
+    piece: np.ndarray
+    cells: np.ndarray
 
-    def __init__(self, pieces: Pieces) -> None:
-        nodes = {b"": 0}
-        for piece_id in pieces.ordinary_ids:
-            spelling = pieces.spellings[piece_id]
-            for length in range(1, len(spelling) + 1):
-                nodes.setdefault(spelling[:length], len(nodes))
-        self.children = np.zeros((len(nodes), 256), np.min_scalar_type(len(nodes)))
-        parents, last_bytes = zip(*((nodes[path[:-1]], path[-1]) for path in nodes if path))
-        self.children[parents, last_bytes] = np.arange(1, len(nodes))
-        self.piece = np.full(len(nodes), -1, np.int32)
-        self.piece[[nodes[pieces.spellings[i]] for i in pieces.ordinary_ids]] = pieces.ordinary_ids
+    @classmethod
+    def of(cls, pieces: Pieces) -> Trie:
+        """Number the nodes by depth, so that those which most matches visit lie together."""
+        id_of = {pieces.spellings[piece_id]: piece_id for piece_id in pieces.ordinary_ids}
+        prefixes = {spelling[:length] for spelling in id_of for length in range(len(spelling) + 1)}
+        paths = sorted(prefixes, key=lambda path: (len(path), path))
+        node_of = {path: node for node, path in enumerate(paths)}
+        cells = [path[-1] * len(paths) + node_of[path[:-1]] for path in paths[1:]]
+        return cls(np.array([id_of.get(path, -1) for path in paths], np.int32), np.array(cells))
+
+    @cached_property
+    def children(self) -> np.ndarray:
+        """Each node's child, or 0, in one row per byte and an empty row for the end of a word."""
+        n_nodes = len(self.piece)
+        children = np.zeros((_END_OF_WORD + 1) * n_nodes, np.min_scalar_type(n_nodes))
+        children[self.cells] = np.arange(1, n_nodes)
+        return children
 
 
 class Lattice:
@@ -96,7 +114,8 @@ class Lattice:
         self.entry = level_starts[lengths] + np.argsort(longest_first)
 
         level, rank = runs(level_sizes)
-        next_byte = np.append(data, 0)[offsets[1:][longest_first][rank] - level]
+        next_byte = np.append(data, _END_OF_WORD)[offsets[1:][longest_first][rank] - level]
+        next_byte[: self.n_final] = _END_OF_WORD
         self._find_edges(next_byte, level_starts[level - 1] + rank, pieces, trie)
         self._weigh_edges(level_starts, alpha * pieces.log_probabilities)
 
@@ -109,22 +128,24 @@ class Lattice:
         walkers, steps = np.arange(len(states)), []
         while len(walkers):
             seeds = seeds * _LCG_MULTIPLIER + _LCG_INCREMENT
-            edges = self.first_edge[states]
-            left_over = (seeds >> 11).view(np.int64) * 2.0**-53 - self._share[edges]
+            edges = self.first_edge.take(states)
+            left_over = (seeds >> 11).view(np.int64) * 2.0**-53 - self._share.take(edges)
             undecided = np.flatnonzero(left_over >= 0)
+            left_over = left_over.take(undecided)
             while len(undecided):
-                edges[undecided] += 1
-                left_over[undecided] -= self._share[edges[undecided]]
-                undecided = undecided[left_over[undecided] >= 0]
+                edges[undecided] = tried = edges.take(undecided) + 1
+                left_over -= self._share.take(tried)
+                still = np.flatnonzero(left_over >= 0)
+                undecided, left_over = undecided.take(still), left_over.take(still)
             steps.append((walkers, edges))
             lengths[walkers] = len(steps)
-            states = self.target[edges]
+            states = self.target.take(edges)
             going = np.flatnonzero(states >= self.n_final)
-            walkers, states, seeds = walkers[going], states[going], seeds[going]
+            walkers, states, seeds = walkers.take(going), states.take(going), seeds.take(going)
         offsets = offsets_of(lengths)
         path = np.empty(offsets[-1], np.int64)
         for step, (walkers, edges) in enumerate(steps):
-            path[offsets[walkers] + step] = edges
+            path[offsets.take(walkers) + step] = edges
         return path, offsets
 
     def _find_edges(
@@ -132,31 +153,31 @@ class Lattice:
     ) -> None:
         """Match pieces from all states at once, one byte further in each round."""
         inner = np.arange(self.n_final, len(next_byte))
-        degrees = np.zeros(len(next_byte), np.int64)
-        origins, reached, nodes, matches = inner, inner, np.zeros(len(inner), np.int64), []
+        degrees = np.zeros(len(next_byte), np.int16)
+        rows = next_byte * len(trie.piece)
+        origins, reached, nodes, matches = inner, inner, 0, []
         while len(origins):
-            nodes = trie.children[nodes, next_byte[reached]]
-            reached = next_state[reached]
-            found = trie.piece[nodes]
+            nodes = trie.children.take(rows.take(reached) + nodes)
+            going = np.flatnonzero(nodes > 0)
+            origins, nodes = origins.take(going), nodes.take(going).astype(np.intp)
+            reached = next_state.take(reached.take(going))
+            found = trie.piece.take(nodes)
             ends = np.flatnonzero(found >= 0)
-            matches.append((origins[ends], found[ends], reached[ends]))
-            degrees[origins[ends]] += 1
-            going = np.flatnonzero((nodes > 0) & (reached >= self.n_final))
-            origins, reached, nodes = origins[going], reached[going], nodes[going]
+            matched = origins.take(ends)
+            degrees[matched] = n_so_far = degrees.take(matched) + 1
+            matches.append((matched, n_so_far, found.take(ends), reached.take(ends)))
 
         # Where no piece starts, a byte piece does.
-        stuck = inner[degrees[inner] == 0]
-        matches.append((stuck, pieces.id_of_byte[next_byte[stuck]], next_state[stuck]))
+        stuck = inner[degrees[self.n_final :] == 0]
+        matches.append((stuck, 1, pieces.id_of_byte[next_byte[stuck]], next_state[stuck]))
         degrees[stuck] = 1
 
         self.first_edge = offsets_of(degrees)
         self.piece = np.empty(self.first_edge[-1], np.int32)
         self.target = np.empty(self.first_edge[-1], np.int64)
-        free = self.first_edge.copy()
-        for origins, found, reached in reversed(matches):
-            edges = free[origins]
+        for origins, n_so_far, found, reached in matches:
+            edges = self.first_edge[1:].take(origins) - n_so_far
             self.piece[edges], self.target[edges] = found, reached
-            free[origins] += 1
 
     def _weigh_edges(self, level_starts: np.ndarray, scores: np.ndarray) -> None:
         """Sum over all ways to finish from each state, and weigh each edge by its share of that."""
@@ -165,7 +186,7 @@ class Lattice:
         for start, stop in pairwise(level_starts[1:].tolist()):
             bounds = self.first_edge[start : stop + 1]
             edges, firsts, degrees = slice(bounds[0], bounds[-1]), bounds[:-1], np.diff(bounds)
-            weights = scores[self.piece[edges]] + to_finish[self.target[edges]]
+            weights = scores.take(self.piece[edges]) + to_finish.take(self.target[edges])
             top = np.maximum.reduceat(weights, firsts - bounds[0])
             totals = np.add.reduceat(np.exp(weights - np.repeat(top, degrees)), firsts - bounds[0])
             to_finish[start:stop] = top + np.log(totals)

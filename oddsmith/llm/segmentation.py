@@ -35,6 +35,9 @@ from oddsmith.llm.lattice import Lattice, Pieces, Trie
 # A longer run without a space is treated as several words, so no piece spans those cuts.
 MAX_WORD_BYTES = 1024
 
+# Lattices take far more room than their texts, so texts are worked through in small slices.
+_SLICE_BYTES = 2**19
+
 _SAMPLES_SCHEMA = "sample_no int, ids array<int>, log_probability double, log_inclusion double"
 _SPACE = ord(" ")
 
@@ -63,15 +66,16 @@ def sample_segmentations(
     if n_samples < 1 or alpha < 0:
         raise ValueError("Need at least one sample and an alpha that is not negative.")
     limit_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(vars(Pieces.load(model_path)))
+    vocabulary = Pieces.load(model_path)
+    shared = docs.sparkSession.sparkContext.broadcast((vars(vocabulary), vars(Trie.of(vocabulary))))
     results = StructType.fromDDL(_SAMPLES_SCHEMA + ", decoded string" * with_decoded)
     kept = docs.select(doc_id(), *[column(name) for name in carry if name not in results.names])
     names, text, row_seed = kept.columns, fresh_name("text"), fresh_name("seed")
 
     def sample_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(**shared.value)
-        trie, spellings = Trie(pieces), pa.array(pieces.spellings, pa.binary())
-        for batch in slices(batches, text):
+        pieces, trie = Pieces(**shared.value[0]), Trie(**shared.value[1])
+        spellings = pa.array(pieces.spellings, pa.binary())
+        for batch in slices(batches, text, _SLICE_BYTES):
             seeds = batch[row_seed].to_numpy().view(np.uint64)
             words, offsets = _words(batch[text])
             lattice = Lattice(words.dictionary, pieces, trie, alpha)
@@ -149,7 +153,7 @@ def _sample_columns(drawn: list[list[Sample]], lattice: Lattice) -> tuple[np.nda
     offsets = offsets_of(np.array([len(path) for path in edges])).astype(np.int32)
     return rows, {
         "sample_no": pa.array(places + 1, pa.int32()),
-        "ids": pa.ListArray.from_arrays(offsets, lattice.piece[np.concatenate(edges)]),
+        "ids": pa.ListArray.from_arrays(offsets, lattice.piece.take(np.concatenate(edges))),
         "log_probability": pa.array(log_probabilities, pa.float64()),
         "log_inclusion": pa.array(log_inclusions, pa.float64()),
     }
