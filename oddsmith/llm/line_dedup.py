@@ -8,7 +8,7 @@ Within a leaf, further variable fields are learned. A field's *support* is the n
 lines that have the same token in the same place. A line keeps its best supported fields, a share
 of ``similarity`` at least, and any other with over half the support of the weakest of those. The
 rest become wildcards. Drain merges lines one by one instead; counting needs no order, so a crowded
-leaf can be spread over tasks, with the same result, and may hold any share of the corpus.
+leaf is dealt into blocks that exchange only their counts, and may hold any share of the corpus.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from oddsmith.storage import Keep, scratch_tables
 
 WILDCARD = "<*>"
 
-# A leaf with more distinct lines than this is never gathered in one task.
+# A leaf with more distinct lines than this is dealt into blocks of about this many.
 MAX_LEAF_FORMS = 2_000
 
 _VARIABLE = "[0-9@]|://"
@@ -47,11 +47,10 @@ def drop_recurring_lines(
         # A template lies within one leaf, so the lines of quiet leaves need no parsing.
         busy_leaves = Lookup(_in_enough_documents(lines, "leaf", min_documents), keep)
         candidates = busy_leaves.matching(lines, F.col("leaf"))
-        masked = candidates.withColumn("tokens", _masked(F.col("tokens")))
-        masked = keep(masked.withColumn("form", _digest("tokens")))
+        masked = keep(candidates.withColumn("form", _form(F.col("tokens"))).drop("tokens"))
         templates = Lookup(_templates(masked, similarity, keep), keep)
-        parsed = templates.matching(masked.drop("tokens", "leaf"), F.col("form"), "template_id")
-        parsed = keep(parsed.drop("form"))
+        parsed = templates.matching(masked, _digest(F.col("form")), "template_id")
+        parsed = keep(parsed.drop("form", "leaf"))
         recurring = Lookup(_in_enough_documents(parsed, "template_id", min_documents), keep)
         dropped = recurring.matching(parsed, F.col("template_id"))
         by_document = Lookup(
@@ -86,14 +85,16 @@ def _generalised(token: Column) -> Column:
     return F.when(token.rlike(_VARIABLE), WILDCARD).otherwise(token)
 
 
-def _masked(tokens: Column) -> Column:
+def _form(tokens: Column) -> Column:
+    """A line with its variable tokens masked, as one string: that is far smaller than an array."""
     has_fixed_token = F.exists(tokens, lambda token: ~token.rlike(_VARIABLE))
-    return F.when(has_fixed_token, F.transform(tokens, _generalised)).otherwise(tokens)
+    masked = F.when(has_fixed_token, F.transform(tokens, _generalised)).otherwise(tokens)
+    return F.array_join(masked, " ")
 
 
-def _digest(tokens: Column | str) -> Column:
+def _digest(line: Column) -> Column:
     """128 bits, since a corpus can have too many lines to be told apart by 64."""
-    return F.unhex(F.md5(F.array_join(tokens, " ")))
+    return F.unhex(F.md5(line))
 
 
 def _in_enough_documents(lines: DataFrame, column: str, min_documents: int) -> DataFrame:
@@ -103,14 +104,8 @@ def _in_enough_documents(lines: DataFrame, column: str, min_documents: int) -> D
 
 
 def _templates(lines: DataFrame, similarity: float, keep: Keep) -> DataFrame:
-    """The ``template_id`` of each distinct masked line, whose digest is the ``key``."""
-    forms = keep(lines.groupBy("form", "leaf", "tokens").agg(F.count("*").alias("n_lines")))
-    sizes = forms.groupBy(F.col("leaf").alias("key")).count()
-    crowded = Lookup(sizes.where(F.col("count") > MAX_LEAF_FORMS), keep)
-    own = _supported_in_place(crowded.missing(forms, F.col("leaf")))
-    if not crowded.is_empty:
-        own = own.unionByName(_supported_by_join(crowded.matching(forms, F.col("leaf")), keep))
-
+    """The ``template_id`` of each distinct form, whose digest is the ``key``."""
+    forms = keep(lines.groupBy("leaf", "form").agg(F.count("*").alias("n_lines")))
     n_fixed = F.ceil(F.size("fields") * F.lit(similarity).cast("decimal(7,6)")).cast("int")
     weakest = F.element_at(F.sort_array("fields.support", asc=False), F.greatest(n_fixed, F.lit(1)))
     template = bind(
@@ -119,37 +114,57 @@ def _templates(lines: DataFrame, similarity: float, keep: Keep) -> DataFrame:
             "fields", lambda f: F.when(2 * f["support"] > bar, f["token"]).otherwise(WILDCARD)
         ),
     )
-    return own.select(F.col("form").alias("key"), _digest(template).alias("template_id"))
-
+    template_id = _digest(F.array_join(template, " ")).alias("template_id")
+    return _supported(forms, keep).select("key", template_id)
 
-def _supported_in_place(forms: DataFrame) -> DataFrame:
-    """Count within the task that holds a leaf, so that whole lines are shuffled and no fields."""
-    same_field = Window.partitionBy("leaf", "place", "token")
-    fields = _fields(forms.repartition("leaf"))
-    return _regrouped(fields.withColumn("support", F.sum("n_lines").over(same_field)))
 
+def _supported(forms: DataFrame, keep: Keep) -> DataFrame:
+    """Each form's ``key`` and ``fields``, counted within the task that holds its block.
 
-def _supported_by_join(forms: DataFrame, keep: Keep) -> DataFrame:
-    """Count by an aggregate and a join, which spread a leaf of any size over all tasks."""
-    fields, field = _fields(forms), F.xxhash64("leaf", "place", "token")
-    supports = fields.groupBy(field.alias("key")).agg(
-        F.sum("n_lines").alias("support"), F.count("*").alias("n_forms")
-    )
-    # A field that only one form has is supported by that form's own lines.
-    shared = Lookup(supports.where(F.col("n_forms") > 1).drop("n_forms"), keep)
-    supported = shared.extend(
-        fields, field, lambda entry: {"support": F.coalesce(entry["support"], F.col("n_lines"))}
+    The counts of a leaf's other blocks come along as forms of one token with a ``fixed_place``.
+    """
+    sizes = forms.groupBy(F.col("leaf").alias("key")).count().where(F.col("count") > MAX_LEAF_FORMS)
+    n_blocks = F.ceil(F.col("count") / MAX_LEAF_FORMS).alias("n_blocks")
+    crowded = Lookup(sizes.select("key", n_blocks), keep)
+    blocks = crowded.extend(
+        forms.withColumn("fixed_place", F.lit(None).cast("int")),
+        F.col("leaf"),
+        lambda entry: {"block": F.pmod(F.xxhash64("form"), entry["n_blocks"])},
     )
-    return _regrouped(supported)
+    if not crowded.is_empty:
+        blocks = blocks.unionByName(_counted_elsewhere(blocks.dropna(subset="block"), keep))
 
+    same_field = Window.partitionBy("leaf", "block", "place", "token")
+    fields = _fields(blocks).withColumn("support", F.sum("n_lines").over(same_field))
+    in_order = F.array_sort(F.collect_list(F.struct("place", "token", "support")))
+    return fields.dropna(subset="key").groupBy("leaf", "block", "key").agg(in_order.alias("fields"))
 
-def _fields(forms: DataFrame) -> DataFrame:
-    return forms.select("form", "leaf", "n_lines", F.posexplode("tokens").alias("place", "token"))
 
+def _counted_elsewhere(blocks: DataFrame, keep: Keep) -> DataFrame:
+    """For each distinct field of a block, the ``n_lines`` that have it in other blocks."""
+    by_block = _fields(blocks).groupBy("leaf", "block", "place", "token")
+    own = keep(by_block.agg(F.sum("n_lines").alias("n_lines")))
+    field = F.xxhash64("leaf", "place", "token")
+    totals = own.groupBy(field.alias("key")).agg(
+        F.sum("n_lines").alias("total"), F.count("*").alias("n_blocks")
+    )
+    shared = Lookup(totals.where(F.col("n_blocks") > 1).drop("n_blocks"), keep)
+    return shared.matching(own, field, "total").select(
+        "leaf",
+        "block",
+        F.col("token").alias("form"),
+        F.col("place").alias("fixed_place"),
+        (F.col("total") - F.col("n_lines")).alias("n_lines"),
+    )
 
-def _regrouped(fields: DataFrame) -> DataFrame:
-    in_order = F.array_sort(F.collect_list(F.struct("place", "token", "support")))
-    return fields.groupBy("leaf", "form").agg(in_order.alias("fields"))
+
+def _fields(blocks: DataFrame) -> DataFrame:
+    """Gather each block in one task, and only there cut its forms into one row per field."""
+    key = F.when(F.col("fixed_place").isNull(), _digest(F.col("form")))
+    gathered = blocks.repartition("leaf", "block").withColumn("key", key)
+    fields = gathered.select("*", F.posexplode(F.split("form", " ")).alias("place", "token"))
+    place = F.coalesce("fixed_place", "place").alias("place")
+    return fields.select("leaf", "block", "key", "n_lines", place, "token")
 
 
 def _without_lines(line_nos: Column) -> Column:
