@@ -1,7 +1,7 @@
 """The corpus operators with their production settings, each applied to a whole table in a folder.
 
-The tables are ``documents``, ``labels`` (``doc_id``, ``quality``), ``embeddings`` and ``pages``.
-Vocabulary files are read from ``$TOKENIZER_DIR``.
+The tables are ``documents``, ``labels`` (``doc_id``, ``quality``, ``toxic``), ``embeddings`` and
+``pages``. Vocabulary files are read from ``$TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
@@ -11,14 +11,26 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.llm import exact_dedup, line_dedup, lm_scoring, packing, pii, quality, simhash, warc
-from oddsmith.llm.frames import Lookup, whole_text
+from oddsmith.llm import (
+    bpe,
+    exact_dedup,
+    line_dedup,
+    lm_scoring,
+    packing,
+    pii,
+    quality,
+    simhash,
+    warc,
+)
+from oddsmith.llm.filter_audit import audit_filters
+from oddsmith.llm.frames import Lookup, doc_id, whole_text
 from oddsmith.llm.nbsvm import LinearModel
 from oddsmith.llm.segmentation import sample_segmentations
+from oddsmith.llm.text_filters import FLAGS, flag_documents
 from oddsmith.llm.tokens import tokenizer_file
 from oddsmith.llm.top_k import top_k
 from oddsmith.sources.tables import read_table
-from oddsmith.storage import materialize, scratch_folder
+from oddsmith.storage import materialize, scratch_folder, scratch_tables
 
 log = logging.getLogger(__name__)
 
@@ -125,6 +137,39 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what five filters remove at each step of all their 120 orders.
+
+    A to E are the filters for short, repetitive and shouted texts, for symbols, and for copies.
+    The report also counts the removed documents that are labelled good, and those labelled toxic.
+    """
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    groups = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    verdicts = labels.groupBy(doc_id().alias("key")).agg(
+        *[F.bool_or(is_member).alias(name) for name, is_member in groups.items()]
+    )
+    with scratch_tables(spark, "filter-flags") as keep:
+        labelled = Lookup(verdicts, keep).extend(
+            flag_documents(docs, ["lang"], keep=keep),
+            F.col("doc_id"),
+            lambda entry: {name: entry[name] for name in groups},
+        )
+        fails = dict(zip("ABCDE", map(F.col, FLAGS), strict=True))
+        members = {name: F.col(name) for name in groups}
+        return materialize(audit_filters(labelled, fails, F.col("lang"), members), "filter-audit")
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of BPE tokens, and digests of their ids and of what they decode to."""
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.encode(docs, tokenizer_file(WORD_TOKENIZER), with_decoded=True).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def pack_corpus(docs: DataFrame) -> DataFrame:
     """Pack a corpus with the production tokenizer and window, as one row per piece."""
     return packing.pieces_of(packing.pack(docs, tokenizer_file(WORD_TOKENIZER), WINDOW))

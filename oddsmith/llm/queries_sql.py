@@ -43,3 +43,50 @@ SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_diges
        CASE WHEN is_revisit THEN last_id END AS refers_to, NULL::VARCHAR AS problem
 FROM records
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders(filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || letter FROM orders JOIN letters ON NOT contains(filter_order, letter)
+),
+steps AS (
+    SELECT filter_order, instr(filter_order, letter)::INTEGER AS step, letter
+    FROM orders, letters WHERE length(filter_order) = 5
+),
+texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+failures AS (
+    SELECT part,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS is_good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS is_toxic,
+           concat(
+               if(len(words) < 200, 'A', ''),
+               if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+               if(100 * len(regexp_extract_all(body, '[A-Z]')) > 3 * length(body), 'C', ''),
+               if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+               if(doc_id IS DISTINCT FROM min(doc_id) OVER (PARTITION BY body), 'E', '')
+           ) AS failed
+    FROM texts
+),
+outcomes AS (
+    SELECT *, contains(failed, letter) AS fails,
+           translate(failed, left(filter_order, step - 1), '') = failed AS arrives
+    FROM failures, steps
+),
+counts AS (
+    SELECT part, filter_order, step, letter,
+           count(*) FILTER (arrives AND NOT fails) AS kept,
+           count(*) FILTER (arrives AND fails) AS removed,
+           count(*) FILTER (fails AND NOT arrives) AS redundant,
+           count(*) FILTER (failed = letter) AS unique_fails,
+           count(*) FILTER (arrives AND fails AND is_good) AS good_lost,
+           count(*) FILTER (arrives AND fails AND is_toxic) AS toxic_lost
+    FROM outcomes GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM counts
+"""
