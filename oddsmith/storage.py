@@ -9,13 +9,17 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Computes a frame once, and returns it as read back from shared storage.
 Keep = Callable[[DataFrame], DataFrame]
 
+# Names the folders of the scopes that a thread is in. Spark hands a thread's local properties on to
+# the streams that it starts, and to the threads of ``run_concurrently``.
+_SCOPES_PROPERTY = "oddsmith.scratch.scopes"
+
 _ONE_PARTITION_PER_FILE = {
     "spark.sql.files.maxPartitionBytes": str(2**32),
     "spark.sql.files.openCostInBytes": str(2**32),
@@ -43,8 +47,53 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """Return a new path in the shared scratch space, for data that outlives the call."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """Return a new path in the shared scratch space, for data that outlives the call.
+
+    The data belongs to the caller's innermost ``ScratchScope``, or else to the application.
+    """
+    scopes = spark.sparkContext.getLocalProperty(_SCOPES_PROPERTY) or ""
+    return f"{scratch_root(spark)}/{scopes}{purpose}-{uuid.uuid4().hex}"
+
+
+class ScratchScope:
+    """Owns all scratch data that the library writes during a block, and removes it at the end.
+
+    Many operators return a frame that reads a scratch table. Without a scope, those tables stay for
+    the life of the application::
+
+        with ScratchScope(spark) as scope:
+            curves = metric_curves(spark, data_dir)
+            curves.write.parquet("reports/curves")
+            first_run = scope.export(curves.where("run_id = 1"))
+
+    Afterwards, also after a failure, ``curves`` can no longer be read and only ``first_run`` is
+    left. Scopes nest. A scope covers its own thread and the jobs and streams started from there, so
+    other threads of the application are not affected; stop such streams before the block ends.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+
+    def __enter__(self) -> ScratchScope:
+        context, root = self._spark.sparkContext, scratch_root(self._spark)
+        self._outer = context.getLocalProperty(_SCOPES_PROPERTY)
+        scopes = f"{self._outer or ''}scope-{uuid.uuid4().hex}"
+        self._folder = f"{root}/{scopes}"
+        context.setLocalProperty(_SCOPES_PROPERTY, f"{scopes}/")
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._spark.sparkContext.setLocalProperty(_SCOPES_PROPERTY, self._outer)
+        file_system, location = resolve(self._spark, self._folder)
+        file_system.delete(location, True)
+
+    def export(self, frame: DataFrame) -> DataFrame:
+        """Compute a frame into a table that outlives this scope; an enclosing one then owns it."""
+        return store(frame, f"{self._folder}-export-{uuid.uuid4().hex}")
+
+    def stored_bytes(self) -> int:
+        """Return the size of the data that the scope holds at present."""
+        return stored_bytes(self._spark, self._folder) if exists(self._spark, self._folder) else 0
 
 
 @contextmanager
@@ -127,6 +176,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text as a new file."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.open(location)) as file:
+        return file.readAllBytes().decode()
+
+
 def claim(spark: SparkSession, folder: str) -> bool:
     """Create a folder, and tell whether it is this caller's alone.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +11,10 @@ from pyspark.sql import functions as F
 
 from oddsmith.execution import run_concurrently, task_count
 from oddsmith.plans.encoding import stage_table
+from oddsmith.plans.run_reports import auc_roc
+from oddsmith.plans.streams import stream_latest_risk
 from oddsmith.storage import (
+    ScratchScope,
     StagedTable,
     materialize,
     scratch_folder,
@@ -43,6 +47,35 @@ def test_a_scratch_folder_is_removed_even_after_a_failure(spark):
     assert not Path(folder.removeprefix("file:")).exists()
 
 
+@pytest.mark.parametrize("query", [stage_table, auc_roc, stream_latest_risk])
+def test_a_scope_releases_the_tables_behind_a_result(spark, small_dir, query):
+    before = scratch_entries(spark)
+    with ScratchScope(spark) as scope:
+        assert scope.stored_bytes() == 0
+        assert query(spark, small_dir).count() and scope.stored_bytes()
+    assert scratch_entries(spark) == before
+
+
+def test_scopes_nest_hand_on_their_exports_and_clean_up_after_a_failure(spark, tmp_path):
+    before = scratch_entries(spark)
+    with pytest.raises(RuntimeError), ScratchScope(spark) as outer:
+        with ScratchScope(spark) as inner:
+            parts = run_concurrently(spark, lambda n: materialize(spark.range(n)), [2, 3])
+            exported = inner.export(parts[0].union(parts[1]))
+            theirs = store(exported, str(tmp_path / "theirs"))
+        assert exported.count() == 5 and outer.stored_bytes() > inner.stored_bytes() == 0
+        raise RuntimeError
+    assert scratch_entries(spark) == before and theirs.count() == 5
+    assert "scope-" not in materialize(spark.range(1)).inputFiles()[0]
+
+
+def test_a_scope_leaves_the_tables_of_other_threads_alone(spark):
+    with ThreadPoolExecutor(1) as stranger:
+        with ScratchScope(spark):
+            theirs = stranger.submit(materialize, spark.range(3)).result()
+    assert theirs.count() == 3
+
+
 def test_parts_come_back_as_partitions_under_the_callers_settings(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "3")
