@@ -53,21 +53,26 @@ def margins_by_model(
     features: Column | None = None,
 ) -> DataFrame:
     """One row per input row and model, from one scan: ``model_name``, ``keep`` and ``margin``."""
+    margins = {name: margin(model, layout, features) for name, model in models.items()}
+    return one_row_per_model(frame, margins, keep)
+
+
+def one_row_per_model(
+    frame: DataFrame, margins: Mapping[str, Column], keep: Sequence[str]
+) -> DataFrame:
+    """Turn each model's margin column into rows of ``model_name``, ``keep`` and ``margin``."""
     kept = [column(name) for name in keep]
-    if not models:
+    if not margins:
         nothing = F.lit(None)
         return frame.limit(0).select(
             nothing.cast("string").alias("model_name"),
             *kept,
             nothing.cast("double").alias("margin"),
         )
-    scored = frame.select(
-        *kept,
-        *[margin(each, layout, features).alias(f"_{i}") for i, each in enumerate(models.values())],
-    )
+    scored = frame.select(*kept, *[own.alias(f"_{i}") for i, own in enumerate(margins.values())])
     entries = [
         F.struct(F.lit(name).alias("model_name"), F.col(f"_{i}").alias("margin"))
-        for i, name in enumerate(models)
+        for i, name in enumerate(margins)
     ]
     return scored.select(*kept, F.inline(F.array(*entries))).select("model_name", *kept, "margin")
 

@@ -41,6 +41,9 @@ FEATURE_TYPES = {
     "referral": "string",
 }
 CASE_TYPES = {"id": "bigint", **FEATURE_TYPES}
+CASE_LAYOUT = FeatureLayout(
+    tuple(FEATURE_TYPES), tuple(name for name, kind in FEATURE_TYPES.items() if kind == "string")
+)
 
 # A case table's columns that are not features, and those that the feed has besides.
 ID_AND_TARGET = ("id", TARGET)

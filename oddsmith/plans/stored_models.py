@@ -5,11 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.models import diagnostics
+from oddsmith.models import dependence, diagnostics
 from oddsmith.models.explanations import explain
-from oddsmith.models.scoring import margins_by_model, probability, staged_losses, with_predictions
+from oddsmith.models.publishing import publish, score_published
+from oddsmith.models.scoring import (
+    margins_by_model,
+    one_row_per_model,
+    probability,
+    staged_losses,
+    with_predictions,
+)
 from oddsmith.models.training_set import usable_examples
+from oddsmith.models.tree_sql import margin_expression
 from oddsmith.plans.screening import (
+    CASE_LAYOUT,
     DIAGNOSIS_CLASSES,
     TARGET,
     case_layout,
@@ -18,6 +27,7 @@ from oddsmith.plans.screening import (
     stored_models,
 )
 from oddsmith.sources.tables import read_table, read_tables
+from oddsmith.storage import scratch_path
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +37,21 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_predictions(margins_by_model(cases, models, case_layout(cases), ["id"]))
 
 
+def score_without_python(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ``batch_score`` gives, with the trees as column expressions that the JVM evaluates."""
+    cases = read_table(spark, data_dir, "test_cases")
+    layout, models = case_layout(cases), stored_models(spark, data_dir)
+    margins = {name: margin_expression(model, layout) for name, model in models.items()}
+    return with_predictions(one_row_per_model(cases, margins, ["id"]))
+
+
+def model_as_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored models as SQL scripts, and score each exam once from the scripts alone."""
+    exams, path = read_table(spark, data_dir, "case_feed"), scratch_path(spark, "published")
+    publish(spark, stored_models(spark, data_dir), CASE_LAYOUT, path)
+    return score_published(exams, path, ["event_id"], TARGET, once_per_key=True)
+
+
 def project_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live model's result for the scoring table: id and probability, named after the target."""
     cases = read_table(spark, data_dir, "test_cases")
@@ -58,6 +83,12 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain(cases, population, "id", live_model(spark, data_dir), case_layout(cases))
 
 
+def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training population's mean risk under the live model, at every value of each feature."""
+    cases = read_table(spark, data_dir, "train_cases")
+    return dependence.partial_dependence(cases, live_model(spark, data_dir), case_layout(cases))
+
+
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live model's ROC area with each feature scrambled in turn; the drop is its worth."""
     cases = read_table(spark, data_dir, "train_cases")

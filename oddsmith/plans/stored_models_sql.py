@@ -8,6 +8,18 @@ SELECT names.model_name, id, margin, probability, prediction
 FROM (SELECT DISTINCT model_name FROM model_nodes) names CROSS JOIN test_cases
 LEFT JOIN margins ON key = id AND margins.model_name = names.model_name"""
 
+SCORE_WITHOUT_PYTHON = BATCH_SCORE
+
+MODEL_AS_SQL = f"""
+WITH RECURSIVE exams AS (SELECT DISTINCT ON (event_id) * FROM case_feed),
+{tree_stops("exams", "event_id")}
+SELECT names.model_name, event_id, margin,
+    CASE WHEN margin IS NOT NULL THEN [1 / (1 + exp(2 * margin)), margins.probability] END
+        AS probability,
+    margins.probability AS heart_disease
+FROM (SELECT DISTINCT model_name FROM model_nodes) names CROSS JOIN exams
+LEFT JOIN margins ON key = event_id AND margins.model_name = names.model_name"""
+
 PROJECT_RESULT = f"""
 WITH RECURSIVE {tree_stops("test_cases", "id", "model_name = 'live'")}
 SELECT id, probability AS heart_disease FROM test_cases LEFT JOIN margins ON key = id"""
