@@ -18,13 +18,14 @@ def bin_examples(
     layout: FeatureLayout,
     edges: Mapping[str, Sequence[float]],
     categories: Mapping[str, Sequence[str]],
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Return each example's ``label`` and one integer column per feature, named by its field.
+    """Return each example's ``label``, ``carry`` and an integer per feature, named by its field.
 
     A number becomes the position of the first edge that it does not exceed. A text becomes its
     position among the categories. Anything else gets the position after the last.
     """
-    binned = examples.select("label", "features.*")
+    binned = examples.select("label", *carry, "features.*")
     if layout.numeric:
         fields = [layout.field(name) for name in layout.numeric]
         bucketizer = Bucketizer(
@@ -35,7 +36,7 @@ def bin_examples(
         binned = bucketizer.transform(binned)
     fields = map(layout.field, layout.names)
     coded = _with_codes(binned, layout, categories)
-    return coded.selectExpr("label", *[f"int({field}_bin) AS {field}" for field in fields])
+    return coded.selectExpr("label", *carry, *[f"int({field}_bin) AS {field}" for field in fields])
 
 
 def vector_examples(

@@ -9,13 +9,14 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.execution import small_frame
 from oddsmith.models.binning import bin_examples
 from oddsmith.models.scoring import margin, with_predictions
 from oddsmith.models.training_set import N_BINS, Resources, TrainingSet, staged, usable_examples
-from oddsmith.models.trees import Node, TreeModel
+from oddsmith.models.trees import Node, TreeModel, load_model, save_model
 from oddsmith.operators.features import FeatureLayout
 from oddsmith.operators.labels import Classes, find_classes
 from oddsmith.storage import scratch_folder
@@ -25,6 +26,9 @@ SEED = 42
 # Lineage is cut in the shared checkpoint folder after this many trees.
 CHECKPOINT_INTERVAL = 10
 
+_MODEL_NAME = "fitted"
+_FEATURES_SCHEMA = "names array<string>, categories map<string, array<string>>, n_usable bigint"
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -49,6 +53,21 @@ class FittedModel:
         """Add ``margin``, ``probability`` and ``prediction``; null where a number is missing."""
         return with_predictions(frame.withColumn("margin", margin(self.trees, self.layout)))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as the new tables ``nodes``, ``classes`` and ``features``."""
+        save_model(spark, self.trees, _MODEL_NAME, f"{path}/nodes")
+        self.classes.save(spark, f"{path}/classes")
+        features = (self.layout.names, list(self.categories.items()), self.n_usable)
+        small_frame(spark, [features], _FEATURES_SCHEMA).write.parquet(f"{path}/features")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FittedModel:
+        """Read a stored model."""
+        trees = load_model(spark.read.parquet(f"{path}/nodes"), _MODEL_NAME)
+        names, categories, n_usable = spark.read.parquet(f"{path}/features").first()
+        layout = FeatureLayout(tuple(names), tuple(name for name in names if name in categories))
+        return cls(trees, layout, Classes.load(spark, f"{path}/classes"), categories, n_usable)
+
 
 def train(
     frame: DataFrame,
@@ -82,18 +101,13 @@ def fit_trees(
     Every text value among those examples gets a code of its own, and no other value does. Without
     examples, the model has no trees.
     """
-    spark, n_rows = training.rows.sparkSession, training.size(held_out)
-    if not n_rows:
+    if not training.size(held_out):
         return TreeModel({})
-    layout = training.layout
-    counts = {name: training.categories(name, held_out) for name in layout.text}
-    categories = {name: list(seen) for name, seen in counts.items()}
-    # The extra code counts only if some row has it: MLlib allows no more codes than rows.
-    n_codes = {name: len(seen) + (sum(seen.values()) < n_rows) for name, seen in counts.items()}
+    spark, coding = training.rows.sparkSession, Coding(training, held_out)
     # Numbers are binned here, so they keep their 32 bins when a wide text feature raises maxBins.
     binned = training.prepared(
         "binned",
-        lambda examples: bin_examples(examples, layout, training.edges, categories),
+        lambda examples: bin_examples(examples, training.layout, training.edges, coding.categories),
         held_out,
         concurrent_fits,
     )
@@ -101,22 +115,75 @@ def fit_trees(
         maxIter=settings.max_iter,
         maxDepth=settings.max_depth,
         stepSize=settings.step_size,
-        maxBins=max([N_BINS, *n_codes.values()]),
+        maxBins=coding.max_bins,
         cacheNodeIds=training.resources.cache_node_ids,
         checkpointInterval=CHECKPOINT_INTERVAL,
         seed=SEED,
     )
-    vector = array_to_vector(F.array(*map(layout.field, layout.names)).cast("array<double>"))
-    features = vector.alias("features", metadata=layout.slot_metadata(n_codes))
-    fitted = classifier.fit(binned.select("label", features))
+    fitted = classifier.fit(binned.select("label", coding.vector()))
     with scratch_folder(spark, "fit") as folder:
         saved = _saved_nodes(spark, fitted, folder)
-    return TreeModel(
-        {
-            tree_id + 1: _lift_tree(saved[tree_id], weight, training, categories)
-            for tree_id, weight in enumerate(fitted.treeWeights)
+    weights = enumerate(fitted.treeWeights)
+    return TreeModel({number + 1: coding.lift(saved[number], weight) for number, weight in weights})
+
+
+class Coding:
+    """How the examples outside a fold are put to MLlib as bins and codes, and its trees read back.
+
+    ``categories`` lists each text feature's values by their codes.
+    """
+
+    def __init__(self, training: TrainingSet, held_out: int | None) -> None:
+        self._layout, self._edges, n_rows = training.layout, training.edges, training.size(held_out)
+        counts = {name: training.categories(name, held_out) for name in self._layout.text}
+        self.categories = {name: list(seen) for name, seen in counts.items()}
+        # The extra code counts only if some row has it: MLlib allows no more codes than rows.
+        self._n_codes = {
+            name: len(seen) + (sum(seen.values()) < n_rows) for name, seen in counts.items()
         }
-    )
+        self.max_bins = max([N_BINS, *self._n_codes.values()])
+
+    def vector(self) -> Column:
+        """The columns of ``bin_examples`` as ``features``, with the category slots marked."""
+        slots = F.array(*map(self._layout.field, self._layout.names)).cast("array<double>")
+        metadata = self._layout.slot_metadata(self._n_codes)
+        return array_to_vector(slots).alias("features", metadata=metadata)
+
+    def lift(self, saved: dict[int, Row], weight: float) -> dict[int, Node]:
+        """Restate a tree in terms of feature names, thresholds and text values."""
+        tree = {}
+
+        def visit(node: Row, node_no: int) -> None:
+            feature = threshold = left_values = None
+            if node.leftChild >= 0:
+                left, right = saved[node.leftChild], saved[node.rightChild]
+                feature = self._layout.names[node.split.featureIndex]
+                cut = node.split.leftCategoriesOrThreshold
+                if feature in self.categories:
+                    values, left_codes = self.categories[feature], {int(code) for code in cut}
+                    # Stored models send null and unseen text right; mirror a split that does not.
+                    if len(values) in left_codes:
+                        left, right = right, left
+                        left_codes = set(range(len(values))) - left_codes
+                    left_values = sorted(values[code] for code in left_codes)
+                else:
+                    threshold = self._edges[feature][math.floor(cut[0])]
+                visit(left, 2 * node_no)
+                visit(right, 2 * node_no + 1)
+            value = weight * node.prediction
+            tree[node_no] = Node(feature, threshold, left_values, value, node.rawCount)
+
+        visit(saved[0], 1)
+        return tree
+
+    def goes_left_sql(self, node: Node) -> str:
+        """A lifted split as a condition on the columns of ``bin_examples``."""
+        field = self._layout.field(node.feature)
+        if node.feature not in self.categories:
+            return f"{field} <= {self._edges[node.feature].index(node.threshold)}"
+        named, values = set(node.left_values), self.categories[node.feature]
+        codes = [str(code) for code, value in enumerate(values) if value in named]
+        return f"{field} IN ({', '.join(codes)})"
 
 
 def _saved_nodes(
@@ -128,34 +195,3 @@ def _saved_nodes(
     for node in spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect():
         trees[node.treeID][node.id] = node
     return trees
-
-
-def _lift_tree(
-    saved: dict[int, Row], weight: float, training: TrainingSet, codes: dict[str, list[str]]
-) -> dict[int, Node]:
-    """Restate a tree in terms of feature names, thresholds and text values."""
-    tree = {}
-
-    def lift(node: Row, node_no: int) -> None:
-        feature = threshold = left_values = None
-        if node.leftChild >= 0:
-            left, right = saved[node.leftChild], saved[node.rightChild]
-            feature = training.layout.names[node.split.featureIndex]
-            cut = node.split.leftCategoriesOrThreshold
-            if feature in codes:
-                left_codes = {int(code) for code in cut}
-                # Stored models send null and unseen text right; mirror a split that does not.
-                is_mirrored = len(codes[feature]) in left_codes
-                if is_mirrored:
-                    left, right = right, left
-                    left_codes = set(range(len(codes[feature]))) - left_codes
-                left_values = sorted(codes[feature][code] for code in left_codes)
-            else:
-                threshold = training.edges[feature][math.floor(cut[0])]
-            lift(left, 2 * node_no)
-            lift(right, 2 * node_no + 1)
-        value = weight * node.prediction
-        tree[node_no] = Node(feature, threshold, left_values, value, node.rawCount)
-
-    lift(saved[0], 1)
-    return tree

@@ -82,8 +82,9 @@ def boosted_margins(
     n_trees: int = 50,
     depth: int = 4,
     step_size: float = 0.1,
+    start: np.ndarray | None = None,
 ) -> np.ndarray:
-    """Boost trees on some cases, and return every case's margin after each tree."""
+    """Boost trees from nothing or some margins, and return every case's margin after each tree."""
     is_text = [cases[name].dtype == object for name in cases]
     codes = [
         pd.factorize(cases[name], use_na_sentinel=False)[0]
@@ -91,7 +92,8 @@ def boosted_margins(
         else np.searchsorted(_thresholds(cases[name][is_fitted]), cases[name])
         for name, text in zip(cases, is_text)
     ]
-    signs, margins, stages = 2.0 * labels - 1, np.zeros(len(cases)), []
+    signs, stages = 2.0 * labels - 1, []
+    margins = np.zeros(len(cases)) if start is None else start.copy()
 
     def grow(rows: np.ndarray, targets: np.ndarray, levels: int, weight: float) -> None:
         fitted, best_score, goes_left = rows[is_fitted[rows]], -math.inf, None
@@ -112,8 +114,9 @@ def boosted_margins(
             grow(rows[side], targets, levels - 1, weight)
 
     for number in range(n_trees):
-        targets = 4 * signs / (1 + np.exp(2 * signs * margins)) if number else signs
-        grow(np.arange(len(cases)), targets, depth, step_size if number else 1.0)
+        is_first = start is None and not number
+        targets = signs if is_first else 4 * signs / (1 + np.exp(2 * signs * margins))
+        grow(np.arange(len(cases)), targets, depth, 1.0 if is_first else step_size)
         stages.append(margins.copy())
     return np.array(stages)
 

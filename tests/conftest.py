@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import SparkSession
 
 
@@ -47,6 +48,14 @@ def medium_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture
+def trees_grown(monkeypatch) -> list:
+    """Gets an entry for each single tree that MLlib is asked to fit."""
+    grown, fit = [], DecisionTreeRegressor.fit
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", lambda *own: grown.append(1) or fit(*own))
+    return grown
+
+
 @pytest.fixture
 def small_tasks(monkeypatch):
     """Make a few hundred rows take the paths that are meant for billions."""
