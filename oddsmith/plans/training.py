@@ -7,6 +7,7 @@ on the rows that have a class and complete numbers.
 from __future__ import annotations
 
 import hashlib
+from dataclasses import asdict
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
@@ -19,12 +20,15 @@ from oddsmith.jobs import predict
 from oddsmith.jobs.training_tables import unfit_columns, with_diagnoses
 from oddsmith.models import learners, tuning, validation
 from oddsmith.models.boosting import FittedModel, Settings, train
+from oddsmith.models.continuation import extend
 from oddsmith.models.diagnostics import split_importance
+from oddsmith.models.gap_filler import MeanFiller
 from oddsmith.models.scoring import margin, with_predictions
 from oddsmith.models.stages import BoostedTrees, FeatureEncoder, as_array
 from oddsmith.models.stumps import boost_stumps
 from oddsmith.models.training_set import staged, usable_examples
 from oddsmith.models.trees import save_model
+from oddsmith.models.tuned_stage import TunedTrees
 from oddsmith.operators.features import FeatureLayout
 from oddsmith.operators.folds import N_FOLDS, fold_by_key
 from oddsmith.operators.labels import Classes, find_classes
@@ -37,6 +41,7 @@ from oddsmith.plans.screening import (
     case_layout,
     csv_folders,
     labelled_exams,
+    live_model,
 )
 from oddsmith.sinks.csv import read_result
 from oddsmith.sources.csv import read_csv
@@ -147,6 +152,13 @@ def boosting_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         return validation.early_stopping_curve(training, 0, EARLY_STOPPING, PATIENCE)
 
 
+def continue_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live model with 50 further trees that adapt it to the training table, as newly stored."""
+    cases = read_table(spark, data_dir, "train_cases")
+    extended = extend(live_model(spark, data_dir), cases, DIAGNOSIS_CLASSES, Settings())
+    return save_model(spark, extended, LIVE_MODEL, scratch_path(spark, "model")).drop("model_name")
+
+
 def export_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A freshly fitted model as a stored table of nodes, which the scoring jobs can load."""
     model = train(read_table(spark, data_dir, "train_cases"), TARGET)
@@ -223,6 +235,30 @@ def model_as_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tuned_model_as_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A probability for every scoring case from a stored and reloaded chain, and how it was tuned.
+
+    The chain fills missing numbers with their training means, and then tunes the trees.
+    """
+    cases, unlabelled = read_tables(spark, data_dir, "train_cases", "test_cases")
+    labelled = cases.where(find_classes(cases, TARGET).require_both().is_class())
+    filler = MeanFiller(inputCols=list(case_layout(cases).numeric))
+    chain = Pipeline(stages=[filler, TunedTrees(targetCol=TARGET, metricName="areaUnderROC")])
+    path = scratch_path(spark, "tuned-pipeline")
+    chain.fit(labelled).write().session(spark).save(path)
+    reloaded = PipelineModel.read().session(spark).load(path)
+    outcome = reloaded.stages[-1].tuning
+    return reloaded.transform(unlabelled).select(
+        "id",
+        F.get(as_array(F.col("probability")), 1).alias("probability"),
+        F.lit(outcome.model.n_usable).cast("bigint").alias("n_fitted"),
+        *[F.lit(value).alias(name) for name, value in asdict(outcome.best).items()],
+        F.lit(outcome.mean_scores[outcome.best]).alias("mean_roc"),
+        F.lit(outcome.training_areas["areaUnderROC"]).alias("training_roc"),
+        F.lit(outcome.training_areas["areaUnderPR"]).alias("training_pr"),
+    )
+
+
 def compare_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees beside a forest and a logistic regression, to see whether boosting pays."""
     cases = read_table(spark, data_dir, "train_cases")
