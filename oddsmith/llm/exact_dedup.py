@@ -59,7 +59,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
             "kept": entry.isNull() | (entry["keeper"] == entry["key"]),
         }
 
-    return copies.extend(docs, row_key(), decisions)
+    return copies.extend(docs, row_key(), decisions, few_match=True)
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions.columns import fresh_name
-from oddsmith.operators.joins import ENTRY_BYTES, join_lookup
+from oddsmith.llm.bloom import BloomFilter
+from oddsmith.operators import joins
 from oddsmith.storage import Keep, materialize
 
 
@@ -54,12 +56,13 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 class Lookup:
     """A stored and measured table with one row per ``key``, for joining to rows of any skew.
 
-    It is broadcast if it is small. Otherwise it is joined by shuffle, with hot keys salted.
+    It is broadcast if it is small. Otherwise it is joined by shuffle, with hot keys salted, and a
+    Bloom filter of its keys keeps most rows without an entry out of that shuffle.
     """
 
     def __init__(self, table: DataFrame, keep: Keep = materialize) -> None:
-        self.table = keep(table)
-        entry_bytes = F.octet_length(F.to_json(F.struct("*"))).cast("bigint") + ENTRY_BYTES
+        self.table, self._keep = keep(table), keep
+        entry_bytes = F.octet_length(F.to_json(F.struct("*"))).cast("bigint") + joins.ENTRY_BYTES
         self.n_bytes = self.table.agg(F.sum(entry_bytes)).first()[0] or 0
 
     @property
@@ -68,27 +71,45 @@ class Lookup:
         return self.n_bytes == 0
 
     def extend(
-        self, rows: DataFrame, key: Column, columns: Callable[[Column], Mapping[str, Column]]
+        self,
+        rows: DataFrame,
+        key: Column,
+        columns: Callable[[Column], Mapping[str, Column]],
+        few_match: bool = False,
     ) -> DataFrame:
-        """Add columns computed from each row's entry: a struct, or null if it has none."""
-        joined, entry = self._join(rows, key)
+        """Add columns computed from each row's entry: a struct, or null if it has none.
+
+        Pass ``few_match`` if reading the rows twice costs less than shuffling all of them.
+        """
+        joined, entry = self._join_few(rows, key) if few_match else self._join(rows, key)
         return joined.withColumns(dict(columns(F.col(entry)))).drop(entry)
 
     def matching(self, rows: DataFrame, key: Column, *fields: str) -> DataFrame:
         """The rows that have an entry, with some of its fields as further columns."""
-        joined, entry = self._join(rows, key)
+        joined, entry = self._join(self._filter.sift(rows, key)[0] if self._filter else rows, key)
         found = joined.where(F.col(entry).isNotNull())
         return found.withColumns({name: F.col(entry)[name] for name in fields}).drop(entry)
 
     def missing(self, rows: DataFrame, key: Column) -> DataFrame:
         """The rows that have no entry."""
-        joined, entry = self._join(rows, key)
+        joined, entry = self._join_few(rows, key)
         return joined.where(F.col(entry).isNull()).drop(entry)
 
+    @cached_property
+    def _filter(self) -> BloomFilter | None:
+        return BloomFilter(self.table, self._keep) if self.n_bytes > joins.BROADCAST_BYTES else None
+
+    def _join_few(self, rows: DataFrame, key: Column) -> tuple[DataFrame, str]:
+        if not self._filter:
+            return self._join(rows, key)
+        suspects, others = self._filter.sift(rows, key)
+        joined, entry = self._join(suspects, key)
+        return joined.union(others.withColumn(entry, F.lit(None))), entry
+
     def _join(self, rows: DataFrame, key: Column) -> tuple[DataFrame, str]:
         shared, entry = fresh_name("key"), fresh_name("entry")
         entries = self.table.select(F.col("key").alias(shared), F.struct("*").alias(entry))
-        joined = join_lookup(rows.withColumn(shared, key), entries, shared, self.n_bytes)
+        joined = joins.join_lookup(rows.withColumn(shared, key), entries, shared, self.n_bytes)
         return joined.drop(shared), entry
 
 
