@@ -16,42 +16,46 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddsmith.llm.bloom import BloomFilter
 from oddsmith.llm.frames import Lookup, bind, row_key, whole_text
 from oddsmith.storage import Keep, scratch_tables
 
 WILDCARD = "<*>"
 
-# A leaf with more distinct lines than this is dealt into blocks of about this many.
-MAX_LEAF_FORMS = 2_000
+# A leaf whose distinct lines exceed one shuffle partition's fair share is dealt into blocks of that
+# size, within these bounds.
+MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 2**12, 2**23
 
 _VARIABLE = "[0-9@]|://"
+_FIXED_WORD = r"(?<!\S)(?=\S*?\p{L})(?:(?!://)[^\s0-9@])++(?!\S)"
 
 
 def drop_recurring_lines(
     docs: DataFrame, min_documents: int = 5, leading_tokens: int = 2, similarity: float = 0.7
 ) -> DataFrame:
-    """Remove every line whose template is found in at least ``min_documents`` documents.
+    """Remove every line whose template is found in at least ``min_documents`` different texts.
 
     Returns all rows and columns, with the shortened ``text`` and ``n_dropped_lines``. Lines end at
-    line feeds. Blank lines always stay, and a line of nothing but variable tokens recurs only
-    verbatim. Copies of a document count apiece and can empty each other, so remove duplicate
-    documents first.
+    line feeds. Blank lines always stay. A line without a fixed word, such as a row of numbers,
+    recurs only verbatim. Exact copies of a text count once, so they do not empty each other; near
+    copies do count apiece, so remove those first.
 
-    A null or empty text stays as it is. Rows that agree in id and text count as one document and
-    are all rewritten; a null id is an id like any other. An empty corpus gives no rows.
+    A null or empty text stays as it is. Repeated rows and rows with a null id are rewritten like
+    any other. An empty corpus gives no rows.
     """
     if min_documents < 2 or leading_tokens < 0 or not 0 < similarity <= 1:
         raise ValueError("Need min_documents >= 2, leading_tokens >= 0 and 0 < similarity <= 1.")
     lines = _route(docs, leading_tokens)
     with scratch_tables(docs.sparkSession, "line-templates") as keep:
-        # A template lies within one leaf, so the lines of quiet leaves need no parsing.
-        busy_leaves = Lookup(_in_enough_documents(lines, "leaf", min_documents), keep)
-        candidates = busy_leaves.matching(lines, F.col("leaf"))
-        masked = keep(candidates.withColumn("form", _form(F.col("tokens"))).drop("tokens"))
+        # A template lies within one leaf, so the lines of quiet leaves need no parsing. The few
+        # quiet leaves that pass the filter do so whole, and the exact count below clears them.
+        busy_leaves = BloomFilter(keep(_in_enough_texts(lines, "leaf", min_documents)), keep)
+        candidates, _ = busy_leaves.sift(lines, F.col("leaf"))
+        masked = keep(candidates.select("document", "line_no", "leaf", _form().alias("form")))
         templates = Lookup(_templates(masked, similarity, keep), keep)
         parsed = templates.matching(masked, _digest(F.col("form")), "template_id")
         parsed = keep(parsed.drop("form", "leaf"))
-        recurring = Lookup(_in_enough_documents(parsed, "template_id", min_documents), keep)
+        recurring = Lookup(_in_enough_texts(parsed, "template_id", min_documents), keep)
         dropped = recurring.matching(parsed, F.col("template_id"))
         by_document = Lookup(
             dropped.groupBy(F.col("document").alias("key")).agg(
@@ -66,30 +70,31 @@ def drop_recurring_lines(
             "n_dropped_lines": F.coalesce(F.array_size(line_nos), F.lit(0)),
         }
 
-    return by_document.extend(docs, row_key(), rewritten)
+    return by_document.extend(docs, row_key(), rewritten, few_match=True)
 
 
 def _route(docs: DataFrame, leading_tokens: int) -> DataFrame:
     """One row per line that is not blank, with its tokens and its leaf of the tree."""
-    lines = docs.select(
-        row_key().alias("document"),
-        F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line"),
+    lines = docs.select(row_key().alias("document"), "text").select(
+        "document", F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line")
     )
     tokens = F.regexp_extract_all("line", F.lit(r"\S+"), 0).alias("tokens")
-    parsed = lines.where(F.col("line").rlike(r"\S")).select("document", "line_no", tokens)
+    has_word = F.col("line").rlike(_FIXED_WORD).alias("has_word")
+    parsed = lines.where(F.col("line").rlike(r"\S")).select("document", "line_no", tokens, has_word)
     leading = [_generalised(F.get("tokens", place)) for place in range(leading_tokens)]
-    return parsed.withColumn("leaf", F.xxhash64(F.size("tokens"), *leading))
+    # A line without a fixed word has a leaf to itself, so nothing in it can be generalised.
+    by_path, verbatim = F.xxhash64(F.size("tokens"), *leading), F.xxhash64("tokens")
+    return parsed.withColumn("leaf", F.when(F.col("has_word"), by_path).otherwise(verbatim))
 
 
 def _generalised(token: Column) -> Column:
     return F.when(token.rlike(_VARIABLE), WILDCARD).otherwise(token)
 
 
-def _form(tokens: Column) -> Column:
+def _form() -> Column:
     """A line with its variable tokens masked, as one string: that is far smaller than an array."""
-    has_fixed_token = F.exists(tokens, lambda token: ~token.rlike(_VARIABLE))
-    masked = F.when(has_fixed_token, F.transform(tokens, _generalised)).otherwise(tokens)
-    return F.array_join(masked, " ")
+    masked = F.when(F.col("has_word"), F.transform("tokens", _generalised))
+    return F.array_join(F.coalesce(masked, "tokens"), " ")
 
 
 def _digest(line: Column) -> Column:
@@ -97,10 +102,10 @@ def _digest(line: Column) -> Column:
     return F.unhex(F.md5(line))
 
 
-def _in_enough_documents(lines: DataFrame, column: str, min_documents: int) -> DataFrame:
-    """The values of a column, as ``key``, that the lines of enough documents have."""
-    found = lines.select(F.col(column).alias("key"), F.xxhash64("document")).distinct()
-    return found.groupBy("key").count().where(F.col("count") >= min_documents).select("key")
+def _in_enough_texts(lines: DataFrame, column: str, min_texts: int) -> DataFrame:
+    """The values of a column, as ``key``, that the lines of enough different texts have."""
+    found = lines.select(F.col(column).alias("key"), "document.content").distinct()
+    return found.groupBy("key").count().where(F.col("count") >= min_texts).select("key")
 
 
 def _templates(lines: DataFrame, similarity: float, keep: Keep) -> DataFrame:
@@ -123,9 +128,12 @@ def _supported(forms: DataFrame, keep: Keep) -> DataFrame:
 
     The counts of a leaf's other blocks come along as forms of one token with a ``fixed_place``.
     """
-    sizes = forms.groupBy(F.col("leaf").alias("key")).count().where(F.col("count") > MAX_LEAF_FORMS)
-    n_blocks = F.ceil(F.col("count") / MAX_LEAF_FORMS).alias("n_blocks")
-    crowded = Lookup(sizes.select("key", n_blocks), keep)
+    n_bytes = F.sum(F.octet_length("form"))
+    n_partitions = int(forms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = (forms.agg(n_bytes).first()[0] or 0) // n_partitions
+    n_blocks = F.ceil(n_bytes / min(MAX_BLOCK_BYTES, max(MIN_BLOCK_BYTES, fair_share)))
+    sizes = forms.groupBy(F.col("leaf").alias("key")).agg(n_blocks.alias("n_blocks"))
+    crowded = Lookup(sizes.where(F.col("n_blocks") > 1), keep)
     blocks = crowded.extend(
         forms.withColumn("fixed_place", F.lit(None).cast("int")),
         F.col("leaf"),

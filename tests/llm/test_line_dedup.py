@@ -18,7 +18,9 @@ def plain_version(documents: list, min_documents: int) -> Counter:
     def masked(line: str) -> tuple[tuple, list[str]]:
         tokens = re.findall(r"\S+", line, re.ASCII)
         general = ["<*>" if re.search("[0-9@]|://", token) else token for token in tokens]
-        return (len(tokens), *general[:2]), tokens if set(general) == {"<*>"} else general
+        if not any(sign.isalpha() for sign in "".join(general)):
+            return tuple(tokens), tokens
+        return (len(tokens), *general[:2]), general
 
     lines = [
         (document, line_no, *masked(line))
@@ -34,9 +36,10 @@ def plain_version(documents: list, min_documents: int) -> Counter:
         found_in[leaf, template][document].add(line_no)
 
     dropped = defaultdict(set)
-    for places in (places for places in found_in.values() if len(places) >= min_documents):
-        for document, line_nos in places.items():
-            dropped[document] |= line_nos
+    for places in found_in.values():
+        if len({text for _, text in places}) >= min_documents:
+            for document, line_nos in places.items():
+                dropped[document] |= line_nos
     result = Counter()
     for doc_id, text in documents:
         gone = dropped[doc_id, text]
@@ -46,9 +49,9 @@ def plain_version(documents: list, min_documents: int) -> Counter:
 
 
 @pytest.mark.usefixtures("either_join")
-@pytest.mark.parametrize("max_leaf_forms", [2, 2_000])
-def test_templates_generalise_their_variable_fields(spark, monkeypatch, max_leaf_forms):
-    monkeypatch.setattr("oddsmith.llm.line_dedup.MAX_LEAF_FORMS", max_leaf_forms)
+@pytest.mark.parametrize("max_block_bytes", [100, 2**23])
+def test_templates_generalise_their_variable_fields(spark, monkeypatch, max_block_bytes):
+    monkeypatch.setattr("oddsmith.llm.line_dedup.MAX_BLOCK_BYTES", max_block_bytes)
     authors = "ada bo cy di ed flo gus hal".split()
     own = [f"{prose(number, 20)}\n\n{number} {number + 1}" for number in range(8)]
     documents = [
@@ -68,6 +71,20 @@ def test_templates_generalise_their_variable_fields(spark, monkeypatch, max_leaf
     assert bag(found, "doc_id", "text", "n_dropped_lines") == Counter(expected)
 
 
+def test_rows_of_numbers_recur_only_verbatim_and_copies_keep_their_lines(spark):
+    tables = [(n, f"2024 1 1 0 0 0 0 10{n}\n| 7 | 8 | {n} |") for n in range(6)]
+    copies = [(n, prose(0, 30)) for n in range(10, 20)]
+    with_footer = [(doc_id, f"{text}\n- 1 -") for doc_id, text in tables]
+    found = drop_recurring_lines(corpus(spark, with_footer + copies))
+    assert bag(found, "doc_id", "text") == Counter(tables + copies)
+
+
+def test_a_filter_that_lets_every_leaf_pass_changes_nothing(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("oddsmith.llm.bloom.MAX_WORDS", 1)
+    docs = read_table(spark, small_dir, "documents").select("doc_id", "text")
+    assert bag(drop_recurring_lines(docs, 2), "*") == plain_version(docs.collect(), 2)
+
+
 def test_odd_rows_are_kept_with_their_other_columns(spark):
     found = drop_recurring_lines(odd_corpus(spark), min_documents=2)
     assert bag(found, "doc_id", "text", "n_dropped_lines") == plain_version(odd_documents(), 2)
@@ -79,9 +96,9 @@ def test_an_empty_corpus_gives_no_rows(spark):
     assert drop_recurring_lines(odd_corpus(spark).limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("max_leaf_forms", [2, 2_000])
-def test_the_documents_match_the_plain_version(spark, medium_dir, monkeypatch, max_leaf_forms):
-    monkeypatch.setattr("oddsmith.llm.line_dedup.MAX_LEAF_FORMS", max_leaf_forms)
+@pytest.mark.parametrize("max_block_bytes", [100, 2**23])
+def test_the_documents_match_the_plain_version(spark, medium_dir, monkeypatch, max_block_bytes):
+    monkeypatch.setattr("oddsmith.llm.line_dedup.MAX_BLOCK_BYTES", max_block_bytes)
     documents = read_table(spark, medium_dir, "documents").select("doc_id", "text").collect()
     found = bag(queries.texts_without_boilerplate(spark, medium_dir), "*")
     assert found == plain_version(documents, 5)
