@@ -95,6 +95,17 @@ class Trie:
         children[self.cells] = np.arange(1, n_nodes)
         return children
 
+    def reach(self, data: np.ndarray, is_start: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Where the longest piece from each of some places ends, without entering the next word."""
+        ends, origins, ahead, nodes = places + 1, np.arange(len(places)), places, 0
+        while len(origins):
+            nodes = self.children.take(data[ahead].astype(np.intp) * len(self.piece) + nodes)
+            ahead, is_piece = ahead + 1, self.piece[nodes] >= 0
+            ends[origins[is_piece]] = ahead[is_piece]
+            going = (nodes > 0) & ~is_start[ahead]
+            origins, ahead, nodes = origins[going], ahead[going], nodes[going]
+        return ends
+
 
 class Lattice:
     """All segmentations of some words, each as likely as its pieces' product raised to ``alpha``.

@@ -32,8 +32,9 @@ from oddsmith.llm.frames import doc_id, valid_text
 from oddsmith.llm.gumbel_search import GumbelSearch, Sample, Walk
 from oddsmith.llm.lattice import Lattice, Pieces, Trie
 
-# A longer run without a space is treated as several words, so no piece spans those cuts.
-MAX_WORD_BYTES = 1024
+# A longer word is cut wherever no piece spans the place. Every segmentation has a boundary there,
+# so the lattice stays the same, but its parts can be worked through side by side.
+LONG_WORD_BYTES = 256
 
 # Lattices take far more room than their texts, so texts are worked through in small slices.
 _SLICE_BYTES = 2**19
@@ -62,12 +63,14 @@ def sample_segmentations(
     The draw depends only on ``seed``, the id and the text, so it is the same on any partitioning
     and after a lost task, and repeated rows get the same samples. A null id is a key like any
     other. A null or empty text has one segmentation, without ids. An empty corpus gives no rows.
+    A run without spaces may be of any length, and is sampled from its whole lattice.
     """
     if n_samples < 1 or alpha < 0:
         raise ValueError("Need at least one sample and an alpha that is not negative.")
     limit_batches(docs.sparkSession)
     vocabulary = Pieces.load(model_path)
     shared = docs.sparkSession.sparkContext.broadcast((vars(vocabulary), vars(Trie.of(vocabulary))))
+    spaces_start_words = not any(b" " in piece.lstrip(b" ") for piece in vocabulary.spellings)
     results = StructType.fromDDL(_SAMPLES_SCHEMA + ", decoded string" * with_decoded)
     kept = docs.select(doc_id(), *[column(name) for name in carry if name not in results.names])
     names, text, row_seed = kept.columns, fresh_name("text"), fresh_name("seed")
@@ -77,7 +80,7 @@ def sample_segmentations(
         spellings = pa.array(pieces.spellings, pa.binary())
         for batch in slices(batches, text, _SLICE_BYTES):
             seeds = batch[row_seed].to_numpy().view(np.uint64)
-            words, offsets = _words(batch[text])
+            words, offsets = _words(batch[text], trie, spaces_start_words)
             lattice = Lattice(words.dictionary, pieces, trie, alpha)
             drawn = _draw(lattice, words.indices.to_numpy(), offsets, seeds, n_samples)
             rows, columns = _sample_columns(drawn, lattice)
@@ -113,20 +116,20 @@ def decode(spark: SparkSession, ids: Column, model_path: str) -> Column:
     return decode_pieces(ids.cast("array<int>"))
 
 
-def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts into words that begin with their spaces, and give the offsets of each text's."""
+def _words(
+    texts: pa.Array, trie: Trie, spaces_start_words: bool
+) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut texts into words that no piece reaches across, and give the offsets of each text's."""
     texts = texts.cast(pa.string())
     prefixed = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
     data, bounds = binary_values(prefixed, np.uint8)
     is_start = np.zeros(len(data) + 1, bool)
-    is_start[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE)
+    is_start[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE) & spaces_start_words
     is_start[bounds] = True
-    starts = np.flatnonzero(is_start)
-    for long_word in np.flatnonzero(np.diff(starts) > MAX_WORD_BYTES):
-        cuts = np.arange(starts[long_word], starts[long_word + 1], MAX_WORD_BYTES)
-        while (is_inside_character := data[cuts] >> 6 == 0b10).any():
-            cuts -= is_inside_character
-        is_start[cuts] = True
+    lengths = np.diff(np.flatnonzero(is_start))
+    places = np.flatnonzero(np.repeat(lengths > LONG_WORD_BYTES, lengths))
+    reached = np.maximum.accumulate(trie.reach(data, is_start, places))
+    is_start[reached[reached == places + 1]] = True
     starts = np.flatnonzero(is_start)
     return pc.dictionary_encode(binary_array(data, starts)), np.searchsorted(starts, bounds)
 
