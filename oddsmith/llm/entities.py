@@ -2,28 +2,35 @@
 
 A *match* is a stretch of text that one pattern finds. It consists of *parts*: entities, which have
 a kind, and the wording around them that stays, such as a title, a country code or ``token = "``.
-All quantifiers are bounded, so matching takes linear time and little stack on any text.
+Quantifiers are bounded or possessive, so matching takes linear time and little stack on any text,
+and a credential is found whole whatever its length.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oddsmith.llm.checksums import iban_remainder, luhn_remainder
 from oddsmith.llm.frames import bind, row_key
-from oddsmith.llm.names import GIVEN_NAMES, TITLES
+from oddsmith.llm.names import CASE_ENDINGS, GIVEN_NAMES, NOT_NAMES, STEM_SUFFIXES, TITLES
 
-NAME = "name"
+NAME, SECRET = "name", "secret"
+
+_SHORTEST_IBAN = 15
 
 
 class Kind(NamedTuple):
-    """How one kind of entity is found.
+    """One way in which a kind of entity is found.
 
     ``head`` and ``tail`` match the ends of a match that stay. ``separators`` are characters that
-    only format a value, so mentions that differ in them, or in case, are the same entity.
+    only format a value, so mentions that differ in them are the same entity; so are those that
+    differ in case, except for credentials. Where values have check digits, ``valid_length`` tells
+    how much of a match passes them, and the rest stays.
     """
 
     name: str
@@ -31,45 +38,89 @@ class Kind(NamedTuple):
     head: str = ""
     tail: str = ""
     separators: str = ""
+    valid_length: Callable[[Column], Column] | None = None
+
+
+def _card_length(match: Column) -> Column:
+    return F.when(luhn_remainder(match) == 0, F.length(match))
+
+
+def _iban_length(match: Column) -> Column:
+    """What looks like the last groups may be a word or a number after the account."""
 
+    def is_account(length: Column) -> Column:
+        ends_a_group = F.substring(match, length + 1, 1).isin("", " ")
+        return ends_a_group & (iban_remainder(F.substring(match, 1, length)) == 1)
 
+    return F.array_max(F.filter(F.sequence(F.lit(_SHORTEST_IBAN), F.length(match)), is_account))
+
+
+_SIGN = r"\p{L}\p{N}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _GROUP = "(?::[0-9A-Fa-f]{1,4})"
-_SECRET_LABEL = r"""(?i:token|secret|passw(?:or)?d|api[_-]?key)["']? {0,3}[=:] {0,3}["']?"""
-_KEY_PREFIX = "AKIA|gh[pousr]_|sk-|xox[abp]-"
 _NOT_IN_NUMBER, _ENDS_NUMBER = r"(?<!\d[.,])", r"(?!\.\d)"
 
+_LABEL = (
+    "(?i:token|secret|pass(?:word|wd|phrase)|pwd|(?:api|access|secret|private)[_-]?key)"
+    r"""["']?[ \t]*+[=:][ \t]*+"""
+)
+_NOT_A_QUOTATION = r"""(?!(?i:token|secret): ["'][\p{L},]++ )"""
+_QUOTED = "|".join(rf"{quote}(?:[^{quote}\\\n]++|\\.)++{quote}" for quote in "\"'")
+_BARE_LABEL = rf"""{_LABEL}["']?|Bearer ++"""
+_MARKS = r"!#$%&*+./?@\\^_|~-"
+_IN_VALUE = r"(?!&\w++=)"
+
+# Eight characters or more with a digit, up to the end of a sentence or the next parameter of a URL.
+_BARE = (
+    rf"(?=(?:{_IN_VALUE}[\p{{L}}{_MARKS}])*+\p{{N}})"
+    rf"(?:{_IN_VALUE}(?![.:?](?![{_SIGN}.]))[{_SIGN}=:{_MARKS}]){{8,}}+"
+)
+_KEY_PREFIX = "AKIA|AIza|gh[pousr]_|github_pat_|glpat-|sk-|sk_live_|sk_test_|xox[abp]-"
+_KEY_BLOCK = "BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+
 # Where two kinds match at the same place, the earlier one wins.
 KINDS = (
     Kind(
         "email",
-        r"[\p{L}\p{N}._%+-]{1,254}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+        rf"[{_SIGN}._%+-]{{1,254}}+@(?:[{_SIGN}-]{{1,63}}+\.){{1,8}}\p{{L}}{{2,24}}",
         tail=r"\.\p{L}+",
     ),
+    Kind(SECRET, f"{_NOT_A_QUOTATION}{_LABEL}(?:{_QUOTED})", head=_BARE_LABEL, tail="[\"']"),
+    Kind(SECRET, f"(?:{_BARE_LABEL}){_BARE}", head=_BARE_LABEL),
+    Kind(SECRET, f"(?:{_KEY_PREFIX})[{_SIGN}_-]{{16,}}+", head=_KEY_PREFIX),
+    Kind(SECRET, rf"(?<![_-])eyJ[{_SIGN}_-]{{8,}}+(?:=*+\.++[{_SIGN}_-]++)++", head="eyJ"),
     Kind(
-        "secret",
-        rf"{_SECRET_LABEL}(?=[\w/+-]{{0,511}}\d)[\w/+-]{{8,512}}+"
-        rf"|(?:{_KEY_PREFIX})[\w-]{{16,255}}+",
-        head=f"{_SECRET_LABEL}|{_KEY_PREFIX}",
+        SECRET,
+        rf"{_KEY_BLOCK}(?:(?:[^-]++|-(?!-))++-----END|(?:\s++[{_SIGN}+/=]{{16,}}+)++)",
+        head=_KEY_BLOCK,
+        tail="-----END",
     ),
     Kind("ipv4", rf"(?=\d){_NOT_IN_NUMBER}(?:{_OCTET}\.){{3}}{_OCTET}{_ENDS_NUMBER}"),
     Kind("ipv6", rf"[0-9A-Fa-f]{{4}}(?=:)(?:{_GROUP}{{7}}|{_GROUP}{{0,5}}:{_GROUP}{{1,6}})"),
     Kind(
         "card",
-        rf"(?=\d){_NOT_IN_NUMBER}"
+        # Payment networks issue numbers that start with 22 to 27, or with 3 to 6.
+        rf"(?=2[2-7]|[3-6]){_NOT_IN_NUMBER}"
         r"(?:\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
         separators=" -",
+        valid_length=_card_length,
     ),
     Kind("ssn", r"\d{3}-\d{2}-\d{4}", separators="-"),
     Kind(
         "phone",
         r"(?=[+(\d])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+        r"|(?<!\d\d )[2-9]\d\d [2-9]\d\d \d{4}(?! \d)"
         r"|\+(?=(?:[ ().-]{0,2}\d){8})\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){1,4}[ .-]?\d{1,4}"
         rf"{_ENDS_NUMBER})",
         head=r"\+\d{1,3}(?=\D)|\+\d{1,3}(?=\d{10}$)|\+\d",
         separators=" ().-",
     ),
-    Kind("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?", separators=" "),
+    Kind(
+        "iban",
+        r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+        separators=" ",
+        valid_length=_iban_length,
+    ),
 )
 
 
@@ -79,20 +130,34 @@ def _either_case(words: list[str]) -> str:
 
 _ALL_TITLES = [title for titles in TITLES.values() for title in titles]
 _SHORT_TITLES = [title for title in _ALL_TITLES if len(title) <= 3 or title == "Prof"]
-_KNOWN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
-_WORD = r"\p{Lu}\p{L}{0,40}+(?:['’-]\p{Lu}\p{L}{1,40}+)?"
+_TITLE = rf"(?:{'|'.join(_SHORT_TITLES)})\.|{'|'.join(_ALL_TITLES)}"
+_KNOWN_NAME = _either_case([name for names in GIVEN_NAMES.values() for name in names])
+_WORD = (
+    rf"(?!(?:{_either_case(NOT_NAMES)})(?!\p{{L}}))(?=\p{{L}}[\p{{L}}'’])"
+    r"\p{Lu}\p{L}{0,40}+(?:['’-]\p{Lu}\p{L}{1,40}+)?"
+)
 _PERSON = (
-    rf"(?=\p{{Lu}})(?:(?:{'|'.join(_SHORT_TITLES)})\.|{'|'.join(_ALL_TITLES)}"
-    rf"|{_either_case(_KNOWN_NAMES)})"
-    rf"(?: \p{{Lu}}\.){{0,2}}(?: (?=\p{{L}}[\p{{L}}'’]){_WORD}){{1,3}}"
+    rf"(?=\p{{Lu}})(?:(?:{_TITLE}|{_KNOWN_NAME})(?: \p{{Lu}}\.){{0,2}}(?: {_WORD}){{1,3}}"
+    rf"|(?:{_TITLE}) ?\p{{IsHan}}{{2,3}})"
+)
+
+# Of a Russian family name only the stem is the entity, so all its forms get the same surrogate.
+_ENDING = f"(?iu:{'|'.join(CASE_ENDINGS)})?"
+_STEM = (
+    rf"(?<!\p{{L}})(?!(?:{_KNOWN_NAME}|{'|'.join(_ALL_TITLES)})(?!\p{{L}}))"
+    rf"\p{{L}}{{2,40}}?(?iu:{'|'.join(STEM_SUFFIXES)})(?={_ENDING}(?!\p{{L}}))"
 )
-_STARTS, _ENDS = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+
+_LETTERS = r"\p{IsHan}+|[\p{L}&&\P{IsHan}]+"
+
+# No match starts or ends inside a word, but Chinese is written without spaces.
+_STARTS, _ENDS = f"(?<![{_SIGN}])", rf"(?:(?![{_SIGN}])|(?<![{_SIGN}])|(?<=\p{{IsHan}}))"
 _ANY_MATCH = f"{_STARTS}(?:{'|'.join(kind.pattern for kind in KINDS)}|{_PERSON}){_ENDS}"
 
 
 def match_pattern(names: Column) -> Column:
     """The pattern for all matches in a text, where some ``names`` also count on their own."""
-    opening = F.lit(rf"{_ANY_MATCH}|{_STARTS}(?=\p{{Lu}})(?iu:")
+    opening = F.lit(rf"{_ANY_MATCH}|(?:{_STARTS}(?=\p{{Lu}})|(?=\p{{IsHan}}))(?iu:")
     with_names = F.concat(opening, F.array_join(names, "|"), F.lit(f"){_ENDS}"))
     return F.when(F.size(names) > 0, with_names).otherwise(_ANY_MATCH)
 
@@ -101,7 +166,7 @@ def find_matches(docs: DataFrame) -> DataFrame:
     """One row per distinct document with personal data: its ``key``, ``names`` and ``matches``.
 
     A name that was found with a title or a known given name is then looked for throughout its
-    document, so that "Okafor" is caught after "Mrs. Okafor".
+    document, so that "Okafor" is caught after "Mrs. Okafor". ``names`` holds their patterns.
     """
     found = docs.where(F.col("text").rlike(_ANY_MATCH)).select(
         row_key().alias("key"),
@@ -109,8 +174,9 @@ def find_matches(docs: DataFrame) -> DataFrame:
         F.regexp_extract_all("text", F.lit(_ANY_MATCH), 0).alias("found"),
     )
     people = F.filter("found", lambda match: match.rlike(f"^{_PERSON}$"))
-    words = F.regexp_extract_all(F.array_join(people, " "), F.lit(r"\p{L}{2,}"), 0)
-    names = F.array_except(words, F.lit(_ALL_TITLES))
+    words = F.regexp_extract_all(F.array_join(people, " "), F.lit(_LETTERS), 0)
+    words = F.filter(F.array_except(words, F.lit(_ALL_TITLES)), lambda word: F.length(word) > 1)
+    names = F.transform(words, lambda word: F.regexp_replace(word, f"({_STEM}).*", f"$1{_ENDING}"))
     again = F.regexp_extract_all("text", match_pattern(F.col("names")), 0)
     matches = F.when(F.size("names") > 0, again).otherwise(F.col("found"))
     named = found.withColumn("names", names)
@@ -126,7 +192,7 @@ def parts_of(matches: DataFrame) -> DataFrame:
     each = matches.select("key", F.posexplode("matches").alias("match_no", "match"))
     parts = reduce(
         lambda otherwise, kind: F.when(
-            F.col("match").rlike(f"^(?:{kind.pattern})$"), _kind_parts(kind)
+            F.col("match").rlike(rf"^(?:{kind.pattern})\z"), _kind_parts(kind)
         ).otherwise(otherwise),
         reversed(KINDS),
         _name_parts(),
@@ -134,13 +200,14 @@ def parts_of(matches: DataFrame) -> DataFrame:
     exploded = each.select("key", "match_no", F.posexplode(parts).alias("part_no", "part"))
     flat = exploded.select("key", "match_no", "part_no", "part.*")
     plain = F.call_function("translate", "value", separators_of(F.col("kind")), F.lit(""))
-    return flat.withColumn("entity", F.lower(plain))
+    entity = F.when(F.col("kind") == SECRET, F.col("value")).otherwise(F.lower(plain))
+    return flat.withColumn("entity", entity)
 
 
 def separators_of(kind: Column) -> Column:
     """The characters that only format the values of a kind."""
-    table = F.create_map(*[F.lit(text) for each in KINDS for text in (each.name, each.separators)])
-    return F.coalesce(F.try_element_at(table, kind), F.lit(""))
+    own = [F.when(kind == each.name, each.separators) for each in KINDS if each.separators]
+    return F.coalesce(*own, F.lit(""))
 
 
 def _part(value: Column, kind: Column, is_given: Column | None = None, gender=None) -> Column:
@@ -153,10 +220,19 @@ def _part(value: Column, kind: Column, is_given: Column | None = None, gender=No
 
 
 def _kind_parts(kind: Kind) -> Column:
-    pattern = f"^((?:{kind.head})?)(.*?)((?:{kind.tail})?)$"
-    head, value, tail = (F.regexp_extract("match", pattern, group) for group in (1, 2, 3))
-    stays = F.lit(None)
-    return F.array(_part(head, stays), _part(value, F.lit(kind.name)), _part(tail, stays))
+    match, stays = F.col("match"), F.lit(None)
+
+    def parts(head: Column, value: Column, tail: Column) -> Column:
+        own_kind = F.when(value.rlike(f"[{_SIGN}]"), kind.name)
+        return F.array(_part(head, stays), _part(value, own_kind), _part(tail, stays))
+
+    if kind.valid_length:
+        return bind(
+            F.coalesce(kind.valid_length(match), F.lit(0)),
+            lambda length: parts(F.lit(""), F.left(match, length), F.substr(match, length + 1)),
+        )
+    pattern = rf"(?s)^((?:{kind.head})?)(.*?)((?:{kind.tail})?)\z"
+    return parts(*(F.regexp_extract(match, pattern, group) for group in (1, 2, 3)))
 
 
 def _name_parts() -> Column:
@@ -170,11 +246,13 @@ def _name_parts() -> Column:
 
     def parts(pieces: Column) -> Column:
         def part(piece: Column, place: Column) -> Column:
-            is_name = piece.rlike(r"^\p{L}{2}") & ~piece.isin(_ALL_TITLES)
+            earlier = F.coalesce(F.get(pieces, place - 1), F.lit(""))
+            is_ending = earlier.rlike(r"^\p{IsCyrillic}") & piece.rlike(r"^\p{IsCyrillic}")
+            is_name = piece.rlike(r"^\p{L}{2}") & ~piece.isin(_ALL_TITLES) & ~is_ending
             # The pieces of a double family name are joined by a hyphen or an apostrophe.
             later = F.array_join(F.slice(pieces, place + 2, F.size(pieces)), "")
             return _part(piece, F.when(is_name, NAME), later.contains(" "), gender)
 
         return F.transform(pieces, part)
 
-    return bind(F.regexp_extract_all("match", F.lit(r"\p{L}+|\P{L}+"), 0), parts)
+    return bind(F.regexp_extract_all("match", F.lit(rf"{_STEM}|{_LETTERS}|\P{{L}}+"), 0), parts)

@@ -33,6 +33,39 @@ TITLES = {
     None: "Dr Prof".split(),
 }
 
+# Capitalised words that often follow a name without being part of it.
+NOT_NAMES = (
+    "Academy Airport Association Avenue Award Bank Boulevard Bridge Building Center Centre Church "
+    "Clinic Club Co College Company Corp Corporation Foundation Fund Gallery GmbH Group Holdings "
+    "Hospital Hotel Inc Industries Institute LLC Library Limited Ltd Memorial Museum Partners "
+    "Press Prize Road School Society Square Stadium Station Street Theatre Trust University "
+    "Monday Tuesday Wednesday Thursday Friday Saturday Sunday "
+    "And But However It That The Then There These They This Those We What When"
+).split()
+
+# How the stems of most Russian family names end, and the endings for gender and case that follow.
+STEM_SUFFIXES = "ов ев ёв ин ын".split()
+CASE_ENDINGS = "а е ой у ы ым ыми ых".split()
+
+# Invented given names are syllables of a consonant and a vowel, with an ending that shows gender.
+SOUNDS = {
+    "Latin": ("bdfgklmnprstvz", "aeiou"),
+    "Cyrillic": ("бвгдзклмнпрстф", "аеиоу"),
+    "Greek": ("βγδζθκλμνπρστφ", "αειοω"),
+}
+GIVEN_ENDINGS = {
+    ("Latin", FEMALE): "la lia na nia ra sa".split(),
+    ("Latin", MALE): "dor lo mir n r s".split(),
+    ("Cyrillic", FEMALE): "ла лия мила ния ра слава".split(),
+    ("Cyrillic", MALE): "дор й лий мир р слав".split(),
+    ("Greek", FEMALE): "λία νή νία ρία τίνα φώ".split(),
+    ("Greek", MALE): "κλής λής νός ρής τάς φών".split(),
+}
+
+# Common Chinese family names, and characters of given names by gender.
+HAN_FAMILY_NAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林高罗"
+HAN_GIVEN_NAMES = {FEMALE: "芳娜敏静丽艳娟霞秀英兰玲婷雪梅慧", MALE: "伟强磊军勇杰涛明超刚平辉鹏华飞斌"}
+
 # Syllables from which family names are put together, by script.
 SYLLABLES = {
     "Latin": "bal ber cor dal fen gar hal ken lan mar nor pel ros sel tor val wen win".split(),
@@ -47,9 +80,10 @@ FAMILY_ENDINGS = {"Latin": ("er", "er"), "Cyrillic": ("ова", "ов"), "Greek"
 # the Greek vowels.
 FEMALE_ENDING = "[aаяαάηήυύ]$"
 
-# The lower-case letters of each script.
+# The lower-case letters of each script, or some of its characters.
 ALPHABETS = {
     "Latin": "abcdefghijklmnopqrstuvwxyz",
     "Cyrillic": "абвгдежзиклмнопрстуфхцчшэюя",
     "Greek": "αβγδεζηθικλμνξοπρτυφχψω",
+    "Han": HAN_FAMILY_NAMES + "".join(HAN_GIVEN_NAMES.values()),
 }

@@ -20,10 +20,13 @@ from oddsmith.storage import scratch_tables
 def replace_personal_data(docs: DataFrame, secret: bytes) -> DataFrame:
     """Rewrite each ``text``, and add ``n_entities``, the number of mentions replaced in it.
 
-    It finds e-mail and IP addresses, telephone, card, account and social security numbers,
-    credentials, and names in Latin, Cyrillic or Greek script that follow a title or begin with a
-    common given name. The same ``secret`` gives the same surrogates, except where they collide
-    within a corpus. It shows in query plans, so guard those like the secret itself.
+    It finds e-mail and IP addresses, telephone and social security numbers, and card and account
+    numbers that pass their checksums. Credentials of any length go whole: labelled values, keys
+    with a known prefix, web tokens and private keys. Names in Latin, Cyrillic, Greek or Chinese
+    script are found after a title, or by a common given name.
+
+    The same ``secret`` gives the same surrogates, except where they collide within a corpus. It
+    shows in query plans, so guard those like the secret itself.
 
     All rows and other columns are kept. A text without personal data, a null or empty one included,
     stays exactly as it is. Repeated rows and rows with a null id are rewritten like any other. An
@@ -39,7 +42,7 @@ def replace_personal_data(docs: DataFrame, secret: bytes) -> DataFrame:
         surrogates = Lookup(assigned.select(entity.alias("key"), "surrogate"), keep)
         written = surrogates.extend(parts, entity, lambda entry: {"value": _written(entry)})
         replacements = _by_document(written).join(matches.drop("matches"), "key")
-        by_document = Lookup(replacements)
+        by_document = Lookup(replacements.where(F.col("n_entities") > 0))
 
     def rewritten(entry: Column) -> dict[str, Column]:
         gaps = F.split("text", match_pattern(entry["names"]))
@@ -49,7 +52,7 @@ def replace_personal_data(docs: DataFrame, secret: bytes) -> DataFrame:
             "n_entities": F.coalesce(entry["n_entities"], F.lit(0)),
         }
 
-    return by_document.extend(docs, row_key(), rewritten)
+    return by_document.extend(docs, row_key(), rewritten, few_match=True)
 
 
 def _written(entry: Column) -> Column:

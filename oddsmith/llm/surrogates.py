@@ -2,40 +2,55 @@
 
 An entity's candidates are drawn from an HMAC of its kind, its value and an attempt number, so they
 cannot be traced back or guessed without the secret. A candidate is refused if it equals a real
-entity of the corpus or another entity's surrogate. Entities that are left over try again in the
-next round, from a wider space, so distinct entities stay distinct however many there are.
+entity of the corpus or another entity's surrogate, and entities that are left over try again in the
+next round. However many there are, they stay distinct and keep their format:
+
+- A name is always one word of its script and gender. Once the common names are used up, names are
+  invented from syllables, with one more in each round.
+- Any other value keeps its length and the class of each character. If real values fill over half of
+  such a format, too few are free. The rest then take each other's values, by a keyed permutation
+  that leaves none in its place.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddsmith.llm.entities import NAME, separators_of
-from oddsmith.llm.frames import bind
+from oddsmith.llm.checksums import characters, iban_remainder, luhn_remainder
+from oddsmith.llm.entities import NAME, SECRET, separators_of
+from oddsmith.llm.frames import Lookup, bind
 from oddsmith.llm.names import (
     ALPHABETS,
     FAMILY_ENDINGS,
     FEMALE,
     FEMALE_ENDING,
+    GIVEN_ENDINGS,
     GIVEN_NAMES,
+    HAN_FAMILY_NAMES,
+    HAN_GIVEN_NAMES,
     MALE,
+    SOUNDS,
+    STEM_SUFFIXES,
     SYLLABLES,
 )
 from oddsmith.storage import Keep
 
-ATTEMPTS_PER_ROUND = 6
-MAX_ROUNDS = 16
+# The candidates per entity in each round. Later rounds have fewer entities and fewer free values.
+ATTEMPTS = (6, 6, 12, 24, 48, 96)
 
-# Formats keep their length for this many rounds, and then grow by a character in each.
-ROUNDS_IN_FORMAT = 3
+# Values are exchanged within rings of about this many, each in one task.
+RING_SIZE = 1_000
 
 _DIGITS, _HEX_LETTERS = "0123456789", "abcdef"
 
+# The first of Unicode's unified ideographs, and their number.
+_FIRST_HAN, _N_HAN = 0x4E00, 20_902
+
 # The block size of SHA-256 and the two pads of HMAC (RFC 2104).
 _BLOCK_BYTES, _INNER_PAD, _OUTER_PAD = 64, 0x36, 0x5C
 
@@ -49,13 +64,14 @@ def assign_surrogates(parts: DataFrame, secret: bytes, keep: Keep) -> DataFrame:
     )
     taken = entities.select("kind", F.col("entity").alias("surrogate"))
     waiting, assigned = entities, []
-    for round_no in range(MAX_ROUNDS):
-        first = round_no * ATTEMPTS_PER_ROUND
-        attempts = F.explode(F.sequence(F.lit(first), F.lit(first + ATTEMPTS_PER_ROUND - 1)))
+    for round_no, n_attempts in enumerate(ATTEMPTS):
+        first = sum(ATTEMPTS[:round_no])
+        attempts = F.explode(F.sequence(F.lit(first), F.lit(first + n_attempts - 1)))
         message = F.concat_ws("\n", "kind", "entity", "attempt")
-        seeded = waiting.withColumn("attempt", attempts).withColumn("seed", hmac(secret, message))
-        candidate = _candidate(round_no).alias("surrogate")
-        candidates = keep(seeded.select("kind", "entity", "attempt", candidate))
+        seeded = _spread(waiting).withColumn("attempt", attempts)
+        seeded = seeded.withColumn("seed", hmac(secret, message))
+        candidate = F.when(F.col("kind") == NAME, _name(round_no)).otherwise(_in_format())
+        candidates = keep(seeded.select("kind", "entity", "attempt", candidate.alias("surrogate")))
         free = candidates.join(taken, ["kind", "surrogate"], "anti")
         first_free = F.min_by("surrogate", "attempt").alias("surrogate")
         wishes = free.groupBy("kind", "entity").agg(first_free)
@@ -64,8 +80,41 @@ def assign_surrogates(parts: DataFrame, secret: bytes, keep: Keep) -> DataFrame:
         taken = taken.unionByName(granted.drop("entity"))
         waiting = keep(waiting.join(granted, ["kind", "entity"], "anti"))
         if waiting.count() == 0:
-            return reduce(lambda some, more: some.unionByName(more), assigned)
-    raise ValueError(f"No free surrogate is left for an entity of kind {waiting.first().kind}.")
+            break
+    else:
+        assigned.append(_exchanged(waiting, entities, secret, keep))
+    return reduce(lambda some, more: some.unionByName(more), assigned)
+
+
+def _spread(entities: DataFrame) -> DataFrame:
+    """Drawing takes far longer than the size of a table of entities suggests."""
+    n_cores = entities.sparkSession.sparkContext.defaultParallelism
+    return entities.repartition(n_cores, "kind", "entity")
+
+
+def _exchanged(waiting: DataFrame, entities: DataFrame, secret: bytes, keep: Keep) -> DataFrame:
+    """Give each waiting entity the value that follows its own in a keyed ring of its format.
+
+    No real value has been granted, so these collide with nothing.
+    """
+
+    def with_format(rows: DataFrame) -> DataFrame:
+        # From the same seed, all values of a format draw the same candidate.
+        own_format = F.struct("kind", _in_format().alias("example")).alias("format")
+        return _spread(rows).withColumn("seed", F.lit("")).select("kind", "entity", own_format)
+
+    formats, is_crowded = keep(with_format(entities)), with_format(waiting).select("format")
+    sizes = formats.groupBy("format").count().join(is_crowded.distinct(), "format")
+    crowded = Lookup(sizes.withColumnRenamed("format", "key"), keep)
+    members = crowded.matching(formats, F.col("format"), "count")
+    members = members.withColumn("seed", hmac(secret, F.col("entity")))
+    ring_no = F.pmod(F.xxhash64("seed"), F.ceil(F.col("count") / RING_SIZE))
+    ring = Window.partitionBy("format", ring_no).orderBy("seed")
+    following = F.coalesce(F.lead("entity").over(ring), F.first("entity").over(ring))
+    paired = members.withColumn("other", following).join(waiting, ["kind", "entity"], "semi")
+    is_alone = F.col("other") == F.col("entity")
+    surrogate = F.when(is_alone, F.raise_error("No surrogate is left.")).otherwise(F.col("other"))
+    return paired.select("kind", "entity", surrogate.alias("surrogate"))
 
 
 def hmac(secret: bytes, message: Column) -> Column:
@@ -91,73 +140,70 @@ def rendered(kind: Column, value: Column, surrogate: Column) -> Column:
         )
 
     formatted = F.aggregate(
-        _characters(value),
+        characters(value),
         F.struct(F.lit("").alias("text"), F.lit(0).alias("used")),
         write,
         lambda done: F.concat(done["text"], F.substr(surrogate, done["used"] + 1)),
     )
-    capitalised = F.translate(F.initcap(F.translate(surrogate, "-", " ")), " ", "-")
-    as_name = F.when(value == F.upper(value), F.upper(surrogate)).otherwise(capitalised)
-    return F.when(kind == NAME, as_name).otherwise(formatted)
+    as_name = F.when(value == F.upper(value), F.upper(surrogate)).otherwise(F.initcap(surrogate))
+    return F.when(kind == SECRET, surrogate).when(kind == NAME, as_name).otherwise(formatted)
 
 
-def _candidate(round_no: int) -> Column:
-    """A surrogate for the row's ``entity``, drawn from its ``seed``."""
-    kind, entity = F.col("kind"), F.col("entity")
-    n_extra = max(0, round_no + 1 - ROUNDS_IN_FORMAT)
-    grown = F.concat(entity, F.repeat(F.substring(entity, -1, 1), n_extra))
-    return (
-        F.when(kind == NAME, _name(round_no))
-        .when(kind == "ipv4", _ipv4(any_width=n_extra > 0))
-        .when(kind == "card", bind(_substituted(grown), _as_card))
-        .when(kind == "iban", bind(_substituted(grown), _as_iban))
-        .otherwise(_substituted(grown))
-    )
+def _in_format() -> Column:
+    """A value in the format of the row's ``entity``, drawn from its ``seed``."""
+    kind = F.col("kind")
+
+    def checked(drawn: Column) -> Column:
+        with_digits = F.when(kind == "card", _as_card(drawn)).when(kind == "iban", _as_iban(drawn))
+        return F.coalesce(with_digits, drawn)
+
+    is_hex_key = (kind == SECRET) & F.col("entity").rlike(r"^\p{XDigit}{8,}+\z")
+    substituted = bind(is_hex_key | (kind == "ipv6"), _substituted)
+    return F.when(kind == "ipv4", _ipv4()).otherwise(bind(substituted, checked))
 
 
 def _draw(place: Column | int, n_choices: Column | int) -> Column:
     return F.pmod(F.xxhash64("seed", F.lit(place)), F.lit(n_choices)).cast("int")
 
 
-def _characters(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
+def _pick(place: Column | int, choices: Sequence[str]) -> Column:
+    return F.get(F.split(F.lit(" ".join(choices).lower()), " "), _draw(place, len(choices)))
 
 
-def _by_script(text: Column, choose: Callable[[str], Column]) -> Column:
+def _by_script(text: Column, choose: Callable[[str], Column], scripts: Iterable[str]) -> Column:
     """Choose by the script of a text's letters. A script that is not listed counts as Latin."""
-    others = [script for script in ALPHABETS if script != "Latin"]
+    others = [script for script in scripts if script != "Latin"]
     chosen = [F.when(text.rlike(rf"\p{{Is{script}}}"), choose(script)) for script in others]
     return F.coalesce(*chosen, choose("Latin"))
 
 
-def _substituted(text: Column) -> Column:
-    """Replace digits by digits and letters by letters of their script; hexadecimal stays so."""
-    is_hex = (F.col("kind") != "email") & F.col("entity").rlike("^[0-9a-f:]+$")
+def _substituted(is_hex: Column) -> Column:
+    """Replace digits by digits, and letters by letters of their script and case."""
 
     def replace(character: Column, place: Column) -> Column:
-        letters = _by_script(character, lambda script: F.lit(ALPHABETS[script]))
+        letters = _by_script(character, lambda script: F.lit(ALPHABETS[script]), ALPHABETS)
+        letters = F.when(is_hex, _HEX_LETTERS).otherwise(letters)
         alphabet = (
             F.when(character.rlike(r"\p{N}"), _DIGITS)
             .when(character.rlike(r"\P{L}"), character)
-            .when(is_hex, _HEX_LETTERS)
+            .when(character.rlike(r"\p{Lu}"), F.upper(letters))
             .otherwise(letters)
         )
         return bind(alphabet, lambda own: F.substring(own, _draw(place, F.length(own)) + 1, 1))
 
-    return F.array_join(F.transform(_characters(text), replace), "")
+    return F.array_join(F.transform(characters(F.col("entity")), replace), "")
 
 
-def _ipv4(any_width: bool) -> Column:
-    """An address whose octets have as many digits as the original's, until those run short."""
+def _ipv4() -> Column:
+    """An address whose octets have as many digits as the original's."""
 
     def octet(original: Column, place: Column) -> Column:
         width = F.length(original)
-        same_width = (
+        return (
             F.when(width == 1, 1 + _draw(place, 9))
             .when(width == 2, 10 + _draw(place, 90))
             .otherwise(100 + _draw(place, 155))
-        )
-        return (1 + _draw(place, 254) if any_width else same_width).cast("string")
+        ).cast("string")
 
     return F.array_join(F.transform(F.split("entity", r"\."), octet), ".")
 
@@ -165,51 +211,63 @@ def _ipv4(any_width: bool) -> Column:
 def _as_card(digits: Column) -> Column:
     """Keep the network's first digit, and end in a valid Luhn check digit."""
     body = F.concat(F.substring("entity", 1, 1), F.substring(digits, 2, F.length(digits) - 2))
-
-    def weighted(character: Column, place: Column) -> Column:
-        product = character.cast("int") * (2 - place % 2)
-        return F.when(product > 9, product - 9).otherwise(product)
-
-    terms = F.transform(_characters(F.reverse(body)), weighted)
-    total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
-    return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
+    check_digit = F.pmod(-luhn_remainder(F.concat(body, F.lit("0"))), F.lit(10))
+    return F.concat(body, check_digit.cast("string"))
 
 
 def _as_iban(drawn: Column) -> Column:
-    """Keep the country, and follow it by valid check digits (ISO 7064, modulo 97)."""
+    """Keep the country, and follow it by valid check digits."""
     country, account = F.substring("entity", 1, 2), F.substr(drawn, F.lit(5))
-
-    def fold(remainder: Column, character: Column) -> Column:
-        number = F.conv(character, 36, 10).cast("int")
-        return (remainder * F.when(number > 9, 100).otherwise(10) + number) % 97
-
-    remainder = F.aggregate(_characters(F.concat(account, country, F.lit("00"))), F.lit(0), fold)
-    return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)
+    check_digits = 98 - iban_remainder(F.concat(country, F.lit("00"), account))
+    return F.concat(country, F.lpad(check_digits.cast("string"), 2, "0"), account)
 
 
 def _name(round_no: int) -> Column:
-    """A name of the same role, script and gender, with one more element in each round."""
+    """One word of the same role, script and gender, from a space that grows with each round."""
     entity = F.col("entity")
-    known = {name.lower(): gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
-    listed = F.try_element_at(F.map_from_arrays(F.lit([*known]), F.lit([*known.values()])), entity)
+    listed = F.coalesce(
+        *[
+            F.when(entity.rlike(f"^(?:{'|'.join(names).lower()})$"), gender)
+            for (_, gender), names in GIVEN_NAMES.items()
+        ]
+    )
     by_ending = F.when(entity.rlike(FEMALE_ENDING), FEMALE).otherwise(MALE)
     is_female = F.coalesce(listed, F.when(F.col("is_given"), F.col("gender")), by_ending) == FEMALE
 
-    def picks(choices: list[str], n_picks: int) -> list[Column]:
-        lowered = F.lit([choice.lower() for choice in choices])
-        return [F.get(lowered, _draw(place, len(choices))) for place in range(n_picks)]
+    def by_gender(choices: dict, script: str) -> Column:
+        female, male = (_pick(0, choices[script, gender]) for gender in (FEMALE, MALE))
+        return F.when(is_female, female).otherwise(male)
 
     def given(script: str) -> Column:
-        female, male = (
-            F.concat_ws("-", *picks(GIVEN_NAMES[script, gender], round_no + 1))
-            for gender in (FEMALE, MALE)
-        )
-        return F.when(is_female, female).otherwise(male)
+        if not round_no:
+            return by_gender(GIVEN_NAMES, script)
+        sounds = [_pick(place, own) for place, own in enumerate(SOUNDS[script] * (round_no + 1), 1)]
+        return F.concat(*sounds, by_gender(GIVEN_ENDINGS, script))
 
-    def family(script: str) -> Column:
+    def family(script: str, ending: Column | None = None) -> Column:
         female, male = FAMILY_ENDINGS[script]
-        ending = F.when(is_female, female).otherwise(male)
-        return F.concat(*picks(SYLLABLES[script], round_no + 2), ending)
+        ending = F.when(is_female, female).otherwise(male) if ending is None else ending
+        return F.concat(*[_pick(place, SYLLABLES[script]) for place in range(round_no + 2)], ending)
+
+    is_stem, is_given = entity.rlike(f"(?:{'|'.join(STEM_SUFFIXES)})$"), F.col("is_given")
+    return (
+        F.when(entity.rlike(r"^\p{IsHan}"), _han_name(round_no))
+        .when(is_stem, family("Cyrillic", F.substring(entity, -2, 2)))
+        .when(is_given | listed.isNotNull(), _by_script(entity, given, SOUNDS))
+        .otherwise(_by_script(entity, family, SYLLABLES))
+    )
+
+
+def _han_name(round_no: int) -> Column:
+    """A Chinese name of the same length. Later rounds draw more of it from all ideographs."""
+    entity, (female, male) = F.col("entity"), (HAN_GIVEN_NAMES[each] for each in (FEMALE, MALE))
+    is_female = F.coalesce(F.col("gender") == FEMALE, entity.rlike(f"[{female}]"))
+
+    def replace(_: Column, place: Column) -> Column:
+        given = F.when(is_female, _pick(place, female)).otherwise(_pick(place, male))
+        usual = F.when(place == 0, _pick(place, HAN_FAMILY_NAMES)).otherwise(given)
+        unusual = F.decode(F.unhex(F.hex(_FIRST_HAN + _draw(place, _N_HAN))), "UTF-16BE")
+        last_usual_round = F.when(place == F.length(entity) - 1, 2).when(place == 0, 1).otherwise(0)
+        return F.when(last_usual_round >= round_no, usual).otherwise(unusual)
 
-    is_given = F.col("is_given") | listed.isNotNull()
-    return F.when(is_given, _by_script(entity, given)).otherwise(_by_script(entity, family))
+    return F.array_join(F.transform(characters(entity), replace), "")
