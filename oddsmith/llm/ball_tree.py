@@ -2,12 +2,15 @@
 
 Ram and Gray, "Maximum Inner-Product Search Using Cone Trees" (2012). No vector in a ball with
 centre c and radius r has a greater inner product with q than q.c + |q| r.
+
+Bounds are doubles with room for their rounding. Scores have the type of the vectors, so those of
+integer vectors are exact.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -15,10 +18,20 @@ import numpy as np
 
 LEAF_SIZE = 128
 
+# Integer scores stop at this size, which stands for any that a long cannot hold.
+MAX_SCORE = 2**63 - 1
+
+NO_ID = np.iinfo(np.int64).max
+
 # Radii are widened by this share of the ball's extent, so rounding never cuts off a result.
 _SLACK = 1e-9
 
 
+def no_score(dtype: np.dtype) -> float:
+    """A score that every true one of a type beats."""
+    return -MAX_SCORE - 1 if dtype.kind == "i" else -np.inf
+
+
 @dataclass(eq=False)
 class Ball:
     """A node of the tree. A leaf has ``ids`` and ``vectors``; any other node has two halves."""
@@ -38,12 +51,48 @@ class Ball:
         radius = distances.max() + _SLACK * (distances.max() + np.linalg.norm(centre))
         if len(ids) <= LEAF_SIZE:
             return cls(centre, radius, ids.min(), ids=ids, vectors=vectors)
-        outer = vectors[distances.argmax()]
+        outer = vectors[distances.argmax()].astype(float)
         opposite = vectors[np.linalg.norm(vectors - outer, axis=1).argmax()]
         order = np.lexsort((ids, vectors @ (opposite - outer)))
         halves = (cls.around(ids[part], vectors[part]) for part in np.array_split(order, 2))
         return cls(centre, radius, ids.min(), tuple(halves))
 
+    def to_bytes(self) -> list[bytes]:
+        """The leaves' ids and vectors, and each ball's leaf size, centre and radius, top down."""
+        balls = list(self._top_down())
+        leaves = [ball for ball in balls if not ball.halves]
+        parts = (
+            np.concatenate([leaf.ids for leaf in leaves], dtype="<i8"),
+            np.concatenate([leaf.vectors for leaf in leaves]),
+            np.array([0 if ball.halves else len(ball.ids) for ball in balls], "<i8"),
+            np.array([ball.centre for ball in balls], "<f8"),
+            np.array([ball.radius for ball in balls], "<f8"),
+        )
+        return [part.tobytes() for part in parts]
+
+    @classmethod
+    def from_bytes(cls, parts: Sequence[bytes], dtype: np.dtype) -> Ball:
+        """View what ``to_bytes`` gave as a tree again."""
+        types = ("<i8", dtype, "<i8", "<f8", "<f8")
+        ids, vectors, sizes, centres, radii = map(np.frombuffer, parts, types)
+        vectors = vectors.reshape(len(ids), -1)
+        balls = zip(sizes, sizes.cumsum(), centres.reshape(len(sizes), -1), radii)
+
+        def next_ball() -> Ball:
+            size, stop, centre, radius = next(balls)
+            if size:
+                own = slice(stop - size, stop)
+                return cls(centre, radius, ids[own].min(), ids=ids[own], vectors=vectors[own])
+            halves = next_ball(), next_ball()
+            return cls(centre, radius, min(half.least_id for half in halves), halves)
+
+        return next_ball()
+
+    def _top_down(self) -> Iterator[Ball]:
+        yield self
+        for half in self.halves:
+            yield from half._top_down()
+
 
 class Search:
     """The best ``k`` scores so far of a block of queries, by falling score and then rising id.
@@ -60,7 +109,7 @@ class Search:
         bar_ids: np.ndarray,
         k: int,
     ) -> None:
-        self._queries, self._own_ids = queries, own_ids
+        self._queries, self._rounded, self._own_ids = queries, queries.astype(float), own_ids
         self._norms = np.linalg.norm(queries, axis=1)
         self._bar = bar_scores[:, None], bar_ids[:, None]
         self._scores, self._ids = (np.repeat(values, k, axis=1) for values in self._bar)
@@ -94,7 +143,7 @@ class Search:
         return np.nonzero(is_hit)[0], self._ids[is_hit], self._scores[is_hit]
 
     def _bounds(self, ball: Ball, active: np.ndarray) -> np.ndarray:
-        return self._queries[active] @ ball.centre + self._norms[active] * ball.radius
+        return self._rounded[active] @ ball.centre + self._norms[active] * ball.radius
 
     def _descend(self, ball: Ball, active: np.ndarray) -> Iterator[tuple[Ball, np.ndarray]]:
         if not ball.halves:
@@ -105,17 +154,29 @@ class Search:
             yield from self._descend(left, active[goes_left])
             yield from self._descend(right, active[~goes_left])
 
+    def _products(self, leaf: Ball, active: np.ndarray) -> np.ndarray:
+        """Inner products in the fastest arithmetic that is exact for every partial sum."""
+        dtype = self._queries.dtype
+        largest = self._norms[active].max(initial=0) * (np.linalg.norm(leaf.centre) + leaf.radius)
+        if dtype.kind == "f" or largest < 2**52:
+            return (self._rounded[active] @ leaf.vectors.T).astype(dtype, copy=False)
+        if largest < 2**62:
+            return self._queries[active] @ leaf.vectors.T
+        unbounded = self._queries[active].astype(object) @ leaf.vectors.T.astype(object)
+        return unbounded.clip(-MAX_SCORE, MAX_SCORE).astype(dtype)
+
     def _scan(self, leaf: Ball, active: np.ndarray) -> None:
-        scores = self._queries[active] @ leaf.vectors.T
+        scores = self._products(leaf, active)
         self.n_products += scores.size
         is_better = _beats(scores, leaf.ids, self._scores[active, -1:], self._ids[active, -1:])
         if self._own_ids is not None:
             is_better &= leaf.ids != self._own_ids[active, None]
         improves = is_better.any(axis=1)
         active, is_better = active[improves], is_better[improves]
-        scores = np.hstack([self._scores[active], np.where(is_better, scores[improves], -np.inf)])
-        ids = np.hstack([self._ids[active], np.where(is_better, leaf.ids, np.iinfo(np.int64).max)])
-        best = np.lexsort((ids, -scores))[:, : self._scores.shape[1]]
+        scores = np.where(is_better, scores[improves], no_score(scores.dtype))
+        scores = np.hstack([self._scores[active], scores])
+        ids = np.hstack([self._ids[active], np.where(is_better, leaf.ids, NO_ID)])
+        best = np.lexsort((~ids, scores))[:, ::-1][:, : self._scores.shape[1]]
         self._scores[active] = np.take_along_axis(scores, best, axis=1)
         self._ids[active] = np.take_along_axis(ids, best, axis=1)
 

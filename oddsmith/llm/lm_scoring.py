@@ -5,6 +5,9 @@ counted on a target corpus and one on the whole corpus. They are matched: the sa
 interpolated absolute discounting, and the same subword vocabulary, in which no text has unknown
 words. What sets them apart is thus only the text that they saw.
 
+A target is often a part of the corpus, and a model favours the very texts that it was counted on.
+So texts are dealt into folds, and each is scored by a target model counted without its own fold.
+
 Every n-gram is counted and none is pruned, so the models are a table that may be of any size.
 Documents are scored in blocks, and each block fetches the entries that it needs by a join.
 """
@@ -12,7 +15,7 @@ Documents are scored in blocks, and each block fetches the entries that it needs
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from oddsmith.execution import BLOCKS_PER_TASK
 from oddsmith.llm.batches import binary_array, binary_values, limit_batches, offsets_of, slices
 from oddsmith.llm.frames import doc_id, valid_text
-from oddsmith.llm.tokens import Vocabulary
+from oddsmith.llm.tokens import Encoder, Vocabulary
 from oddsmith.storage import materialize, scratch_tables
 
 # An n-gram is one long that holds its token ids, the newest in the lowest bits.
@@ -35,17 +38,24 @@ BLOCK_TOKENS = 6 * 2**20
 # A task hands on its partial counts when it holds this many n-grams.
 MAX_PARTIAL_GRAMS = 2**20
 
-_MODELS = ("target", "background")
+_BACKGROUND = "background"
 _SCORES_SCHEMA = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 
 def cross_entropy_difference(
-    docs: DataFrame, target: DataFrame, tokenizer_path: str, order: int = 2, discount: float = 0.7
+    docs: DataFrame,
+    target: DataFrame,
+    tokenizer_path: str,
+    order: int = 2,
+    discount: float = 0.7,
+    n_folds: int = 5,
 ) -> DataFrame:
     """Score each document by how much more it resembles the ``target`` texts than the corpus.
 
     Returns ``doc_id``, ``n_tokens``, each model's mean loss per token in bits, and ``score``, the
-    target's loss minus the background's. Lower means closer to the target.
+    target's loss minus the background's. Lower means closer to the target. A text's fold follows
+    from its hash, so documents inside and outside the target can be ranked together. With
+    ``n_folds=1`` the whole target scores every text, which suits one that shares none with them.
 
     Every text ends with a predicted end mark, so a null or empty one has a single token and a
     finite score. Each row is counted and scored, also one with a null or repeated id, and equal
@@ -59,23 +69,31 @@ def cross_entropy_difference(
         raise ValueError(f"An n-gram holds 1 to {MAX_ORDER} ids of {TOKEN_BITS} bits.")
     if not 0 < discount <= 1:
         raise ValueError("The discount must be above 0 and at most 1.")
-    texts = docs.select(doc_id(), valid_text().alias("text"))
-    target = target.select(valid_text().alias("text"))
+    if n_folds < 1:
+        raise ValueError("Need at least one fold.")
+    fold = F.pmod(F.xxhash64("text"), F.lit(n_folds))
+    texts = docs.select(doc_id(), valid_text().alias("text")).withColumn("fold", fold)
+    target = target.select(valid_text().alias("text")).withColumn("fold", fold)
+    folds = [f"target_{number}" for number in range(n_folds)]
     with scratch_tables(spark, "n-grams") as keep:
-        partial = _count(texts, vocabulary, order, "background").unionByName(
-            _count(target, vocabulary, order, "target"), allowMissingColumns=True
-        )
-        counts = keep(partial.fillna(0).groupBy("gram").agg(*_sums()))
-        n_tokens = counts.agg(F.sum("background")).first()[0] or 0
-        losses = materialize(_losses(counts, order, discount, vocabulary.size + 1), "models")
+        whole = _count(texts.withColumn("fold", F.lit(0)), vocabulary, order, [_BACKGROUND])
+        partial = whole.unionByName(_count(target, vocabulary, order, folds), True).fillna(0)
+        counts = keep(partial.groupBy("gram").agg(*_sums([_BACKGROUND, *folds])))
+        n_tokens = counts.agg(F.sum(_BACKGROUND)).first()[0] or 0
+        if n_folds > 1:
+            in_target = sum(map(F.col, folds))
+            counts = counts.withColumns({name: in_target - F.col(name) for name in folds})
+        losses = _losses(counts, [_BACKGROUND, *folds], order, discount, vocabulary.size + 1)
+        losses = losses.select("gram", F.array(*folds).alias("by_fold"), _BACKGROUND)
+        losses = materialize(losses, "models")
     n_busy = BLOCKS_PER_TASK * spark.sparkContext.defaultParallelism
-    n_blocks = max(n_busy, math.ceil(n_tokens / BLOCK_TOKENS))
-    scores = _score(texts, losses, vocabulary, order, n_blocks)
+    blocks_per_fold = math.ceil(max(n_busy, n_tokens / BLOCK_TOKENS) / n_folds)
+    scores = _score(texts, losses, vocabulary, order, n_folds, blocks_per_fold)
     return scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _sums() -> list[Column]:
-    return [F.sum(model).alias(model) for model in _MODELS]
+def _sums(models: Sequence[str]) -> list[Column]:
+    return [F.sum(model).alias(model) for model in models]
 
 
 def _grams(ids: np.ndarray, offsets: np.ndarray, order: int, mark: int) -> np.ndarray:
@@ -90,30 +108,40 @@ def _grams(ids: np.ndarray, offsets: np.ndarray, order: int, mark: int) -> np.nd
     return grams
 
 
-def _count(texts: DataFrame, vocabulary: Vocabulary, order: int, model: str) -> DataFrame:
-    """Each task's own n-gram counts, in a column named after the model."""
+def _count(texts: DataFrame, vocabulary: Vocabulary, order: int, folds: Sequence[str]) -> DataFrame:
+    """Each task's own n-gram counts, in one named column for each ``fold`` of the texts."""
 
-    def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def summed(parts: list[pa.Table]) -> list[pa.RecordBatch]:
-            totals = pa.concat_tables(parts).group_by("gram", use_threads=False)
-            sums = totals.aggregate([("n", "sum")]).select(["gram", "n_sum"])
-            return sums.rename_columns(["gram", model]).to_batches()
+    def count_slice(batch: pa.RecordBatch, encoder: Encoder) -> pa.Table:
+        ids, offsets = encoder.encode(batch["text"])
+        grams = pc.dictionary_encode(_grams(ids, offsets, order, vocabulary.size))
+        n_grams, fold = len(grams.dictionary), batch["fold"].to_numpy().astype(np.int64)
+        cells = np.repeat(fold * n_grams, np.diff(offsets) + 1) + grams.indices.to_numpy()
+        counts = np.bincount(cells, minlength=len(folds) * n_grams).reshape(len(folds), n_grams)
+        return pa.table([grams.dictionary, *counts], names=["gram", *folds])
+
+    def summed(parts: list[pa.Table]) -> list[pa.RecordBatch]:
+        totals = pa.concat_tables(parts).group_by("gram", use_threads=False)
+        sums = totals.aggregate([(name, "sum") for name in folds])
+        return sums.rename_columns({f"{name}_sum": name for name in folds}).to_batches()
 
+    def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, parts = vocabulary.encoder(), []
         for batch in slices(batches):
-            found = pc.value_counts(_grams(*encoder.encode(batch["text"]), order, vocabulary.size))
-            parts.append(pa.table(found.flatten(), names=["gram", "n"]))
+            parts.append(count_slice(batch, encoder))
             if sum(map(len, parts)) > MAX_PARTIAL_GRAMS:
                 yield from summed(parts)
                 parts = []
         if parts:
             yield from summed(parts)
 
-    return texts.select("text").mapInArrow(count_task, f"gram bigint, {model} bigint")
+    schema = ", ".join(f"{name} bigint" for name in ["gram", *folds])
+    return texts.select("text", "fold").mapInArrow(count_task, schema)
 
 
-def _losses(counts: DataFrame, order: int, discount: float, n_symbols: int) -> DataFrame:
-    """Both models' loss in bits for each n-gram of the corpus, built up from the unigrams.
+def _losses(
+    counts: DataFrame, models: Sequence[str], order: int, discount: float, n_symbols: int
+) -> DataFrame:
+    """Each model's loss in bits for each n-gram of the corpus, built up from the unigrams.
 
     No join key has more rows than the vocabulary has tokens.
     """
@@ -130,24 +158,29 @@ def _losses(counts: DataFrame, order: int, discount: float, n_symbols: int) -> D
 
     shorter = None
     for length in range(1, order + 1):
-        grams = counts.groupBy(last(length).alias("gram")).agg(*_sums())
+        grams = counts.groupBy(last(length).alias("gram")).agg(*_sums(models))
         grams = grams.withColumn("context", F.shiftright("gram", TOKEN_BITS))
         contexts = grams.groupBy("context").agg(
-            *[F.sum(model).alias(f"{model}_total") for model in _MODELS],
-            *[F.count_if(F.col(model) > 0).alias(f"{model}_types") for model in _MODELS],
+            *[F.sum(model).alias(f"{model}_total") for model in models],
+            *[F.count_if(F.col(model) > 0).alias(f"{model}_types") for model in models],
         )
         known = grams.where(F.col("background") > 0).join(contexts, "context")
         if shorter is None:
-            known = known.withColumns({f"{model}_lower": F.lit(1 / n_symbols) for model in _MODELS})
+            known = known.withColumns({f"{model}_lower": F.lit(1 / n_symbols) for model in models})
         else:
-            lower = shorter.toDF("ending", *[f"{model}_lower" for model in _MODELS])
+            lower = shorter.toDF("ending", *[f"{model}_lower" for model in models])
             known = known.withColumn("ending", last(length - 1)).join(lower, "ending")
-        shorter = known.select("gram", *map(probability, _MODELS))
-    return shorter.select("gram", *[(-F.log2(model)).alias(f"{model}_loss") for model in _MODELS])
+        shorter = known.select("gram", *map(probability, models))
+    return shorter.select("gram", *[(-F.log2(model)).alias(model) for model in models])
 
 
 def _score(
-    texts: DataFrame, losses: DataFrame, vocabulary: Vocabulary, order: int, n_blocks: int
+    texts: DataFrame,
+    losses: DataFrame,
+    vocabulary: Vocabulary,
+    order: int,
+    n_folds: int,
+    blocks_per_fold: int,
 ) -> DataFrame:
     """Average the losses over each document. Its token ids are shuffled once, to its block."""
     dtype, mark = np.min_scalar_type(vocabulary.size), vocabulary.size
@@ -174,16 +207,24 @@ def _score(
         for batch, grams, n_tokens in grams_by_slice(block):
             places, starts = pc.index_in(grams, known).to_numpy(), offsets_of(n_tokens)[:-1]
             columns = {"doc_id": batch["doc_id"], "n_tokens": n_tokens}
-            for name in (f"{model}_loss" for model in _MODELS):
+            for name in ("target_loss", "background_loss"):
                 columns[name] = np.add.reduceat(entries[name].to_numpy()[places], starts) / n_tokens
             scored.append(pa.table(columns))
         return pa.concat_tables(scored)
 
     # Hashing the text too spreads rows without an id; hashing the id spreads copies of a text.
-    block_no = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block")
-    encoded = texts.select(block_no, "doc_id", "text").mapInArrow(
+    within_fold = F.pmod(F.xxhash64("doc_id", "text", "fold"), F.lit(blocks_per_fold))
+    block_no, n_blocks = n_folds * within_fold + F.col("fold"), n_folds * blocks_per_fold
+    encoded = texts.select(block_no.alias("block"), "doc_id", "text").mapInArrow(
         encode_task, "block bigint, doc_id bigint, ids binary"
     )
-    blocks = encoded.groupBy("block")
-    entries = blocks.applyInArrow(list_grams, "wanted_by bigint, gram bigint").join(losses, "gram")
-    return blocks.cogroup(entries.groupBy("wanted_by")).applyInArrow(score_block, _SCORES_SCHEMA)
+    blocks = encoded.repartition(n_blocks, "block").groupBy("block")
+    wanted = blocks.applyInArrow(list_grams, "wanted_by bigint, gram bigint")
+    entries = wanted.join(losses, "gram").select(
+        "wanted_by",
+        "gram",
+        F.get("by_fold", (F.col("wanted_by") % n_folds).cast("int")).alias("target_loss"),
+        F.col(_BACKGROUND).alias("background_loss"),
+    )
+    entries = entries.repartition(n_blocks, "wanted_by").groupBy("wanted_by")
+    return blocks.cogroup(entries).applyInArrow(score_block, _SCORES_SCHEMA)

@@ -7,6 +7,7 @@ The tables are ``documents``, ``labels`` (``doc_id``, ``quality``, ``toxic``), `
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +53,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's cross-entropy difference, with the documents labelled good as the target."""
+    """Each document's cross-entropy difference, with the documents labelled good as the target.
+
+    No document is scored by a target model that has seen its text, so its own label plays no part.
+    """
     docs = read_table(spark, data_dir, "documents")
     good = read_table(spark, data_dir, "labels").where(F.col("quality") == 1)
     good_ids = Lookup(good.select(F.col("doc_id").alias("key")).distinct())
@@ -68,13 +72,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def steps(component: Column) -> Column:
         scaled = 256 * component.cast("double")
-        # Unlike floor, this leaves NaN and the infinities for the search to set aside.
-        return F.rint(scaled) - (F.rint(scaled) > scaled).cast("int")
+        too_large = F.raise_error("A component has more steps than a long can hold.")
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(too_large)
 
-    table = read_table(spark, data_dir, "embeddings")
-    vectors = table.select("vec_id", F.transform("embedding", steps).alias("embedding"))
-    found = top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
-    return found.withColumn("score", F.col("score").try_cast("bigint"))
+    is_finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
+    in_steps = F.when(is_finite, F.transform("embedding", steps)).alias("embedding")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", in_steps)
+    return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,10 +132,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "payload_bytes": F.length("payload").cast("bigint"),
         "payload_digest": F.sha1("payload"),
     }
-    with scratch_folder(spark, "archives") as folder:
+    with scratch_folder(spark, "archives") as folder, scratch_tables(spark, "ranges") as keep:
         warc.write_archives(read_table(spark, data_dir, "pages"), folder)
-        records = warc.read_archives(spark, folder).withColumns(digests)
-        records = materialize(records.drop("payload", "target_uri", "captured_at"), "records")
+        records = warc.read_archives(spark, folder, summaries=digests, keep=keep)
+        records = materialize(records.drop("target_uri", "captured_at"), "records")
     return warc.resolve_revisits(records, list(digests)).select(
         "page_id", *digests, "record_type", "refers_to", "problem"
     )

@@ -1,34 +1,42 @@
 """Exact top-k search by inner product.
 
-Candidates are dealt into shards, each searched through a ball tree, and queries into blocks, so a
-task holds one shard and one block at most. Queries visit the shards in waves of growing size. After
-each wave their kth results so far go along with them, and the next shards prune against those.
+Candidates are shuffled once, into shards of bounded size, and each shard's ball tree is built once
+and stored. Queries are dealt into blocks of bounded size, which are broadcast to the stored shards.
+A block visits them in waves of growing size. After each wave the queries' kth results so far go
+along with them, so the next shards prune against those and send back only what beats them.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from oddsmith.llm.ball_tree import Ball, Search
-from oddsmith.llm.batches import runs
-from oddsmith.storage import materialize, scratch_tables
+from oddsmith.execution import run_concurrently
+from oddsmith.llm.ball_tree import MAX_SCORE, NO_ID, Ball, Search, no_score
+from oddsmith.llm.batches import limit_batches, runs
+from oddsmith.storage import scratch_folder, scratch_path, store
 
-# The size of a shard or a block of queries, as a matrix of doubles.
-GROUP_BYTES = 32 * 2**20
+# The size of a shard or a block of queries, as a matrix of 8-byte numbers.
+GROUP_BYTES = 16 * 2**20
 
 # Smaller shards are not worth a task of their own.
 MIN_SHARD_ROWS = 2_000
 
 WAVE_GROWTH = 16
+CONCURRENT_BLOCKS = 4
 
 _QUERIES_PER_SEARCH = 2_048
-_HITS_SCHEMA = "query_id bigint, vec_id bigint, score double"
+_TREE_PARTS = ("ids", "vectors", "sizes", "centres", "radii")
+_DTYPES = {"bigint": np.dtype("<i8"), "double": np.dtype("<f8")}
 
 
 def top_k(
@@ -37,8 +45,9 @@ def top_k(
     """Find each query's ``k`` candidates with the greatest inner product; all, if there are fewer.
 
     Both tables have an integer ``vec_id`` and an ``embedding``; other columns are ignored. Returns
-    ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id. Scores are
-    doubles, so those of whole-number vectors are exact up to 2**53.
+    ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id. If both hold
+    arrays of integers, scores are exact longs, and a result that no long can hold raises an
+    ``OverflowError``. Otherwise scores are doubles.
 
     A row takes no part if its id or vector is null, or a component is null or not finite. Of rows
     with the same id, the one with the smallest vector counts. Shorter vectors, also empty ones, are
@@ -46,106 +55,143 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    spark = queries.sparkSession
-    queries, n_queries, query_width = _usable(queries)
-    candidates, n_candidates, width = _usable(candidates)
-    width = max(1, width, query_width)
-    group_rows = max(1, GROUP_BYTES // (8 * width))
-    n_blocks = max(1, math.ceil(n_queries / group_rows))
-    n_busy = min(spark.sparkContext.defaultParallelism, n_candidates // MIN_SHARD_ROWS)
-    n_shards = max(1, n_busy, math.ceil(n_candidates / group_rows))
-
-    def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search(block, shard, width, k, skip_own_id)
-
-    shards = candidates.select(
-        _dealt("vec_id", n_shards).alias("shard"), _each(0, n_blocks).alias("block"), "*"
-    ).groupBy("shard", "block")
-    best = spark.createDataFrame([], f"{_HITS_SCHEMA}, rank int")
-    with scratch_tables(spark, "top-k") as keep:
-        for first, stop in _waves(n_shards):
-            bars = best.where(F.col("rank") == k).select(
-                F.col("query_id").alias("vec_id"),
-                F.col("score").alias("bar_score"),
-                F.col("vec_id").alias("bar_id"),
-            )
-            visits = queries.join(bars, "vec_id", "left").withColumn("step", _each(first, stop))
-            blocks = visits.select(
-                ((_dealt("vec_id", n_shards) + F.col("step")) % n_shards).alias("visited"),
-                _dealt("vec_id", n_blocks, seed=1).alias("query_block"),
-                F.col("vec_id").alias("query_id"),
-                F.col("embedding").alias("query"),
-                "bar_score",
-                "bar_id",
-            ).groupBy("visited", "query_block")
-            hits = blocks.cogroup(shards).applyInArrow(search_shard, _HITS_SCHEMA)
-            merged = _ranked(hits.unionByName(best.drop("rank")), k)
-            best = keep(merged) if stop < n_shards else materialize(merged, "neighbours")
-    return best.select("query_id", "rank", "vec_id", "score")
-
-
-def _usable(table: DataFrame) -> tuple[DataFrame, int, int]:
-    """The rows that take part, their number, and the length of the longest vector."""
+    spark, result_path = queries.sparkSession, scratch_path(queries.sparkSession, "neighbours")
+    limit_batches(spark)
+    components = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
+    kind = "bigint" if all(isinstance(each, IntegralType) for each in components) else "double"
+    with scratch_folder(spark, "top-k") as folder:
+        shards = _Shards.build(candidates, kind, f"{folder}/shards")
+        queries, n_queries, width = _usable(queries, kind)
+        n_blocks = _group_count(n_queries, width)
+        dealt = queries.withColumn("block", _dealt(n_blocks, seed=1)).repartition(n_blocks, "block")
+        dealt = dealt.withColumn("first_shard", _dealt(shards.n_shards))
+        dealt.write.partitionBy("block").parquet(f"{folder}/queries")
+        blocks = spark.read.schema(dealt.schema).parquet(f"{folder}/queries")
+
+        def search_block(number: int) -> DataFrame:
+            block, best = blocks.where(F.col("block") == number).toArrow(), None
+            for steps in _waves(shards.n_shards):
+                shared = spark.sparkContext.broadcast(_with_bars(block, best, k, kind))
+                hits = shards.search(shared, steps, k, skip_own_id)
+                hits = hits if best is None else hits.unionByName(best.drop("rank"))
+                is_last = steps.stop == shards.n_shards
+                parent = result_path if is_last else f"{folder}/wave-{steps.start}"
+                best = store(_ranked(hits, k), f"{parent}/{number}")
+                shared.destroy()
+            return best
+
+        schema = run_concurrently(spark, search_block, range(n_blocks), CONCURRENT_BLOCKS)[0].schema
+    found = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(result_path)
+    if kind == "bigint" and not found.where(F.abs("score") == MAX_SCORE).isEmpty():
+        raise OverflowError("An inner product among the results does not fit a long.")
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+@dataclass(frozen=True)
+class _Shards:
+    """A stored table of ``trees``, one row and one file for each shard that has vectors."""
+
+    trees: DataFrame
+    n_shards: int
+    width: int
+    kind: str
+
+    @classmethod
+    def build(cls, candidates: DataFrame, kind: str, path: str) -> _Shards:
+        spark = candidates.sparkSession
+        rows, n_rows, width = _usable(candidates, kind)
+        n_busy = min(spark.sparkContext.defaultParallelism, n_rows // MIN_SHARD_ROWS)
+        n_shards = max(n_busy, _group_count(n_rows, width))
+
+        def build_tree(shard: pa.Table) -> pa.Table:
+            tree = Ball.around(shard["vec_id"].to_numpy(), _matrix(shard["embedding"], width, kind))
+            parts = {name: [part] for name, part in zip(_TREE_PARTS, tree.to_bytes(), strict=True)}
+            return pa.table({"shard": shard["shard"][:1], **parts})
+
+        schema = ", ".join(["shard int", *[f"{name} binary" for name in _TREE_PARTS]])
+        dealt = rows.withColumn("shard", _dealt(n_shards)).repartition(n_shards, "shard")
+        trees = dealt.groupBy("shard").applyInArrow(build_tree, schema)
+        trees.write.option("maxRecordsPerFile", 1).parquet(path)
+        return cls(spark.read.schema(schema).parquet(path), n_shards, width, kind)
+
+    def search(self, block: Broadcast, steps: range, k: int, skip_own_id: bool) -> DataFrame:
+        """What beats the bars of a block's queries, in the shards some steps from their first."""
+        n_shards, width, kind = self.n_shards, self.width, self.kind
+
+        def search_shard(shard: dict) -> Iterator[pa.RecordBatch]:
+            tree = Ball.from_bytes([shard[name] for name in _TREE_PARTS], _DTYPES[kind])
+            step = (shard["shard"] - block.value["first_shard"].to_numpy()) % n_shards
+            visitors = block.value.filter((steps.start <= step) & (step < steps.stop))
+            for start in range(0, len(visitors), _QUERIES_PER_SEARCH):
+                part = visitors.slice(start, _QUERIES_PER_SEARCH)
+                query_ids = part["vec_id"].to_numpy()
+                vectors = _matrix(part["embedding"], width, kind)
+                bars = part["bar_score"].to_numpy(), part["bar_id"].to_numpy()
+                search = Search(vectors, query_ids if skip_own_id else None, *bars, k)
+                positions, ids, scores = search.run(tree)
+                # Adding zero turns -0.0 into 0.0.
+                columns = [query_ids[positions], ids, scores + 0]
+                yield pa.record_batch(columns, names=["query_id", "vec_id", "score"])
+
+        def search_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for shard in batch.to_pylist():
+                    yield from search_shard(shard)
+
+        return self.trees.mapInArrow(search_task, f"query_id bigint, vec_id bigint, score {kind}")
+
+
+def _usable(table: DataFrame, kind: str) -> tuple[DataFrame, int, int]:
+    """The rows that take part, their number, and the length of the longest vector; at least 1."""
     rows = table.select(
         F.col("vec_id").cast("bigint").alias("vec_id"),
-        F.col("embedding").cast("array<double>").alias("embedding"),
+        F.col("embedding").cast(f"array<{kind}>").alias("embedding"),
     )
-    is_finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
+    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
     rows = rows.where(F.col("vec_id").isNotNull() & is_finite)
     n_rows, n_ids, width = rows.agg(
         F.count("*"), F.count_distinct("vec_id"), F.max(F.size("embedding"))
     ).first()
     if n_ids < n_rows:
         rows = rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    return rows, n_ids, width or 0
+    return rows, n_ids, width or 1
 
 
-def _dealt(id_column: str, n_groups: int, seed: int = 0) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), id_column), F.lit(n_groups)).cast("int")
+def _group_count(n_rows: int, width: int) -> int:
+    """Into how many groups some vectors must be dealt, counting an id as one more component."""
+    return max(1, min(n_rows, math.ceil(8 * (width + 1) * n_rows / GROUP_BYTES)))
 
 
-def _each(first: int, stop: int) -> Column:
-    return F.explode(F.sequence(F.lit(first), F.lit(stop - 1)))
+def _dealt(n_groups: int, seed: int = 0) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(n_groups)).cast("int")
 
 
-def _waves(n_shards: int) -> Iterator[tuple[int, int]]:
+def _waves(n_shards: int) -> Iterator[range]:
     """Ranges of steps from a query's first shard."""
     first, stop = 0, 1
     while first < n_shards:
-        yield first, stop
+        yield range(first, stop)
         first, stop = stop, min(n_shards, stop * WAVE_GROWTH)
 
 
+def _with_bars(block: pa.Table, best: DataFrame | None, k: int, kind: str) -> pa.Table:
+    """Give each query its kth result so far, or one that everything beats."""
+    scores, ids = np.full(len(block), no_score(_DTYPES[kind])), np.full(len(block), NO_ID)
+    if best is not None:
+        bars = best.where(F.col("rank") == k).toArrow()
+        places = pc.index_in(bars["query_id"], block["vec_id"].combine_chunks()).to_numpy()
+        scores[places], ids[places] = bars["score"].to_numpy(), bars["vec_id"].to_numpy()
+    return block.append_column("bar_score", [scores]).append_column("bar_id", [ids])
+
+
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def _search(block: pa.Table, shard: pa.Table, width: int, k: int, skip_own_id: bool) -> pa.Table:
-    no_ids = np.empty(0, np.int64)
-    hits = [pa.table({"query_id": no_ids, "vec_id": no_ids, "score": np.empty(0)})]
-    if not block.num_rows or not shard.num_rows:
-        return hits[0]
-    tree = Ball.around(shard["vec_id"].to_numpy(), _matrix(shard["embedding"], width))
-    for start in range(0, block.num_rows, _QUERIES_PER_SEARCH):
-        part = block.slice(start, _QUERIES_PER_SEARCH)
-        query_ids = part["query_id"].to_numpy()
-        search = Search(
-            _matrix(part["query"], width),
-            query_ids if skip_own_id else None,
-            part["bar_score"].fill_null(-math.inf).to_numpy(),
-            part["bar_id"].fill_null(np.iinfo(np.int64).max).to_numpy(),
-            k,
-        )
-        positions, ids, scores = search.run(tree)
-        # Adding zero turns -0.0 into 0.0.
-        found = {"query_id": query_ids[positions], "vec_id": ids, "score": scores + 0.0}
-        hits.append(pa.table(found))
-    return pa.concat_tables(hits)
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    vectors = vectors.combine_chunks()
-    matrix = np.zeros((len(vectors), width))
+def _matrix(vectors: pa.ChunkedArray, width: int, kind: str) -> np.ndarray:
+    """Vectors padded to a width. Components beyond it would only meet zeros."""
+    vectors = pc.list_slice(vectors.combine_chunks(), 0, width)
+    matrix = np.zeros((len(vectors), width), _DTYPES[kind])
     matrix[runs(vectors.value_lengths().to_numpy())] = vectors.flatten().to_numpy()
     return matrix

@@ -3,21 +3,24 @@
 A record whose block is too long is stored as a first segment and ``continuation`` records, which
 may lie in any file and any order. The reader groups them by the id of their origin, orders them by
 segment number, verifies the total length, and only then decodes the HTTP message with its chunked
-framing. Only segments are shuffled; whole records are decoded where they are read.
+framing. Only segments are shuffled; whole records are decoded where they are read. Files are read
+by byte range, so a large one is shared among tasks.
 """
 
 from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import string
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import UTC, datetime
+from itertools import count
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,7 +31,8 @@ from oddsmith.llm import warc_format
 from oddsmith.llm.batches import SLICE_BYTES, limit_batches, slices
 from oddsmith.llm.frames import Lookup, without_repeats
 from oddsmith.llm.warc_format import Fields, FormatError, whole_number
-from oddsmith.storage import resolve, scratch_tables
+from oddsmith.llm.warc_ranges import RangeReader, can_open, open_archive
+from oddsmith.storage import Keep, materialize, resolve, scratch_tables
 
 RECORDS_SCHEMA = (
     "record_id string, record_type string, page_id bigint, target_uri string, captured_at string, "
@@ -40,7 +44,11 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-di
 # An extension field that carries the page's id through an archive.
 PAGE_ID_FIELD = "Page-ID"
 
-_SEGMENTS_SCHEMA = "origin string, number bigint, fields map<string, string>, block binary"
+_RANGE_ROWS_SCHEMA = (
+    f"{RECORDS_SCHEMA}, "
+    "segment struct<origin string, number bigint, fields map<string, string>, block binary>, "
+    "range struct<path string, start bigint, stop bigint>, began bigint, ended bigint"
+)
 
 
 def write_archives(
@@ -89,37 +97,55 @@ def write_archives(
             F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n")
         )
         originals = Lookup(groups.where(F.col("key").isNotNull() & (F.col("n") > 1)), keep)
-        marked = originals.extend(pages, content, lambda entry: {"original": entry["original"]})
+        marked = originals.extend(
+            pages, content, lambda entry: {"original": entry["original"]}, few_match=True
+        )
         members = marked.mapInArrow(format_task, "member binary").selectExpr("string(member)")
         writer = members.write.option("maxRecordsPerFile", records_per_file)
         writer.text(path, compression="none", lineSep="\0")
     _name_as_archives(pages.sparkSession, path)
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(
+    spark: SparkSession,
+    path: str,
+    summaries: Mapping[str, Column] | None = None,
+    range_bytes: int = 64 * 2**20,
+    keep: Keep = materialize,
+) -> DataFrame:
     """Read plain or gzip archives as one row per record, with its segments joined.
 
     ``payload`` is the decoded HTTP body, or the whole block of a record that holds no HTTP message.
-    It is null for a revisit; see ``resolve_revisits``. Damage is never dropped silently: a record
-    with missing or conflicting segments, a wrong total length, broken framing or a wrong digest has
-    a null payload and names its ``problem``. So does one row for the unreadable rest of a file.
-    Segments that were stored twice count once. A task holds one compressed file at a time.
+    It is null for a revisit; see ``resolve_revisits``. The files are read once, and the records are
+    stored with ``keep``. If only some ``summaries`` of each ``payload`` are needed, name them: they
+    take its place before anything is stored.
+
+    Damage is never dropped silently. A record with missing or conflicting segments, a wrong total
+    length, broken framing or a wrong digest has a null payload and names its ``problem``. So does
+    one row for each unreadable stretch of a file, after which reading goes on at the next sound
+    record. Segments that were stored twice count once.
+
+    A task streams ``range_bytes`` of a file and holds one record at a time. Only on a file system
+    that Arrow cannot open does Spark hand it each file whole, which limits files to 2 GB.
     """
     limit_batches(spark)
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    whole = _map_rows(files, _whole_records, RECORDS_SCHEMA)
-    groups = (
-        _map_rows(files, _segments, _SEGMENTS_SCHEMA)
-        .groupBy("origin")
-        .agg(F.collect_list(F.struct("number", "fields", "block")).alias("segments"))
+
+    def summarised(rows: DataFrame) -> DataFrame:
+        return rows if summaries is None else rows.withColumns(dict(summaries)).drop("payload")
+
+    rows = _read_ranges(_ranges(spark, path, range_bytes), lambda found: keep(summarised(found)))
+    segments = rows.where(F.col("segment").isNotNull()).select("segment.*")
+    groups = segments.groupBy("origin").agg(
+        F.collect_list(F.struct("number", "fields", "block")).alias("segments")
     )
-    return whole.unionByName(_map_rows(groups, _reassembled, RECORDS_SCHEMA))
+    joined = summarised(_map_rows(groups, _reassembled, RECORDS_SCHEMA))
+    return rows.where(F.col("segment").isNull()).select(joined.columns).union(joined)
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
     """Give each revisit some columns of the record it refers to, and its page id as ``refers_to``.
 
-    They are null if that record is not among the rows. ``records`` is read three times.
+    They are null if that record is not among the rows. ``records`` is read several times.
     """
     wanted = records.select(F.col("refers_to_record").alias("key")).dropna().distinct()
     with scratch_tables(records.sparkSession, "revisits") as keep:
@@ -135,6 +161,7 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
             "refers_to": entry["page_id"],
             **{n: F.when(is_revisit, entry["fields"][n]).otherwise(column(n)) for n in columns},
         },
+        few_match=True,
     )
 
 
@@ -228,25 +255,68 @@ def _map_rows(rows: DataFrame, expand: Callable[..., Iterable[dict]], schema: st
     return rows.mapInArrow(task, schema)
 
 
-def _whole_records(path: str, archive: bytes) -> Iterator[dict]:
-    try:
-        for fields, block in warc_format.parse_records(archive):
-            if "warc-segment-number" not in fields:
-                yield _decoded(fields, block)
-    except FormatError as error:
-        yield {"problem": f"{error} in {path}"}
+def _ranges(spark: SparkSession, path: str, range_bytes: int) -> DataFrame:
+    """The arguments of ``_range_rows`` for all files, spread over tasks."""
+    files, no_number = spark.read.format("binaryFile").load(path), F.lit(None).cast("bigint")
+    some_file, n_bytes = files.agg(F.min("path"), F.sum("length")).first()
+    if not (some_file and can_open(some_file)):
+        whole = F.struct("path", F.lit(0).cast("bigint").alias("start"), files.length.alias("stop"))
+        return files.select(whole.alias("range"), no_number.alias("known_start"), "content")
+    starts = F.sequence(F.lit(0), F.greatest(files.length - 1, F.lit(0)), F.lit(range_bytes))
+    stop = F.least(F.col("start") + range_bytes, "length").alias("stop")
+    ranges = files.withColumn("start", F.explode(starts)).select(
+        F.struct("path", "start", stop).alias("range"), no_number.alias("known_start")
+    )
+    return ranges.repartition(max(spark.sparkContext.defaultParallelism, n_bytes // range_bytes))
 
 
-def _segments(path: str, archive: bytes) -> Iterator[dict]:
-    try:
-        for fields, block in warc_format.parse_records(archive):
-            if "warc-segment-number" in fields:
-                origin = fields.get("warc-segment-origin-id") or fields.get("warc-record-id", path)
-                number = whole_number(fields["warc-segment-number"])
-                yield {"origin": origin, "number": number, "fields": fields, "block": block}
-    except FormatError:
-        # The pass for whole records reports the damage.
-        return
+def _read_ranges(ranges: DataFrame, keep: Keep) -> DataFrame:
+    """The records and segments that reading each file from its beginning would give.
+
+    A task has to guess where its range's first unit starts, and an archive inside a payload can
+    mislead it. So the guess is checked against where the ranges before it ended, and the rare range
+    that guessed wrong is read again from there.
+    """
+    before = Window.partitionBy("range.path").orderBy("range.start")
+    reached = F.max("last.ended").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    known_start = F.least(F.coalesce(reached, F.lit(0)), "range.stop")
+    rows = None
+    for attempt in count():
+        found = keep(_map_rows(ranges, _range_rows, _RANGE_ROWS_SCHEMA))
+        found = found.withColumn("attempt", F.lit(attempt))
+        rows = found if rows is None else rows.union(found)
+        reports = rows.dropna(subset="ended").groupBy("range")
+        latest = reports.agg(F.max(F.struct("attempt", "began", "ended")).alias("last"))
+        checked = latest.withColumn("known_start", known_start)
+        ranges = checked.where(F.col("last.began") != F.col("known_start")).drop("last")
+        if not (n_wrong := ranges.count()):
+            break
+        ranges = ranges.repartition(min(n_wrong, rows.sparkSession.sparkContext.defaultParallelism))
+    if attempt:
+        rows = rows.join(latest.select("range", "last.attempt"), ["range", "attempt"], "semi")
+    return rows.where(F.col("ended").isNull())
+
+
+def _range_rows(own: dict, known_start: int | None, content: bytes | None = None) -> Iterator[dict]:
+    """A row per record, segment and problem of a range, and one on where it began and ended."""
+    path, start, stop = own["path"], own["start"], own["stop"]
+    with open_archive(path) if content is None else io.BytesIO(content) as file:
+        reader = RangeReader(file, path)
+        began = (start and reader.find_unit(start, stop)) if known_start is None else known_start
+        for found in reader.read(began, stop):
+            if isinstance(found, FormatError):
+                yield {"range": own, "problem": f"{found} of {path}"}
+            elif "warc-segment-number" in found[0]:
+                yield {"range": own, "segment": _segment(*found, path)}
+            else:
+                yield {"range": own, **_decoded(*found)}
+        yield {"range": own, "began": began, "ended": reader.position}
+
+
+def _segment(fields: Fields, block: bytes, path: str) -> dict:
+    origin = fields.get("warc-segment-origin-id") or fields.get("warc-record-id", path)
+    number = whole_number(fields["warc-segment-number"])
+    return {"origin": origin, "number": number, "fields": fields, "block": block}
 
 
 def _reassembled(origin: str, segments: list[dict]) -> Iterator[dict]:

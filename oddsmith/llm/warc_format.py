@@ -3,16 +3,11 @@
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
-import io
 import re
-import zlib
-from collections.abc import Iterator, Mapping
-from typing import BinaryIO
+from collections.abc import Mapping
 
 CRLF = b"\r\n"
-GZIP_MAGIC = b"\x1f\x8b"
 
 # The status line and header fields of a chunked HTML response.
 HTTP_HEAD = (
@@ -21,7 +16,7 @@ HTTP_HEAD = (
     b"Transfer-Encoding: chunked\r\n\r\n"
 )
 
-_END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
+END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r?\n")
 _LINE_END = re.compile(rb"\r?\n")
 
@@ -60,9 +55,9 @@ def unchunked(body: bytes) -> bytes:
 
 def http_payload(message: bytes) -> bytes:
     """The body of an HTTP message, without its transfer coding."""
-    if not (blank_line := _END_OF_HEAD.search(message)):
+    if not (blank_line := END_OF_HEAD.search(message)):
         raise FormatError("no end of the HTTP header")
-    fields = _fields(message[: blank_line.start()].splitlines()[1:])
+    fields = parse_fields(message[: blank_line.start()].splitlines()[1:])
     body = message[blank_line.end() :]
     return unchunked(body) if "chunked" in fields.get("transfer-encoding", "").lower() else body
 
@@ -74,42 +69,13 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return head.encode() + 2 * CRLF + block + 2 * CRLF
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[Fields, bytes]]:
-    """Yield the fields, by lower-case name, and the block of each record in a file."""
-    stream: BinaryIO = io.BytesIO(archive)
-    if archive.startswith(GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
-    try:
-        for version in filter(bytes.strip, stream):
-            if not version.startswith(b"WARC/"):
-                raise FormatError("no record starts here")
-            fields = _fields(list(iter(lambda: stream.readline().rstrip(CRLF), b"")))
-            length = whole_number(fields.get("content-length"))
-            if length is None or len(block := _read(stream, length)) < length:
-                raise FormatError("truncated record")
-            yield fields, block
-    except (OSError, EOFError, zlib.error) as error:
-        raise FormatError("broken compression") from error
-
-
 def whole_number(value: str | None) -> int | None:
     """A field's value as a number that fits a long; ``None`` if it is no such thing."""
     is_number = value is not None and re.fullmatch(r"-?[0-9]{1,19}", value)
     return int(value) if is_number and -(2**63) <= int(value) < 2**63 else None
 
 
-def _read(stream: BinaryIO, length: int) -> bytes:
-    """Read in steps, so that a false length allocates no more than the file holds."""
-    if length < 0:
-        raise FormatError("negative length")
-    parts = []
-    while length and (part := stream.read(min(length, 2**24))):
-        parts.append(part)
-        length -= len(part)
-    return b"".join(parts)
-
-
-def _fields(lines: list[bytes]) -> Fields:
+def parse_fields(lines: list[bytes]) -> Fields:
     """Parse header lines; one that starts with white space continues the one before."""
     unfolded = re.sub(r"\n[ \t]+", " ", b"\n".join(lines).decode(errors="replace"))
     pairs = (line.partition(":") for line in unfolded.split("\n"))

@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 from statistics import fmean
 
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from oddsmith.llm import queries
@@ -46,21 +48,53 @@ class PlainModel:
         return (max(seen[gram[-1]] - 0.7, 0) + 0.7 * len(seen) * lower) / total
 
 
+def plain_scores(documents: list, target: list, order: int, n_folds: int) -> list:
+    def fold(text: str | None) -> int:
+        return int.from_bytes(xxhash.xxh64(text or "", 42).digest(), signed=True) % n_folds
+
+    background = PlainModel([text for _, text in documents], order)
+    targets = [
+        PlainModel([text for text in target if n_folds == 1 or fold(text) != own], order)
+        for own in range(n_folds)
+    ]
+    scores = []
+    for doc_id, text in documents:
+        ours, theirs = targets[fold(text)].loss(text), background.loss(text)
+        scores.append((doc_id, len(background.grams(text)), ours, theirs, ours - theirs))
+    return scores
+
+
 @pytest.mark.parametrize(
-    ("order", "target"),
-    [(1, [prose(1, 200)]), (2, []), (3, [prose(6, 40), None, "Words that the corpus lacks."])],
+    ("order", "n_folds", "target"),
+    [
+        (1, 1, [prose(1, 200)]),
+        (2, 1, []),
+        (3, 1, [prose(6, 40), None, "Words that the corpus lacks."]),
+        (3, 3, [*(prose(seed, 40) for seed in range(9)), None, "Words that the corpus lacks."]),
+    ],
 )
-def test_scores_equal_those_of_plain_models(spark, monkeypatch, order, target):
+def test_scores_equal_those_of_plain_models(spark, monkeypatch, order, n_folds, target):
     monkeypatch.setattr("oddsmith.llm.lm_scoring.MAX_PARTIAL_GRAMS", 10)
-    documents = odd_documents()
-    models = PlainModel(target, order), PlainModel([text for _, text in documents], order)
-    expected = []
-    for doc_id, text in documents:
-        ours, theirs = (model.loss(text) for model in models)
-        expected.append((doc_id, len(models[0].grams(text)), ours, theirs, ours - theirs))
     target_texts = corpus(spark, enumerate(target)).select("text")
-    found = cross_entropy_difference(odd_corpus(spark), target_texts, word_tokenizer(), order)
-    assert_same_rows(found, expected)
+    found = cross_entropy_difference(
+        odd_corpus(spark), target_texts, word_tokenizer(), order, n_folds=n_folds
+    )
+    assert_same_rows(found, plain_scores(odd_documents(), target, order, n_folds))
+
+
+def test_the_querys_scores_equal_those_of_plain_bigram_models(spark, small_dir):
+    docs, labels = (read_table(spark, small_dir, name) for name in ("documents", "labels"))
+    good = [row.text for row in docs.join(labels.where("quality = 1"), "doc_id").collect()]
+    expected = plain_scores(docs.select("doc_id", "text").collect(), good, order=2, n_folds=5)
+    assert_same_rows(queries.target_likeness(spark, small_dir), expected)
+
+
+def test_labels_drawn_by_a_coin_cannot_be_told_apart(spark, medium_dir):
+    docs = read_table(spark, medium_dir, "documents")
+    docs = docs.withColumn("heads", F.pmod(F.xxhash64("doc_id"), F.lit(2)))
+    scores = cross_entropy_difference(docs, docs.where("heads = 1"), word_tokenizer())
+    rows = scores.join(docs.select("doc_id", "heads"), "doc_id").collect()
+    assert 0.44 < roc_area([-row.score for row in rows], [row.heads for row in rows]) < 0.56
 
 
 def test_an_empty_corpus_gives_no_rows(spark):
@@ -68,7 +102,7 @@ def test_an_empty_corpus_gives_no_rows(spark):
     assert cross_entropy_difference(docs.limit(0), docs, word_tokenizer()).count() == 0
 
 
-def test_good_documents_lie_closer_to_the_target_than_junk(spark, medium_dir):
+def test_good_documents_that_the_target_model_never_saw_lie_closer_than_junk(spark, medium_dir):
     scores = queries.target_likeness(spark, medium_dir)
     assert scores.count() == read_table(spark, medium_dir, "documents").count()
     rows = scores.join(read_table(spark, medium_dir, "labels"), "doc_id").collect()

@@ -21,7 +21,7 @@ def plain_top_k(asked: dict, vectors: dict, k: int) -> list[tuple]:
     rows = []
     for query_id, query in asked.items():
         scores = [
-            (-float(sum(a * b for a, b in zip(query, vector))), vec_id)
+            (-sum(a * b for a, b in zip(query, vector)), vec_id)
             for vec_id, vector in vectors.items()
             if vec_id != query_id
         ]
@@ -31,6 +31,14 @@ def plain_top_k(asked: dict, vectors: dict, k: int) -> list[tuple]:
 
 
 def test_many_shards_blocks_and_waves_find_the_exact_neighbours(spark, monkeypatch):
+    built, to_bytes = spark.sparkContext.accumulator(0), Ball.to_bytes
+
+    def counting(tree: Ball) -> list[bytes]:
+        parts = to_bytes(tree)
+        built.add(len(parts[0]) // 8)
+        return parts
+
+    monkeypatch.setattr(Ball, "to_bytes", counting)
     monkeypatch.setattr("oddsmith.llm.top_k.GROUP_BYTES", 8 * 4 * 25)
     monkeypatch.setattr("oddsmith.llm.top_k.WAVE_GROWTH", 5)
     monkeypatch.setattr("oddsmith.llm.ball_tree.LEAF_SIZE", 3)
@@ -42,6 +50,38 @@ def test_many_shards_blocks_and_waves_find_the_exact_neighbours(spark, monkeypat
     asked = {vec_id: vector for vec_id, vector in vectors.items() if vec_id % 10 == 0}
     found = top_k(table.where("vec_id % 10 = 0"), table, 7)
     assert_same_rows(found, plain_top_k(asked, vectors, 7))
+    assert built.value == len(vectors), "each candidate goes into one tree, once"
+
+
+@pytest.mark.parametrize("size", [10, 2**28, 2**31 - 9])
+def test_integer_scores_are_exact_at_any_size(spark, monkeypatch, size):
+    monkeypatch.setattr("oddsmith.llm.top_k.GROUP_BYTES", 8 * 4 * 40)
+    monkeypatch.setattr("oddsmith.llm.ball_tree.LEAF_SIZE", 4)
+    rng = np.random.default_rng(size)
+    matrix = rng.integers(-4, 5, (150, 3)) + size * rng.integers(-1, 2, (150, 3)) * [1, 1, 0]
+    vectors = dict(enumerate(matrix.tolist()))
+    table = spark.createDataFrame(list(vectors.items()), "vec_id bigint, embedding array<bigint>")
+    asked = {vec_id: vectors[vec_id] for vec_id in range(20)}
+    assert_same_rows(top_k(table.where("vec_id < 20"), table, 5), plain_top_k(asked, vectors, 5))
+
+
+def test_only_a_result_that_no_long_holds_is_an_error(spark):
+    rows = [(0, [2**40]), (1, [3]), (2, [-(2**40)])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<bigint>")
+    assert top_k(table.where("vec_id = 0"), table, 1).collect() == [(0, 1, 1, 3 * 2**40)]
+    with pytest.raises(OverflowError):
+        top_k(table.where("vec_id = 0"), table, 2)
+
+
+def test_the_query_counts_whole_steps_beyond_the_precision_of_doubles(spark, tmp_path):
+    usable = {0: [1e6, 1 / 256], 1: [1e6, 0.0], 2: [1e6, 1 / 256], 3: [-0.001, 0.999], 50: [-2.5]}
+    rows = [*usable.items(), (4, [1e30, math.nan]), (5, [None, 1.0]), (100, None)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    steps = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, vector in usable.items()}
+    expected = plain_top_k({0: steps[0], 50: steps[50]}, steps, 5)
+    assert expected[0] == (0, 1, 2, 65_536_000_000_000_001)
+    assert_same_rows(queries.nearest_embeddings(spark, str(tmp_path)), expected)
 
 
 def test_the_tree_prunes_and_a_shared_kth_score_prunes_more():

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import base64
+import email
 import gzip
+import hashlib
+import io
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from http.client import HTTPResponse
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from oddsmith.llm import queries, queries_sql, warc_format
 from oddsmith.llm.warc import read_archives, resolve_revisits, write_archives
 from oddsmith.llm.warc_format import FormatError, chunked, format_record, unchunked
+from oddsmith.llm.warc_ranges import RangeReader
+from oddsmith.storage import materialize
 from tests.llm.corpora import bag, prose, with_clashing_columns
 from tests.support import assert_matches_sql
 
@@ -37,6 +46,22 @@ PAGES = [
 ]
 
 
+def plain_records(archive: bytes):
+    """The header fields and the block of each record, read with the standard library alone."""
+    while archive:
+        head, archive = archive.removeprefix(b"WARC/1.1\r\n").split(b"\r\n\r\n", 1)
+        fields = email.message_from_bytes(head)
+        length = int(fields["Content-Length"])
+        assert archive[length : length + 4] == b"\r\n\r\n" and not fields.defects
+        yield fields, archive[:length]
+        archive = archive[length + 4 :]
+
+
+def numbered(number: int, block: bytes | None = None) -> bytes:
+    """A made-up record."""
+    return format_record({"Page-ID": number}, block or prose(number, 90).encode())
+
+
 @settings(deadline=None)
 @given(st.binary(), st.integers(1, 20))
 def test_chunked_framing_round_trips(payload, chunk_bytes):
@@ -73,7 +98,90 @@ def test_odd_pages_round_trip_through_segments_in_many_files(spark, tmp_path):
     assert len(archives) > 6
     first_member = zlib.decompressobj(wbits=31).decompress(archives[0].read_bytes())
     assert first_member.startswith(b"WARC/1.1\r\n")
-    assert len(list(warc_format.parse_records(first_member))) == 1
+    assert len(list(plain_records(first_member))) == 1
+
+
+def test_an_independent_parser_reads_what_was_written(spark, tmp_path):
+    pages = spark.createDataFrame(PAGES, PAGES_SCHEMA).coalesce(2)
+    write_archives(pages, str(tmp_path / "out"), segment_bytes=9_000, chunk_bytes=90)
+    archives = b"".join(gzip.decompress(f.read_bytes()) for f in tmp_path.glob("out/*.warc.gz"))
+    heads, blocks = [], defaultdict(dict)
+    for fields, block in plain_records(archives):
+        origin = fields["WARC-Segment-Origin-ID"] or fields["WARC-Record-ID"]
+        blocks[origin][int(fields["WARC-Segment-Number"] or 1)] = block
+        heads += [fields] * (fields["WARC-Type"] != "continuation")
+    found = Counter()
+    for fields in heads:
+        segments = blocks[fields["WARC-Refers-To"] or fields["WARC-Record-ID"]]
+        message = io.BytesIO(b"".join(block for _, block in sorted(segments.items())))
+        response = HTTPResponse(SimpleNamespace(makefile=lambda _, own=message: own))
+        response.begin()
+        payload = response.read()
+        assert base64.b32decode(fields["WARC-Payload-Digest"][5:]) == hashlib.sha1(payload).digest()
+        found[fields["Page-ID"] and int(fields["Page-ID"]), payload.decode()] += 1
+    assert found == Counter({(page_id, html or "") for page_id, _, html in PAGES})
+
+
+@pytest.mark.parametrize("range_bytes", [700, 2**20, None])
+def test_one_bad_member_costs_one_record(spark, tmp_path, monkeypatch, range_bytes):
+    if range_bytes is None:
+        monkeypatch.setattr("oddsmith.llm.warc.can_open", lambda path: False)
+    members = [bytearray(gzip.compress(numbered(number))) for number in range(100)]
+    # Deliberate damage, made up for the test.
+    members[2][60] ^= 0x55
+    (tmp_path / "a b%.warc.gz").write_bytes(b"".join(members))
+    rows = read_archives(spark, str(tmp_path), range_bytes=range_bytes or 1).collect()
+    (problem,) = (row.problem for row in rows if row.problem)
+    start = len(members[0] + members[1])
+    assert problem.startswith(f"broken compression in bytes {start} to {start + len(members[2])} ")
+    assert sorted((row.page_id, row.payload.decode()) for row in rows if not row.problem) == [
+        (number, prose(number, 90)) for number in range(100) if number != 2
+    ]
+
+
+@pytest.mark.parametrize("name", ["a.warc", "a.warc.gz"])
+def test_damage_to_any_byte_spares_the_other_records(name):
+    pack = gzip.compress if name.endswith(".gz") else bytes
+    units = [pack(numbered(number, b"some payload")) for number in range(3)]
+    for damaged, unit in enumerate(units):
+        for place in range(len(unit)):
+            broken = unit[:place] + bytes([unit[place] ^ 1]) + unit[place + 1 :]
+            archive = b"".join([*units[:damaged], broken, *units[damaged + 1 :]])
+            found = RangeReader(io.BytesIO(archive), name).read(0, len(archive))
+            sound = [each for each in found if not isinstance(each, FormatError)]
+            ids = {fields.get("page-id") for fields, block in sound if block == b"some payload"}
+            assert ids >= {"0", "1", "2"} - {str(damaged)} and len(sound) <= 3
+
+
+@pytest.mark.parametrize("packing", ["plain", "stored", "one member", "members of 500 bytes"])
+def test_ranges_are_not_misled_by_archives_inside_payloads(spark, tmp_path, packing):
+    def pack(records: list[bytes]) -> bytes:
+        whole = b"".join(records)
+        parts = {
+            "stored": records,
+            "one member": [whole],
+            "members of 500 bytes": [whole[at : at + 500] for at in range(0, len(whole), 500)],
+        }
+        return b"".join(gzip.compress(p, 0) for p in parts[packing]) if packing in parts else whole
+
+    blocks = {number: prose(number, 60).encode() for number in range(12)}
+    blocks[4] = pack([numbered(number) for number in range(100, 104)])
+    (tmp_path / "nested").write_bytes(pack([numbered(*each) for each in blocks.items()]))
+    found = read_archives(spark, str(tmp_path), range_bytes=900).collect()
+    assert sorted((row.page_id, row.payload) for row in found) == list(blocks.items())
+
+
+def test_files_are_read_once_and_only_summaries_are_stored(spark, tmp_path):
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(gzip.compress(numbered(n)) for n in range(50)))
+    stored = []
+
+    def keep(table):
+        stored.append(table.columns)
+        return materialize(table)
+
+    found = read_archives(spark, str(tmp_path), {"size": F.length("payload")}, 1_000, keep)
+    assert bag(found, "page_id", "size") == {(n, len(prose(n, 90).encode())): 1 for n in range(50)}
+    assert len(stored) == 1 and "payload" not in stored[0] + found.columns
 
 
 def segmented(name: str, block: bytes, total: int | None = None) -> list[bytes]:
