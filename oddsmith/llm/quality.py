@@ -41,8 +41,8 @@ def fit_quality(
     ``max_examples`` of them or ``max_example_bytes`` of text.
 
     Null ids, other labels and ids with both labels are left out, and repeated rows count once.
-    Without an example of label 0, as with an empty table, every text scores 1; with nothing but
-    label 0, every text scores 0.
+    Without an example of label 0, as with an empty table, every text with a word scores 1; with
+    nothing but label 0, every text scores 0.
     """
     limit_batches(docs.sparkSession)
     verdicts = (
@@ -76,8 +76,8 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: LinearModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add each row's ``score``, the probability of label 1, and ``predicted``, 1 or 0.
 
-    Only the text is scored, so equal texts tie. A null or blank text has no features and scores by
-    the model's bias. All rows and columns are kept; an empty corpus gives no rows.
+    Only the text is scored, so equal texts tie. A null or blank text has nothing to learn from and
+    scores 0 under any model. All rows and columns are kept; an empty corpus gives no rows.
     """
     scored = docs.withColumn("score", _score(docs, model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -97,10 +97,12 @@ def _score(docs: DataFrame, model: LinearModel) -> Column:
 
     @F.arrow_udf("double")
     def quality(texts: pa.Array) -> pa.Array:
-        own = LinearModel(shared.value, bias)
-        parts = (texts.slice(*bounds) for bounds in slice_bounds(pc.binary_length(texts)))
-        margins = [own.margins(*ngram_indicators(part), len(part)) for part in parts]
-        return pa.array(nbsvm.sigmoid(np.concatenate(margins)))
+        own, scores = LinearModel(shared.value, bias), []
+        for start, n_texts in slice_bounds(pc.binary_length(texts)):
+            owner, features = ngram_indicators(texts.slice(start, n_texts))
+            has_words = np.bincount(owner, minlength=n_texts) > 0
+            scores.append(has_words * nbsvm.sigmoid(own.margins(owner, features, n_texts)))
+        return pa.array(np.concatenate(scores))
 
     return quality(valid_text())
 

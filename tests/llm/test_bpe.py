@@ -29,7 +29,8 @@ FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
 # Made-up fragments that normalisers and split patterns tend to disagree on.
 FRAGMENTS = [
-    *" \t\n\x0b\x1c\x85\xa0 　'\"<|>.,!7²aAzéÉßÿµİıΣςǅ̸́가漢🙂\x00",
+    *" \t\n\x0b\x1c\x85\xa0 　\x00̸́가Å",
+    *"'\"<|>.,!7²aAzéÉßÿµİıΣςǅ漢🙂",
     *"'s 'LL the ing <|endoftext|> <|ENDOFTEXT|> </w> \U0001e4d0 \U00010d50".split(),
 ]
 

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from oddsmith.sources.tables import read_table
 from oddsmith.storage import materialize
-from tests.llm.corpora import bag, corpus, odd_corpus, with_clashing_columns, word_tokenizer
+from tests.llm.corpora import bag, corpus, odd_corpus, prose, with_clashing_columns, word_tokenizer
 
 
 def test_each_stage_takes_effect_on_planted_documents(spark, small_dir, tmp_path):
@@ -61,5 +61,24 @@ def test_every_stage_takes_odd_rows_and_an_empty_table(spark, tmp_path):
             assert set(bag(table, "score", "kept", "n_entities")) <= {("theirs",) * 3}
         pieces = corpus_pipeline.pack_sequences(spark, table, str(tmp_path))
         assert bag(pieces.where("start = 0"), "doc_id") == bag(table, "doc_id")
-    survivors = [-(2**63), 1, 4, 5, 6, 8, 9, 9, None]
+    survivors = [-(2**63), 4, 5, 6, 8, 9, 9, None]
     assert bag(table, "doc_id") == Counter((doc_id,) for doc_id in survivors)
+
+
+def test_blank_texts_go_at_the_first_stage_whatever_the_model_has_learned(spark, tmp_path):
+    # Made-up texts. Either class in turn is the large one, which moves the model's bias.
+    texts = [prose(n, 40).upper() if n < 4 else prose(n, 40) for n in range(60)]
+    docs = corpus(spark, [*enumerate(texts), (-1, None), (-2, ""), (-3, " \n")])
+    for rare in (0, 1):
+        quality = F.when(F.col("doc_id") < 4, rare).otherwise(1 - rare)
+        labels = spark.range(60).toDF("doc_id").withColumn("quality", quality)
+        labels.write.parquet(str(tmp_path / f"{rare}/labels.parquet"))
+        kept = corpus_pipeline.filter_quality(spark, docs, str(tmp_path / str(rare))).collect()
+        assert kept and all(row.doc_id >= 0 for row in kept)
+
+
+def test_the_later_stages_take_blank_texts_too(spark, tmp_path):
+    blank = corpus(spark, [(1, None), (2, ""), (3, " \n")])
+    found = [stage(spark, blank, str(tmp_path)) for _, stage in corpus_pipeline.STAGES[1:]]
+    left = [sorted(row.doc_id for row in table.collect()) for table in found]
+    assert left == [[1, 3], [1], [1, 2, 3], [1, 2, 3]]

@@ -42,6 +42,29 @@ def test_a_texts_features_do_not_depend_on_its_neighbours():
         assert features[owner == position].tolist() == alone.tolist()
 
 
+def test_features_are_the_plain_n_grams_of_words_and_shapes():
+    def n_grams(text: str) -> set[tuple]:
+        words = text.split()
+        shapes = [
+            (w.islower(), w.isupper(), w.istitle(), any(map(str.isdigit, w)), w == before)
+            + ("" if w[-1].isalnum() else w[-1],)
+            for before, w in zip([None, *words], words)
+        ]
+        return {
+            (length, *symbols[max(0, stop - length) : stop])
+            for symbols, order in ((text.lower().split(), 2), (shapes, 5))
+            for length in range(1, order + 1)
+            for stop in range(1, len(words) + 1)
+        }
+
+    texts = ["One two two, 3 ONE one.", "two two, one", "One two", junk(1)[:40], junk(2)[:40]]
+    owner, features = ngram_indicators(pa.array(texts))
+    hashed = [set(features[owner == position].tolist()) for position in range(len(texts))]
+    plain = [n_grams(text) for text in texts]
+    ours, theirs = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert ours == theirs
+
+
 def test_dual_descent_reaches_the_least_hinge_loss(monkeypatch):
     monkeypatch.setattr(nbsvm, "TOLERANCE", 1e-7)
     monkeypatch.setattr(nbsvm, "MAX_EPOCHS", 5_000)
@@ -100,7 +123,7 @@ def test_every_odd_row_gets_a_score(spark, labelled):
     rows = scored.select("doc_id", "text", "score", "predicted").collect()
     assert Counter(row[:2] for row in rows) == Counter(odd_documents())
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
-    assert len({row.score for row in rows if not (row.text or "").strip()}) == 1
+    assert {row.score for row in rows if not (row.text or "").strip()} == {0.0}
 
 
 @pytest.mark.parametrize(
