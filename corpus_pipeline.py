@@ -4,9 +4,11 @@ Each stage is a function of the session, the documents that the stage before it
 of tables. All but the last return the columns that they were given. The filters come first, so
 personal data is searched for, and tokens are counted, only in the documents that stay.
 
-Null and empty texts pass through every stage as empty documents, and the two dedup stages leave one
-of them. Rows that agree in id and text become one, extra columns are handed on unchanged, and an
-empty table gives an empty result.
+The first stage drops null, empty and blank texts, whatever its model has learned. Given such texts,
+the later stages take them for documents like any other. Every stage reads texts whole, however long
+they are. A score equal to the threshold passes. Of equal or close texts the smallest id stays, with
+null last, and rows that agree in id and text become one. Extra columns are handed on unchanged, and
+an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from oddsmith.functions.columns import column, fresh_name
 from oddsmith.llm import exact_dedup, pii, quality, queries, simhash
 from oddsmith.sources.tables import read_table
-from oddsmith.storage import materialize, scratch_tables
+from oddsmith.storage import ScratchScope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -62,10 +64,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to shared storage for the next."""
-    *filters, (last_name, last_stage) = STAGES
+    """Apply the stages to ``documents``, writing each result to shared storage for the next.
+
+    A stage's own tables are released when it ends, and only the last result outlives the call.
+    """
+    *filters, (_, last_stage) = STAGES
     docs = read_table(spark, data_dir, "documents")
-    with scratch_tables(spark, "corpus") as keep:
+    with ScratchScope(spark) as whole_run:
         for _, stage in filters:
-            docs = keep(stage(spark, docs, data_dir))
-        return materialize(last_stage(spark, docs, data_dir), last_name)
+            with ScratchScope(spark) as own:
+                docs = own.export(stage(spark, docs, data_dir))
+        return whole_run.export(last_stage(spark, docs, data_dir))
