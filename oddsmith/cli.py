@@ -1,4 +1,4 @@
-"""The command line: train and predict, score with an earlier run's model, or profile."""
+"""The command line: profile, train and predict, and score with, extend or publish a model."""
 
 from __future__ import annotations
 
@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 
 from oddsmith.jobs.predict import (
     DEFAULT_ID,
+    DEFAULT_MODEL,
     DEFAULT_TARGET,
     score_files,
     stored_classes,
     stored_feature_types,
     train_and_predict,
 )
+from oddsmith.jobs.stored_runs import extend_run, publish_run
 from oddsmith.models.boosting import SEED, Settings
 from oddsmith.models.training_set import Resources
 from oddsmith.models.tuning import DEPTHS, STEP_SIZES, TREE_COUNTS
@@ -24,6 +26,7 @@ from oddsmith.operators.folds import N_FOLDS
 from oddsmith.operators.metrics import METRICS
 from oddsmith.operators.profile import profile_fields
 from oddsmith.sources.csv import read_fields
+from oddsmith.storage import ScratchScope
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -31,7 +34,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("oddsmith").setLevel(logging.INFO)
-    options.command(SparkSession.builder.appName("oddsmith").getOrCreate(), options)
+    spark = SparkSession.builder.appName("oddsmith").getOrCreate()
+    with ScratchScope(spark):
+        options.command(spark, options)
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -73,10 +78,31 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
         target=options.target,
         id_column=options.id_column,
         single_file=not options.many_files,
+        without_python=options.without_python,
     )
     print(options.output)
 
 
+def _extend(spark: SparkSession, options: argparse.Namespace) -> None:
+    folder = extend_run(
+        spark,
+        options.run_folder,
+        options.labelled,
+        options.output_base,
+        Settings(options.trees, options.depth, options.step),
+        options.patience,
+        options.seed,
+        Resources(n_partitions=options.partitions),
+        options.journal,
+    )
+    print(folder)
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    publish_run(spark, options.run_folder, options.output, options.name)
+    print(options.output)
+
+
 def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
     fields = read_fields(spark, options.files)
     profile_fields(fields).orderBy("ordinal").show(len(fields.columns))
@@ -112,9 +138,29 @@ def _parser() -> argparse.ArgumentParser:
 
     score = commands.add_parser("score", parents=[result], help="predict with a stored model")
     score.set_defaults(command=_score)
-    score.add_argument("run_folder", help="a folder that the train command wrote")
+    score.add_argument("run_folder", help="a folder that the train or extend command wrote")
     score.add_argument("unlabelled", help="CSV files to score")
     score.add_argument("output", help="a new folder for the result")
+    score.add_argument("--without-python", action="store_true", help="score inside the JVM")
+
+    extend = commands.add_parser("extend", help="grow further trees for a stored model")
+    extend.set_defaults(command=_extend)
+    extend.add_argument("run_folder", help="a folder that the train or extend command wrote")
+    extend.add_argument("labelled", help="CSV files with the run's features and target")
+    extend.add_argument("output_base", help="gets one folder per run")
+    extend.add_argument("--trees", type=int, default=Settings.max_iter, help="how many at most")
+    extend.add_argument("--depth", type=int, default=Settings.max_depth)
+    extend.add_argument("--step", type=float, default=Settings.step_size)
+    extend.add_argument("--patience", type=int, help="stop after so many trees without a gain")
+    extend.add_argument("--seed", type=int, default=SEED, help="draws the rows that are held out")
+    extend.add_argument("--journal", help="a folder of trees from which a stopped job resumes")
+    extend.add_argument("--partitions", type=int, help="tasks per fit; by default by its rows")
+
+    publish = commands.add_parser("publish", help="write a stored model as a SQL script")
+    publish.set_defaults(command=_publish)
+    publish.add_argument("run_folder", help="a folder that the train or extend command wrote")
+    publish.add_argument("output", help="a new folder for the script")
+    publish.add_argument("--name", default=DEFAULT_MODEL, help="the function is <name>_margin")
 
     profile = commands.add_parser("profile", help="report types, nulls and statistics")
     profile.set_defaults(command=_profile)

@@ -26,6 +26,12 @@ def prediction_of(margin: Column) -> Column:
     return (margin > 0).cast("double")
 
 
+def residual(margin: Column, label: Column) -> Column:
+    """What the next tree is fitted to, given a 0/1 label: twice the log loss's downward slope."""
+    sign = 2.0 * label - 1.0
+    return 4.0 * sign / (1.0 + F.exp(2.0 * sign * margin))
+
+
 def log_loss(margin: Column, label: Column) -> Column:
     """The negative logarithm of the probability given to a 0/1 label, safe from overflow."""
     exponent = (2.0 - 4.0 * label) * margin

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsmith.execution import small_frame
 from oddsmith.functions.columns import column
 from oddsmith.functions.fields import NUMERIC_TYPES
+from oddsmith.functions.scores import probability_of
 from oddsmith.models.boosting import SEED, Settings
-from oddsmith.models.scoring import probability
+from oddsmith.models.scoring import margin
 from oddsmith.models.training_set import Resources
+from oddsmith.models.tree_sql import margin_expression
 from oddsmith.models.trees import TreeModel, load_model, save_model
 from oddsmith.models.tuning import DEFAULT_GRID, Tuning, tune
 from oddsmith.operators.features import FeatureLayout, with_rejection
@@ -96,10 +98,7 @@ def train_and_predict(
     run = Run(folder, tuning, set_aside.count())
     log.info("Fitted %d rows and set %d aside", model.n_usable, run.n_set_aside)
 
-    save_model(spark, model.trees, DEFAULT_MODEL, f"{folder}/model")
-    slots = [(slot, *entry) for slot, entry in enumerate(feature_types.items())]
-    small_frame(spark, slots, _TYPES_SCHEMA).coalesce(1).write.parquet(f"{folder}/features")
-    model.classes.save(spark, f"{folder}/classes")
+    store_run_model(spark, folder, model.trees, feature_types, model.classes)
     tuning.report(spark).coalesce(1).write.parquet(f"{folder}/tuning")
     write_result(_result(cases, model.trees, id_column, target), run.output_path, single_file)
     return run
@@ -115,14 +114,26 @@ def score_files(
     target: str = DEFAULT_TARGET,
     id_column: str = DEFAULT_ID,
     single_file: bool = True,
+    without_python: bool = False,
 ) -> None:
     """Score CSV files with a model from a table of nodes, and write the result file.
 
     ``feature_types`` names the features and the CSV types that they had in training.
+    ``without_python`` evaluates the trees in the JVM, for executors that have no Python.
     """
     model = load_model(spark.read.parquet(model_path), model_name)
     cases = _cases_to_score(read_fields(spark, input_path), feature_types, id_column)
-    write_result(_result(cases, model, id_column, target), output_path, single_file)
+    write_result(_result(cases, model, id_column, target, without_python), output_path, single_file)
+
+
+def store_run_model(
+    spark: SparkSession, folder: str, model: TreeModel, types: Mapping[str, str], classes: Classes
+) -> None:
+    """Write a run's tables ``model``, ``features`` and ``classes``, which later jobs start from."""
+    save_model(spark, model, DEFAULT_MODEL, f"{folder}/model")
+    slots = [(slot, *entry) for slot, entry in enumerate(types.items())]
+    small_frame(spark, slots, _TYPES_SCHEMA).coalesce(1).write.parquet(f"{folder}/features")
+    classes.save(spark, f"{folder}/classes")
 
 
 def stored_feature_types(spark: SparkSession, run_folder: str) -> dict[str, str]:
@@ -136,12 +147,19 @@ def stored_classes(spark: SparkSession, run_folder: str) -> Classes:
     return Classes.load(spark, f"{run_folder}/classes")
 
 
+def lenient_types(types: Mapping[str, str]) -> dict[str, str]:
+    """The types to read later files with: any number will do for a numeric feature."""
+    return {name: "double" if kind in NUMERIC_TYPES else kind for name, kind in types.items()}
+
+
 def _cases_to_score(fields: DataFrame, types: Mapping[str, str], id_column: str) -> DataFrame:
-    """Find the features by name. Any number will do for a numeric one, and ids stay as written."""
-    lenient = {name: "double" if kind in NUMERIC_TYPES else kind for name, kind in types.items()}
-    return conform(fields, {id_column: "string", **lenient})
+    """Find the features by name. Ids stay as written."""
+    return conform(fields, {id_column: "string", **lenient_types(types)})
 
 
-def _result(cases: DataFrame, model: TreeModel, id_column: str, target: str) -> DataFrame:
+def _result(
+    cases: DataFrame, model: TreeModel, id_column: str, target: str, without_python: bool = False
+) -> DataFrame:
     layout = FeatureLayout.of(cases.schema, {id_column})
-    return cases.select(column(id_column), probability(model, layout).alias(target))
+    own = margin_expression(model, layout) if without_python else margin(model, layout)
+    return cases.select(column(id_column), probability_of(own).alias(target))

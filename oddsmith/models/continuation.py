@@ -2,34 +2,35 @@
 
 MLlib's boosting can neither start from a model nor be stopped from outside. Here the examples are a
 table of bins and margins in shared storage. MLlib fits one regression tree to the residuals of
-those margins, and one pass without a shuffle then adds the tree to them and measures the losses.
-A tree therefore costs the same however many came before it, lineage never grows, and a lost
-executor costs only a reread.
+those margins, and one pass without a shuffle then adds the tree to them. A tree therefore costs the
+same however many came before it, lineage never grows, and a lost executor costs only a reread. With
+a journal, even a lost application costs only one tree.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Collection, Iterator
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.execution import task_count
-from oddsmith.functions.scores import log_loss
+from oddsmith.functions.scores import log_loss, residual
 from oddsmith.models.binning import bin_examples
 from oddsmith.models.boosting import SEED, Coding, Settings
 from oddsmith.models.scoring import margin
 from oddsmith.models.training_set import Resources, TrainingSet, staged, usable_examples
 from oddsmith.models.tree_sql import tree_sql
-from oddsmith.models.trees import Node, TreeModel
+from oddsmith.models.trees import Node, TreeModel, load_model
 from oddsmith.operators.features import FeatureLayout
 from oddsmith.operators.labels import Classes
-from oddsmith.storage import StagedTable, scratch_folder, store
+from oddsmith.storage import StagedTable, finished_folders, new_version, scratch_folder, store
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,7 @@ def extend(
     settings: Settings = Settings(),
     exclude: Collection[str] = ("id",),
     resources: Resources = Resources(),
+    journal_path: str | None = None,
 ) -> TreeModel:
     """Add ``settings.max_iter`` trees to a model of ``classes.positive``, fitted on a table.
 
@@ -59,7 +61,7 @@ def extend(
     layout = FeatureLayout.of(frame.schema, {classes.target, *exclude})
     with (
         staged(usable_examples(frame, layout, classes), layout, resources) as training,
-        boosting_steps(training, settings, start=model) as steps,
+        boosting_steps(training, settings, None, model, journal_path) as steps,
     ):
         return TreeModel(model.trees | {step.tree_no: step.tree for step in steps})
 
@@ -70,16 +72,32 @@ def boosting_steps(
     settings: Settings,
     held_out: int | None = None,
     start: TreeModel = TreeModel({}),
+    journal_path: str | None = None,
 ) -> Iterator[Iterator[Step]]:
     """Yield up to ``settings.max_iter`` steps, each of which is grown only when it is asked for.
 
     The trees are fitted on the examples outside a fold, and follow those of ``start``. As in
     ``fit_trees``, a model's very first tree fits the labels themselves and has full weight. At most
     two tables of margins exist at a time, and none after the block.
+
+    With a ``journal_path``, each step is recorded there before it is handed out. A later call with
+    the same examples, start, depth and step size reads those steps instead of growing them.
     """
-    with ExitStack() as margins:
-        has_examples = training.size(held_out) and settings.max_iter > 0
-        yield _steps(training, settings, held_out, start, margins) if has_examples else iter(())
+    spark = training.rows.sparkSession
+
+    def resumed(margins: ExitStack) -> Iterator[Step]:
+        task = training.fingerprint, held_out, start, settings.max_depth, settings.step_size
+        folder = f"{journal_path}/{hashlib.sha256(repr(task).encode()).hexdigest()[:32]}"
+        known = _recorded(spark, folder)[: settings.max_iter]
+        yield from known
+        so_far = TreeModel(start.trees | {step.tree_no: step.tree for step in known})
+        rest = replace(settings, max_iter=settings.max_iter - len(known))
+        for step in _steps(training, rest, held_out, so_far, margins):
+            _record(spark, step, folder)
+            yield step
+
+    with ExitStack() as owner:
+        yield resumed(owner) if journal_path else _steps(training, settings, held_out, start, owner)
 
 
 def _steps(
@@ -89,6 +107,8 @@ def _steps(
     start: TreeModel,
     margins: ExitStack,
 ) -> Iterator[Step]:
+    if not training.size(held_out) or settings.max_iter < 1:
+        return
     spark, coding = training.rows.sparkSession, Coding(training, held_out)
     n_parts = training.resources.n_partitions or task_count(spark, training.size())
     rows = margins.enter_context(StagedTable(_first_margins(training, coding, start), n_parts))
@@ -99,21 +119,18 @@ def _steps(
         cacheNodeIds=training.resources.cache_node_ids,
         seed=SEED,
     )
-    sign, loss = 2 * F.col("label") - 1, log_loss(F.col("margin"), F.col("label"))
-    residual = 4 * sign / (1 + F.exp(2 * sign * F.col("margin")))
-    sides = {"train_loss": ~is_held_out, "held_out_loss": is_held_out}
-    losses = [F.avg(F.when(side, loss)).alias(name) for name, side in sides.items()]
+    label, so_far = F.col("label"), F.col("margin")
+    losses = [F.avg(F.when(side, log_loss(so_far, label))) for side in (~is_held_out, is_held_out)]
 
     first_no = max(start.trees, default=0) + 1
     for tree_no in range(first_no, first_no + settings.max_iter):
         is_first = tree_no == first_no and not start.trees
-        target, weight = (sign, 1.0) if is_first else (residual, settings.step_size)
+        target = 2 * label - 1 if is_first else residual(so_far, label)
         examples = rows.where(~is_held_out).select(target.alias("label"), coding.vector())
-        tree = coding.lift(_nodes(spark, regressor.fit(examples)), weight)
-        measured = Observation()
-        updated = rows.withColumn("margin", F.col("margin") + _value(tree, coding))
-        rows = _replace(margins, updated.observe(measured, *losses))
-        yield Step(tree_no, tree, **measured.get)
+        fitted = regressor.fit(examples)
+        tree = coding.lift(_nodes(spark, fitted), 1.0 if is_first else settings.step_size)
+        rows = _replace(margins, rows.withColumn("margin", so_far + _value(tree, coding)))
+        yield Step(tree_no, tree, *rows.agg(*losses).first())
 
 
 def _first_margins(training: TrainingSet, coding: Coding, start: TreeModel) -> DataFrame:
@@ -137,6 +154,22 @@ def _replace(owner: ExitStack, rows: DataFrame) -> DataFrame:
     return stored
 
 
+def _record(spark: SparkSession, step: Step, folder: str) -> None:
+    losses = F.lit([step.train_loss, step.held_out_loss])
+    nodes = TreeModel({step.tree_no: step.tree}).to_frame(spark).withColumn("losses", losses)
+    nodes.coalesce(1).write.parquet(new_version(folder, step.tree_no))
+
+
+def _recorded(spark: SparkSession, folder: str) -> list[Step]:
+    """The steps that were written in full, in their order."""
+    if not (paths := finished_folders(spark, f"{folder}/*")):
+        return []
+    nodes = spark.read.parquet(*paths).withColumn("model_name", F.lit("journal"))
+    losses = dict(nodes.where(F.col("node_no") == 1).select("tree_no", "losses").collect())
+    trees = load_model(nodes, "journal").trees
+    return [Step(tree_no, tree, *losses[tree_no]) for tree_no, tree in trees.items()]
+
+
 def _nodes(spark: SparkSession, fitted: DecisionTreeRegressionModel) -> dict[int, Row]:
     """A tree's nodes by id, in the form that MLlib saves. Saving each tree is far slower."""
     nodes, ids, listed = {}, count(), spark._jvm.java.util.Arrays.toString

@@ -64,6 +64,19 @@ def test_without_usable_rows_nothing_is_added_and_one_row_gives_a_leaf(spark, co
     assert [list(tree) for tree in model.trees.values()][3:] == [[1]] * n_added
 
 
+def test_a_journal_spares_every_tree_that_was_finished(spark, tmp_path, trees_grown):
+    table, start = made_up.cases(spark, 80), random_model(4, 2)
+
+    def extended(rows, n_trees: int) -> TreeModel:
+        return extend(start, rows, CLASSES, Settings(n_trees, 2), journal_path=str(tmp_path))
+
+    first, resumed = extended(table, 1), extended(table.repartition(3), 2)
+    assert resumed.first(4) == first == extended(table, 1) and len(trees_grown) == 2
+    rows = table.where("id >= 0").collect()
+    assert_added_by_definition(resumed, start, rows, [row.y == "yes" for row in rows])
+    assert extended(table.where("id > 9"), 1) != first and len(trees_grown) == 3
+
+
 def test_steps_from_nothing_equal_one_whole_fit_and_report_its_losses(spark):
     table, settings = made_up.cases(spark), Settings(4, 2, 0.3)
     with folds(table) as training, boosting_steps(training, settings, held_out=0) as steps:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import math
 import random
 from datetime import datetime
 from pathlib import Path
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from oddsmith import cli
 from oddsmith.execution import run_concurrently
-from oddsmith.jobs.predict import stored_classes, train_and_predict
+from oddsmith.jobs.predict import store_run_model, stored_classes, train_and_predict
 from oddsmith.jobs.run_results import (
     latest_scores_table,
     merge_runs,
@@ -22,11 +23,13 @@ from oddsmith.jobs.run_results import (
 )
 from oddsmith.jobs.training_tables import merge_diagnoses, quarantine
 from oddsmith.models.boosting import Settings
+from oddsmith.models.publishing import install
+from oddsmith.models.trees import Node, TreeModel, load_model
 from oddsmith.operators.labels import Classes
 from oddsmith.sinks.csv import claim_run_folder, read_history, read_result, result_writer
 from oddsmith.sinks.upsert import UpsertTable
-from tests import made_up
-from tests.support import assert_same_rows
+from tests import brute_force, made_up
+from tests.support import assert_same_rows, scratch_entries
 
 SCORES_SCHEMA = "run_id bigint, id bigint, probability array<double>"
 RUNS_SCHEMA = "run_id bigint, started_at timestamp_ntz"
@@ -118,6 +121,30 @@ def test_the_command_line_trains_scores_and_profiles(spark, tmp_path, csv_inputs
     assert "age.years" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("classes", [("no", "yes"), (0.0, 1.0)])
+def test_the_command_line_extends_and_publishes_a_run(spark, tmp_path, csv_inputs, capsys, classes):
+    labelled, unlabelled = csv_inputs
+    is_text, start = classes == ("no", "yes"), TreeModel({1: {1: Node(None, None, None, -0.5)}})
+    types = {"age.years": "int", "features": "double", "label": "string"}
+    target = Classes("Heart Disease" if is_text else "flag", *classes)
+    store_run_model(spark, f"{tmp_path}/first", start, types, target)
+    options, before = ["--trees", "2", *["--patience", "1"] * is_text], scratch_entries(spark)
+    cli.main(["extend", f"{tmp_path}/first", labelled, f"{tmp_path}/runs", *options])
+    run = capsys.readouterr().out.splitlines()[-1]
+    model = load_model(spark.read.parquet(f"{run}/model"), "live")
+    assert model.first(1) == start and list(model.trees) == [1, 2, 3]
+    assert Path(run, "losses").exists() == is_text and scratch_entries(spark) == before
+
+    cli.main(["score", run, unlabelled, f"{tmp_path}/scored", "--without-python"])
+    cli.main(["publish", run, f"{tmp_path}/sql", "--name", "mine"])
+    install(spark, f"{tmp_path}/sql")
+    (margin,) = spark.sql("SELECT mine_margin(39, 0.9, 'A')").first()
+    case = {"age.years": 39, "features": 0.9, "label": "A"}
+    assert margin == pytest.approx(brute_force.margin_of(model, case))
+    scored = dict(read_result(spark, f"{tmp_path}/scored").collect())
+    assert scored[1] == pytest.approx(1 / (1 + math.exp(-2 * margin))) and scored[3] is None
+
+
 def test_accepted_and_rejected_rows_make_up_the_table(spark, tmp_path):
     table = made_up.cases(spark, 50)
     accepted, rejected = quarantine(table, "y", str(tmp_path / "in"), str(tmp_path / "out"))
