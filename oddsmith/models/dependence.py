@@ -1,5 +1,6 @@
-"""Partial dependence: a population's mean prediction as one feature runs through all its values.
+"""How a model's predictions, and its errors, depend on the values of each feature.
 
+Partial dependence is a population's mean prediction as one feature runs through all its values.
 Values that no split tells apart form one *level*, so the work follows the size of the model and not
 the number of distinct values. One pass moves every row through the levels of every feature, and at
 each level looks up only the trees that differ from the level before. No row is ever copied, and the
@@ -15,10 +16,12 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from oddsmith.functions.scores import probability_of, residual
 from oddsmith.models.leaf_tables import SLICE_WORDS, LeafTables, build_tables
+from oddsmith.models.scoring import margin
 from oddsmith.models.trees import TreeModel
 from oddsmith.operators.features import FeatureLayout
 
@@ -41,22 +44,43 @@ def partial_dependence(population: DataFrame, model: TreeModel, layout: FeatureL
     def means_at(slots: pa.Array, numbers: pa.Array, categories: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays(means[levels.of(slots, numbers, categories)].T, _MEANS)
 
-    values = _distinct_values(cases, layout)
+    values = _by_value(cases, layout).agg(F.count("*").alias("n_rows"))
     return values.withColumn("means", means_at("slot", "number_value", "category")).select(
         F.get(F.lit(list(layout.names)), F.col("slot")).alias("feature"),
         *("number_value", "category", "n_rows", "means.*"),
     )
 
 
-def _distinct_values(cases: DataFrame, layout: FeatureLayout) -> DataFrame:
+def residual_profile(examples: DataFrame, model: TreeModel, layout: FeatureLayout) -> DataFrame:
+    """Where a model errs on some ``usable_examples``: one row per ``feature`` and value.
+
+    ``n_expected`` is the number of positives that the model predicts among the value's ``n_rows``,
+    and ``n_positive`` the true one. ``mean_residual`` is what a further tree would be fitted to, so
+    common values at which it is far from 0 show that the model is worth extending.
+    """
+    own, label = F.col("margin"), F.col("label")
+    scored = examples.withColumn("margin", margin(model, layout, F.col("features")))
+    profile = _by_value(scored.select(F.col("features").alias("packed"), own, label), layout).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(label == 1).alias("n_positive"),
+        F.sum(probability_of(own)).alias("n_expected"),
+        F.avg(residual(own, label)).alias("mean_residual"),
+    )
+    feature = F.get(F.lit(list(layout.names)), F.col("slot")).alias("feature")
+    return profile.select(feature, *profile.columns[1:])
+
+
+def _by_value(cases: DataFrame, layout: FeatureLayout) -> GroupedData:
+    """Group rows by each of their ``packed`` features in turn: its ``slot`` and its value."""
+
     def value(name: str) -> str:
         field = f"packed.{layout.field(name)}"
         number, text = ("double(NULL)", field) if name in layout.text else (field, "string(NULL)")
         return f"struct({number} AS number_value, {text} AS category)"
 
     cells = F.posexplode(F.expr(f"array({', '.join(map(value, layout.names))})"))
-    values = cases.select(cells.alias("slot", "value")).select("slot", "value.*")
-    return values.groupBy(values.columns).agg(F.count("*").alias("n_rows"))
+    values = cases.select("*", cells.alias("slot", "value"))
+    return values.groupBy("slot", "value.number_value", "value.category")
 
 
 def _means(cases: DataFrame, levels: _Levels) -> np.ndarray:
@@ -105,10 +129,10 @@ class _Levels:
         codes, sums = self._tables.encode(cases), np.zeros((2, self.n_levels))
         step = max(1, 4 * SLICE_WORDS // max(1, len(self._tables.leaf_values)))
         for first in range(0, len(cases), step):
-            margins = self._margins([own[first : first + step] for own in codes])
-            for level, margin in enumerate(margins):
-                probability = 1 / (1 + np.exp(np.minimum(-2 * margin, _MAX_EXPONENT)))
-                sums[:, level] += margin.sum(), probability.sum()
+            margins = self._margins([rows[first : first + step] for rows in codes])
+            for level, own in enumerate(margins):
+                probabilities = 1 / (1 + np.exp(np.minimum(-2 * own, _MAX_EXPONENT)))
+                sums[:, level] += own.sum(), probabilities.sum()
         return sums
 
     def _margins(self, codes: list[np.ndarray]) -> Iterator[np.ndarray]:
@@ -118,14 +142,14 @@ class _Levels:
         own = [table.T.take(rows, axis=1) for table, rows in zip(self._tables.allowed, codes)]
         for slot, levels in enumerate(self._allowed):
             others = reduce(np.bitwise_and, own[:slot] + own[slot + 1 :], ~np.zeros_like(own[slot]))
-            values, margin = np.zeros(others.shape), np.zeros(others.shape[1])
+            values, margins = np.zeros(others.shape), np.zeros(others.shape[1])
             for before, level in zip([~levels[0], *levels], levels):
                 words = np.flatnonzero(level != before)
                 reached = others[words] & level[words, None]
                 new_values = leaf_values.take(starts[words] + np.bitwise_count(reached - 1))
-                margin = margin + (new_values - values[words]).sum(axis=0)
+                margins = margins + (new_values - values[words]).sum(axis=0)
                 values[words] = new_values
-                yield margin
+                yield margins
 
 
 # Tasks get this module's code along with the tables, so executors need not have the package.

@@ -114,6 +114,20 @@ def curves(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def best_f1_threshold(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the cut-off with the greatest F1; the highest one if several tie."""
+    best = curve_points(scored, keys).groupBy(*keys).agg(_best_f1_point())
+    return best.select(*keys, "best.threshold", "best.tp", "best.fp", "best.fn", "best.f1")
+
+
+def scorecard(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group: ``areas``, the ``accuracy`` at 0.5 and the best F1, all from the same curve."""
+    n_right = F.when(F.col("score") > 0.5, F.col("positives")).otherwise(F.col("negatives"))
+    found = areas(scored, keys, also=[F.sum(n_right).alias("n_right"), _best_f1_point()])
+    accuracy = F.col("n_right") / (F.col("n_positive") + F.col("n_negative"))
+    best = {"best_threshold": F.col("best.threshold"), "best_f1": F.col("best.f1")}
+    return found.withColumns({"accuracy": accuracy, **best}).drop("n_right", "best")
+
+
+def _best_f1_point() -> Column:
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("n_positive") - F.col("tp")
     candidate = F.struct(
         (2 * tp / (2 * tp + fp + fn)).alias("f1"),
@@ -122,9 +136,7 @@ def best_f1_threshold(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
         fp,
         fn.alias("fn"),
     )
-    points = curve_points(scored, keys)
-    best = points.groupBy(*keys).agg(F.max(candidate).alias("best"))
-    return best.select(*keys, "best.threshold", "best.tp", "best.fp", "best.fn", "best.f1")
+    return F.max(candidate).alias("best")
 
 
 def roc_interval(scored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -98,7 +98,7 @@ def fold_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table, spread evenly over tasks by the staging that every fit reads from.
 
-    The result needs the staged files, so they stay. Hold the ``StagedTable`` to release them.
+    The result needs the staged files, so they stay until the caller's ``ScratchScope`` ends.
     """
     cases = read_table(spark, data_dir, "train_cases")
     return StagedTable(cases, task_count(spark, cases.count())).rows

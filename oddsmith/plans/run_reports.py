@@ -13,7 +13,7 @@ from oddsmith.jobs.run_results import latest_scores_table, merge_runs
 from oddsmith.operators import calibration, metrics, runs
 from oddsmith.plans.screening import TARGET
 from oddsmith.sources.tables import read_table
-from oddsmith.storage import scratch_path
+from oddsmith.storage import ScratchScope, scratch_path
 
 N_TOP_CASES = 10
 
@@ -106,6 +106,12 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.best_f1_threshold(_judged(spark, data_dir), _RUN)
 
 
+def run_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's areas, accuracy and best cut-off, from a job that leaves nothing else behind."""
+    with ScratchScope(spark) as scope:
+        return scope.export(metrics.scorecard(_judged(spark, data_dir), _RUN))
+
+
 def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid score beside the risk that its run's known outcomes show for such a score."""
     run_scores = _run_scores(spark, data_dir)

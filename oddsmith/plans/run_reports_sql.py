@@ -90,3 +90,12 @@ BEST_THRESHOLD = f"""
 WITH {_BY_RUN}
 SELECT run_id, score AS threshold, tp, fp, n_positive - tp AS fn, 2 * tp / (2 * tp + fp + fn) AS f1
 FROM points QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY f1 DESC, score DESC) = 1"""
+
+RUN_SCORECARD = f"""
+WITH {_BY_RUN},
+cut_offs AS (
+    SELECT run_id, max([2 * tp / (tp + fp + n_positive), score]) AS best FROM points GROUP BY ALL),
+hits AS (SELECT run_id, avg(((score > 0.5) = (y = 1))::INT) AS accuracy FROM judged GROUP BY ALL)
+SELECT run_id, n_positive, n_negative, roc_area, pr_area, accuracy,
+    best[2] AS best_threshold, best[1] AS best_f1
+FROM areas JOIN hits USING (run_id) JOIN cut_offs USING (run_id)"""

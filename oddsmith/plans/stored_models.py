@@ -89,6 +89,14 @@ def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependence.partial_dependence(cases, live_model(spark, data_dir), case_layout(cases))
 
 
+def residual_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected against true positives at each feature value: what further trees could mend."""
+    cases = read_table(spark, data_dir, "train_cases")
+    layout = case_layout(cases)
+    examples = usable_examples(cases, layout, DIAGNOSIS_CLASSES)
+    return dependence.residual_profile(examples, live_model(spark, data_dir), layout)
+
+
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live model's ROC area with each feature scrambled in turn; the drop is its worth."""
     cases = read_table(spark, data_dir, "train_cases")

@@ -1,6 +1,6 @@
 """The results of the queries on stored models, stated in DuckDB's SQL."""
 
-from oddsmith.plans.screening_sql import DIAGNOSED, curve_areas, tree_stops
+from oddsmith.plans.screening_sql import DIAGNOSED, NUMBERS, TEXTS, curve_areas, tree_stops
 
 BATCH_SCORE = f"""
 WITH RECURSIVE {tree_stops("test_cases", "id")}
@@ -36,6 +36,19 @@ SELECT model_name, exam_month, n_rows AS n_cases, n_positive, roc_area,
     avg(ln(1 + exp(-2 * (2 * y - 1) * score))) AS log_loss
 FROM scored JOIN areas USING (model_name, exam_month) GROUP BY ALL"""
 
+_FEATURE_VALUES = " UNION ALL BY NAME ".join(
+    [f"SELECT id, '{n}' AS feature, {n}::DOUBLE AS number_value FROM cases" for n in NUMBERS]
+    + [f"SELECT id, '{n}' AS feature, {n} AS category FROM cases" for n in TEXTS]
+)
+
+RESIDUAL_PROFILE = f"""
+WITH RECURSIVE cases AS (FROM train_cases WHERE heart_disease IN ('yes', 'no')),
+{tree_stops("cases", "id", "model_name = 'live'")},
+signs AS (SELECT id, if(heart_disease = 'yes', 1, -1) AS y FROM cases)
+SELECT feature, number_value, category, count(*) AS n_rows, count(*) FILTER (y = 1) AS n_positive,
+    sum(probability) AS n_expected, avg(4 * y / (1 + exp(2 * y * margin))) AS mean_residual
+FROM ({_FEATURE_VALUES}) JOIN signs USING (id) JOIN margins ON key = id GROUP BY ALL"""
+
 STAGED_LOSS = f"""
 WITH RECURSIVE labelled AS (FROM train_cases WHERE heart_disease IN ('yes', 'no')),
 {tree_stops("labelled", "id")},

@@ -159,6 +159,20 @@ def continue_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_model(spark, extended, LIVE_MODEL, scratch_path(spark, "model")).drop("model_name")
 
 
+def continue_on_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss curves of the trees that adapt the live model to the feed's diagnoses, until no gain.
+
+    The ids divisible by 5 are held out. The model with the trees up to their lowest loss is stored.
+    """
+    cases, live = labelled_exams(spark, data_dir, "site_id"), live_model(spark, data_dir)
+    layout = case_layout(cases)
+    examples = usable_examples(cases, layout, DIAGNOSIS_CLASSES, fold_by_key("id"))
+    with staged(examples, layout) as training:
+        outcome = validation.stop_early(training, 0, Settings(), PATIENCE, start=live)
+    save_model(spark, outcome.model, LIVE_MODEL, scratch_path(spark, "model"))
+    return outcome.curve(spark)
+
+
 def export_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A freshly fitted model as a stored table of nodes, which the scoring jobs can load."""
     model = train(read_table(spark, data_dir, "train_cases"), TARGET)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -85,21 +85,60 @@ def boosted_margins(
     start: np.ndarray | None = None,
 ) -> np.ndarray:
     """Boost trees from nothing or some margins, and return every case's margin after each tree."""
-    is_text = [cases[name].dtype == object for name in cases]
-    codes = [
-        pd.factorize(cases[name], use_na_sentinel=False)[0]
-        if text
-        else np.searchsorted(_thresholds(cases[name][is_fitted]), cases[name])
-        for name, text in zip(cases, is_text)
+    features, signs, stages = _coded(cases, is_fitted), 2.0 * labels - 1, []
+    margins = np.zeros(len(cases)) if start is None else start
+    for number in range(n_trees):
+        is_first = start is None and not number
+        targets = signs if is_first else 4 * signs / (1 + np.exp(2 * signs * margins))
+        tree = _tree_values(lambda: features, targets, is_fitted, depth)
+        margins = margins + (1.0 if is_first else step_size) * tree
+        stages.append(margins)
+    return np.array(stages)
+
+
+def forest_scores(cases: pd.DataFrame, labels: np.ndarray, is_fitted: np.ndarray) -> np.ndarray:
+    """The mean of 50 trees of depth 8 on resampled cases, with four features tried per split."""
+    rng, features = np.random.default_rng(0), _coded(cases, is_fitted)
+
+    def some_features() -> list:
+        return [features[slot] for slot in rng.permutation(len(features))[:4]]
+
+    resampled = rng.poisson(size=(50, len(cases))) * is_fitted
+    return np.mean([_tree_values(some_features, labels, own, 8) for own in resampled], axis=0)
+
+
+def logistic_scores(cases: pd.DataFrame, labels: np.ndarray, is_fitted: np.ndarray) -> np.ndarray:
+    """The log-odds of a logistic regression with an indicator per category, by Newton's method."""
+    inputs = pd.get_dummies(cases, dummy_na=True).to_numpy(float)
+    own, weights = inputs[is_fitted], np.zeros(inputs.shape[1])
+    for _ in range(12):
+        fitted = (1 + np.tanh(own @ weights / 2)) / 2
+        curvature = (own.T * fitted * (1 - fitted)) @ own + 1e-3 * np.eye(len(weights))
+        weights += np.linalg.solve(curvature, own.T @ (labels[is_fitted] - fitted))
+    return inputs @ weights
+
+
+def _coded(cases: pd.DataFrame, is_fitted: np.ndarray) -> list[tuple[np.ndarray, bool]]:
+    """Each feature's codes or bins, and whether it holds text."""
+    return [
+        (pd.factorize(values, use_na_sentinel=False)[0], True)
+        if values.dtype == object
+        else (np.searchsorted(_thresholds(values[is_fitted]), values), False)
+        for _, values in cases.items()
     ]
-    signs, stages = 2.0 * labels - 1, []
-    margins = np.zeros(len(cases)) if start is None else start.copy()
-
-    def grow(rows: np.ndarray, targets: np.ndarray, levels: int, weight: float) -> None:
-        fitted, best_score, goes_left = rows[is_fitted[rows]], -math.inf, None
-        for code, text in zip(codes, is_text) if levels else ():
-            n = np.bincount(code[fitted], minlength=code.max() + 1)
-            total = np.bincount(code[fitted], targets[fitted], minlength=len(n))
+
+
+def _tree_values(
+    candidates: Callable[[], list], targets: np.ndarray, weights: np.ndarray, depth: int
+) -> np.ndarray:
+    """What a least-squares tree on weighted cases predicts for every case."""
+    values = np.zeros(len(targets))
+
+    def grow(rows: np.ndarray, levels: int) -> None:
+        fitted, best_score, goes_left = rows[weights[rows] > 0], -math.inf, None
+        for code, text in candidates() if levels else ():
+            n = np.bincount(code[fitted], weights[fitted])
+            total = np.bincount(code[fitted], weights[fitted] * targets[fitted])
             order = np.flatnonzero(n)
             order = order[np.argsort(total[order] / n[order])] if text else order
             n_left, left = n[order].cumsum()[:-1], total[order].cumsum()[:-1]
@@ -108,17 +147,13 @@ def boosted_margins(
                 best_score, prefix = scores.max(), order[: scores.argmax() + 1]
                 goes_left = np.isin(code[rows], prefix) if text else code[rows] <= prefix[-1]
         if goes_left is None:
-            margins[rows] += weight * targets[fitted].mean()
+            values[rows] = np.average(targets[fitted], weights=weights[fitted])
             return
         for side in (goes_left, ~goes_left):
-            grow(rows[side], targets, levels - 1, weight)
+            grow(rows[side], levels - 1)
 
-    for number in range(n_trees):
-        is_first = start is None and not number
-        targets = signs if is_first else 4 * signs / (1 + np.exp(2 * signs * margins))
-        grow(np.arange(len(cases)), targets, depth, 1.0 if is_first else step_size)
-        stages.append(margins.copy())
-    return np.array(stages)
+    grow(np.arange(len(targets)), depth)
+    return values
 
 
 def _thresholds(values: pd.Series) -> np.ndarray:

@@ -61,6 +61,14 @@ TABLES = {
             (7, *features(age=90, sex=""), None),
         ],
     ),
+    "test_cases": (
+        f"id bigint, {FEATURES}",
+        [
+            (10, *features(age=50, sex="f")),
+            (11, *features(age=56, sex="7")),
+            (12, *features(age=None, sex="F")),
+        ],
+    ),
     "case_feed": (
         "event_id bigint, id bigint, site_id bigint, measured_at timestamp_ntz, "
         f"arrived_at timestamp_ntz, {FEATURES}, note string",
@@ -100,7 +108,46 @@ def loss(signed_margin: float) -> float:
     return math.log(1 + math.exp(-2 * signed_margin))
 
 
+def risk(margin: float) -> float:
+    return 1 / (1 + math.exp(-2 * margin))
+
+
 EXAMPLES = [
+    (
+        encoding.select_features,
+        "slot < 3 OR slot = 5 OR slot > 12",
+        [
+            (0, "age", "number", None),
+            (1, "sex", "category", 4),
+            (2, "chest_pain", "category", 2),
+            (5, "high_sugar", "number", None),
+            (13, "referral", "category", 2),
+        ],
+    ),
+    (
+        encoding.resolve_label,
+        "id > 1",
+        [(2, "no", 0.0, True), (5, "yes", 1.0, True), (6, "yes", 1.0, True), (7, None, 2.0, False)],
+    ),
+    (stored_models.project_result, "true", [(10, risk(-0.5)), (11, risk(1.0)), (12, None)]),
+    (
+        profiling.describe_columns,
+        "column_name IN ('age', 'sex', 'high_sugar')",
+        [
+            ("age", 2, 53.0, math.sqrt(18), 50.0, 56.0, None, None),
+            ("sex", 3, 7.0, None, None, None, "7", "f"),
+        ],
+    ),
+    (profiling.row_count, "true", [("train_cases", 6), ("test_cases", 3), ("case_feed", 8)]),
+    (
+        stored_models.residual_profile,
+        "feature = 'sex'",
+        [
+            ("sex", None, "F", 1, 1, risk(-0.5), 4 * risk(0.5)),
+            ("sex", None, "f", 2, 1, 2 * risk(-0.5), 2 * risk(0.5) - 2 * risk(-0.5)),
+        ],
+    ),
+    (run_reports.run_scorecard, "run_id = 1", [(1, 2, 2, 0.625, 0.75, 0.5, 1.0, 2 / 3)]),
     (
         run_reports.confusion_counts,
         "true",
