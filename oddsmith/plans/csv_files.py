@@ -49,11 +49,15 @@ def profile_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads = read_table(spark, data_dir, "csv_files")
     folders = sorted(row.folder for row in uploads.select("folder").distinct().collect())
 
-    def profile(folder_and_path: tuple[str, str]) -> DataFrame:
-        folder, path = folder_and_path
-        return profile_fields(read_fields(spark, path)).select(F.lit(folder).alias("folder"), "*")
-
-    reports = run_concurrently(spark, profile, zip(folders, csv_folders(spark, data_dir, *folders)))
+    def profile(folder: str, fields: DataFrame) -> DataFrame:
+        return profile_fields(fields).select(F.lit(folder).alias("folder"), "*")
+
+    if not folders:
+        return profile("", uploads.select("csv_text")).limit(0)
+    paths = dict(zip(folders, csv_folders(spark, data_dir, *folders)))
+    reports = run_concurrently(
+        spark, lambda folder: profile(folder, read_fields(spark, paths[folder])), folders
+    )
     return reduce(DataFrame.unionByName, reports)
 
 

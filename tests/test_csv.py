@@ -10,6 +10,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from oddsmith.operators.profile import profile_fields, profile_table
+from oddsmith.plans.csv_files import profile_csv
+from oddsmith.plans.csv_files_sql import PROFILE_CSV
 from oddsmith.sinks.csv import (
     claim_run_folder,
     read_history,
@@ -20,7 +22,7 @@ from oddsmith.sinks.csv import (
 )
 from oddsmith.sources.csv import conform, infer_types, read_csv, read_fields, schema_conflicts
 from oddsmith.sources.uploads import malformed_lines, unpack_folder
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows
 
 UPLOADS_SCHEMA = "file_id bigint, folder string, csv_text string"
 EVERY_TYPE = (
@@ -168,3 +170,9 @@ def test_a_new_run_never_takes_an_existing_folder(spark, tmp_path):
     for _ in range(3):
         claim_run_folder(spark, str(tmp_path))
     assert len(list(tmp_path.iterdir())) == 3
+
+
+def test_no_uploads_give_an_empty_profile(spark, small_dir, tmp_path):
+    nothing = spark.read.parquet(f"{small_dir}/csv_files.parquet").limit(0)
+    nothing.write.parquet(str(tmp_path / "csv_files.parquet"))
+    assert_matches_sql(profile_csv(spark, str(tmp_path)), str(tmp_path), PROFILE_CSV)
