@@ -25,13 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from oddsmith.execution import run_concurrently
 from oddsmith.functions.columns import column
 from oddsmith.llm import warc_format
 from oddsmith.llm.batches import SLICE_BYTES, limit_batches, slices
 from oddsmith.llm.frames import Lookup, without_repeats
 from oddsmith.llm.warc_format import Fields, FormatError, whole_number
-from oddsmith.llm.warc_ranges import RangeReader, can_open, open_archive
+from oddsmith.llm.warc_ranges import RangeReader, can_open, locate, open_archive
 from oddsmith.storage import Keep, materialize, resolve, scratch_tables
 
 RECORDS_SCHEMA = (
@@ -225,16 +224,32 @@ def _uri(url: str | None) -> str:
 
 
 def _name_as_archives(spark: SparkSession, folder: str) -> None:
-    """Give the files that the text writer has just committed their proper ending."""
-    file_system, pattern = resolve(spark, f"{folder}/part-*.txt")
+    """Give the files that the text writer has just committed their proper ending.
+
+    A rename is a copy on an object store, so the tasks share the work wherever Arrow can do it.
+    """
+    files = spark.read.format("binaryFile").load(folder).select("path")
+    renames = files.withColumn("target", F.regexp_replace("path", r"\.txt$", ".warc.gz"))
+    (some_file,) = files.agg(F.min("path")).first()
+    if some_file and can_open(some_file):
+        shared = renames.repartition(spark.sparkContext.defaultParallelism)
+        _map_rows(shared, _renamed, "path string").write.format("noop").mode("append").save()
+        return
+    for path, target in renames.toLocalIterator():
+        file_system, source = resolve(spark, path)
+        if not file_system.rename(source, resolve(spark, target)[1]):
+            raise OSError(f"Could not rename {path}.")
 
-    def rename(source) -> None:
-        _, target = resolve(spark, source.toString().removesuffix(".txt") + ".warc.gz")
-        if not file_system.rename(source, target):
-            raise OSError(f"Could not rename {source.toString()}.")
 
-    written = [status.getPath() for status in file_system.globStatus(pattern) or []]
-    run_concurrently(spark, rename, written)
+def _renamed(path: str, target: str) -> Iterator[dict]:
+    """Rename a file, unless another attempt of the same task has done so."""
+    (file_system, source), (_, destination) = locate(path), locate(target)
+    try:
+        file_system.move(source, destination)
+    except OSError:
+        if file_system.get_file_info(source).is_file or not can_open(target):
+            raise
+    yield {"path": target}
 
 
 def _map_rows(rows: DataFrame, expand: Callable[..., Iterable[dict]], schema: str) -> DataFrame:
@@ -246,7 +261,7 @@ def _map_rows(rows: DataFrame, expand: Callable[..., Iterable[dict]], schema: st
         for values in (row for batch in batches for row in zip(*batch.columns)):
             for result in expand(*(value.as_py() for value in values)):
                 held.append(result)
-                n_bytes += sum(len(v) for v in result.values() if isinstance(v, (bytes, str)))
+                n_bytes += _size(result)
                 if n_bytes >= SLICE_BYTES:
                     yield pa.RecordBatch.from_pylist(held, arrow_schema)
                     held, n_bytes = [], 0
@@ -255,6 +270,12 @@ def _map_rows(rows: DataFrame, expand: Callable[..., Iterable[dict]], schema: st
     return rows.mapInArrow(task, schema)
 
 
+def _size(value: object) -> int:
+    if isinstance(value, dict):
+        return sum(map(_size, value.values()))
+    return len(value) if isinstance(value, (bytes, str)) else 0
+
+
 def _ranges(spark: SparkSession, path: str, range_bytes: int) -> DataFrame:
     """The arguments of ``_range_rows`` for all files, spread over tasks."""
     files, no_number = spark.read.format("binaryFile").load(path), F.lit(None).cast("bigint")

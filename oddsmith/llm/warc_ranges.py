@@ -22,6 +22,9 @@ from oddsmith.llm.warc_format import END_OF_HEAD, Fields, FormatError, parse_fie
 # How a gzip member and a record begin.
 MEMBER_MARK, RECORD_MARK = b"\x1f\x8b\x08", b"WARC/"
 
+# Beyond this, what looked like a header is reported as damage instead of being read to the end.
+_MAX_HEAD_BYTES = 2**26
+
 _BUFFER_BYTES = 2**20
 _STEP_BYTES = 2**13
 _BLANK_LINES = re.compile(rb"[\r\n]*")
@@ -29,10 +32,14 @@ _BLANK_LINES = re.compile(rb"[\r\n]*")
 Record = tuple[Fields, bytes]
 
 
+def locate(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a file that Spark has listed, and the file's name there."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
+
+
 def open_archive(path: str) -> BinaryIO:
-    """Open a file that Spark has listed, for reading at any position."""
-    uri = quote(re.sub("^s3[an]:", "s3:", path), safe="/:@")
-    file_system, location = FileSystem.from_uri(uri)
+    """Open a file for reading at any position."""
+    file_system, location = locate(path)
     return io.BufferedReader(file_system.open_input_file(location), _BUFFER_BYTES)
 
 
@@ -102,7 +109,8 @@ class RangeReader:
             raise FormatError("no record")
         searched = 0
         while not (blank_line := END_OF_HEAD.search(source.data, max(0, searched - 3))):
-            searched = len(source.data)
+            if (searched := len(source.data)) > _MAX_HEAD_BYTES:
+                raise FormatError("no end of the header")
             source.need(searched + 1)
         head_end, start = blank_line.span()
         fields = parse_fields(bytes(source.data[:head_end]).splitlines()[1:])

@@ -101,7 +101,10 @@ def test_odd_pages_round_trip_through_segments_in_many_files(spark, tmp_path):
     assert len(list(plain_records(first_member))) == 1
 
 
-def test_an_independent_parser_reads_what_was_written(spark, tmp_path):
+@pytest.mark.parametrize("arrow_can_open", [True, False])
+def test_an_independent_parser_reads_what_was_written(spark, tmp_path, monkeypatch, arrow_can_open):
+    if not arrow_can_open:
+        monkeypatch.setattr("oddsmith.llm.warc.can_open", lambda path: False)
     pages = spark.createDataFrame(PAGES, PAGES_SCHEMA).coalesce(2)
     write_archives(pages, str(tmp_path / "out"), segment_bytes=9_000, chunk_bytes=90)
     archives = b"".join(gzip.decompress(f.read_bytes()) for f in tmp_path.glob("out/*.warc.gz"))
