@@ -26,7 +26,7 @@ def replace_personal_data(docs: DataFrame, secret: bytes) -> DataFrame:
     script are found after a title, or by a common given name.
 
     The same ``secret`` gives the same surrogates, except where they collide within a corpus. It
-    shows in query plans, so guard those like the secret itself.
+    reaches the tasks as data, so neither query plans nor event logs show it.
 
     All rows and other columns are kept. A text without personal data, a null or empty one included,
     stays exactly as it is. Repeated rows and rows with a null id are rewritten like any other. An

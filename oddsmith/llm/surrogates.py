@@ -18,9 +18,10 @@ import hashlib
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from oddsmith.execution import small_frame
 from oddsmith.llm.checksums import characters, iban_remainder, luhn_remainder
 from oddsmith.llm.entities import NAME, SECRET, separators_of
 from oddsmith.llm.frames import Lookup, bind
@@ -69,7 +70,7 @@ def assign_surrogates(parts: DataFrame, secret: bytes, keep: Keep) -> DataFrame:
         attempts = F.explode(F.sequence(F.lit(first), F.lit(first + n_attempts - 1)))
         message = F.concat_ws("\n", "kind", "entity", "attempt")
         seeded = _spread(waiting).withColumn("attempt", attempts)
-        seeded = seeded.withColumn("seed", hmac(secret, message))
+        seeded = seeded.withColumn("seed", hmac(parts.sparkSession, secret, message))
         candidate = F.when(F.col("kind") == NAME, _name(round_no)).otherwise(_in_format())
         candidates = keep(seeded.select("kind", "entity", "attempt", candidate.alias("surrogate")))
         free = candidates.join(taken, ["kind", "surrogate"], "anti")
@@ -107,7 +108,7 @@ def _exchanged(waiting: DataFrame, entities: DataFrame, secret: bytes, keep: Kee
     sizes = formats.groupBy("format").count().join(is_crowded.distinct(), "format")
     crowded = Lookup(sizes.withColumnRenamed("format", "key"), keep)
     members = crowded.matching(formats, F.col("format"), "count")
-    members = members.withColumn("seed", hmac(secret, F.col("entity")))
+    members = members.withColumn("seed", hmac(entities.sparkSession, secret, F.col("entity")))
     ring_no = F.pmod(F.xxhash64("seed"), F.ceil(F.col("count") / RING_SIZE))
     ring = Window.partitionBy("format", ring_no).orderBy("seed")
     following = F.coalesce(F.lead("entity").over(ring), F.first("entity").over(ring))
@@ -117,11 +118,17 @@ def _exchanged(waiting: DataFrame, entities: DataFrame, secret: bytes, keep: Kee
     return paired.select("kind", "entity", surrogate.alias("surrogate"))
 
 
-def hmac(secret: bytes, message: Column) -> Column:
-    """The HMAC-SHA-256 of a text, in hexadecimal."""
+def hmac(spark: SparkSession, secret: bytes, message: Column) -> Column:
+    """The HMAC-SHA-256 of a text, in hexadecimal.
+
+    The key comes from a subquery on a table in memory. As a literal, plans and logs would show it.
+    """
     key = hashlib.sha256(secret).digest() if len(secret) > _BLOCK_BYTES else secret
     padded = key.ljust(_BLOCK_BYTES, b"\0")
-    inner, outer = (F.lit(bytes(byte ^ pad for byte in padded)) for pad in (_INNER_PAD, _OUTER_PAD))
+    inner, outer = (
+        small_frame(spark, [(bytes(byte ^ pad for byte in padded),)], "key binary").scalar()
+        for pad in (_INNER_PAD, _OUTER_PAD)
+    )
     inner_hash = F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))
     return F.sha2(F.concat(outer, inner_hash), 256)
 
