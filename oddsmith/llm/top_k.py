@@ -109,7 +109,7 @@ class _Shards:
             return pa.table({"shard": shard["shard"][:1], **parts})
 
         schema = ", ".join(["shard int", *[f"{name} binary" for name in _TREE_PARTS]])
-        dealt = rows.withColumn("shard", _dealt(n_shards)).repartition(n_shards, "shard")
+        dealt = rows.withColumn("shard", _dealt(n_shards)).repartitionById(n_shards, "shard")
         trees = dealt.groupBy("shard").applyInArrow(build_tree, schema)
         trees.write.option("maxRecordsPerFile", 1).parquet(path)
         return cls(spark.read.schema(schema).parquet(path), n_shards, width, kind)
