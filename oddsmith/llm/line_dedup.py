@@ -16,16 +16,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddsmith.execution import BLOCKS_PER_TASK
 from oddsmith.llm.bloom import BloomFilter
 from oddsmith.llm.frames import Lookup, bind, row_key, whole_text
 from oddsmith.storage import Keep, scratch_tables
 
 WILDCARD = "<*>"
 
-# A leaf whose distinct lines exceed one shuffle partition's fair share is dealt into blocks of that
-# size, within these bounds.
+# Leaves are dealt into blocks of distinct lines, so small that each task gets several of them, but
+# within these bounds.
 MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 2**12, 2**23
 
+_COUNTS_TYPE = "array<struct<place int, n_lines bigint>>"
+
 _VARIABLE = "[0-9@]|://"
 _FIXED_WORD = r"(?<!\S)(?=\S*?\p{L})(?:(?!://)[^\s0-9@])++(?!\S)"
 
@@ -126,21 +129,22 @@ def _templates(lines: DataFrame, similarity: float, keep: Keep) -> DataFrame:
 def _supported(forms: DataFrame, keep: Keep) -> DataFrame:
     """Each form's ``key`` and ``fields``, counted within the task that holds its block.
 
-    The counts of a leaf's other blocks come along as forms of one token with a ``fixed_place``.
+    The counts of a leaf's other blocks come along in one further row, as ``elsewhere``.
     """
     n_bytes = F.sum(F.octet_length("form"))
-    n_partitions = int(forms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fair_share = (forms.agg(n_bytes).first()[0] or 0) // n_partitions
-    n_blocks = F.ceil(n_bytes / min(MAX_BLOCK_BYTES, max(MIN_BLOCK_BYTES, fair_share)))
+    n_tasks = int(forms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_size = (forms.agg(n_bytes).first()[0] or 0) // (n_tasks * BLOCKS_PER_TASK)
+    n_blocks = F.ceil(n_bytes / min(MAX_BLOCK_BYTES, max(MIN_BLOCK_BYTES, fair_size)))
     sizes = forms.groupBy(F.col("leaf").alias("key")).agg(n_blocks.alias("n_blocks"))
     crowded = Lookup(sizes.where(F.col("n_blocks") > 1), keep)
     blocks = crowded.extend(
-        forms.withColumn("fixed_place", F.lit(None).cast("int")),
+        forms.withColumn("elsewhere", F.lit(None).cast(_COUNTS_TYPE)),
         F.col("leaf"),
         lambda entry: {"block": F.pmod(F.xxhash64("form"), entry["n_blocks"])},
     )
     if not crowded.is_empty:
-        blocks = blocks.unionByName(_counted_elsewhere(blocks.dropna(subset="block"), keep))
+        elsewhere = _counted_elsewhere(blocks.dropna(subset="block"), keep)
+        blocks = blocks.unionByName(elsewhere, allowMissingColumns=True)
 
     same_field = Window.partitionBy("leaf", "block", "place", "token")
     fields = _fields(blocks).withColumn("support", F.sum("n_lines").over(same_field))
@@ -149,7 +153,7 @@ def _supported(forms: DataFrame, keep: Keep) -> DataFrame:
 
 
 def _counted_elsewhere(blocks: DataFrame, keep: Keep) -> DataFrame:
-    """For each distinct field of a block, the ``n_lines`` that have it in other blocks."""
+    """Per block, the tokens that other blocks share as a ``form``, with their places and counts."""
     by_block = _fields(blocks).groupBy("leaf", "block", "place", "token")
     own = keep(by_block.agg(F.sum("n_lines").alias("n_lines")))
     field = F.xxhash64("leaf", "place", "token")
@@ -157,22 +161,27 @@ def _counted_elsewhere(blocks: DataFrame, keep: Keep) -> DataFrame:
         F.sum("n_lines").alias("total"), F.count("*").alias("n_blocks")
     )
     shared = Lookup(totals.where(F.col("n_blocks") > 1).drop("n_blocks"), keep)
-    return shared.matching(own, field, "total").select(
+    counts = F.struct("place", (F.col("total") - F.col("n_lines")).alias("n_lines")).alias("counts")
+    listed = shared.matching(own, field, "total").groupBy("leaf", "block")
+    return listed.agg(F.collect_list(F.struct("token", counts)).alias("shared")).select(
         "leaf",
         "block",
-        F.col("token").alias("form"),
-        F.col("place").alias("fixed_place"),
-        (F.col("total") - F.col("n_lines")).alias("n_lines"),
+        F.array_join("shared.token", " ").alias("form"),
+        F.col("shared.counts").alias("elsewhere"),
     )
 
 
 def _fields(blocks: DataFrame) -> DataFrame:
     """Gather each block in one task, and only there cut its forms into one row per field."""
-    key = F.when(F.col("fixed_place").isNull(), _digest(F.col("form")))
-    gathered = blocks.repartition("leaf", "block").withColumn("key", key)
-    fields = gathered.select("*", F.posexplode(F.split("form", " ")).alias("place", "token"))
-    place = F.coalesce("fixed_place", "place").alias("place")
-    return fields.select("leaf", "block", "key", "n_lines", place, "token")
+    key = F.when(F.col("elsewhere").isNull(), _digest(F.col("form")))
+    gathered = blocks.repartition("leaf", "block").withColumns(
+        {"key": key, "token": F.split("form", " "), "given": F.coalesce("elsewhere", F.array())}
+    )
+    paired = F.posexplode(F.arrays_zip("token", "given")).alias("place", "field")
+    return gathered.select("*", paired).select(
+        *("leaf", "block", "key", "field.token"),
+        *[F.coalesce(f"field.given.{name}", name).alias(name) for name in ("place", "n_lines")],
+    )
 
 
 def _without_lines(line_nos: Column) -> Column:
