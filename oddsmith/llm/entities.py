@@ -152,7 +152,10 @@ _LETTERS = r"\p{IsHan}+|[\p{L}&&\P{IsHan}]+"
 
 # No match starts or ends inside a word, but Chinese is written without spaces.
 _STARTS, _ENDS = f"(?<![{_SIGN}])", rf"(?:(?![{_SIGN}])|(?<![{_SIGN}])|(?<=\p{{IsHan}}))"
-_ANY_MATCH = f"{_STARTS}(?:{'|'.join(kind.pattern for kind in KINDS)}|{_PERSON}){_ENDS}"
+
+# Most words are in lower case and lead on to another. None of those starts a match of any kind.
+_NOT_PROSE = r"(?!\p{Ll}++[,.]?\s\p{L})"
+_ANY_MATCH = f"{_STARTS}{_NOT_PROSE}(?:{'|'.join(kind.pattern for kind in KINDS)}|{_PERSON}){_ENDS}"
 
 
 def match_pattern(names: Column) -> Column:
