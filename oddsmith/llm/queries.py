@@ -82,7 +82,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines whose template recurs in five documents or more."""
+    """Each document without the lines whose template recurs in five different texts or more."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_recurring_lines(docs)
 

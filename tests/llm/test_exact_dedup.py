@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import Counter, defaultdict
@@ -75,3 +76,12 @@ def test_an_empty_corpus_gives_no_rows(spark):
 def test_the_query_matches_its_sql(spark, medium_dir):
     found = queries.exact_copy_groups(spark, medium_dir)
     assert_matches_sql(found, medium_dir, queries_sql.EXACT_COPY_GROUPS)
+
+
+def test_the_query_digests_each_whole_normalised_text(spark, tmp_path):
+    odd_corpus(spark).write.parquet(str(tmp_path / "documents.parquet"))
+    found = bag(queries.exact_copy_groups(spark, str(tmp_path)), "doc_id", "text_sha256")
+    assert set(found) == {
+        (doc_id, hashlib.sha256(normalised(text).encode()).hexdigest())
+        for doc_id, text in odd_documents()
+    }
