@@ -36,15 +36,18 @@ def read_fields(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv(
-    spark: SparkSession, path: str, declared: Mapping[str, str] | None = None
+    spark: SparkSession, path: str, declared: Mapping[str, str] | None = None, warn: bool = True
 ) -> DataFrame:
     """Read CSV files as one typed table, with names from the header and types from the values.
 
     ``declared`` fixes the types of some columns, so that a table keeps its schema from one
     delivery to the next. Where the values call for a wider type, a warning names the column and
-    the fields that do not fit become null.
+    the fields that do not fit become null. If every column is declared, turning ``warn`` off spares
+    the pass over the files that infers the types.
     """
     fields = read_fields(spark, path)
+    if not warn and all(name in (declared or {}) for name in fields.columns):
+        return conform(fields, {name: declared[name] for name in fields.columns})
     return with_types(fields, infer_types(fields), declared)
 
 

@@ -176,3 +176,12 @@ def test_no_uploads_give_an_empty_profile(spark, small_dir, tmp_path):
     nothing = spark.read.parquet(f"{small_dir}/csv_files.parquet").limit(0)
     nothing.write.parquet(str(tmp_path / "csv_files.parquet"))
     assert_matches_sql(profile_csv(spark, str(tmp_path)), str(tmp_path), PROFILE_CSV)
+
+
+def test_declared_types_can_spare_the_pass_that_infers_them(spark, tmp_path, monkeypatch):
+    (tmp_path / "cases.csv").write_text("age,ward\n51,7\nNA,b\n")
+    declared = {"ward": "string", "age": "int"}
+    expected = read_csv(spark, str(tmp_path), declared).collect()
+    monkeypatch.delattr("oddsmith.sources.csv.infer_types")
+    found = read_csv(spark, str(tmp_path), declared, warn=False).collect()
+    assert found == expected == [(51, "7"), (None, "b")]
