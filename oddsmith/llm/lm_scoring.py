@@ -215,16 +215,16 @@ def _score(
     # Hashing the text too spreads rows without an id; hashing the id spreads copies of a text.
     within_fold = F.pmod(F.xxhash64("doc_id", "text", "fold"), F.lit(blocks_per_fold))
     block_no, n_blocks = n_folds * within_fold + F.col("fold"), n_folds * blocks_per_fold
-    encoded = texts.select(block_no.alias("block"), "doc_id", "text").mapInArrow(
-        encode_task, "block bigint, doc_id bigint, ids binary"
+    encoded = texts.select(block_no.cast("int").alias("block"), "doc_id", "text").mapInArrow(
+        encode_task, "block int, doc_id bigint, ids binary"
     )
-    blocks = encoded.repartition(n_blocks, "block").groupBy("block")
-    wanted = blocks.applyInArrow(list_grams, "wanted_by bigint, gram bigint")
+    blocks = encoded.repartitionById(n_blocks, "block").groupBy("block")
+    wanted = blocks.applyInArrow(list_grams, "wanted_by int, gram bigint")
     entries = wanted.join(losses, "gram").select(
         "wanted_by",
         "gram",
-        F.get("by_fold", (F.col("wanted_by") % n_folds).cast("int")).alias("target_loss"),
+        F.get("by_fold", F.col("wanted_by") % n_folds).alias("target_loss"),
         F.col(_BACKGROUND).alias("background_loss"),
     )
-    entries = entries.repartition(n_blocks, "wanted_by").groupBy("wanted_by")
+    entries = entries.repartitionById(n_blocks, "wanted_by").groupBy("wanted_by")
     return blocks.cogroup(entries).applyInArrow(score_block, _SCORES_SCHEMA)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from statistics import fmean
 
@@ -16,7 +17,7 @@ from oddsmith.llm.lm_scoring import cross_entropy_difference
 from oddsmith.sources.tables import read_table
 from tests.brute_force import roc_area
 from tests.llm.corpora import corpus, odd_corpus, odd_documents, prose, word_tokenizer
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 class PlainModel:
@@ -86,7 +87,9 @@ def test_the_querys_scores_equal_those_of_plain_bigram_models(spark, small_dir):
     docs, labels = (read_table(spark, small_dir, name) for name in ("documents", "labels"))
     good = [row.text for row in docs.join(labels.where("quality = 1"), "doc_id").collect()]
     expected = plain_scores(docs.select("doc_id", "text").collect(), good, order=2, n_folds=5)
-    assert_same_rows(queries.target_likeness(spark, small_dir), expected)
+    found = queries.target_likeness(spark, small_dir)
+    assert not re.search(r"hashpartitioning\((block|wanted_by)", physical_plan(found))
+    assert_same_rows(found, expected)
 
 
 def test_labels_drawn_by_a_coin_cannot_be_told_apart(spark, medium_dir):
