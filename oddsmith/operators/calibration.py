@@ -1,23 +1,31 @@
 """Isotonic calibration: for each run, the order-keeping map from score to observed risk.
 
 Pooling adjacent violators gives the least-squares fit in whatever order the pools are formed. So
-tasks first pool their own ranges of scores, which leaves them a few steps each, and ranges are then
-merged until a run's steps fit one task. Counts are whole numbers, so the fit is exact.
+tasks first pool their own ranges of scores, which as a rule leaves so few steps that one task can
+finish. Otherwise blocks of steps are pooled, with their borders moved by half a block each time,
+until no two neighbours are out of order. Counts are whole numbers, so the fit is exact.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.execution import block_count, task_count
-from oddsmith.storage import materialize, scratch_tables, store
+from oddsmith.execution import task_count
+from oddsmith.operators.joins import ENTRY_BYTES, fits_broadcast, join_lookup
+from oddsmith.operators.ordering import number_rows
+from oddsmith.storage import ScratchScope, materialize, store
+
+# The most steps, and about the most scores, that a task holds as one group.
+BLOCK_ROWS = 250_000
 
 _STEPS_SCHEMA = "run_id bigint, lowest double, highest double, n_rows bigint, n_positive bigint"
 _CALIBRATED_SCHEMA = "run_id bigint, id bigint, score double, calibrated double"
@@ -27,70 +35,191 @@ def fit_calibration(judged: DataFrame, path: str) -> DataFrame:
     """Learn each run's map from ``run_id``, ``score`` and a 0/1 ``label``, and store it.
 
     The new table has one row per step: its ``lowest`` and ``highest`` score, its ``n_rows`` and
-    ``n_positive``, and the ``risk`` that its scores map to.
+    ``n_positive``, and the ``risk`` that its scores map to. Rows without run or score are ignored.
     """
     spark = judged.sparkSession
     steps = (
-        judged.groupBy(F.col("run_id").cast("bigint").alias("run_id"), "score")
+        judged.dropna(subset=["run_id", "score"])
+        .groupBy(F.col("run_id").cast("bigint").alias("run_id"), "score")
         .agg(F.count("*").alias("n_rows"), F.count_if(F.col("label") == 1).alias("n_positive"))
         .selectExpr("run_id", "score AS lowest", "score AS highest", "n_rows", "n_positive")
     )
-    with scratch_tables(spark, "calibration") as keep:
-        steps = keep(steps)
-        n_tasks = task_count(spark, steps.count())
-        while n_tasks > 1:
-            steps = keep(_pooled(steps.repartitionByRange(n_tasks, "run_id", "lowest")))
-            n_before, n_tasks = n_tasks, task_count(spark, steps.count())
-            if n_tasks >= n_before:
-                break
-        fitted = _pooled(steps.repartition("run_id"))
+    with ScratchScope(spark):
+        steps = materialize(steps, "steps")
+        if (n_tasks := task_count(spark, steps.count())) > 1:
+            steps = _pooled(steps.repartitionByRange(n_tasks, "run_id", "lowest"))
+            fitted = _pooled_across_ranges(materialize(steps, "steps"))
+        else:
+            fitted = _pooled(steps.coalesce(1))
         return store(fitted.withColumn("risk", F.col("n_positive") / F.col("n_rows")), path)
 
 
 def apply_calibration(scores: DataFrame, steps: DataFrame) -> DataFrame:
-    """Add ``calibrated`` to each ``run_id``, ``id`` and ``score``; null for a run without a map.
+    """Add ``calibrated`` to each ``run_id``, ``id`` and ``score``, from a stored table of steps.
 
-    Between two steps the risk is interpolated, and outside their range it is the nearest end's. A
-    run's scores are dealt into blocks, each of which gets a copy of that run's map.
+    Between two steps the risk is interpolated, and outside their range it is the nearest end's. It
+    is null for a run without a map, and for a score that is null or NaN. Maps of a measured, small
+    size are broadcast, so scores are not shuffled and may be a stream. Larger ones are cut into
+    pieces, and each score meets only the piece that it falls in.
     """
-    typed = ("bigint(run_id) AS run_id", "bigint(id) AS id", "double(score) AS score")
-    scores = materialize(scores.selectExpr(*typed), "scores")
-    n_blocks = block_count(scores.sparkSession, scores.count())
-    blocks = scores.withColumn("block", F.pmod(F.xxhash64("id", "score"), F.lit(n_blocks)))
-    copies = steps.withColumn("block", F.expr(f"explode(sequence(0L, {n_blocks - 1}L))"))
-    groups = blocks.groupBy("run_id", "block").cogroup(copies.groupBy("run_id", "block"))
-    return groups.applyInArrow(_interpolate, _CALIBRATED_SCHEMA)
+    scores = scores.selectExpr("bigint(run_id) run_id", "bigint(id) id", "double(score) score")
+    steps = steps.select("run_id", "lowest", "highest", "risk")
+    if not fits_broadcast(steps.count() * ENTRY_BYTES):
+        return _apply_in_pieces(scores, steps)
+    maps = scores.sparkSession.sparkContext.broadcast(cloudpickle.dumps(_Maps(steps.toArrow())))
+
+    @F.arrow_udf("double")
+    def risk(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        own = cloudpickle.loads(maps.value)
+        return (own.risks(*batch) for batch in batches)
+
+    return scores.withColumn("calibrated", risk("run_id", "score"))
+
+
+def _pooled_across_ranges(steps: DataFrame) -> DataFrame:
+    n_steps, n_idle, shifts = steps.count(), 0, cycle((0, BLOCK_ROWS // 2))
+    while n_steps > BLOCK_ROWS:
+        # Any two neighbours share a block under one of the two shifts.
+        if n_idle == 2:
+            return steps
+        block = F.expr(f"(place + {next(shifts)}) DIV {BLOCK_ROWS}").alias("block")
+        blocks = _numbered(steps).select(*steps.columns, block).groupBy("block")
+        steps = materialize(blocks.applyInArrow(_pool_block, _STEPS_SCHEMA), "steps")
+        n_before, n_steps = n_steps, steps.count()
+        n_idle = n_idle + 1 if n_steps == n_before else 0
+    return _pooled(steps.coalesce(1))
+
+
+def _apply_in_pieces(scores: DataFrame, steps: DataFrame) -> DataFrame:
+    """All tasks get each piece's first score. A piece is copied once per block of its scores."""
+    steps = _numbered(steps).withColumn("piece", F.expr(f"place DIV {BLOCK_ROWS}"))
+    steps = materialize(steps, "pieces")
+    firsts = steps.where((F.col("place") % BLOCK_ROWS == 0) & (F.col("piece") > 0))
+    borders = _in_order(firsts.toArrow())
+    order = _ScoreOrder(borders["run_id"].to_numpy(), borders["lowest"].to_numpy())
+
+    @F.arrow_udf("bigint")
+    def piece_of(run_ids: pa.Array, values: pa.Array) -> pa.Array:
+        return pa.array(order.n_up_to(_filled(run_ids), _filled(values)))
+
+    scores = materialize(scores.withColumn("piece", piece_of("run_id", "score")), "scores")
+    n_blocks = F.ceil(F.count("*") / BLOCK_ROWS).alias("n_blocks")
+    sizes = materialize(scores.groupBy("piece").agg(n_blocks), "piece-sizes")
+
+    def sized(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, sizes, "piece", (len(borders) + 1) * ENTRY_BYTES)
+
+    # A piece also gets the next one's first step, towards which its last scores are interpolated.
+    pieces = sized(steps.union(firsts.withColumn("piece", F.col("piece") - 1)))
+    copies = pieces.withColumn("block", F.expr("explode(sequence(0L, n_blocks - 1))"))
+    blocks = sized(scores).withColumn("block", F.pmod(F.xxhash64("id", "score"), "n_blocks"))
+    blocks, copies = (side.drop("n_blocks").groupBy("piece", "block") for side in (blocks, copies))
+    return blocks.cogroup(copies).applyInArrow(_interpolate, _CALIBRATED_SCHEMA)
+
+
+def _numbered(steps: DataFrame) -> DataFrame:
+    """Add each step's ``place`` in the order of all runs' steps."""
+    order = [F.col("run_id"), F.col("lowest")]
+    return number_rows(steps.withColumn("whole", F.lit(0)), ["whole"], order, "place").drop("whole")
 
 
 def _pooled(steps: DataFrame) -> DataFrame:
-    return steps.sortWithinPartitions("run_id", "lowest").mapInArrow(_pool, _STEPS_SCHEMA)
+    return steps.mapInArrow(_pool_partition, _STEPS_SCHEMA)
+
+
+def _pool_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        yield from _pool(pa.Table.from_batches(batches)).to_batches()
+
+
+def _pool_block(steps: pa.Table) -> pa.Table:
+    return _pool(steps.drop_columns("block"))
 
 
-def _pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pool(steps: pa.Table) -> pa.Table:
     """Merge each step into those before it for as long as their risk is no lower."""
-    pools, schema = [], None
-    for batch in batches:
-        schema = batch.schema
-        for run_id, lowest, highest, n_rows, n_positive in zip(*batch.to_pydict().values()):
-            while pools and pools[-1][0] == run_id:
-                _, start, _, more_rows, more_positive = pools[-1]
-                if more_positive * n_rows < n_positive * more_rows:
-                    break
-                lowest, n_rows, n_positive = start, n_rows + more_rows, n_positive + more_positive
-                pools.pop()
-            pools.append((run_id, lowest, highest, n_rows, n_positive))
-    if pools:
-        yield pa.record_batch(list(zip(*pools)), schema)
+    steps, pools = _in_order(steps), []
+    while len(fewer := _merge_falling(steps)) < 0.9 * len(steps):
+        steps = fewer
+    for run_id, lowest, highest, n_rows, n_positive in zip(*fewer.to_pydict().values()):
+        while pools and pools[-1][0] == run_id:
+            _, start, _, more_rows, more_positive = pools[-1]
+            if more_positive * n_rows < n_positive * more_rows:
+                break
+            lowest, n_rows, n_positive = start, n_rows + more_rows, n_positive + more_positive
+            pools.pop()
+        pools.append((run_id, lowest, highest, n_rows, n_positive))
+    return pa.table(list(zip(*pools)), schema=steps.schema)
+
+
+def _merge_falling(steps: pa.Table) -> pa.Table:
+    """Merge every stretch of steps along which the risk certainly does not rise, all at once."""
+    run_ids, lowest, highest, n_rows, n_positive = (values.to_numpy() for values in steps.columns)
+    rise = np.diff(n_positive / n_rows)
+    # Equal quotients prove equal risks only while the counts are small.
+    is_level = (rise == 0) & (n_rows[1:] * n_rows[:-1].astype(float) < 2.0**52)
+    is_merged = (run_ids[1:] == run_ids[:-1]) & ((rise < 0) | is_level)
+    firsts, lasts = np.flatnonzero(np.r_[True, ~is_merged]), np.flatnonzero(np.r_[~is_merged, True])
+    sums = [np.add.reduceat(counts, firsts) for counts in (n_rows, n_positive)]
+    return pa.table([run_ids[firsts], lowest[firsts], highest[lasts], *sums], schema=steps.schema)
 
 
 def _interpolate(scores: pa.Table, steps: pa.Table) -> pa.Table:
-    calibrated = pa.nulls(scores.num_rows, pa.float64())
-    if steps.num_rows:
-        ends = np.concatenate([steps["lowest"].to_numpy(), steps["highest"].to_numpy()])
-        knots, firsts = np.unique(ends, return_index=True)
-        risks = np.tile(steps["risk"].to_numpy(), 2)[firsts]
-        calibrated = pa.array(np.interp(scores["score"].to_numpy(), knots, risks))
-    return scores.drop_columns("block").append_column("calibrated", calibrated)
+    risks = _Maps(steps).risks(scores["run_id"], scores["score"])
+    return scores.select(["run_id", "id", "score"]).append_column("calibrated", risks)
+
+
+def _in_order(steps: pa.Table) -> pa.Table:
+    return steps.sort_by([("run_id", "ascending"), ("lowest", "ascending")])
+
+
+def _filled(values: pa.Array) -> np.ndarray:
+    return np.asarray(values.fill_null(0))
+
+
+class _ScoreOrder:
+    """Pairs of run and score in rising order, among which pairs of many runs are placed at once."""
+
+    def __init__(self, run_ids: np.ndarray, scores: np.ndarray) -> None:
+        self.run_ids, self.scores = run_ids, scores
+        self._keys = self._sort_keys(run_ids, scores)
+
+    def stretch(self, run_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each run's pairs start and end."""
+        return self.run_ids.searchsorted(run_ids), self.run_ids.searchsorted(run_ids, "right")
+
+    def n_up_to(self, run_ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """How many of the pairs sort before each given one or equal it."""
+        return self._keys.searchsorted(self._sort_keys(run_ids, scores), "right")
+
+    def _sort_keys(self, run_ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """NumPy sorts complex numbers as pairs. A run's place, unlike its id, fits a double."""
+        keys = np.add(*self.stretch(run_ids)).astype(complex)
+        keys.imag = scores
+        return keys
+
+
+class _Maps:
+    """The maps of some runs, as lines through both ends of every step."""
+
+    def __init__(self, steps: pa.Table) -> None:
+        steps = _in_order(steps)
+        ends = np.column_stack([steps["lowest"].to_numpy(), steps["highest"].to_numpy()])
+        self._knots = _ScoreOrder(steps["run_id"].to_numpy().repeat(2), ends.ravel())
+        self._risks = steps["risk"].to_numpy().repeat(2)
+
+    def risks(self, run_ids: pa.Array, scores: pa.Array) -> pa.Array:
+        """Each score's risk under the map of its run."""
+        if not len(self._risks):
+            return pa.nulls(len(scores), pa.float64())
+        is_blank = np.asarray(pc.or_(run_ids.is_null(), scores.is_null(nan_is_null=True)))
+        run_ids, scores, knots = _filled(run_ids), _filled(scores), self._knots
+        (start, end), n_below = knots.stretch(run_ids), knots.n_up_to(run_ids, scores)
+        low, high = np.clip(n_below - 1, start, end - 1), np.clip(n_below, start, end - 1)
+        offset, width = scores - knots.scores[low], knots.scores[high] - knots.scores[low]
+        share = np.divide(offset, width, out=np.zeros(len(scores)), where=width > 0)
+        risks = self._risks[low] + share * (self._risks[high] - self._risks[low])
+        return pa.array(np.minimum(risks, self._risks[high]), mask=is_blank | (start == end))
 
 
 # Tasks get this module's code, so executors need not have the package.

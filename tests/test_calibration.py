@@ -7,10 +7,20 @@ import random
 import numpy as np
 import pytest
 
+from oddsmith.execution import small_frame
+from oddsmith.operators.calibration import apply_calibration, fit_calibration
 from oddsmith.plans.run_reports import recalibrate_scores
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan, scratch_entries
 
 SCHEMA = "run_id bigint, id bigint, probability array<double>, outcome int"
+JUDGED_SCHEMA = "run_id bigint, score double, label int"
+STEPS_SCHEMA = "run_id bigint, lowest double, highest double, risk double"
+SCORES_SCHEMA = "run_id bigint, id bigint, score double"
+
+
+@pytest.fixture
+def small_blocks(monkeypatch, small_tasks):
+    monkeypatch.setattr("oddsmith.operators.calibration.BLOCK_ROWS", 8)
 
 
 def plain_fit(counted: list[tuple[float, int]]) -> tuple[list[float], list[float]]:
@@ -50,3 +60,46 @@ def test_scores_map_to_the_least_squares_rising_risk(spark, tmp_path, request, s
         for run_id, case_id, score in {row[:3] for row in rows}
     ]
     assert_same_rows(recalibrate_scores(spark, str(tmp_path)), expected)
+
+
+@pytest.mark.usefixtures("small_blocks")
+def test_a_map_with_more_steps_than_a_task_holds_is_pooled_across_blocks(spark, tmp_path):
+    # A rising staircase, whose upper part a heavy last score pulls down.
+    counted = [(n / 32, int(row < n)) for n in range(30) for row in range(30)]
+    counted += [(1.0, row % 2) for row in range(400)]
+    judged = small_frame(spark, [(1, *row) for row in counted] + [(None, 0.5, 1)], JUDGED_SCHEMA)
+    before = scratch_entries(spark)
+    steps = sorted(fit_calibration(judged, f"{tmp_path}/steps").collect())
+    scores, risks = plain_fit(counted)
+    found = [own.risk for score in scores for own in steps if own.lowest <= score <= own.highest]
+    assert found == pytest.approx(risks) and len(steps) == len(set(risks)) > 16
+    assert scratch_entries(spark) == before
+
+
+@pytest.mark.parametrize("in_pieces", [False, True])
+def test_stored_maps_apply_whole_or_in_pieces(spark, request, in_pieces):
+    if in_pieces:
+        request.getfixturevalue("small_blocks")
+    # The second run starts a piece, and no double tells the last two apart.
+    rng, knots, steps = np.random.default_rng(0), {}, []
+    for run_id, n_steps in {0: 8, 3: 21, 2**62: 1, 2**62 + 1: 5}.items():
+        ends, risks = np.sort(rng.random(2 * n_steps)), np.sort(rng.random(n_steps))
+        knots[run_id] = ends, risks.repeat(2)
+        steps += [(run_id, *step) for step in zip(ends[::2], ends[1::2], risks)]
+    values = [-np.inf, *np.linspace(0, 1, 41), *knots[3][0], np.inf]
+    expected = [
+        (run_id, n, float(x), float(np.interp(x, *knots[run_id])) if run_id in knots else None)
+        for run_id in [*knots, -1, 1, 2**62 + 2, None]
+        for n, x in enumerate(values)
+    ]
+    expected += [(3, -1, None, None), (3, -2, np.nan, None), expected[5]]
+    scores = small_frame(spark, [row[:3] for row in expected], SCORES_SCHEMA)
+    calibrated = apply_calibration(scores, small_frame(spark, steps[::-1], STEPS_SCHEMA))
+    assert ("Exchange" in physical_plan(calibrated)) == in_pieces
+    assert_same_rows(calibrated, expected)
+
+
+def test_without_outcomes_no_score_is_calibrated(spark, tmp_path):
+    steps = fit_calibration(small_frame(spark, [], JUDGED_SCHEMA), f"{tmp_path}/steps")
+    scores = small_frame(spark, [(1, 1, 0.5)], SCORES_SCHEMA)
+    assert_same_rows(apply_calibration(scores, steps), [(1, 1, 0.5, None)])
