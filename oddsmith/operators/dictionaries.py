@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from oddsmith.execution import small_frame
 from oddsmith.functions.columns import column, fresh_name, quoted
 from oddsmith.operators.features import FeatureLayout
-from oddsmith.operators.joins import join_lookup, text_entry_bytes
+from oddsmith.operators.joins import fits_broadcast, hot_hashes, join_lookup, text_entry_bytes
 from oddsmith.operators.ordering import number_rows
 from oddsmith.operators.reshape import cells, for_every_name
 
@@ -160,12 +160,14 @@ def _apply_measured(
     sizes: dict[str, tuple[int, int]],
     code_column: Callable[[str], str] = indexed_name,
 ) -> DataFrame:
+    # Looking for a column's hot values between the joins would run all earlier joins once more.
+    hot = hot_hashes(frame, [name for name, (_, size) in sizes.items() if not fits_broadcast(size)])
     for name, (n_values, n_bytes) in sizes.items():
         entries = codes.where(F.col("column_name") == name).select(
             F.col("category").alias("_category"), F.col("code").alias("_code")
         )
         keyed = frame.withColumn("_category", column(name))
-        matched = join_lookup(keyed, entries, "_category", n_bytes)
+        matched = join_lookup(keyed, entries, "_category", n_bytes, hot.get(name))
         code = F.coalesce("_code", F.lit(n_values)).cast("double")
         frame = matched.withColumn(code_column(name), code).drop("_category", "_code")
     return frame

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.functions.columns import fresh_name
+from oddsmith.functions.columns import column, fresh_name
 
 BROADCAST_BYTES = 48 * 2**20
 
@@ -21,17 +23,31 @@ def text_entry_bytes(key: str) -> Column:
     return F.coalesce(F.octet_length(key), F.lit(0)).cast("bigint") + ENTRY_BYTES
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, lookup_bytes: int) -> DataFrame:
+def fits_broadcast(n_bytes: int) -> bool:
+    """Tell whether a table of a measured size may be sent to every task."""
+    return n_bytes <= BROADCAST_BYTES
+
+
+def hot_hashes(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
+    """The hashes of each listed column's hot values, and of some others, from one pass at most."""
+    if not keys:
+        return {}
+    hashes = rows.select(*[F.xxhash64(column(key)).alias(f"_{i}") for i, key in enumerate(keys)])
+    return dict(zip(keys, hashes.stat.freqItems(hashes.columns, HOT_SHARE).first()))
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, lookup_bytes: int, hot: list[int] | None = None
+) -> DataFrame:
     """Left-join a table that has one row per key and whose size has been measured.
 
     A small table is broadcast. A large one is joined by shuffle, with the rows of each hot key,
-    null included, spread over many tasks and only those keys' entries repeated.
+    null included, spread over many tasks and only those keys' entries repeated. Finding the hot
+    keys takes a pass over the rows, unless the caller has their ``hot_hashes`` already.
     """
-    if lookup_bytes <= BROADCAST_BYTES:
+    if fits_broadcast(lookup_bytes):
         return rows.join(F.broadcast(lookup), key, "left")
-    hashed = F.xxhash64(key)
-    hot_hashes = rows.select(hashed.alias("hash")).stat.freqItems(["hash"], HOT_SHARE).first()[0]
-    is_hot = hashed.isin(hot_hashes)
+    is_hot = F.xxhash64(column(key)).isin(hot_hashes(rows, [key])[key] if hot is None else hot)
     n_salts = F.when(is_hot, rows.sparkSession.sparkContext.defaultParallelism).otherwise(1)
     salt = fresh_name("salt")
     salted = rows.withColumn(salt, F.spark_partition_id() % n_salts)

@@ -9,7 +9,13 @@ import pytest
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
-from oddsmith.operators.dictionaries import Encoder, apply_codes, learn_codes, unseen_report
+from oddsmith.operators.dictionaries import (
+    CODES_SCHEMA,
+    Encoder,
+    apply_codes,
+    learn_codes,
+    unseen_report,
+)
 from oddsmith.operators.features import FeatureLayout, check_columns
 from oddsmith.operators.folds import fold_balance, fold_by_key, random_fold
 from oddsmith.operators.labels import Classes, find_classes
@@ -118,3 +124,29 @@ def test_a_fold_whose_training_side_would_pick_another_class_disagrees(spark):
             (2, 2, 2, 2, 1.0, None, False),
         ],
     )
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_large_dictionaries_share_one_search_for_hot_values(spark):
+    names = ["a", "b.c", "d"]
+    rows = [
+        (n, "hot" if n % 2 else f"v{n}", None if n % 3 else "x", f"w{n % 7}") for n in range(60)
+    ]
+    table = spark.createDataFrame(rows, "id bigint, a string, `b.c` string, d string").coalesce(2)
+    known = [("a", "hot", 30, 0), ("b.c", "x", 20, 0), ("d", "w3", 9, 0), ("d", "w5", 8, 1)]
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    watched = table.toDF("id", "a", "b", "d")
+    watched = watched.mapInArrow(counted, watched.schema).toDF("id", *names)
+    coded = apply_codes(watched, spark.createDataFrame(known, CODES_SCHEMA), names)
+    third = {"w3": 0.0, "w5": 1.0}
+    expected = [
+        (n, a, b, d, float(a != "hot"), float(b is None), third.get(d, 2.0)) for n, a, b, d in rows
+    ]
+    assert_same_rows(coded, expected)
+    assert n_read.value == 2 * len(rows)
