@@ -1,4 +1,4 @@
-"""The command line: profile, train and predict, and score with, extend or publish a model."""
+"""The command line: profile, train and predict, and score with, extend or exchange a model."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ from oddsmith.jobs.predict import (
     stored_feature_types,
     train_and_predict,
 )
-from oddsmith.jobs.stored_runs import extend_run, publish_run
+from oddsmith.jobs.stored_runs import adopt_run, export_run, extend_run, publish_run
 from oddsmith.models.boosting import SEED, Settings
 from oddsmith.models.training_set import Resources
 from oddsmith.models.tuning import DEPTHS, STEP_SIZES, TREE_COUNTS
@@ -103,6 +103,15 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     print(options.output)
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    export_run(spark, options.run_folder, options.output)
+    print(options.output)
+
+
+def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
+    print(adopt_run(spark, options.stages, options.output_base, options.flags))
+
+
 def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
     fields = read_fields(spark, options.files)
     profile_fields(fields).orderBy("ordinal").show(len(fields.columns))
@@ -138,14 +147,14 @@ def _parser() -> argparse.ArgumentParser:
 
     score = commands.add_parser("score", parents=[result], help="predict with a stored model")
     score.set_defaults(command=_score)
-    score.add_argument("run_folder", help="a folder that the train or extend command wrote")
+    score.add_argument("run_folder", help="a folder that train, extend or adopt wrote")
     score.add_argument("unlabelled", help="CSV files to score")
     score.add_argument("output", help="a new folder for the result")
     score.add_argument("--without-python", action="store_true", help="score inside the JVM")
 
     extend = commands.add_parser("extend", help="grow further trees for a stored model")
     extend.set_defaults(command=_extend)
-    extend.add_argument("run_folder", help="a folder that the train or extend command wrote")
+    extend.add_argument("run_folder", help="a folder that train, extend or adopt wrote")
     extend.add_argument("labelled", help="CSV files with the run's features and target")
     extend.add_argument("output_base", help="gets one folder per run")
     extend.add_argument("--trees", type=int, default=Settings.max_iter, help="how many at most")
@@ -158,10 +167,21 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = commands.add_parser("publish", help="write a stored model as a SQL script")
     publish.set_defaults(command=_publish)
-    publish.add_argument("run_folder", help="a folder that the train or extend command wrote")
+    publish.add_argument("run_folder", help="a folder that train, extend or adopt wrote")
     publish.add_argument("output", help="a new folder for the script")
     publish.add_argument("--name", default=DEFAULT_MODEL, help="the function is <name>_margin")
 
+    export = commands.add_parser("export", help="save a stored model as an MLlib pipeline")
+    export.set_defaults(command=_export)
+    export.add_argument("run_folder", help="a folder that train, extend or adopt wrote")
+    export.add_argument("output", help="a new folder for the pipeline")
+
+    adopt = commands.add_parser("adopt", help="make a run of a model that MLlib saved")
+    adopt.set_defaults(command=_adopt)
+    adopt.add_argument("stages", nargs="+", help="saved pipelines or stages, in their order")
+    adopt.add_argument("output_base", help="gets one folder per run")
+    adopt.add_argument("--flags", nargs="+", default=[], help="features that hold true and false")
+
     profile = commands.add_parser("profile", help="report types, nulls and statistics")
     profile.set_defaults(command=_profile)
     profile.add_argument("files", help="CSV files that share a header")

@@ -9,13 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.execution import small_frame
-from oddsmith.functions.columns import column
+from oddsmith.functions.columns import column, fresh_name
 from oddsmith.functions.fields import NUMERIC_TYPES
 from oddsmith.functions.scores import probability_of
 from oddsmith.models.boosting import SEED, Settings
+from oddsmith.models.mllib_export import to_pipeline, with_margin
 from oddsmith.models.scoring import margin
 from oddsmith.models.training_set import Resources
-from oddsmith.models.tree_sql import margin_expression
 from oddsmith.models.trees import TreeModel, load_model, save_model
 from oddsmith.models.tuning import DEFAULT_GRID, Tuning, tune
 from oddsmith.operators.features import FeatureLayout, with_rejection
@@ -161,5 +161,9 @@ def _result(
     cases: DataFrame, model: TreeModel, id_column: str, target: str, without_python: bool = False
 ) -> DataFrame:
     layout = FeatureLayout.of(cases.schema, {id_column})
-    own = margin_expression(model, layout) if without_python else margin(model, layout)
-    return cases.select(column(id_column), probability_of(own).alias(target))
+    own = fresh_name("margin")
+    if without_python:
+        scored = with_margin(cases, to_pipeline(cases.sparkSession, model, layout), own)
+    else:
+        scored = cases.withColumn(own, margin(model, layout))
+    return scored.select(column(id_column), probability_of(column(own)).alias(target))

@@ -1,8 +1,9 @@
-"""Further uses of a finished run's model: adapting it to new rows, and publishing it as SQL."""
+"""Adapting a run's model to new rows, publishing it, and making a run of a model from MLlib."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,8 @@ from oddsmith.jobs.predict import (
 )
 from oddsmith.models.boosting import SEED, Settings
 from oddsmith.models.continuation import extend
+from oddsmith.models.mllib_export import to_pipeline
+from oddsmith.models.mllib_import import adopt, load_stage
 from oddsmith.models.publishing import publish
 from oddsmith.models.training_set import Resources, staged, usable_examples
 from oddsmith.models.trees import TreeModel, load_model
@@ -74,6 +77,31 @@ def publish_run(spark: SparkSession, run_folder: str, path: str, name: str = DEF
     publish(spark, {name: _stored_model(spark, run_folder)}, layout, path)
 
 
+def export_run(spark: SparkSession, run_folder: str, path: str) -> None:
+    """Save a run's model in a new folder, as a ``PipelineModel`` of MLlib's own stages."""
+    layout = _layout(stored_feature_types(spark, run_folder))
+    to_pipeline(spark, _stored_model(spark, run_folder), layout).save(path)
+
+
+def adopt_run(
+    spark: SparkSession, stage_paths: Sequence[str], output_base: str, flags: Collection[str] = ()
+) -> str:
+    """Make a run of saved MLlib stages, given in the order in which they apply; return its folder.
+
+    The folder can be scored from, published and extended like any other. MLlib keeps no column
+    types, so indexed features are read from CSV files as they are spelled, and all others as
+    numbers, unless ``flags`` names them as holding true and false.
+    """
+    model = adopt(spark, *[load_stage(spark, path) for path in stage_paths])
+    if unknown := set(flags) - set(model.layout.numeric):
+        raise ValueError(f"The flags {sorted(unknown)} are no numeric features of the model.")
+    types = dict.fromkeys(model.layout.names, "double") | dict.fromkeys(flags, "boolean")
+    types |= dict.fromkeys(model.layout.text, "string")
+    folder = claim_run_folder(spark, output_base)
+    store_run_model(spark, folder, model.trees, types, model.classes)
+    return folder
+
+
 def _stored_model(spark: SparkSession, run_folder: str) -> TreeModel:
     return load_model(spark.read.parquet(f"{run_folder}/model"), DEFAULT_MODEL)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -121,9 +121,7 @@ def fit_trees(
         seed=SEED,
     )
     fitted = classifier.fit(binned.select("label", coding.vector()))
-    with scratch_folder(spark, "fit") as folder:
-        saved = _saved_nodes(spark, fitted, folder)
-    weights = enumerate(fitted.treeWeights)
+    saved, weights = saved_nodes(spark, fitted), enumerate(fitted.treeWeights)
     return TreeModel({number + 1: coding.lift(saved[number], weight) for number, weight in weights})
 
 
@@ -150,31 +148,12 @@ class Coding:
         return array_to_vector(slots).alias("features", metadata=metadata)
 
     def lift(self, saved: dict[int, Row], weight: float) -> dict[int, Node]:
-        """Restate a tree in terms of feature names, thresholds and text values."""
-        tree = {}
-
-        def visit(node: Row, node_no: int) -> None:
-            feature = threshold = left_values = None
-            if node.leftChild >= 0:
-                left, right = saved[node.leftChild], saved[node.rightChild]
-                feature = self._layout.names[node.split.featureIndex]
-                cut = node.split.leftCategoriesOrThreshold
-                if feature in self.categories:
-                    values, left_codes = self.categories[feature], {int(code) for code in cut}
-                    # Stored models send null and unseen text right; mirror a split that does not.
-                    if len(values) in left_codes:
-                        left, right = right, left
-                        left_codes = set(range(len(values))) - left_codes
-                    left_values = sorted(values[code] for code in left_codes)
-                else:
-                    threshold = self._edges[feature][math.floor(cut[0])]
-                visit(left, 2 * node_no)
-                visit(right, 2 * node_no + 1)
-            value = weight * node.prediction
-            tree[node_no] = Node(feature, threshold, left_values, value, node.rawCount)
-
-        visit(saved[0], 1)
-        return tree
+        """Restate a tree that was fitted on bins and codes."""
+
+        def threshold(feature: str, cut: float) -> float:
+            return self._edges[feature][math.floor(cut)]
+
+        return lift_tree(saved, weight, self._layout.names, self.categories, threshold)
 
     def goes_left_sql(self, node: Node) -> str:
         """A lifted split as a condition on the columns of ``bin_examples``."""
@@ -186,12 +165,45 @@ class Coding:
         return f"{field} IN ({', '.join(codes)})"
 
 
-def _saved_nodes(
-    spark: SparkSession, fitted: GBTClassificationModel, path: str
-) -> dict[int, dict[int, Row]]:
+def lift_tree(
+    saved: dict[int, Row],
+    weight: float,
+    names: Sequence[str],
+    categories: Mapping[str, Sequence[str]],
+    threshold_of: Callable[[str, float], float],
+) -> dict[int, Node]:
+    """Restate one of MLlib's trees in terms of feature names, thresholds and text values."""
+    tree = {}
+
+    def visit(node: Row, node_no: int) -> None:
+        feature = threshold = left_values = None
+        if node.leftChild >= 0:
+            left, right = saved[node.leftChild], saved[node.rightChild]
+            feature = names[node.split.featureIndex]
+            cut = node.split.leftCategoriesOrThreshold
+            if feature in categories:
+                values, left_codes = categories[feature], {int(code) for code in cut}
+                # Stored models send null and unseen text right; mirror a split that does not.
+                if len(values) in left_codes:
+                    left, right = right, left
+                    left_codes = set(range(len(values))) - left_codes
+                left_values = sorted(values[code] for code in left_codes)
+            else:
+                threshold = threshold_of(feature, cut[0])
+            visit(left, 2 * node_no)
+            visit(right, 2 * node_no + 1)
+        value = weight * node.prediction
+        tree[node_no] = Node(feature, threshold, left_values, value, node.rawCount)
+
+    visit(saved[0], 1)
+    return tree
+
+
+def saved_nodes(spark: SparkSession, fitted: GBTClassificationModel) -> dict[int, dict[int, Row]]:
     """Read a model's nodes, by tree and id, from the table that MLlib saves them as."""
-    fitted.write().session(spark).save(path)
     trees = defaultdict(dict)
-    for node in spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect():
-        trees[node.treeID][node.id] = node
+    with scratch_folder(spark, "fit") as path:
+        fitted.write().session(spark).save(path)
+        for node in spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect():
+            trees[node.treeID][node.id] = node
     return trees

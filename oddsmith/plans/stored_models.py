@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.execution import run_concurrently
 from oddsmith.models import dependence, diagnostics
 from oddsmith.models.explanations import explain
+from oddsmith.models.mllib_export import margins_by_pipeline, to_pipeline
 from oddsmith.models.publishing import publish, score_published
 from oddsmith.models.scoring import (
     margins_by_model,
@@ -27,7 +30,7 @@ from oddsmith.plans.screening import (
     stored_models,
 )
 from oddsmith.sources.tables import read_table, read_tables
-from oddsmith.storage import scratch_path
+from oddsmith.storage import scratch_folder, scratch_path
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +55,20 @@ def model_as_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_published(exams, path, ["event_id"], TARGET, once_per_key=True)
 
 
+def model_as_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ``batch_score`` gives, from the models saved as MLlib's own stages and loaded again."""
+    cases, models = read_table(spark, data_dir, "test_cases"), stored_models(spark, data_dir)
+    layout = case_layout(cases)
+
+    def reloaded(name: str) -> PipelineModel:
+        with scratch_folder(spark, "pipeline") as path:
+            to_pipeline(spark, models[name], layout).save(path)
+            return PipelineModel.load(path)
+
+    pipelines = dict(zip(models, run_concurrently(spark, reloaded, models)))
+    return with_predictions(margins_by_pipeline(cases, pipelines, ["id"]))
+
+
 def project_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live model's result for the scoring table: id and probability, named after the target."""
     cases = read_table(spark, data_dir, "test_cases")

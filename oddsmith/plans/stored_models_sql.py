@@ -10,6 +10,8 @@ LEFT JOIN margins ON key = id AND margins.model_name = names.model_name"""
 
 SCORE_WITHOUT_PYTHON = BATCH_SCORE
 
+MODEL_AS_PIPELINE = BATCH_SCORE
+
 MODEL_AS_SQL = f"""
 WITH RECURSIVE exams AS (SELECT DISTINCT ON (event_id) * FROM case_feed),
 {tree_stops("exams", "event_id")}
