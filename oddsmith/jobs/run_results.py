@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,7 +24,8 @@ def publish_latest_run(
     run_scores: DataFrame, runs: DataFrame, target: str, path: str, write: Write = write_result
 ) -> None:
     """Write the result of the latest listed run that has rows."""
-    latest = [run.run_id for run in _runs_with_rows(run_scores, runs)[-1:]]
+    newest_first = _runs_with_rows(run_scores, runs).orderBy(F.desc("started_at"), F.desc("run_id"))
+    latest = [run.run_id for run in newest_first.take(1)]
     write(as_result(run_scores.where(F.col("run_id").isin(latest)), target), path)
 
 
@@ -37,7 +38,7 @@ def publish_runs(
     The scores are scanned once and split by run, so each file's writer reads only its own rows.
     """
     spark = run_scores.sparkSession
-    in_order = _runs_with_rows(run_scores, runs)
+    in_order = sorted(_runs_with_rows(run_scores, runs).collect())
     owners = {run_folder(base_path, run.started_at): run.run_id for run in in_order}
     results = as_result(run_scores, "score", ["run_id", "id"])
 
@@ -80,8 +81,7 @@ def merge_runs(table: UpsertTable, run_scores: DataFrame, runs: DataFrame) -> No
     )
 
 
-def _runs_with_rows(run_scores: DataFrame, runs: DataFrame) -> list[Row]:
-    """The listed runs that scored something, in the order in which they started."""
+def _runs_with_rows(run_scores: DataFrame, runs: DataFrame) -> DataFrame:
+    """The start and the id of each listed run that scored something."""
     scored = runs.join(run_scores.select("run_id").distinct(), "run_id")
-    found = scored.select(F.col("started_at").cast("timestamp_ntz"), "run_id").collect()
-    return sorted(found)
+    return scored.select(F.col("started_at").cast("timestamp_ntz"), "run_id")
