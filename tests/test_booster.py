@@ -9,6 +9,7 @@ from pyspark.ml.classification import GBTClassifier
 
 from oddsmith.models.booster import Booster
 from oddsmith.models.boosting import Settings, fit_trees, train
+from oddsmith.models.learners import compare_learners
 from oddsmith.models.training_set import Resources
 from tests import made_up
 from tests.support import assert_same_rows, scratch_entries
@@ -61,3 +62,11 @@ def test_lost_blocks_come_back_and_nothing_is_left_behind(spark, monkeypatch):
     model = train(table, "y", settings=Settings(6, 2, 0.1))
     assert_nodes_describe_the_rows(model.trees, table.where("id >= 0").collect())
     assert left_behind() == before and not context._jsc.getPersistentRDDs()
+
+
+def test_plain_boosting_is_compared_through_the_booster(spark, request):
+    table = made_up.cases(spark, 1_000)
+    learners = {"boosted": GBTClassifier(maxIter=2, maxDepth=2)}
+    plain = compare_learners(table, "y", learners, fold_key="id", n_folds=2).collect()
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(compare_learners(table, "y", learners, fold_key="id", n_folds=2), plain)
