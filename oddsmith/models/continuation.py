@@ -5,6 +5,8 @@ table of bins and margins in shared storage. MLlib fits one regression tree to t
 those margins, and one pass without a shuffle then adds the tree to them. A tree therefore costs the
 same however many came before it, lineage never grows, and a lost executor costs only a reread. With
 a journal, even a lost application costs only one tree.
+
+On many rows, ``Booster`` grows the same trees from cached margins, without a table per tree.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from oddsmith.execution import task_count
 from oddsmith.functions.scores import log_loss, residual
 from oddsmith.models.binning import bin_examples
-from oddsmith.models.boosting import SEED, Coding, Settings
+from oddsmith.models.boosting import SEED, Coding, Settings, needs_booster
 from oddsmith.models.scoring import margin
 from oddsmith.models.training_set import Resources, TrainingSet, staged, usable_examples
 from oddsmith.models.tree_sql import tree_sql
@@ -113,6 +115,17 @@ def _steps(
     n_parts = training.resources.n_partitions or task_count(spark, training.size())
     rows = margins.enter_context(StagedTable(_first_margins(training, coding, start), n_parts))
     is_held_out = F.col("fold").eqNullSafe(held_out)
+    first_no = max(start.trees, default=0) + 1
+    numbers = range(first_no, first_no + settings.max_iter)
+    if needs_booster(training.size(held_out)):
+        sided = rows.withColumn("is_held_out", is_held_out)
+        booster = margins.enter_context(coding.booster(sided, settings))
+        for tree_no in numbers:
+            weight = settings.residual_weight(tree_no == first_no and not start.trees)
+            tree = booster.grow(settings.max_depth, weight)
+            yield Step(tree_no, tree, *booster.losses())
+        return
+
     regressor = DecisionTreeRegressor(
         maxDepth=settings.max_depth,
         maxBins=coding.max_bins,
@@ -122,8 +135,7 @@ def _steps(
     label, so_far = F.col("label"), F.col("margin")
     losses = [F.avg(F.when(side, log_loss(so_far, label))) for side in (~is_held_out, is_held_out)]
 
-    first_no = max(start.trees, default=0) + 1
-    for tree_no in range(first_no, first_no + settings.max_iter):
+    for tree_no in numbers:
         is_first = tree_no == first_no and not start.trees
         target = 2 * label - 1 if is_first else residual(so_far, label)
         examples = rows.where(~is_held_out).select(target.alias("label"), coding.vector())

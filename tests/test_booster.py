@@ -9,6 +9,7 @@ from pyspark.ml.classification import GBTClassifier
 
 from oddsmith.models.booster import Booster
 from oddsmith.models.boosting import Settings, fit_trees, train
+from oddsmith.models.continuation import boosting_steps
 from oddsmith.models.learners import compare_learners
 from oddsmith.models.training_set import Resources
 from tests import made_up
@@ -70,3 +71,15 @@ def test_plain_boosting_is_compared_through_the_booster(spark, request):
     plain = compare_learners(table, "y", learners, fold_key="id", n_folds=2).collect()
     request.getfixturevalue("as_if_large")
     assert_same_rows(compare_learners(table, "y", learners, fold_key="id", n_folds=2), plain)
+
+
+def test_steps_on_many_rows_give_the_same_losses_without_mllib(spark, request, trees_grown):
+    def curve() -> list[tuple]:
+        with boosting_steps(training, Settings(3, 2, 0.3), held_out=0) as steps:
+            return [(step.tree_no, step.train_loss, step.held_out_loss) for step in steps]
+
+    with folds(made_up.cases(spark, 1_000)) as training:
+        plain = curve()
+        request.getfixturevalue("as_if_large")
+        assert_same_rows(curve(), plain)
+    assert len(trees_grown) == 3 and not spark.sparkContext._jsc.getPersistentRDDs()
