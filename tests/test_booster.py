@@ -9,13 +9,14 @@ from pyspark.ml.classification import GBTClassifier
 
 from oddsmith.models.booster import Booster
 from oddsmith.models.boosting import Settings, fit_trees, train
-from oddsmith.models.continuation import boosting_steps
+from oddsmith.models.continuation import boosting_steps, extend
 from oddsmith.models.learners import compare_learners
 from oddsmith.models.training_set import Resources
 from tests import made_up
 from tests.support import assert_same_rows, scratch_entries
 from tests.test_boosting import assert_nodes_describe_the_rows
-from tests.test_continuation import folds
+from tests.test_continuation import assert_added_by_definition, folds
+from tests.test_scoring import CLASSES, random_model
 
 
 @pytest.fixture
@@ -83,3 +84,11 @@ def test_steps_on_many_rows_give_the_same_losses_without_mllib(spark, request, t
         request.getfixturevalue("as_if_large")
         assert_same_rows(curve(), plain)
     assert len(trees_grown) == 3 and not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_stored_model_is_extended_by_the_booster(spark, trees_grown):
+    table, start = made_up.cases(spark), random_model(3, 3)
+    model, rows = extend(start, table, CLASSES, Settings(3, 3)), table.where("id >= 0").collect()
+    assert_added_by_definition(model, start, rows, [row.y == "yes" for row in rows])
+    assert len(model.trees) == len(start.trees) + 3 and not trees_grown
