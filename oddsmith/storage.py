@@ -228,6 +228,12 @@ def latest_version(spark: SparkSession, parent: str, table: str) -> tuple[int, s
     return max(numbered, default=None)
 
 
+def finished_versions(spark: SparkSession, parent: str) -> dict[int, str]:
+    """Map each version's number to the folder of one attempt that was written in full."""
+    folders = finished_folders(spark, f"{parent}/*")
+    return {int(folder.rsplit("/", 1)[1].split("-")[0]): folder for folder in folders}
+
+
 def resolve(spark: SparkSession, path: str):
     """Return the Hadoop file system that holds a path, and the path as that system names it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -13,13 +13,17 @@ from oddsmith.models.scoring import margin, probability, with_predictions
 from oddsmith.models.trees import TreeModel
 from oddsmith.operators.cases import EXAM_ORDER
 from oddsmith.operators.features import FeatureLayout
+from oddsmith.operators.joins import hot_hashes
 from oddsmith.operators.labels import Classes
+from oddsmith.storage import finished_versions, new_version, store
 from oddsmith.streaming.redeliveries import drop_redeliveries
-from oddsmith.streaming.runner import StreamJob, append_to_table, upsert_into_table
+from oddsmith.streaming.runner import StreamJob, append_to_table, start, upsert_into_table
 
 MATCH_DAYS = 30
 N_SALTS = 16
 
+_MATCH_COLUMNS = ("event_id", "report_id", "id", "probability", "outcome")
+
 
 def score_exams(
     exams: DataFrame,
@@ -61,26 +65,71 @@ def match_outcomes(
 ) -> StreamJob:
     """Append one row per exam and definite report that follows it within ``max_days`` days.
 
-    Either may arrive first. Both sides lose their redeliveries before the join. Each case's exams
-    are dealt over ``n_salts`` join keys and its reports are repeated for each, so even a case with
-    most of the exams is shared by that many tasks and state stores. The state is filed under those
-    keys, so ``n_salts`` must stay the same for the life of a ``folder``.
+    Either may arrive first. Both sides lose their redeliveries, and each batch's arrivals are then
+    stored once, under ``<folder>/arrivals``. They are joined with each other and with the earlier
+    arrivals that lie near enough in time. The exams of a case with very many are dealt over
+    ``n_salts`` join keys, and only such a case's reports are repeated for each.
+
+    Each batch's pairs go to a folder of their own under ``<folder>/table``. The job's ``read`` takes
+    one finished folder per batch, so a batch that is replayed after a restart adds nothing.
     """
     risk = probability(model, layout).alias("probability")
-    scores = (
-        exams.select("event_id", "id", "measured_at", risk)
-        .transform(drop_redeliveries, ["event_id"])
-        .withColumn("salt", F.pmod(F.xxhash64("event_id"), F.lit(n_salts)).cast("int"))
+    scores = exams.select("event_id", "id", F.col("measured_at").alias("at"), risk)
+    diagnoses = reports.where(classes.is_class()).select(
+        "report_id",
+        "id",
+        F.col("reported_at").alias("at"),
+        classes.label().cast("int").alias("outcome"),
     )
-    diagnoses = (
-        reports.where(classes.is_class())
-        .select("report_id", "id", "reported_at", classes.label().cast("int").alias("outcome"))
-        .transform(drop_redeliveries, ["report_id"])
-        .withColumn("salt", F.explode(F.lit(list(range(n_salts)))))
+    arrivals = drop_redeliveries(scores, ["event_id"]).unionByName(
+        drop_redeliveries(diagnoses, ["report_id"]), allowMissingColumns=True
     )
-    deadline = F.col("measured_at") + F.expr(f"INTERVAL {24 * max_days} HOURS")
-    pairs = scores.join(diagnoses, ["id", "salt"]).where(
-        F.col("reported_at").between(F.col("measured_at"), deadline)
+    spark, schema = exams.sparkSession, arrivals.select(*_MATCH_COLUMNS).schema
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        # Even a replayed batch is read to its end, since that commits the state behind it.
+        new = store(batch, new_version(f"{folder}/arrivals", batch_id))
+        session, day = new.sparkSession, F.unix_date(F.to_date("at"))
+        first_day, last_day = new.agg(F.min(day), F.max(day)).first()
+        if first_day is None or batch_id in finished_versions(session, f"{folder}/table"):
+            return
+        pairs = _pairs(new, new, max_days, n_salts)
+        stored = finished_versions(session, f"{folder}/arrivals")
+        if paths := [path for number, path in stored.items() if number < batch_id]:
+            # Two spare days cover the rest of the last day and any change of the clocks.
+            near = (first_day - max_days - 2, last_day + max_days + 2)
+            is_near = F.col("at").between(*(F.date_from_unix_date(F.lit(end)) for end in near))
+            earlier = session.read.schema(new.schema).parquet(*paths).where(is_near)
+            for sides in ((new, earlier), (earlier, new)):
+                pairs = pairs.unionByName(_pairs(*sides, max_days, n_salts))
+        pairs.write.parquet(new_version(f"{folder}/table", batch_id))
+
+    def read() -> DataFrame:
+        paths = finished_versions(spark, f"{folder}/table").values()
+        if not paths:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*paths)
+
+    return StreamJob(start(spark, arrivals.writeStream.foreachBatch(match), folder, interval), read)
+
+
+def _pairs(
+    with_exams: DataFrame, with_reports: DataFrame, max_days: int, n_salts: int
+) -> DataFrame:
+    """Match the exams among some arrivals with the reports, which have an outcome, among others."""
+    exams = with_exams.where(F.col("outcome").isNull()).select(
+        "event_id", "id", "probability", F.col("at").alias("measured_at")
     )
-    matched = pairs.select("event_id", "report_id", "id", "probability", "outcome")
-    return append_to_table(matched, folder, interval)
+    reports = with_reports.where(F.col("outcome").isNotNull()).select(
+        "report_id", "id", "outcome", F.col("at").alias("reported_at")
+    )
+    is_hot = F.xxhash64("id").isin(hot_hashes(exams, ["id"])["id"])
+    own_salts = F.when(is_hot, n_salts).otherwise(1)
+    dealt = exams.withColumn("salt", F.pmod(F.xxhash64("event_id"), own_salts).cast("int"))
+    repeated = reports.withColumn("salt", F.explode(F.sequence(F.lit(0), own_salts - 1)))
+    # A fixed number of tasks keeps Spark from merging a hot case's salts by their size in bytes.
+    n_tasks = int(exams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = dealt.repartition(n_tasks, "id", "salt").join(repeated, ["id", "salt"])
+    deadline = F.col("measured_at") + F.expr(f"INTERVAL {24 * max_days} HOURS")
+    in_time = F.col("reported_at").between(F.col("measured_at"), deadline)
+    return pairs.where(in_time).select(*_MATCH_COLUMNS)

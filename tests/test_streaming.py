@@ -214,3 +214,23 @@ def test_a_replay_gives_later_exams_newer_models_only_when_due(spark, tmp_path,
     assert versions == sorted(versions) and set(versions) == {0, 1, 2}
     rarely = RefitPolicy(min_share=5.0, settings=QUICK_REFITS.settings)
     assert set(versions_in_order_of_arrival(rarely, "rarely")) == {0}
+
+
+def test_a_match_keeps_each_exam_and_report_in_its_state_once(spark, tmp_path):
+    taken = "TIMESTAMP_NTZ '2025-03-01 08:00:00'"
+    ids = spark.range(200)
+    tables = {
+        "exams": ids.selectExpr("id AS event_id", "id", f"{taken} AS measured_at", "1D AS x"),
+        "reports": ids.selectExpr(
+            "id AS report_id", "id", f"{taken} AS reported_at", "'no' AS heart_disease"
+        ),
+    }
+    streams = []
+    for name, table in tables.items():
+        table.write.parquet(str(tmp_path / name))
+        streams.append(spark.readStream.schema(table.schema).parquet(str(tmp_path / name)))
+    model, layout = TreeModel({1: {1: Node(None, None, None, 0.0)}}), FeatureLayout(("x",), ())
+    job = scoring.match_outcomes(*streams, model, layout, DIAGNOSIS_CLASSES, str(tmp_path / "job"))
+    assert_same_rows(job.finish(), [(n, n, n, 0.5, 0) for n in range(200)])
+    states = [state for batch in job.query.recentProgress for state in batch.stateOperators]
+    assert sum(state.numRowsUpdated for state in states) == 400
