@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oddsmith.execution import block_count, small_frame
+from oddsmith.execution import block_count, small_frame, task_count
 from oddsmith.functions.scores import log_loss
 from oddsmith.models.boosting import SEED
 from oddsmith.models.leaf_tables import build_tables
@@ -18,6 +18,7 @@ from oddsmith.models.scoring import margins_by_model
 from oddsmith.models.trees import TreeModel
 from oddsmith.operators.features import FeatureLayout
 from oddsmith.operators.metrics import areas, fetch_areas
+from oddsmith.storage import StagedTable
 
 
 def split_importance(
@@ -54,11 +55,12 @@ def with_donors(examples: DataFrame, key: str, seed: int = SEED) -> DataFrame:
     shuffle. The draw is a hash of the unique ``key``, so a retried task repeats it.
     """
     n_rings = block_count(examples.sparkSession, examples.count())
-    ring = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(n_rings))
+    ring = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(n_rings)).cast("int")
     around = Window.partitionBy("_ring").orderBy(F.xxhash64(F.lit(seed + 1), key), key)
     so_far = around.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     neighbour = F.coalesce(F.lead("features").over(around), F.first("features").over(so_far))
-    return examples.withColumn("_ring", ring).withColumn("donor", neighbour).drop("_ring")
+    rings = examples.withColumn("_ring", ring).repartitionById(n_rings, "_ring")
+    return rings.withColumn("donor", neighbour).drop("_ring")
 
 
 def permutation_importance(
@@ -66,9 +68,10 @@ def permutation_importance(
 ) -> DataFrame:
     """Per feature, the ROC area before and after its values are shuffled among the examples.
 
-    All features are tried in one pass. Both areas are null unless both classes are present.
+    All features are tried in one pass. Both areas are null unless both classes are present. The
+    number of tasks follows the number of scores, so that none holds more as the table grows.
     """
-    tables = build_tables(model, layout)
+    spark, tables = examples.sparkSession, build_tables(model, layout)
 
     @F.arrow_udf("array<double>")
     def variant_margins(cases: pa.Array, donors: pa.Array) -> pa.Array:
@@ -78,14 +81,20 @@ def permutation_importance(
         offsets = np.arange(len(cases) + 1) * margins.shape[1]
         return pa.ListArray.from_arrays(offsets, margins.ravel())
 
-    scored = with_donors(examples, key, seed).select(
-        "label", F.posexplode(variant_margins("features", "donor")).alias("slot", "score")
+    variants = with_donors(examples, key, seed).select(
+        "label", variant_margins("features", "donor").alias("margins")
     )
-    measured = fetch_areas(scored, ["slot"])
+    n_tasks = task_count(spark, examples.count() * (len(layout.names) + 1))
+    with StagedTable(variants, n_tasks) as rows:
+        # Staged rows are read in a session of their own, so the caller's setting stays as it is.
+        settings, n_shuffled = rows.sparkSession.conf, "spark.sql.shuffle.partitions"
+        settings.set(n_shuffled, max(n_tasks, int(settings.get(n_shuffled))))
+        scored = rows.select("label", F.posexplode("margins").alias("slot", "score"))
+        measured = fetch_areas(scored, ["slot"])
     found = {row.slot: row.roc_area for row in measured if row.n_positive and row.n_negative}
     base_roc = found.get(len(layout.names))
     return small_frame(
-        examples.sparkSession,
+        spark,
         [(name, base_roc, found.get(slot)) for slot, name in enumerate(layout.names)],
         "feature string, base_roc double, shuffled_roc double",
     )

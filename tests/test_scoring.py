@@ -132,3 +132,18 @@ def test_permutation_importance_matches_shuffling_by_hand(spark):
 
     one_class = permutation_importance(examples.where("label = 1"), "id", model, LAYOUT)
     assert_same_rows(one_class, [(name, None, None) for name in LAYOUT.names])
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_the_tasks_of_permutation_importance_follow_the_number_of_scores(spark, monkeypatch):
+    setting, seen = "spark.sql.shuffle.partitions", []
+    before = spark.conf.get(setting)
+
+    def recording_areas(scored, keys):
+        seen.append((scored.rdd.getNumPartitions(), int(scored.sparkSession.conf.get(setting))))
+        return []
+
+    monkeypatch.setattr("oddsmith.models.diagnostics.fetch_areas", recording_areas)
+    examples = usable_examples(made_up.cases(spark, 2_000), LAYOUT, CLASSES, carry=["id"])
+    permutation_importance(examples, "id", random_model(1, 2), LAYOUT)
+    assert seen == [(100, 100)] and spark.conf.get(setting) == before
