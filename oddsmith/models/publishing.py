@@ -95,8 +95,9 @@ def score_published(
     scored = table.select(F.struct(*map(column, key)).alias("key"), each_margin.alias(margins))
     if once_per_key:
         scored = scored.distinct()
-    by_model = scored.select("key", F.posexplode(margins).alias("model_no", "margin"))
-    return by_model.select(
+    # Ahead of a plain posexplode, Spark would evaluate all trees again to test for an empty array.
+    by_model = scored.select("key", F.posexplode_outer(margins).alias("model_no", "margin"))
+    return by_model.where(F.lit(bool(calls))).select(
         F.get(F.lit(list(calls)).cast("array<string>"), F.col("model_no")).alias("model_name"),
         "key.*",
         "margin",

@@ -86,3 +86,13 @@ def test_models_may_have_any_name_and_thousands_of_trees(spark, tmp_path):
     expected = [("../A b", 1, 2_496.0), ("../a b", 1, 27.0), ("empty", 1, 0.0)]
     assert_same_rows(scored.drop("probability", "y"), expected)
     assert [path.name for path in tmp_path.iterdir()] == ["sql"]
+
+
+@pytest.mark.parametrize("once_per_key", [False, True])
+def test_published_trees_are_evaluated_once_per_row(spark, tmp_path, once_per_key):
+    model = TreeModel({1: stump("x", 12.375, None, 1.0)})
+    publish(spark, {"live": model}, TWO_FEATURES, f"{tmp_path}/sql")
+    cases = spark.range(20).selectExpr("id", "id AS x", "'a' AS margin")
+    scored = score_published(cases, f"{tmp_path}/sql", ["id"], "y", once_per_key)
+    assert physical_plan(scored).count("12.375") == 1
+    assert_same_rows(scored.select("id", "margin"), [(n, float(n < 13)) for n in range(20)])
