@@ -22,7 +22,7 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.execution import task_count
+from oddsmith.execution import even_task_count
 from oddsmith.functions.scores import log_loss, residual
 from oddsmith.models.binning import bin_examples
 from oddsmith.models.boosting import SEED, Coding, Settings, needs_booster
@@ -112,18 +112,18 @@ def _steps(
     if not training.size(held_out) or settings.max_iter < 1:
         return
     spark, coding = training.rows.sparkSession, Coding(training, held_out)
-    n_parts = training.resources.n_partitions or task_count(spark, training.size())
+    n_parts = training.resources.n_partitions or even_task_count(spark, training.size())
     rows = margins.enter_context(StagedTable(_first_margins(training, coding, start), n_parts))
     is_held_out = F.col("fold").eqNullSafe(held_out)
     first_no = max(start.trees, default=0) + 1
     numbers = range(first_no, first_no + settings.max_iter)
     if needs_booster(training.size(held_out)):
-        sided = rows.withColumn("is_held_out", is_held_out)
-        booster = margins.enter_context(coding.booster(sided, settings))
+        max_depth = settings.checked().max_depth
+        booster = margins.enter_context(coding.booster(rows))
         for tree_no in numbers:
             weight = settings.residual_weight(tree_no == first_no and not start.trees)
-            tree = booster.grow(settings.max_depth, weight)
-            yield Step(tree_no, tree, *booster.losses())
+            (tree,), (losses,) = booster.grow(max_depth, [weight]), booster.losses()
+            yield Step(tree_no, tree, *losses)
         return
 
     regressor = DecisionTreeRegressor(
