@@ -13,6 +13,9 @@ leaf is dealt into blocks that exchange only their counts, and may hold any shar
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -154,8 +157,7 @@ def _supported(forms: DataFrame, keep: Keep) -> DataFrame:
 
 def _counted_elsewhere(blocks: DataFrame, keep: Keep) -> DataFrame:
     """Per block, the tokens that other blocks share as a ``form``, with their places and counts."""
-    by_block = _fields(blocks).groupBy("leaf", "block", "place", "token")
-    own = keep(by_block.agg(F.sum("n_lines").alias("n_lines")))
+    own = keep(_field_counts(blocks))
     field = F.xxhash64("leaf", "place", "token")
     totals = own.groupBy(field.alias("key")).agg(
         F.sum("n_lines").alias("total"), F.count("*").alias("n_blocks")
@@ -171,6 +173,28 @@ def _counted_elsewhere(blocks: DataFrame, keep: Keep) -> DataFrame:
     )
 
 
+def _field_counts(blocks: DataFrame) -> DataFrame:
+    """One row per block and distinct field, with its ``n_lines``.
+
+    The lines of a crowded leaf repeat most of their fields, so they are counted as Arrow arrays
+    before any becomes a row.
+    """
+
+    def counted(block: pa.Table) -> pa.Table:
+        forms = pc.split_pattern(block["form"].combine_chunks(), " ")
+        line = pc.list_parent_indices(forms).to_numpy()
+        place = (np.arange(len(line)) - forms.offsets.to_numpy()[line]).astype(np.int32)
+        fields = block.select(["leaf", "block", "n_lines"]).take(line)
+        fields = fields.append_column("place", [place]).append_column("token", forms.flatten())
+        by_field = fields.group_by(["leaf", "block", "place", "token"], use_threads=False)
+        return by_field.aggregate([("n_lines", "sum")]).rename_columns({"n_lines_sum": "n_lines"})
+
+    schema = "leaf bigint, block bigint, place int, token binary, n_lines bigint"
+    forms = blocks.select("leaf", "block", "n_lines", F.col("form").cast("binary"))
+    counts = forms.groupBy("leaf", "block").applyInArrow(counted, schema)
+    return counts.withColumn("token", F.col("token").cast("string"))
+
+
 def _fields(blocks: DataFrame) -> DataFrame:
     """Gather each block in one task, and only there cut its forms into one row per field."""
     key = F.when(F.col("elsewhere").isNull(), _digest(F.col("form")))

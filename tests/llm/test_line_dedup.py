@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from oddsmith.llm import queries
-from oddsmith.llm.line_dedup import drop_recurring_lines
+from oddsmith.llm.line_dedup import _field_counts, drop_recurring_lines
 from oddsmith.sources.tables import read_table
 from tests.llm.corpora import bag, corpus, odd_corpus, odd_documents, prose
 
@@ -71,6 +71,17 @@ def test_templates_generalise_their_variable_fields(spark, monkeypatch, max_bloc
     assert bag(found, "doc_id", "text", "n_dropped_lines") == Counter(expected)
 
 
+def test_a_block_of_near_copies_makes_a_row_per_distinct_field_only(spark):
+    forms = [(7, n % 2, 1 + n, f"é b é c {'xyz'[n % 3]}") for n in range(30)]
+    blocks = spark.createDataFrame(forms, "leaf bigint, block bigint, n_lines bigint, form string")
+    expected = Counter()
+    for leaf, block, n_lines, form in forms:
+        expected.update({(leaf, block, *field): n_lines for field in enumerate(form.split())})
+    counts = _field_counts(blocks)
+    assert sorted(counts.collect()) == sorted((*field, n) for field, n in expected.items())
+    assert "Generate" not in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_rows_of_numbers_recur_only_verbatim_and_copies_keep_their_lines(spark):
     tables = [(n, f"2024 1 1 0 0 0 0 10{n}\n| 7 | 8 | {n} |") for n in range(6)]
     copies = [(n, prose(0, 30)) for n in range(10, 20)]
