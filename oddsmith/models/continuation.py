@@ -112,20 +112,21 @@ def _steps(
     if not training.size(held_out) or settings.max_iter < 1:
         return
     spark, coding = training.rows.sparkSession, Coding(training, held_out)
-    n_parts = training.resources.n_partitions or even_task_count(spark, training.size())
-    rows = margins.enter_context(StagedTable(_first_margins(training, coding, start), n_parts))
-    is_held_out = F.col("fold").eqNullSafe(held_out)
     first_no = max(start.trees, default=0) + 1
     numbers = range(first_no, first_no + settings.max_iter)
     if needs_booster(training.size(held_out)):
         max_depth = settings.checked().max_depth
-        booster = margins.enter_context(coding.booster(rows))
+        blocks = margins.enter_context(training.blocks_after(start))
+        booster = margins.enter_context(coding.booster(blocks))
         for tree_no in numbers:
             weight = settings.residual_weight(tree_no == first_no and not start.trees)
             (tree,), (losses,) = booster.grow(max_depth, [weight]), booster.losses()
             yield Step(tree_no, tree, *losses)
         return
 
+    n_parts = training.resources.n_partitions or even_task_count(spark, training.size())
+    rows = margins.enter_context(StagedTable(_first_margins(training, coding, start), n_parts))
+    is_held_out = F.col("fold").eqNullSafe(held_out)
     regressor = DecisionTreeRegressor(
         maxDepth=settings.max_depth,
         maxBins=coding.max_bins,
